@@ -18,13 +18,10 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 _NAME = r"[a-zA-Z][^\s/>]*+"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=/]++|=\s*+{_VALUE}|/(?!>))*+"
-_HIDDEN = "|".join(
-    [
-        r"!--.*?(?:-->|\Z)",
-        *(rf"(?i:{tag}(?=[\s/>]){_ATTRIBUTES}>.*?(?:</{tag}(?=[\s/>])[^>]*+>|\Z))" for tag in ("script", "style")),
-        r"[!?][^>]*+(?:>|\Z)",
-    ]
+_RAW_TEXT = "|".join(
+    rf"(?i:{tag}(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/{tag}[\s/>]))*+)" for tag in ("script", "style")
 )
+_HIDDEN = rf"!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(?=[sS])(?:{_RAW_TEXT})"
 _TOKEN = re.compile(rf"<(?:{_HIDDEN}|(/?{_NAME})({_ATTRIBUTES})(/?>|\Z))", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 
@@ -35,10 +32,17 @@ def class_pattern(css_class: str) -> str:
     class_is = r"[\s/]*+(?i:class)\s*+=\s*+"
     other_attribute = rf"(?!{class_is})[\s/]*+[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+"
     listed = rf"""(?:"(?:[^"]*\s)?{name}[\s"]|'(?:[^']*\s)?{name}[\s']|{name}[\s>])"""
-    wanted = rf"{_NAME}(?={_ATTRIBUTES}/?>)(?:{other_attribute})*+{class_is}{listed}"
+    wanted = rf"{_NAME}(?=(?:{other_attribute})*+{class_is}{listed}){_ATTRIBUTES}/?>"
     return rf"(?s)\A(?:[^<]++|<(?!{wanted})(?:{_HIDDEN}|/?{_NAME}{_ATTRIBUTES})?+)*+<"
 
 
+def _attribute(attributes: str, name: str) -> str | None:
+    for key, value in _ATTRIBUTE.findall(attributes):
+        if key.lower() == name:
+            return unescape(value[1:-1] if value.startswith(("'", '"')) else value)
+    return None
+
+
 class _Outline:
     """Where each element of a page starts and ends. ``texts[n]`` is the text just before the n-th tag."""
 
@@ -48,6 +52,7 @@ class _Outline:
         self.starts = starts = defaultdict(list)
         self.ends = ends = [len(names)] * len(self.texts)
         self.parents = parents = [-1] * len(self.texts)
+        self._classes = {}
         path, open_by_tag = [-1], defaultdict(list)
         for at, name in enumerate(names):
             if not closers[at]:
@@ -66,6 +71,12 @@ class _Outline:
                 while path[-1] >= opened:
                     ends[open_by_tag[names[path.pop()]].pop()] = at
 
+    def classes(self, at: int) -> list[str]:
+        attributes = self.attributes[at]
+        if attributes not in self._classes:
+            self._classes[attributes] = (_attribute(attributes, "class") or "").split()
+        return self._classes[attributes]
+
 
 class Element:
     """An element of a page. Searches cover all its descendants, in document order."""
@@ -80,22 +91,15 @@ class Element:
         outline = self._outline
         starts = outline.starts[tag]
         inside = starts[bisect_left(starts, self.position + 1) : bisect_left(starts, outline.ends[self.position])]
-        if not classes:
-            return [Element(outline, at) for at in inside]
-        likely = (Element(outline, at) for at in inside if classes[0] in outline.attributes[at])
-        return [element for element in likely if element.has_classes(*classes)]
+        for name in classes:
+            inside = [at for at in inside if name in outline.attributes[at] and name in outline.classes(at)]
+        return [Element(outline, at) for at in inside]
 
     def find(self, tag: str, *classes: str) -> Element | None:
         return next(iter(self.find_all(tag, *classes)), None)
 
     def attribute(self, name: str) -> str | None:
-        for key, value in _ATTRIBUTE.findall(self._outline.attributes[self.position]):
-            if key.lower() == name:
-                return unescape(value[1:-1] if value.startswith(("'", '"')) else value)
-        return None
-
-    def has_classes(self, *classes: str) -> bool:
-        return set((self.attribute("class") or "").split()).issuperset(classes)
+        return _attribute(self._outline.attributes[self.position], name)
 
     @property
     def parent_position(self) -> int:

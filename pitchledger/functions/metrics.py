@@ -13,8 +13,8 @@ def two_places(value: str) -> str:
 
 
 def share_pct(part: str, total: str) -> str:
-    """``part`` as a rounded percentage of ``total``, which counts as 1 unless it is positive."""
-    return two_places(f"{part} / if({total} > 0, {total}, 1) * 100")
+    """``part`` as a rounded percentage of the integer ``total``, which counts as 1 unless it is positive."""
+    return two_places(f"{part} / greatest({total}, 1) * 100")
 
 
 def _whole_ratio(amount: str, divisor: str, fallback: str) -> str:
@@ -28,39 +28,31 @@ def _zero_unless_played(value: str) -> str:
 _CONTRIBUTIONS = "(double(goals) + assists)"
 _CARD_POINTS = "(yellow_cards + 2 * double(red_cards))"
 _MATCHES = "double(if(appearances = 0, 1, appearances))"
+_MINUTES_SHARE = f"minutes_played / ({_MATCHES} * 90) * 100"
 _SALARY = "coalesce(salary_eur, 0)"
 _ASSUMED_AGE = 25
 
-_GOALS_PER_90 = _zero_unless_played(two_places("goals / minutes_played * 90"))
-_ASSISTS_PER_90 = _zero_unless_played(two_places("assists / minutes_played * 90"))
-_OUTPUT_PER_90 = two_places(f"{_GOALS_PER_90} + {_ASSISTS_PER_90}")
-_MINUTES_SHARE = two_places(f"minutes_played / ({_MATCHES} * 90) * 100")
-
+# In order of evaluation: a formula may use the ones before it.
 FORMULAS = {
-    "goals_per_90": _GOALS_PER_90,
-    "assists_per_90": _ASSISTS_PER_90,
-    "output_per_90": _OUTPUT_PER_90,
+    "goals_per_90": _zero_unless_played(two_places("goals / minutes_played * 90")),
+    "assists_per_90": _zero_unless_played(two_places("assists / minutes_played * 90")),
+    "output_per_90": two_places("goals_per_90 + assists_per_90"),
     "minutes_per_card": _whole_ratio("minutes_played", _CARD_POINTS, fallback="minutes_played"),
     # Stoppage and extra time can exceed 90 minutes a match. `least` would turn a null share into the cap.
-    "minutes_share_pct": _zero_unless_played(f"if({_MINUTES_SHARE} > 100, 100, {_MINUTES_SHARE})"),
+    "minutes_share_pct": _zero_unless_played(f"if({_MINUTES_SHARE} > 100, 100, {two_places(_MINUTES_SHARE)})"),
     "minutes_per_goal_conceded": _whole_ratio("minutes_played", "goals_conceded", fallback="minutes_played"),
     "clean_sheet_pct": _zero_unless_played(two_places(f"clean_sheets / {_MATCHES} * 100")),
     "value_per_contribution_eur": _whole_ratio("market_value_eur", _CONTRIBUTIONS, fallback="0"),
     "salary_per_contribution_eur": _whole_ratio(_SALARY, _CONTRIBUTIONS, fallback="0"),
-    "value_m_per_output": (
-        f"if({_OUTPUT_PER_90} > 0, {two_places(f'market_value_eur / 1000000 / {_OUTPUT_PER_90}')}, 0)"
-    ),
+    "value_m_per_output": f"if(output_per_90 > 0, {two_places('market_value_eur / 1000000 / output_per_90')}, 0)",
     "salary_per_minute_eur": f"if(minutes_played > 0, {two_places(f'{_SALARY} / minutes_played')}, {_SALARY})",
     "club_output_share_pct": share_pct(_CONTRIBUTIONS, "club_output"),
     "value_per_age_year_eur": f"try_cast(rint(market_value_eur / if(age > 0, age, {_ASSUMED_AGE})) AS BIGINT)",
     "injuries_per_10_apps": two_places(f"injuries / {_MATCHES} * 10"),
 }
 METRICS = tuple(FORMULAS)
+# The metrics that need nothing but the fact's own row.
+ROW_METRICS = tuple(name for name in METRICS if name != "club_output_share_pct")
 
 # Goals plus assists for totals and rankings, where an unknown count is better read as none than as unknown.
 KNOWN_CONTRIBUTIONS = "(coalesce(goals, 0) + coalesce(assists, 0))"
-
-
-def metric_expressions(*names: str) -> list[str]:
-    """Arguments for ``selectExpr``. ``club_output_share_pct`` needs a ``club_output`` column besides the fact."""
-    return [f"{FORMULAS[name]} AS {name}" for name in names]

@@ -1,4 +1,9 @@
-"""What the raw text of a page means. Each function takes one field of ``layouts.CONTENT``."""
+"""What the raw text of a page means.
+
+Most kinds of page are read in two steps: one function turns a field of ``layouts.CONTENT`` into a typed array, and
+a second picks record columns from that array. Spark shares no work between expressions that hold lambdas, so the
+array should be made a column of its own in between.
+"""
 
 from __future__ import annotations
 
@@ -61,28 +66,34 @@ def _first(items: Column, wanted: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, wanted), 0)
 
 
-def _last(items: Column, wanted: Callable[[Column], Column]) -> Column:
-    return F.try_element_at(F.filter(items, wanted), F.lit(-1))
+def _last(items: Column) -> Column:
+    return F.try_element_at(items, F.lit(-1))
 
 
-def profile_fields(labelled_values: Column) -> dict[str, Column]:
-    """Height, foot, contract end and agency. Of repeated labels, the last usable value wins."""
+def _values(readings: Column, name: str) -> Column:
+    return F.filter(readings, lambda reading: reading["name"] == name)["value"]
 
-    def field_of(label: Column) -> Column:
-        return F.coalesce(*(F.when(mentions(label, terms), name) for name, terms in PROFILE_LABELS.items()))
 
-    pairs = F.transform(
-        labelled_values, lambda pair: F.struct(field_of(pair["label"]).alias("field"), pair["value"].alias("value"))
-    )
+def profile_readings(labelled_values: Column) -> Column:
+    """An array of ``(name, value)``: each value with the name of the field that its label stands for, if any."""
+
+    def read_pair(pair: Column) -> Column:
+        label = pair["label"]
+        name = F.coalesce(*(F.when(mentions(label, terms), name) for name, terms in PROFILE_LABELS.items()))
+        return F.struct(name.alias("name"), pair["value"].alias("value"))
 
-    def last_value(name: str, usable: Callable[[Column], Column] = F.isnotnull) -> Column:
-        return _last(pairs, lambda pair: (pair["field"] == name) & usable(pair["value"]))["value"]
+    return F.transform(labelled_values, read_pair)
 
+
+def profile_fields(readings: Column) -> dict[str, Column]:
+    """Height, foot, contract end and agency. Of repeated labels, the last usable value wins."""
+    heights = F.array_compact(F.transform(_values(readings, "height_cm"), clean_height))
+    dates = F.filter(_values(readings, "contract_end"), lambda text: F.size(F.split(text, "/")) == 3)
     return with_defaults(
-        height_cm=clean_height(last_value("height_cm", lambda text: clean_height(text).isNotNull())),
-        foot=last_value("foot"),
-        contract_end=clean_contract_end(last_value("contract_end", lambda text: F.size(F.split(text, "/")) == 3)),
-        agency=last_value("agency"),
+        height_cm=_last(heights),
+        foot=_last(_values(readings, "foot")),
+        contract_end=_last(F.transform(dates, clean_contract_end)),
+        agency=_last(_values(readings, "agency")),
     )
 
 
@@ -93,34 +104,30 @@ def other_positions(definitions: Column) -> dict[str, Column]:
 
 
 def count_readings(total_rows: Column) -> Column:
-    """Every ``(name, value)`` that the total rows give, in reading order. A bad or missing cell ends its row."""
-
-    def in_layout(counts: Column, layout: dict[str, int | None]) -> Column:
-        def cell(number: int | None) -> Column:
-            if number is None:
-                return F.lit(0)
-            return F.try_element_at(counts, F.lit(number + 1 if number >= 0 else number))
+    """For each total row, a map of the counts that it gives. A bad or missing cell ends the reading of its row."""
 
-        return F.array(*(F.struct(F.lit(name).alias("name"), cell(at).alias("value")) for name, at in layout.items()))
+    def read_layout(counts: Column, layout: dict[str, int | None]) -> Column:
+        positions = F.lit([at if at is None or at < 0 else at + 1 for at in layout.values()])
+        values = F.transform(positions, lambda at: F.nvl2(at, F.try_element_at(counts, at), F.lit(0)))
+        return F.map_from_arrays(F.lit(list(layout)), values)
 
     def read_row(counts: Column) -> Column:
-        is_goalkeeper = F.size(counts) >= GOALKEEPER_ROW_WIDTH
-        return F.when(is_goalkeeper, in_layout(counts, GOALKEEPER_CELLS)).otherwise(in_layout(counts, OUTFIELD_CELLS))
+        goalkeeper, outfield = read_layout(counts, GOALKEEPER_CELLS), read_layout(counts, OUTFIELD_CELLS)
+        return F.when(F.size(counts) >= GOALKEEPER_ROW_WIDTH, goalkeeper).otherwise(outfield)
 
-    def until_bad_cell(readings: Column) -> Column:
-        first_bad = F.array_position(F.transform(readings["value"], lambda value: value.isNull()), True)
-        return F.filter(readings, lambda _, index: (first_bad == 0) | (index + 1 < first_bad))
+    def until_bad_cell(row: Column) -> Column:
+        first_bad = F.array_position(F.transform(F.map_values(row), lambda value: F.isnull(value)), True)
+        return F.when(first_bad == 0, row).otherwise(F.map_from_entries(F.slice(F.map_entries(row), 1, first_bad - 1)))
 
     counts = F.transform(total_rows, lambda cells: F.transform(cells, clean_count))
-    return F.flatten(F.transform(F.transform(counts, read_row), until_bad_cell))
+    return F.transform(F.transform(counts, read_row), until_bad_cell)
 
 
-def season_totals(total_rows: Column) -> dict[str, Column]:
+def season_totals(readings: Column) -> dict[str, Column]:
     """The nine season counts. Each takes its last reading, so later tables override earlier ones."""
-    readings = count_readings(total_rows)
 
     def last_reading(name: str) -> Column:
-        return _last(readings, lambda reading: reading["name"] == name)["value"]
+        return _last(F.array_compact(F.transform(readings, lambda row: row[name])))
 
     return with_defaults(**{name: last_reading(name) for name in SEASON_COUNTS})
 
@@ -144,14 +151,12 @@ def listed_injuries(injury_rows: Column) -> Column:
     return F.array_compact(F.transform(injury_rows, read_row))
 
 
-def injury_summary(injury_rows: Column, season: Season) -> dict[str, Column]:
+def injury_summary(injuries: Column, season: Season) -> dict[str, Column]:
     """The number of injuries in ``season``, and the top injury on the page, whatever its season."""
-    injuries = listed_injuries(injury_rows)
+    of_season = F.filter(injuries, lambda row: row["season_text"].contains(season.short_label))
     latest = F.get(injuries, 0)
     return with_defaults(
-        injuries=F.array_size(F.filter(injuries, lambda row: row["season_text"].contains(season.short_label))).cast(
-            "bigint"
-        ),
+        injuries=F.array_size(of_season).cast("bigint"),
         last_injury=latest["injury"],
         last_injury_days=latest["days_out"],
     )
@@ -181,9 +186,9 @@ def is_arrival(to_club: Column, row_text: Column, home: HomeClub) -> Column:
     return mentions(to_club, home.arrival_terms) & ~is_loan_return(row_text)
 
 
-def player_origin(history_rows: Column, home: HomeClub) -> dict[str, Column]:
+def player_origin(moves: Column, home: HomeClub) -> dict[str, Column]:
     """Where the player's top arrival on the page came from: the academy, another club, or nowhere known."""
-    arrival = _first(listed_moves(history_rows), lambda move: is_arrival(move["to_club"], move["row_text"], home))
+    arrival = _first(moves, lambda move: is_arrival(move["to_club"], move["row_text"], home))
     from_academy = mentions(arrival["from_club"], home.academy_terms)
     return with_defaults(
         is_academy=from_academy, previous_club=F.when(from_academy, ACADEMY_ORIGIN).otherwise(arrival["from_club"])

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +16,9 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def mentions(text: Column, terms: Iterable[str]) -> Column:
+def mentions(text: Column, terms: Sequence[str]) -> Column:
     """Whether the text contains any of the terms. Case does not matter; accents do."""
-    lowered = F.lower(text)
-    return reduce(operator.or_, (lowered.contains(term.lower()) for term in terms), F.lit(False))
+    return F.lower(text).rlike("|".join(re.escape(term.lower()) for term in terms)) if terms else F.lit(False)
 
 
 def to_integer(text: Column) -> Column:

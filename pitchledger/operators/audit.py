@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.operators.grouping import join_null_safe
 from pitchledger.operators.star import flag_known_players
 
 STAGING_CHECKS = {
@@ -60,6 +59,8 @@ def record_counts(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of one version of a table that a later version has altered or lost."""
-    return join_null_safe(before, after.select(before.columns), before.columns, "left_anti")
+def changed_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of the rows in one version of a table that a later version has altered or lost."""
+    values = f"struct({', '.join(name for name in before.columns if name not in key)})"
+    versions = before.selectExpr(*key, f"{values} AS old").join(after.selectExpr(*key, f"{values} AS new"), list(key), "left")
+    return versions.where("old IS DISTINCT FROM new").select(*key)

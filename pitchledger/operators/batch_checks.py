@@ -97,8 +97,10 @@ def preview_changes(batch: DataFrame, stg_player: DataFrame) -> DataFrame:
 
 def departed_players(records: DataFrame, stg_player: DataFrame) -> DataFrame:
     """Staged players whom the run lists nowhere although it visited their club. Loads keep carrying them along."""
+    # Adaptive execution splits a hot club only if both sides of the join come straight from a shuffle.
+    visited = records.select("club_name").distinct().hint("rebalance")
     return (
         stg_player.join(records.select("player_name").distinct(), "player_name", "left_anti")
-        .join(records.select("club_name").distinct().hint("rebalance"), "club_name", "left_semi")
+        .join(visited, "club_name", "left_semi")
         .select("player_name", "club_name", "age", "market_value_eur", "contract_end")
     )

@@ -23,37 +23,38 @@ _RADIUS_SLACK = 1 + 1e-9
 
 @dataclass(frozen=True)
 class Cells:
-    """``points`` with their ``cell``, and for each level the bounding boxes of every split cell's ``children``."""
+    """``points`` with their ``cell`` and its number of ``rows``, and the bounding boxes of each level below the roots."""
 
     points: DataFrame
     levels: Sequence[DataFrame]
     scales: Mapping[str, float]
     cell_rows: int
 
-    def nearest_populous(self, queries: DataFrame) -> DataFrame:
-        """Give each query one close ``cell`` with many points; every split leaves at least one such child."""
-        populous = f"filter(children, box -> box.rows > {self.cell_rows >> _MOST_CUTS})"
-        ranked = f"transform({populous}, box -> struct({self._squared_gap()} AS gap, box.cell))"
-        return self._descend(queries, f"array(array_min({ranked}).cell)")
+    def in_populous_cells(self, points: DataFrame) -> DataFrame:
+        """Move each point of a nearly empty cell to a close ``cell`` with many points; every split leaves one."""
+        is_populous = f"rows > {self.cell_rows >> _MOST_CUTS}"
+        nearest = f"array_min(transform(children, box -> struct({self._squared_gap()} AS gap, box.cell))).cell"
+        moved = points.where(f"NOT {is_populous}").withColumn("cell", F.col("root"))
+        for level in self.levels:
+            children = level.where(f"box.{is_populous}").groupBy("parent").agg(F.collect_list("box").alias("children"))
+            moved = moved.join(children, F.expr("cell = parent"), "left")
+            moved = moved.withColumn("cell", F.expr(f"coalesce({nearest}, cell)")).drop("parent", "children")
+        return points.where(is_populous).union(moved)
 
     def within_radius(self, queries: DataFrame) -> DataFrame:
-        """Repeat each query for every ``cell`` whose box comes within its ``radius``."""
-        reach = f"radius * radius * {_RADIUS_SLACK}D"
-        return self._descend(queries, f"filter(children, box -> {self._squared_gap()} <= {reach}).cell")
-
-    def _descend(self, queries: DataFrame, chosen: str) -> DataFrame:
-        queries = queries.withColumn("cell", F.col("root"))
+        """Repeat each query of a split root for every ``cell`` whose box comes within its ``radius``."""
+        is_in_reach = F.expr(f"cell = parent AND {self._squared_gap()} <= radius * radius * {_RADIUS_SLACK}D")
+        queries = queries.withColumns({"cell": F.col("root"), "is_split": F.lit(True)})
+        step = {name: F.expr(f"coalesce(box.{name}, {name})") for name in ("cell", "is_split")}
         for level in self.levels:
-            step = F.expr(f"explode(if(children IS NULL, array(cell), {chosen}))")
-            queries = queries.join(level, "cell", "left").withColumn("cell", step).drop("children")
-        return queries
+            queries = queries.join(level, is_in_reach, "left").withColumns(step).drop("parent", "box")
+        return queries.where("NOT is_split").drop("is_split")
 
     def _squared_gap(self) -> str:
-        gaps = (
-            f"(greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0) / {scale!r}D)"
+        return " + ".join(
+            f"pow(greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0) / {scale!r}D, 2)"
             for axis, scale in self.scales.items()
         )
-        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
 
 
 def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows: int) -> Cells:
@@ -61,20 +62,20 @@ def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows:
 
     ``scales`` names the coordinate columns, which are doubles, with the length that counts as 1 along each.
     """
+    cuts = (f"get(cuts, {number})" for number in range(_MOST_CUTS))
+    sides = (f"if(array({', '.join(scales)})[{cut}.axis] > {cut}.at, {1 << bit}, 0)" for bit, cut in enumerate(cuts))
+    child = F.expr(f"cell || hex({' + '.join(sides)})")
     remaining = points.withColumn("cell", F.col("root"))
     settled, levels = [], []
     while True:
         remaining = materialize(remaining, "points")
-        boxes = materialize(_boxes(remaining, scales, cell_rows), "boxes")
-        if settled:
-            siblings = boxes.drop("cuts").selectExpr("left(cell, length(cell) - 1) AS cell", "struct(*) AS box")
-            levels.append(siblings.groupBy("cell").agg(F.collect_list("box").alias("children")))
-        crowded = boxes.where("size(cuts) > 0").select("cell", "cuts")
-        if crowded.isEmpty():
-            return Cells(reduce(DataFrame.unionByName, [*settled, remaining]), levels, scales, cell_rows)
-        settled.append(remaining.join(crowded, "cell", "left_anti"))
-        side = f"aggregate(cuts, 0, (digit, cut) -> 2 * digit + int(array({', '.join(scales)})[cut.axis] > cut.at))"
-        remaining = remaining.join(crowded, "cell").withColumn("cell", F.expr(f"cell || hex({side})")).drop("cuts")
+        boxes = materialize(_boxes(remaining, scales, cell_rows), "boxes").selectExpr("*", "size(cuts) > 0 AS is_split")
+        levels.append(boxes.drop("cuts").selectExpr("left(cell, length(cell) - 1) AS parent", "struct(*) AS box"))
+        settled.append(remaining.join(boxes.where("NOT is_split").select("cell", "rows"), "cell"))
+        too_large = boxes.where("is_split").select("cell", "cuts")
+        if too_large.isEmpty():
+            return Cells(materialize(reduce(DataFrame.unionByName, settled), "cells"), levels[1:], scales, cell_rows)
+        remaining = remaining.join(too_large, "cell").withColumn("cell", child).drop("cuts")
 
 
 def _boxes(points: DataFrame, scales: Mapping[str, float], cell_rows: int) -> DataFrame:

@@ -1,74 +1,113 @@
-"""Typed tables from page contents. Every function takes the result of ``pages.page_contents``."""
+"""Typed tables from a log of page fetches. Of each address, only the current page counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.config import HomeClub, Season
+from pitchledger.config import HomeClub, ScrapeSettings, Season
 from pitchledger.functions import page_fields, urls
+from pitchledger.operators.pages import FETCH_ORDER, current_pages, page_contents
+from pitchledger.schemas import SEASON_COUNTS
 
+# The record columns that each kind of detail page supplies.
+DETAIL_COLUMNS = {
+    urls.PROFILE: (*page_fields.PROFILE_LABELS, "other_positions"),
+    urls.PERFORMANCE: SEASON_COUNTS,
+    urls.INJURIES: ("injuries", "last_injury", "last_injury_days"),
+    urls.TRANSFERS: ("is_academy", "previous_club"),
+}
 
-def squad_rows(contents: DataFrame) -> DataFrame:
-    """The raw name, link, position, age and value of every table row on the squad pages, numbered per page."""
-    rows = _of_kind(contents, urls.SQUAD).selectExpr("url", "posexplode(content.squad_rows) AS (row_pos, cells)")
+
+def page_digests(pages: DataFrame, settings: ScrapeSettings) -> DataFrame:
+    """All that player records need from every current page, in one pass over the HTML.
+
+    A row has the page's fetch, ``kind``, ``loaded``, ``squad_rows`` and all ``DETAIL_COLUMNS``, which hold their
+    placeholders unless the page is of their kind and gave a value.
+    """
+    contents = _with_totals(_with_profile(page_contents(pages)))
+    contents = _with_origin(_with_injury_summary(contents, settings.season), settings.home)
+    details = (name for names in DETAIL_COLUMNS.values() for name in names)
+    return current_pages(contents.select("url", *FETCH_ORDER, "kind", "loaded", "content.squad_rows", *details))
+
+
+def digest_squad_rows(digests: DataFrame) -> DataFrame:
+    """``squad_rows`` from pages that are already digested."""
+    rows = digests.selectExpr("url", "posexplode(squad_rows) AS (row_pos, cells)")
     return rows.selectExpr("url", "bigint(row_pos) AS row_pos", "cells.*")
 
 
-def profiles(contents: DataFrame) -> DataFrame:
-    """Height, stronger foot, contract end and agency of each loaded profile page."""
-    fields = page_fields.profile_fields(F.col("content.labelled_values"))
-    return _per_page(_of_kind(contents, urls.PROFILE).where("loaded"), fields)
+def squad_rows(pages: DataFrame) -> DataFrame:
+    """The raw name, link, position, age and value of every table row on the squad pages, numbered per page."""
+    squads = page_contents(pages, urls.SQUAD).select("url", *FETCH_ORDER, "content.squad_rows")
+    return digest_squad_rows(current_pages(squads))
 
 
-def other_positions(contents: DataFrame) -> DataFrame:
-    """The secondary positions on each loaded profile page."""
-    fields = page_fields.other_positions(F.col("content.definitions"))
-    return _per_page(_of_kind(contents, urls.PROFILE).where("loaded"), fields)
+def profiles(pages: DataFrame) -> DataFrame:
+    """Height, stronger foot, contract end and agency of each loaded profile page."""
+    return _per_loaded_page(_with_profile(page_contents(pages, urls.PROFILE)), list(page_fields.PROFILE_LABELS))
 
 
-def profile_details(contents: DataFrame) -> DataFrame:
-    """``profiles`` and ``other_positions`` in one pass. A loaded page of another kind has their placeholders."""
-    fields = page_fields.profile_fields(F.col("content.labelled_values"))
-    fields |= page_fields.other_positions(F.col("content.definitions"))
-    return _per_page(contents.where("loaded"), fields)
+def other_positions(pages: DataFrame) -> DataFrame:
+    """The secondary positions on each loaded profile page."""
+    return _per_loaded_page(_with_profile(page_contents(pages, urls.PROFILE)), ["other_positions"])
 
 
-def season_totals(contents: DataFrame) -> DataFrame:
+def season_totals(pages: DataFrame) -> DataFrame:
     """The nine season counts of each loaded performance page, in the goalkeeper or the outfield layout."""
-    fields = page_fields.season_totals(F.col("content.total_rows"))
-    return _per_page(_of_kind(contents, urls.PERFORMANCE).where("loaded"), fields)
+    return _per_loaded_page(_with_totals(page_contents(pages, urls.PERFORMANCE)), SEASON_COUNTS)
 
 
-def injuries(contents: DataFrame) -> DataFrame:
+def injuries(pages: DataFrame) -> DataFrame:
     """Every injury on the loaded injury pages, with its season and days out."""
-    return _per_item(_of_kind(contents, urls.INJURIES), page_fields.listed_injuries(F.col("content.injury_rows")))
+    return _per_loaded_page(_with_injuries(page_contents(pages, urls.INJURIES)), ["inline(listed_injuries)"])
 
 
-def injury_summaries(contents: DataFrame, season: Season) -> DataFrame:
+def injury_summaries(pages: DataFrame, season: Season) -> DataFrame:
     """For each loaded injury page, the injuries of ``season`` and the latest injury of any season."""
-    fields = page_fields.injury_summary(F.col("content.injury_rows"), season)
-    return _per_page(_of_kind(contents, urls.INJURIES).where("loaded"), fields)
+    summaries = _with_injury_summary(page_contents(pages, urls.INJURIES), season)
+    return _per_loaded_page(summaries, DETAIL_COLUMNS[urls.INJURIES])
 
 
-def transfers(contents: DataFrame) -> DataFrame:
+def transfers(pages: DataFrame) -> DataFrame:
     """Every move between two clubs on the transfer pages."""
-    return _per_item(_of_kind(contents, urls.TRANSFERS), page_fields.listed_moves(F.col("content.history_rows")))
+    return current_pages(_with_moves(page_contents(pages, urls.TRANSFERS))).selectExpr("url", "inline(moves)")
 
 
-def origins(contents: DataFrame, home: HomeClub) -> DataFrame:
+def origins(pages: DataFrame, home: HomeClub) -> DataFrame:
     """For each transfer page, whether the player reached the home club from its academy or from which club."""
-    fields = page_fields.player_origin(F.col("content.history_rows"), home)
-    return _per_page(_of_kind(contents, urls.TRANSFERS), fields)
+    classified = _with_origin(page_contents(pages, urls.TRANSFERS), home)
+    return current_pages(classified).select("url", *DETAIL_COLUMNS[urls.TRANSFERS])
+
+
+def _per_loaded_page(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return current_pages(contents).where("loaded").selectExpr("url", *columns)
+
+
+def _with_profile(contents: DataFrame) -> DataFrame:
+    contents = contents.withColumn("profile", page_fields.profile_readings(F.col("content.labelled_values")))
+    positions = page_fields.other_positions(F.col("content.definitions"))
+    return contents.withColumns(page_fields.profile_fields(F.col("profile")) | positions)
+
+
+def _with_totals(contents: DataFrame) -> DataFrame:
+    contents = contents.withColumn("counts", page_fields.count_readings(F.col("content.total_rows")))
+    return contents.withColumns(page_fields.season_totals(F.col("counts")))
+
+
+def _with_injuries(contents: DataFrame) -> DataFrame:
+    return contents.withColumn("listed_injuries", page_fields.listed_injuries(F.col("content.injury_rows")))
 
 
-def _of_kind(contents: DataFrame, kind: str) -> DataFrame:
-    return contents.where(F.col("kind") == kind)
+def _with_injury_summary(contents: DataFrame, season: Season) -> DataFrame:
+    return _with_injuries(contents).withColumns(page_fields.injury_summary(F.col("listed_injuries"), season))
 
 
-def _per_page(contents: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    return contents.withColumns(fields).select("url", *fields)
+def _with_moves(contents: DataFrame) -> DataFrame:
+    return contents.withColumn("moves", page_fields.listed_moves(F.col("content.history_rows")))
 
 
-def _per_item(contents: DataFrame, items: Column) -> DataFrame:
-    return contents.select("url", F.inline(items))
+def _with_origin(contents: DataFrame, home: HomeClub) -> DataFrame:
+    return _with_moves(contents).withColumns(page_fields.player_origin(F.col("moves"), home))

@@ -21,6 +21,8 @@ from pitchledger.schemas import FACT_KEY
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _SPLIT_STATISTICS_MB = 64
+# MLlib draws bootstrap samples of random size. From fewer rows a sample may be empty, and its tree predicts 0.
+_FEWEST_ROWS_TO_SAMPLE = 32
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,15 @@ class ValueModel:
         return dict(sorted(zip(FEATURES, shares), key=lambda entry: entry[1], reverse=True))
 
 
-def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
-    """Fit the forest on rows of ``features.model_features``."""
+def fit_value_model(train: DataFrame, settings: ForestSettings, share: float = 1.0) -> ValueModel:
+    """Fit the forest on rows of ``features.model_features``, spread over a ``share`` of the cluster's cores.
+
+    The same rows, settings and number of cores give the same forest.
+    """
     rows, mean = train.agg(F.count("*"), F.avg(LABEL)).first()
     if rows == 0:
         return ValueModel(None, 0, None)
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(share * train.sparkSession.sparkContext.defaultParallelism)
     tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
     # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
     ordered = train.select(*FACT_KEY, *FEATURES, LABEL).repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
@@ -69,13 +74,14 @@ def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
+        bootstrap=rows >= _FEWEST_ROWS_TO_SAMPLE,
         maxMemoryInMB=_SPLIT_STATISTICS_MB,
         seed=settings.seed,
     )
     return ValueModel(regressor.fit(_with_vector(ordered)), rows, mean)
 
 
-def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]]) -> list[ValueModel]:
+def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings, float]]) -> list[ValueModel]:
     """Fit several forests at once, so that one's tasks fill the cores while another waits between tree levels."""
     fit = inheritable_thread_target(trainings[0][0].sparkSession)(fit_value_model)
     with ThreadPoolExecutor(len(trainings)) as pool:

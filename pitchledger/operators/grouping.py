@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchledger.sources.scratch import materialize
 
 # The most summary rows that are ever broadcast. A summary row is a group's key and a few numbers.
-BROADCAST_GROUPS = 250_000
+BROADCAST_GROUPS = 100_000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -36,7 +36,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, group: Sequence[str], size: str) -> DataFrame:
-    """Give every row the columns of its group's row in ``summary``, whose column ``size`` counts the group's rows.
+    """Join rows to their group's row in ``summary``, whose column ``size`` counts the rows of the group.
 
     A summary of few groups is broadcast. Otherwise only the hot groups are: those with more than
     ``1 / BROADCAST_GROUPS`` of all rows, of which there cannot be more than ``BROADCAST_GROUPS``. Their rows stay

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.config import HomeClub
-from pitchledger.functions.page_fields import is_loan_return
+from pitchledger.functions.page_fields import is_arrival, is_loan_return
 from pitchledger.functions.text import mentions
 from pitchledger.operators.graph import steps_to_targets
 from pitchledger.operators.grouping import value_ranks
@@ -62,6 +62,12 @@ def injury_burden(injuries: DataFrame) -> DataFrame:
     )
 
 
+def home_arrivals(transfers: DataFrame, home: HomeClub) -> DataFrame:
+    """Every move that brought a player to the home club, and whether it came from the academy."""
+    arrivals = transfers.where(is_arrival(F.col("to_club"), F.col("row_text"), home))
+    return arrivals.withColumn("is_academy", mentions(F.col("from_club"), home.academy_terms))
+
+
 def transfer_flows(transfers: DataFrame, home: HomeClub) -> DataFrame:
     """The players who moved along each route between two clubs, and back. Returns from a loan are no moves."""
     routes = _real_moves(transfers).groupBy("from_club", "to_club").agg(F.count_distinct("url").alias("players"))

@@ -6,7 +6,6 @@ No merge deletes a row or changes an id. Incoming keys must be unique, and names
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,32 +46,28 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def assign_ids(members: DataFrame, name: str, id_column: str, taken: Sequence[DataFrame]) -> DataFrame:
-    """Give each new member an id above every ``id_column`` value in the ``taken`` tables.
+def assign_ids(members: DataFrame, name: str, id_column: str, stored: DataFrame, reserved: int = 0) -> DataFrame:
+    """Give each new member an id above all those in the ``stored`` dimension, and above ``reserved``.
 
     Members are hashed into lanes, and each lane counts up in steps of the number of lanes. The ids therefore
     have gaps, but they cannot collide, need no global sort and come out the same when a task is retried.
     """
-    used = reduce(DataFrame.union, (table.select(id_column) for table in taken))
-    highest = used.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
+    highest = stored.agg(F.greatest(F.max(id_column), F.lit(reserved))).scalar()
     lane = F.pmod(F.xxhash64(name), F.lit(_ID_LANES))
     earlier_in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(name)).cast("bigint") - 1
     numbered = members.withColumn(id_column, earlier_in_lane * _ID_LANES + lane + 1)
     return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
-def new_clubs(dim_club: DataFrame, records: DataFrame, also_taken: Sequence[DataFrame] = ()) -> DataFrame:
-    """Dimension rows for the clubs of ``records`` that are not stored yet.
-
-    Pass the fact table in ``also_taken`` so that a new club cannot inherit facts whose own club is missing.
-    """
+def new_clubs(dim_club: DataFrame, records: DataFrame, reserved_id: int = 0) -> DataFrame:
+    """Dimension rows for the clubs of ``records`` that are not stored yet, with ids above ``reserved_id``."""
     names = records.select("club_name").distinct().join(dim_club, "club_name", "left_anti")
-    return assign_ids(names, "club_name", "club_id", [dim_club, *also_taken]).select("club_id", "club_name")
+    return assign_ids(names, "club_name", "club_id", dim_club, reserved_id).select("club_id", "club_name")
 
 
-def insert_new_clubs(dim_club: DataFrame, records: DataFrame, also_taken: Sequence[DataFrame] = ()) -> DataFrame:
+def insert_new_clubs(dim_club: DataFrame, records: DataFrame, reserved_id: int = 0) -> DataFrame:
     """The club dimension with ``new_clubs`` added and marked ``is_new``."""
-    added = new_clubs(dim_club, records, also_taken).withColumn("is_new", F.lit(True))
+    added = new_clubs(dim_club, records, reserved_id).withColumn("is_new", F.lit(True))
     return dim_club.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
@@ -81,12 +76,12 @@ def upsert_staging(stg_player: DataFrame, records: DataFrame) -> DataFrame:
     return upsert(stg_player, records.selectExpr(*STAGING_COLUMNS), ["player_name"])
 
 
-def upsert_players(dim_player: DataFrame, staging: DataFrame, also_taken: Sequence[DataFrame] = ()) -> DataFrame:
-    """The player dimension with the six attributes of ``staging`` and no history; see ``new_clubs`` for ids."""
+def upsert_players(dim_player: DataFrame, staging: DataFrame, reserved_id: int = 0) -> DataFrame:
+    """The player dimension with the six attributes of ``staging`` and no history. New ids exceed ``reserved_id``."""
     incoming = staging.select("player_name", *PLAYER_ATTRIBUTES)
     stored = upsert(dim_player, incoming, ["player_name"]).where("player_id IS NOT NULL")
     unknown = incoming.join(dim_player, "player_name", "left_anti")
-    added = assign_ids(unknown, "player_name", "player_id", [dim_player, *also_taken])
+    added = assign_ids(unknown, "player_name", "player_id", dim_player, reserved_id)
     return stored.unionByName(added.withColumn("outcome", F.lit("inserted")))
 
 

@@ -7,27 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.metrics import FORMULAS, metric_expressions
+from pitchledger.functions.metrics import FORMULAS, METRICS, ROW_METRICS
 from pitchledger.operators.grouping import attach_summary
 from pitchledger.operators.star import facts_with_players, flag_known_players
-from pitchledger.schemas import FACT_KEY
+from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES
 
 ALL_SEASONS = ("club_id",)
 EACH_SEASON = ("club_id", "season_id")
 
 
+def with_metrics(facts: DataFrame, names: Sequence[str] = ROW_METRICS) -> DataFrame:
+    """The facts with fresh metrics in place of any stored ones. Spark computes only those that are then used."""
+    return facts.drop(*METRICS).selectExpr("*", *(f"{FORMULAS[name]} AS {name}" for name in names))
+
+
 def select_metrics(
     facts: DataFrame, dim_player: DataFrame, names: Sequence[str], attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """Each known fact's key, the player's ``attributes`` and the named metrics, which must not need club totals."""
-    known = facts_with_players(facts, dim_player, *attributes)
-    return known.selectExpr(*FACT_KEY, *attributes, *metric_expressions(*names))
+    """Each known fact's key, the player's ``attributes`` and the named ``ROW_METRICS``."""
+    return with_metrics(facts_with_players(facts, dim_player, *attributes)).select(*FACT_KEY, *attributes, *names)
 
 
 def club_output_share(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str] = ALL_SEASONS) -> DataFrame:
     """Each known fact's share of its club's goals and assists, pooled over ``ALL_SEASONS`` or ``EACH_SEASON``."""
-    known = _with_club_output(facts, dim_player, pool).where("is_known")
-    return known.selectExpr(*FACT_KEY, "club_output", *metric_expressions("club_output_share_pct"))
+    known = _with_club_output(facts_with_players(facts, dim_player), pool)
+    return with_metrics(known, ["club_output_share_pct"]).select(*FACT_KEY, "club_output", "club_output_share_pct")
 
 
 def update_metrics(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str] = ALL_SEASONS) -> DataFrame:
@@ -35,14 +39,19 @@ def update_metrics(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str]
 
     Each row is updated in place, so no fact is inserted or lost and the table is never joined with itself.
     """
-    metrics = {name: F.expr(f"if(is_known, {formula}, NULL)") for name, formula in FORMULAS.items()}
-    return _with_club_output(facts, dim_player, pool).withColumns(metrics).drop("is_known", "club_output")
+    stored = [name for name in facts.columns if name not in METRICS]
+    computed = with_metrics(_with_club_output(flag_known_players(facts, dim_player), pool, "is_known"), METRICS)
+    return computed.selectExpr(*stored, *(f"if(is_known, {name}, NULL) AS {name}" for name in METRICS))
+
+
+def reporting_table(facts: DataFrame, dim_player: DataFrame, dim_club: DataFrame, dim_season: DataFrame) -> DataFrame:
+    """One wide row per fact whose player, club and season are known: ids, names, attributes, measures and metrics."""
+    known = facts_with_players(facts, dim_player, "player_name", *PLAYER_ATTRIBUTES)
+    named = _with_club_output(known, ALL_SEASONS).join(dim_season, "season_id").join(dim_club, "club_id")
+    return with_metrics(named, METRICS).selectExpr(*FACT_KEY, *FACT_NAMES, *PLAYER_ATTRIBUTES, *MEASURES, *METRICS)
 
 
-def _with_club_output(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str]) -> DataFrame:
-    flagged = flag_known_players(facts, dim_player)
-    known_sums = [f"coalesce(sum({count}) FILTER (WHERE is_known), 0)" for count in ("goals", "assists")]
-    totals = flagged.groupBy(*pool).agg(
-        F.expr(" + ".join(known_sums)).alias("club_output"), F.count("*").alias("club_facts")
-    )
-    return attach_summary(flagged, totals, pool, size="club_facts").drop("club_facts")
+def _with_club_output(facts: DataFrame, pool: Sequence[str], counted: str = "true") -> DataFrame:
+    sums = [f"coalesce(sum({name}) FILTER (WHERE {counted}), 0)" for name in ("goals", "assists")]
+    totals = facts.groupBy(*pool).agg(F.expr(" + ".join(sums)).alias("club_output"), F.count("*").alias("club_facts"))
+    return attach_summary(facts, totals, pool, size="club_facts").drop("club_facts")

@@ -6,7 +6,7 @@ HTML is most of the data, so it is read in the task that scans it and only the e
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,25 +57,27 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_contents(pages: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """The current pages of some or all kinds, with ``loaded`` and their raw ``content`` in place of the HTML.
+def page_contents(pages: DataFrame, kind: str | None = None) -> DataFrame:
+    """The fetches of one or all kinds, with ``loaded`` and their raw ``content`` in place of the HTML.
 
-    ``content`` has the fields of ``layouts.CONTENT``; those of other kinds of page are null.
+    ``content`` has the fields of ``layouts.CONTENT``; those of other kinds of page are null. Most outdated copies
+    are skipped, but not all: reduce the content to what is needed, then apply ``current_pages``.
     """
     fetches = pages.select("url", *FETCH_ORDER, urls.page_kind(F.col("url")).alias("kind"), "html")
-    if kinds:
-        fetches = fetches.where(F.col("kind").isin(*kinds))
+    if kind:
+        # Parquet can skip row groups by the plain substring, which the exact test then narrows.
+        fetches = fetches.where(F.col("url").contains(f"/{kind}") & (F.col("kind") == kind))
     fetches = _use_all_cores(fetches).withColumn("loaded", is_loaded(F.col("html")))
     is_readable = F.col("kind").isin(*_READ_UNLOADED) | (F.col("loaded") & F.col("kind").isin(*_LAYOUTS))
     fetches = fetches.withColumn("html", F.when(is_readable, F.make_valid_utf8("html")))
     schema = StructType([*fetches.drop("html").schema, StructField("content", from_arrow_type(layouts.CONTENT))])
-    return current_pages(fetches.mapInArrow(_read_content, schema))
+    return fetches.mapInArrow(_read_content, schema)
 
 
 def _use_all_cores(fetches: DataFrame) -> DataFrame:
-    """Spread an input of fewer splits than cores. HTML packs so well that a small file is still much work."""
+    """Spread an input that would leave most cores idle. HTML packs so well that a small file is still much work."""
     cores = fetches.sparkSession.sparkContext.defaultParallelism
-    return fetches.repartition(cores, "fetch_id") if fetches.rdd.getNumPartitions() < cores else fetches
+    return fetches.repartition(cores, "fetch_id") if 2 * fetches.rdd.getNumPartitions() <= cores else fetches
 
 
 def _read_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import Season
-from pitchledger.functions.metrics import KNOWN_CONTRIBUTIONS, metric_expressions
+from pitchledger.functions.metrics import KNOWN_CONTRIBUTIONS
 from pitchledger.operators.grouping import attach_summary, top_per_group, value_ranks
+from pitchledger.operators.metrics import with_metrics
 from pitchledger.operators.star import facts_with_players
 from pitchledger.schemas import FACT_KEY
 from pitchledger.sources.scratch import materialize
@@ -20,7 +21,7 @@ REGULAR_MINUTES = 900
 def top_producers(facts: DataFrame, dim_player: DataFrame, count: int = 10, minutes: int = REGULAR_MINUTES) -> DataFrame:
     """The regular players with the most goals and assists per 90 minutes in each position and season."""
     regulars = facts.where(f"minutes_played >= {minutes} AND goals IS NOT NULL AND assists IS NOT NULL")
-    rated = facts_with_players(regulars, dim_player, "main_position").selectExpr("*", *metric_expressions("output_per_90"))
+    rated = with_metrics(facts_with_players(regulars, dim_player, "main_position"))
     best = top_per_group(rated, PEER_GROUP, [F.desc("output_per_90"), "player_id", "club_id"], count)
     return best.select(*PEER_GROUP, "place", "player_id", "club_id", "minutes_played", "output_per_90")
 
@@ -30,8 +31,7 @@ def bargain_shortlist(
 ) -> DataFrame:
     """Each season's regulars with the lowest (``bargain``) and highest (``overpriced``) value per point of output."""
     regulars = facts_with_players(facts.where(f"minutes_played >= {minutes} AND market_value_eur > 0"), dim_player)
-    priced = regulars.selectExpr(*FACT_KEY, *metric_expressions("output_per_90", "value_m_per_output"))
-    both_ways = priced.where("output_per_90 > 0").selectExpr(
+    both_ways = with_metrics(regulars).where("output_per_90 > 0").selectExpr(
         "*", "stack(2, 'bargain', value_m_per_output, 'overpriced', -value_m_per_output) AS (verdict, rank_by)"
     )
     listed = top_per_group(both_ways, ["season_id", "verdict"], ["rank_by", "player_id", "club_id"], count)
@@ -69,10 +69,8 @@ def position_percentiles(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     the table in as few tasks.
     """
     rated = facts.where("minutes_played > 0 AND market_value_eur > 0 AND goals IS NOT NULL AND assists IS NOT NULL")
-    peers = facts_with_players(rated, dim_player, "main_position").selectExpr(
-        *FACT_KEY, "main_position", "market_value_eur", *metric_expressions("output_per_90")
-    )
-    placed = peers = materialize(peers, "peers")
+    peers = with_metrics(facts_with_players(rated, dim_player, "main_position"))
+    placed = peers = materialize(peers.select(*FACT_KEY, "main_position", "market_value_eur", "output_per_90"), "peers")
     for value, percentile in {"output_per_90": "output_percentile", "market_value_eur": "value_percentile"}.items():
         shares = value_ranks(peers, PEER_GROUP, value).selectExpr(
             *PEER_GROUP, value, "ties", f"below / greatest(group_rows - 1, 1) AS {percentile}"

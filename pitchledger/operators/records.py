@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from pitchledger.config import ScrapeSettings
 from pitchledger.functions import cleaning, urls
-from pitchledger.operators import extract
+from pitchledger.operators.extract import DETAIL_COLUMNS
 from pitchledger.operators.grouping import first_per_group
 from pitchledger.schemas import DETAIL_DEFAULTS, LISTING_ORDER, PLAYER_RECORD, RECORD_COLUMNS
 
@@ -63,22 +63,18 @@ def dedupe_players(records: DataFrame, key: Sequence[str] = ("player_name",)) ->
     return first_per_group(records, key, LISTING_ORDER)
 
 
-def assemble_records(listings: DataFrame, contents: DataFrame, settings: ScrapeSettings) -> DataFrame:
-    """Complete each listing with what the player's four pages say. ``contents`` is read four times.
+def assemble_records(listings: DataFrame, digests: DataFrame) -> DataFrame:
+    """Complete each listing from the ``extract.page_digests`` of its four pages. ``digests`` is read four times.
 
     A missing page leaves placeholders and never drops the player. If the profile page did not load, the other
     pages are not trusted either. Pages show no salary, so it is always the placeholder.
     """
-    profiles = extract.profile_details(contents).withColumnRenamed("url", "loaded_url")
-    records = listings.join(profiles, F.col("profile_url") == F.col("loaded_url"), "left")
-    details = {
-        urls.PERFORMANCE: extract.season_totals(contents),
-        urls.INJURIES: extract.injury_summaries(contents, settings.season),
-        urls.TRANSFERS: extract.origins(contents, settings.home),
-    }
-    for kind, pages in details.items():
+    profiles = digests.where("loaded").selectExpr("url AS profile_url", "loaded", *DETAIL_COLUMNS[urls.PROFILE])
+    records = listings.join(profiles, "profile_url", "left")
+    for kind in (urls.PERFORMANCE, urls.INJURIES, urls.TRANSFERS):
+        pages = digests.where(F.col("kind") == kind).select("url", *DETAIL_COLUMNS[kind])
         is_own_page = urls.detail_url(F.col("profile_url"), kind) == F.col("url")
-        records = records.join(pages, is_own_page & F.isnotnull("loaded_url"), "left").drop("url")
+        records = records.join(pages, is_own_page & F.col("loaded"), "left").drop("url")
     return fill_defaults(records.selectExpr("*", "bigint(NULL) AS salary_eur")).selectExpr(*RECORD_COLUMNS)
 
 

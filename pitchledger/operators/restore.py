@@ -15,43 +15,39 @@ _MISSING_NUMBER = ("", "NaN")
 _STRICT_NUMBERS = [field.name for field in PLAYER_RECORD if field.dataType.typeName() == "long" and field.name != "age"]
 
 
-def _text_of(name: str) -> Column:
-    return F.get("fields", RECORD_COLUMNS.index(name))
+def _field(name: str) -> Column:
+    return F.expr(f"get(fields, {RECORD_COLUMNS.index(name)})")
 
 
-def _to_flag(text: Column) -> Column:
-    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
-
-
-def _to_text(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-_READERS = {"string": _to_text, "long": to_integer, "date": to_date, "boolean": _to_flag}
-
-
-def read_backup_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct data line with its 26 typed columns and a ``reason``: its first fault, or null if it is good."""
+def check_backup_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct data line with its ``fields`` if it is good, or else its ``line_text`` and first fault as ``reason``."""
     data_lines = lines.where("line_no != 1 AND line_text != ''").distinct()
-    typed = data_lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
-        {field.name: _READERS[field.dataType.typeName()](_text_of(field.name)) for field in PLAYER_RECORD}
-    )
-    bad_numbers = [F.isnull(name) & ~_text_of(name).isin(*_MISSING_NUMBER) for name in _STRICT_NUMBERS]
+    numbers = F.array(*map(_field, _STRICT_NUMBERS))
     reason = (
         F.when(F.isnull("fields"), "bad_quote")
         .when(F.size("fields") != len(RECORD_COLUMNS), "field_count")
-        .when(F.isnull("club_name") | F.isnull("player_name"), "missing_name")
-        .when(F.greatest(*bad_numbers), "bad_number")
-        .when(F.isnull("is_academy") & (_text_of("is_academy") != ""), "bad_flag")
+        .when((_field("club_name") == "") | (_field("player_name") == ""), "missing_name")
+        .when(F.exists(numbers, lambda text: to_integer(text).isNull() & ~text.isin(*_MISSING_NUMBER)), "bad_number")
+        .when(~_field("is_academy").rlike(r"(?i)\A(?:true|false|)\z"), "bad_flag")
     )
-    return typed.withColumn("reason", reason).selectExpr(
-        *LINE_KEY, *RECORD_COLUMNS, "if(reason IS NULL, NULL, line_text) AS line_text", "reason"
+    checked = data_lines.withColumn("fields", split_fields(F.col("line_text"))).withColumn("reason", reason)
+    return checked.selectExpr(
+        *LINE_KEY,
+        "if(reason IS NULL, fields, NULL) AS fields",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+        "reason",
     )
 
 
-def good_records(read_lines: DataFrame) -> DataFrame:
-    return read_lines.where("reason IS NULL").selectExpr(*LINE_KEY, *RECORD_COLUMNS)
+def good_records(checked_lines: DataFrame) -> DataFrame:
+    """The good lines as typed records. An empty field is null, and so is ``NaN`` in a number."""
+    values = {
+        field.name: F.expr(f"try_cast(nullif(fields[{number}], '') AS {field.dataType.simpleString()})")
+        for number, field in enumerate(PLAYER_RECORD)
+    }
+    values |= {"age": to_integer(_field("age")), "contract_end": to_date(_field("contract_end"))}
+    return checked_lines.where("reason IS NULL").withColumns(values).selectExpr(*LINE_KEY, *RECORD_COLUMNS)
 
 
-def bad_lines(read_lines: DataFrame) -> DataFrame:
-    return read_lines.where("reason IS NOT NULL").select(*LINE_KEY, "line_text", "reason")
+def bad_lines(checked_lines: DataFrame) -> DataFrame:
+    return checked_lines.where("reason IS NOT NULL").select(*LINE_KEY, "line_text", "reason")

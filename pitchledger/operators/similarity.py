@@ -19,91 +19,101 @@ from pitchledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A spot is a point in one peer group. A player's rows at one spot have the same neighbours and search only once.
+# A spot is one point of the feature space within one peer group.
 _SPOT = ["root", *FEATURES]
-_SEEKER = [*_SPOT, "player_id"]
+_SEEKER = [*FACT_KEY, LABEL]
 _CANDIDATE = {"player_id": "other_player_id", "club_id": "other_club_id", LABEL: "other_value_eur"}
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 512
 
 
-def similar_players(facts: DataFrame, dim_player: DataFrame, count: int = 5, cell_rows: int = 1024) -> DataFrame:
+def similar_players(facts: DataFrame, dim_player: DataFrame, count: int = 5, cell_rows: int = 2048) -> DataFrame:
     """For each valued fact, the ``count`` nearest facts of other players in the same season and position.
 
     Distance is Euclidean over the eight features, each divided by its standard deviation. ``saving_eur`` is what
-    the replacement costs less. The search is exact, and a task compares against at most ``cell_rows`` candidates.
+    the replacement costs less. The search is exact, and compares a fact with ``cell_rows`` candidates at a time.
     """
     rows = model_features(facts, dim_player, "main_position").selectExpr(
-        *FACT_KEY,
-        LABEL,
+        *_SEEKER,
         "to_json(array(string(season_id), main_position)) AS root",
         *(f"double({name}) AS {name}" for name in FEATURES),
     )
-    rows = materialize(rows, "features")
     deviations = rows.selectExpr(*(f"stddev_pop({name})" for name in FEATURES)).first()
     scales = {name: deviation or 1.0 for name, deviation in zip(FEATURES, deviations)}
 
-    # Ties go to the smallest ids, so of the many rows that may share a spot only the first few can ever be chosen.
-    # Keeping at most `count` per player and twice that in all leaves `count` to every seeker, whoever they are.
-    of_player = top_per_group(rows, _SEEKER, ["club_id"], count).withColumnRenamed("place", "place_of_player")
-    cells = split_into_cells(top_per_group(of_player, _SPOT, ["player_id", "club_id"], 2 * count), scales, cell_rows)
-    seekers = cells.points.where("place_of_player = 1").select(*_SEEKER)
-    searched = rows.join(_search(seekers, cells, count), _SEEKER)
-
-    # Everyone else stands on a crowded spot, whose first rows are their answer.
-    at_spot = cells.points.where(f"place <= {count}").withColumnsRenamed(_CANDIDATE)
-    at_spot = at_spot.selectExpr(*_SPOT, "0D AS distance", *_CANDIDATE.values(), "place")
-    crowded = rows.join(seekers, _SEEKER, "left_anti").join(at_spot, _SPOT)
-    return searched.unionByName(crowded).selectExpr(
+    # Very many players can share a spot, such as those of one age who never played. They find their replacements
+    # right there, and since ties go to the smallest ids, only the head of such a crowd is anyone's candidate.
+    spots = rows.groupBy(*_SPOT).agg(F.count_distinct("player_id").alias("players"))
+    crowded_spots = materialize(spots.where(f"players > {count}"), "crowded-spots")
+    crowds = rows.join(crowded_spots, _SPOT, "left_semi")
+    heads = materialize(_crowd_heads(crowds, count), "crowd-heads")
+    at_same_spot = crowds.join(heads.drop("season_id").withColumnsRenamed(_CANDIDATE), _SPOT)
+    at_same_spot = at_same_spot.where("player_id != other_player_id").withColumn("distance", F.lit(0.0))
+
+    seekers = rows.join(crowded_spots, _SPOT, "left_anti").withColumn("is_seeker", F.lit(True))
+    found = _search(split_into_cells(seekers.unionByName(heads, allowMissingColumns=True), scales, cell_rows), count)
+    pairs = found.union(at_same_spot.select(found.columns))
+    return top_per_group(pairs, FACT_KEY, ["distance", "other_player_id", "other_club_id"], count).selectExpr(
         *FACT_KEY, "place", "other_player_id", "other_club_id", "distance", f"{LABEL} - other_value_eur AS saving_eur"
     )
 
 
-def _search(seekers: DataFrame, cells: Cells, count: int) -> DataFrame:
+def _crowd_heads(crowds: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows per player and twice that per spot, which leaves ``count`` to whoever is seeking."""
+    of_each_player = top_per_group(crowds, [*_SPOT, "player_id"], ["club_id"], count)
+    return top_per_group(of_each_player, _SPOT, ["player_id", "club_id"], 2 * count).drop("place")
+
+
+def _search(cells: Cells, count: int) -> DataFrame:
     """Search one close cell to learn how far the answer can be, then every other cell within that distance."""
-    found = _search_cells(cells.nearest_populous(seekers), cells, count)
+    seekers = cells.in_populous_cells(cells.points.where("is_seeker")).withColumn("radius", F.lit(np.inf))
+    found = _search_cells(seekers, cells, count)
     if cells.levels:
         found = materialize(found, "neighbours")
-        radius = f"coalesce(get(nearest, {count - 1}).distance, double('infinity')) AS radius"
-        visits = cells.within_radius(found.selectExpr(*_SEEKER, radius, "cell AS first_cell"))
+        radius = f"coalesce(get(nearest.distance, {count - 1}), radius) AS radius"
+        visits = cells.within_radius(found.selectExpr(*_SEEKER, *_SPOT, radius, "cell AS first_cell"))
         found = found.union(_search_cells(visits.where("cell != first_cell"), cells, count))
-    pairs = found.selectExpr(*_SEEKER, "inline(nearest)")
-    return top_per_group(pairs, _SEEKER, ["distance", "other_player_id", "other_club_id"], count)
+    return found.selectExpr(*_SEEKER, "inline(nearest)")
 
 
 def _search_cells(visits: DataFrame, cells: Cells, count: int) -> DataFrame:
-    """Add to each visit the ``nearest`` points of other players in the visited cell."""
+    """Add to each visit the ``nearest`` points of other players that the visited cell has within its radius."""
     scales = cells.scales
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return queries.append_column("nearest", _nearest(queries, candidates, scales, count))
+        candidates = candidates.sort_by([("other_player_id", "ascending"), ("other_club_id", "ascending")])
+        blocks = (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, max(len(queries), 1), _QUERIES_AT_ONCE))
+        nearest = pa.chunked_array([_nearest(block, candidates, scales, count) for block in blocks])
+        return queries.append_column("nearest", nearest)
 
-    visits = visits.select("cell", *_SEEKER)
+    visits = visits.select("cell", *_SEEKER, *_SPOT, "radius")
     # Both sides of a cogroup need columns of their own, or Spark prunes one side's away.
     renamed = {**{name: f"other_{name}" for name in ("cell", *scales)}, **_CANDIDATE}
     candidates = cells.points.select(*renamed).withColumnsRenamed(renamed)
     fields = ", ".join(f"{name} bigint" for name in _CANDIDATE.values())
-    schema = f"{visits.schema.toDDL()}, nearest array<struct<distance double, {fields}>>"
+    schema = f"{visits.schema.toNullable().toDDL()}, nearest array<struct<distance double, {fields}>>"
     return visits.groupBy("cell").cogroup(candidates.groupBy("other_cell")).applyInArrow(search, schema)
 
 
 def _nearest(queries: pa.Table, candidates: pa.Table, scales: Mapping[str, float], count: int) -> pa.ListArray:
-    candidates = candidates.sort_by([("other_player_id", "ascending"), ("other_club_id", "ascending")])
-    axes = [(queries[axis].to_numpy(), candidates[f"other_{axis}"].to_numpy(), scale) for axis, scale in scales.items()]
-    players, others = queries["player_id"].to_numpy(), candidates["other_player_id"].to_numpy()
-    chosen = np.zeros((len(queries), count), np.int64)
-    distances = np.zeros((len(queries), count))
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = slice(start, start + _QUERIES_AT_ONCE)
-        apart = np.sqrt(sum(np.square((own[block, None] - other) / scale) for own, other, scale in axes))
-        apart[players[block, None] == others] = np.inf
-        each = np.arange(len(apart))
-        for place in range(count):
-            chosen[block, place] = closest = apart.argmin(axis=1)
-            distances[block, place] = apart[each, closest]
-            apart[each, closest] = np.inf
-    exists = np.isfinite(distances)
-    picked = candidates.select(list(_CANDIDATE.values())).take(chosen[exists])
-    picked = picked.add_column(0, "distance", pa.array(distances[exists]))
-    offsets = np.concatenate([[0], exists.sum(axis=1).cumsum()])
-    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in picked.columns], picked.column_names)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
+    """Shortlist by a matrix product, which is fast but rounds, then measure and rank the shortlist exactly."""
+    units = np.array(list(scales.values()))
+    own = np.column_stack([queries[axis].to_numpy() for axis in scales])
+    other = np.column_stack([candidates[f"other_{axis}"].to_numpy() for axis in scales])
+    radius = queries["radius"].to_numpy()
+    is_same_player = queries["player_id"].to_numpy()[:, None] == candidates["other_player_id"].to_numpy()
+
+    left, right = (own - other[0]) / units, (other - other[0]) / units
+    left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
+    rough = left @ (-2 * right.T) + right_norms
+    rough[is_same_player] = np.inf
+    last = min(count, len(other)) - 1
+    limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(radius) - left_norms)
+    query, candidate = np.nonzero(rough <= (limit + 1e-9 * (left_norms + right_norms.max()))[:, None])
+
+    distance = np.sqrt(np.square((own[query] - other[candidate]) / units).sum(axis=1))
+    ranked = np.lexsort((distance, query))
+    ranked = ranked[~is_same_player[query[ranked], candidate[ranked]]]
+    ranked = ranked[np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked]) < count]
+    columns = [distance[ranked], *(candidates[name].to_numpy()[candidate[ranked]] for name in _CANDIDATE.values())]
+    offsets = np.searchsorted(query[ranked], np.arange(len(own) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["distance", *_CANDIDATE.values()]))

@@ -6,6 +6,7 @@ import dataclasses
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def fit_holdout_model(examples: DataFrame, settings: ForestSettings) -> ValueMod
 
 def fit_fold_models(examples: DataFrame, settings: ForestSettings) -> list[ValueModel]:
     """For each fold, the forest trained on the other folds. The one for ``TEST_FOLD`` is the holdout model."""
-    return fit_value_models([(examples.where(f"fold != {fold}"), settings) for fold in range(FOLDS)])
+    shares = [1.0 if fold == TEST_FOLD else 1 / (FOLDS - 1) for fold in range(FOLDS)]
+    return fit_value_models([(examples.where(f"fold != {fold}"), settings, share) for fold, share in enumerate(shares)])
 
 
 def holdout_errors(examples: DataFrame, model: ValueModel) -> DataFrame:
@@ -111,7 +113,8 @@ def cross_validation_errors(examples: DataFrame, fold_models: Sequence[ValueMode
 def depth_errors(examples: DataFrame, settings: ForestSettings, depths: Sequence[int] = (4, 6, 8)) -> DataFrame:
     """The validation error for each tree depth, with the lowest marked. The test fold stays untouched."""
     train = examples.where(f"fold NOT IN ({TEST_FOLD}, {VALIDATION_FOLD})")
-    models = fit_value_models([(train, dataclasses.replace(settings, max_depth=depth)) for depth in depths])
+    candidates = [dataclasses.replace(settings, max_depth=depth) for depth in depths]
+    models = fit_value_models([(train, candidate, 1 / len(depths)) for candidate in candidates])
     trials = (
         model.score(examples.where(f"fold = {VALIDATION_FOLD}")).agg(
             F.expr(f"{depth}L AS max_depth"),
@@ -132,10 +135,10 @@ def depth_errors(examples: DataFrame, settings: ForestSettings, depths: Sequence
 def ranked_importances(spark: SparkSession, model: ValueModel) -> DataFrame:
     """The model's eight feature importances as a table, numbered from the largest in ``place``."""
     rows = [
-        (feature, FEATURES.index(feature) + 1, importance, place)
+        {"feature": feature, "feature_pos": FEATURES.index(feature) + 1, "importance": importance, "place": place}
         for place, (feature, importance) in enumerate(model.importances().items(), start=1)
     ]
-    return spark.createDataFrame(rows, "feature string, feature_pos bigint, importance double, place bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def undervalued_players(examples: DataFrame, model: ValueModel, count: int = 25) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import CURRENT_SEASON, Season
-from pitchledger.operators.audit import changed_rows
+from pitchledger.operators.audit import changed_keys
 from pitchledger.plans.load import STAGING_PREPARED, LoadError, load_warehouse
-from pitchledger.schemas import WAREHOUSE_TABLES
+from pitchledger.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES
 from pitchledger.sources.snapshots import Snapshot
 
 
@@ -53,13 +53,12 @@ def rehearse_failed_load(spark: SparkSession, batch_path: str, location: str) ->
 
 def _count_rows(moments: Mapping[str, Snapshot], tables: Sequence[str]) -> DataFrame:
     """Each table's rows at every moment, and how many rows of the first moment the last has altered or lost."""
-    first, *_, last = moments.values()
     counts = [*moments, "rows_changed"]
 
     def count_table(name: str) -> DataFrame:
         versions = [snapshot.read(name) for snapshot in moments.values()]
-        counted = zip(counts, [*versions, changed_rows(first.read(name), last.read(name))])
-        rows = reduce(DataFrame.union, (rows.selectExpr(f"'{count}' AS counted") for count, rows in counted))
-        return rows.selectExpr(f"'{name}' AS table_name", *(f"count_if(counted = '{count}') AS {count}" for count in counts))
+        counted = zip(counts, [*versions, changed_keys(versions[0], versions[-1], WAREHOUSE_KEYS[name])])
+        tagged = reduce(DataFrame.union, (rows.selectExpr(f"'{count}' AS tag") for count, rows in counted))
+        return tagged.selectExpr(f"'{name}' AS table_name", *(f"count_if(tag = '{tag}') AS {tag}" for tag in counts))
 
     return reduce(DataFrame.union, map(count_table, tables))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.config import ScrapeSettings
 from pitchledger.operators import crawl, extract, records
-from pitchledger.operators.pages import page_contents
 from pitchledger.plans.load import prepare_load
 from pitchledger.sources.exports import write_backup
 from pitchledger.sources.scratch import materialize
@@ -37,11 +36,11 @@ class Scrape:
 
 def scrape_records(spark: SparkSession, source: Crawl) -> Scrape:
     """Build one record per player name, parsing each page once, and overwrite the CSV backup with the records."""
-    contents = materialize(page_contents(read_as(spark, source.pages, "stored_pages")), "contents")
+    pages = read_as(spark, source.pages, "stored_pages")
+    digests = materialize(extract.page_digests(pages, source.settings), "digests")
     clubs = read_as(spark, source.clubs, "target_clubs")
-    listings = records.squad_listings(extract.squad_rows(contents), clubs, source.settings)
-    players = records.assemble_records(records.dedupe_players(listings), contents, source.settings)
-    players = materialize(players, "records")
+    listings = records.squad_listings(extract.digest_squad_rows(digests), clubs, source.settings)
+    players = materialize(records.assemble_records(records.dedupe_players(listings), digests), "records")
     log.info("backup written to %s", write_backup(players, source.backup))
     return Scrape(players, crawl.clubs_without_players(listings, clubs))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchledger.config import CURRENT_SEASON, Season
 from pitchledger.operators import merge
 from pitchledger.operators.records import conform_records, dedupe_players
+from pitchledger.schemas import FACT_KEY
 from pitchledger.sources.scratch import materialize
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_as
@@ -64,13 +65,25 @@ def prepare_load(
     return warehouse
 
 
+def reserve_fact_ids(warehouse: Snapshot) -> Snapshot:
+    """Note the highest ids in the facts, so that no new member inherits facts whose own player or club is missing.
+
+    Loads add no such facts, so the whole table has to be scanned only once in a warehouse's life.
+    """
+    if "reserved_ids" in warehouse.notes:
+        return warehouse
+    highest = warehouse.read("fact_player").selectExpr(*(f"greatest(max({name}), 0) AS {name}" for name in FACT_KEY))
+    return warehouse.note(reserved_ids=highest.first().asDict())
+
+
 def commit_new_clubs(warehouse: Snapshot, records: DataFrame) -> Snapshot:
-    clubs = merge.insert_new_clubs(warehouse.read("dim_club"), records, [warehouse.read("fact_player")])
+    warehouse = reserve_fact_ids(warehouse)
+    clubs = merge.insert_new_clubs(warehouse.read("dim_club"), records, warehouse.notes["reserved_ids"]["club_id"])
     return warehouse.replace("dim_club", clubs.drop("is_new")).publish()
 
 
 def prepare_players(warehouse: Snapshot, staging: DataFrame) -> Snapshot:
-    players = merge.upsert_players(warehouse.read("dim_player"), staging, [warehouse.read("fact_player")])
+    players = merge.upsert_players(warehouse.read("dim_player"), staging, warehouse.notes["reserved_ids"]["player_id"])
     return warehouse.replace("dim_player", players.drop("outcome"))
 
 

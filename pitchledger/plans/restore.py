@@ -12,6 +12,6 @@ from pitchledger.sources.tables import read_as
 
 def restore_backups(spark: SparkSession, lines_path: str, location: str) -> Snapshot:
     """Publish every data line in exactly one of two tables: ``restored_records`` or, with its fault, ``quarantine``."""
-    lines = materialize(restore.read_backup_lines(read_as(spark, lines_path, "backup_lines")), "lines")
+    lines = materialize(restore.check_backup_lines(read_as(spark, lines_path, "backup_lines")), "lines")
     tables = Snapshot.open(spark, location).replace("restored_records", restore.good_records(lines))
     return tables.replace("quarantine", restore.bad_lines(lines)).publish()

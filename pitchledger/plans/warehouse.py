@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.config import Season
 from pitchledger.operators import star
 from pitchledger.operators.merge import assign_ids
-from pitchledger.schemas import FACT_KEY, TABLES, WAREHOUSE_TABLES
+from pitchledger.plans.load import require_season, reserve_fact_ids
+from pitchledger.schemas import FACT_KEY, PARTITIONING, TABLES, WAREHOUSE_TABLES
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.sources.tables import table_path
+from pitchledger.sources.tables import open_tables
 
 
 def create_warehouse(spark: SparkSession, location: str, data_dir: str | None = None) -> Snapshot:
@@ -19,18 +20,21 @@ def create_warehouse(spark: SparkSession, location: str, data_dir: str | None =
     warehouse = Snapshot.open(spark, location)
     if warehouse.tables:
         raise FileExistsError(f"{location} already holds tables")
+    source = data_dir and open_tables(spark, data_dir, *WAREHOUSE_TABLES)
     for name in WAREHOUSE_TABLES:
-        partition_by = ["season_id"] if name == "fact_player" else []
-        warehouse = warehouse.declare(name, TABLES[name], partition_by, data_dir and table_path(data_dir, name))
+        if source:
+            warehouse = warehouse.adopt(name, source)
+        else:
+            warehouse = warehouse.declare(name, TABLES[name], PARTITIONING.get(name, ()))
     return warehouse.publish()
 
 
 def add_seasons(spark: SparkSession, location: str, seasons: Sequence[Season]) -> Snapshot:
     """Open seasons for loading. A load never adds its own, so a mistyped season fails instead of spreading."""
-    warehouse = Snapshot.open(spark, location)
-    stored = warehouse.read("dim_season")
+    warehouse = reserve_fact_ids(Snapshot.open(spark, location))
+    stored, reserved = warehouse.read("dim_season"), warehouse.notes["reserved_ids"]["season_id"]
     labels = spark.createDataFrame([(season.label,) for season in set(seasons)], "season string")
-    added = assign_ids(labels.join(stored, "season", "left_anti"), "season", "season_id", [stored, warehouse.read("fact_player")])
+    added = assign_ids(labels.join(stored, "season", "left_anti"), "season", "season_id", stored, reserved)
     return warehouse.replace("dim_season", stored.unionByName(added)).publish()
 
 
@@ -40,7 +44,14 @@ def named_facts(warehouse: Snapshot, facts: DataFrame | None = None) -> DataFram
     return star.named_facts(facts, *map(warehouse.read, ("dim_player", "dim_club", "dim_season")))
 
 
-def facts_since(warehouse: Snapshot, earlier: Snapshot, *earlier_values: str) -> DataFrame:
-    """The facts, with ``is_new`` for those that an ``earlier`` version lacks, and SQL expressions over that version."""
-    before = earlier.read("fact_player").selectExpr(*FACT_KEY, "false AS is_new", *earlier_values)
-    return warehouse.read("fact_player").join(before, list(FACT_KEY), "left").fillna({"is_new": True})
+def with_earlier_values(facts: DataFrame, earlier_facts: DataFrame, *values: str) -> DataFrame:
+    """The facts with SQL expressions over their rows in an earlier version; null for facts inserted since."""
+    return facts.join(earlier_facts.selectExpr(*FACT_KEY, *values), list(FACT_KEY), "left")
+
+
+def mark_inserted(loaded: Snapshot, before: Snapshot, season: Season) -> DataFrame:
+    """The facts after a load, with ``is_new`` for those that it inserted. Only the loaded season is compared."""
+    in_season = f"season_id = {require_season(loaded, season)}"
+    facts = loaded.read("fact_player")
+    compared = with_earlier_values(facts.where(in_season), before.read("fact_player").where(in_season), "false AS is_new")
+    return compared.fillna({"is_new": True}).unionByName(facts.where(f"NOT {in_season}").selectExpr("*", "false AS is_new"))

@@ -1,6 +1,6 @@
 """Ready-made calls of the form ``query(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds the input tables as ``<name>.parquet`` and is only read. A query that runs a job lets it
-write to a new folder under the session's ``spark.checkpoint.dir``. Each ``*_sql`` module restates the
+``data_dir`` is a warehouse, or holds the input tables as ``<name>.parquet``, and is only read. A query that runs a
+job lets it write to a new folder under the session's ``spark.checkpoint.dir``. Each ``*_sql`` module restates the
 queries of its neighbour in DuckDB SQL, as an independent check of their results.
 """

@@ -10,7 +10,7 @@ from pitchledger.operators import metrics
 from pitchledger.plans import export
 from pitchledger.plans.load import load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
-from pitchledger.plans.warehouse import facts_since, named_facts
+from pitchledger.plans.warehouse import named_facts, with_earlier_values
 from pitchledger.queries.workspace import facts_and_players, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES
 from pitchledger.sources.exports import read_by_season
@@ -53,6 +53,11 @@ def club_output_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.club_output_share(*facts_and_players(spark, data_dir))
 
 
+def season_output_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player season's share of its club's goals and assists in that season alone, which later loads leave as is."""
+    return metrics.club_output_share(*facts_and_players(spark, data_dir), pool=metrics.EACH_SEASON)
+
+
 def refresh_player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all 14 metrics back to the fact table and return them for every fact."""
     warehouse = refresh_metrics(spark, warehouse_copy(spark, data_dir).location)
@@ -66,7 +71,8 @@ def refresh_metrics_after_load(spark: SparkSession, data_dir: str, season: Seaso
     loaded = load_warehouse(spark, table_path(data_dir, "scraped_players"), location, season)
     refreshed = refresh_metrics(spark, location)
     all_metrics = f"struct({', '.join(METRICS)})"
-    return named_facts(refreshed, facts_since(refreshed, loaded, f"{all_metrics} AS stale")).selectExpr(
+    facts = with_earlier_values(refreshed.read("fact_player"), loaded.read("fact_player"), f"{all_metrics} AS stale")
+    return named_facts(refreshed, facts).selectExpr(
         *FACT_NAMES,
         *METRICS,
         "stale.output_per_90 AS stale_output_per_90",

@@ -45,7 +45,9 @@ def _with_metrics(facts: str, club: str = "club_id") -> str:
     )"""
 
 
-FACTS_WITH_METRICS = _with_metrics("SELECT * FROM fact_player JOIN dim_player USING (player_id)")
+_KNOWN_FACTS = "SELECT * FROM fact_player JOIN dim_player USING (player_id)"
+
+FACTS_WITH_METRICS = _with_metrics(_KNOWN_FACTS)
 
 ATTACKING_RATES = f"SELECT {_KEY}, goals_per_90, assists_per_90, output_per_90 FROM ({FACTS_WITH_METRICS})"
 
@@ -62,6 +64,9 @@ SALARY_EFFICIENCY = f"SELECT {_KEY}, salary_per_contribution_eur, salary_per_min
 
 CLUB_OUTPUT_SHARE = f"SELECT {_KEY}, club_output, club_output_share_pct FROM ({FACTS_WITH_METRICS})"
 
+SEASON_OUTPUT_SHARE = f"""
+SELECT {_KEY}, club_output, club_output_share_pct FROM ({_with_metrics(_KNOWN_FACTS, club="club_id, season_id")})"""
+
 PLAYER_METRICS = f"SELECT {_KEY}, {_METRICS} FROM fact_player LEFT JOIN ({FACTS_WITH_METRICS}) USING ({_KEY})"
 
 REPORTING_TABLE = f"""

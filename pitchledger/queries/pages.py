@@ -5,62 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.config import CURRENT_SEASON, HomeClub, ScrapeSettings, Season
-from pitchledger.functions import urls
 from pitchledger.operators import crawl, extract, market_reports, records
-from pitchledger.operators.pages import page_contents, page_index
+from pitchledger.operators.pages import page_index
 from pitchledger.plans.ingest import scrape_records
 from pitchledger.queries.workspace import stored_crawl
 from pitchledger.sources.scratch import materialize
 from pitchledger.sources.tables import read_table
 
 
-def _contents(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return page_contents(read_table(spark, data_dir, "stored_pages"), [kind])
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_pages")
 
 
 def scan_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored pages: each address's current fetch, its kind, its copies and whether it loaded."""
-    return page_index(read_table(spark, data_dir, "stored_pages"))
+    return page_index(_pages(spark, data_dir))
 
 
 def extract_squad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw name, link, position, age and value cells of every row on the squad pages."""
-    return extract.squad_rows(_contents(spark, data_dir, urls.SQUAD))
+    return extract.squad_rows(_pages(spark, data_dir))
 
 
 def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height, stronger foot, contract end and agency from each profile page."""
-    return extract.profiles(_contents(spark, data_dir, urls.PROFILE))
+    return extract.profiles(_pages(spark, data_dir))
 
 
 def extract_other_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary positions from each profile page."""
-    return extract.other_positions(_contents(spark, data_dir, urls.PROFILE))
+    return extract.other_positions(_pages(spark, data_dir))
 
 
 def extract_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine season counts from each performance page."""
-    return extract.season_totals(_contents(spark, data_dir, urls.PERFORMANCE))
+    return extract.season_totals(_pages(spark, data_dir))
 
 
 def extract_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed injury with its season and days out."""
-    return extract.injuries(_contents(spark, data_dir, urls.INJURIES))
+    return extract.injuries(_pages(spark, data_dir))
 
 
 def extract_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed move between two clubs."""
-    return extract.transfers(_contents(spark, data_dir, urls.TRANSFERS))
+    return extract.transfers(_pages(spark, data_dir))
 
 
 def summarize_injuries(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
     """Each player's injuries this season, and their latest injury with its days out."""
-    return extract.injury_summaries(_contents(spark, data_dir, urls.INJURIES), season)
+    return extract.injury_summaries(_pages(spark, data_dir), season)
 
 
 def classify_player_origins(spark: SparkSession, data_dir: str, home: HomeClub = HomeClub()) -> DataFrame:
     """Whether each player reached the home club from its academy, from another club, or not at all."""
-    return extract.origins(_contents(spark, data_dir, urls.TRANSFERS), home)
+    return extract.origins(_pages(spark, data_dir), home)
 
 
 def clean_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +106,11 @@ def injury_burden_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_reports.injury_burden(extract_injuries(spark, data_dir))
 
 
+def home_club_arrivals(spark: SparkSession, data_dir: str, home: HomeClub = HomeClub()) -> DataFrame:
+    """Every signing, incoming loan and promotion of the home club: the moves from which origins are decided."""
+    return market_reports.home_arrivals(extract_transfers(spark, data_dir), home)
+
+
 def transfer_flows(spark: SparkSession, data_dir: str, home: HomeClub = HomeClub()) -> DataFrame:
     """The players who moved between each pair of clubs, with the routes into the home club marked."""
     return market_reports.transfer_flows(extract_transfers(spark, data_dir), home)

@@ -13,7 +13,7 @@ from pitchledger.queries.workspace import warehouse_copy
 from pitchledger.schemas import MEASURES, PLAYER_ATTRIBUTES
 from pitchledger.sources.scratch import scratch_folder
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.sources.tables import read_table, table_path
+from pitchledger.sources.tables import open_tables, read_table, table_path
 from pitchledger.streaming import pages, runs, scoring
 from pitchledger.streaming.runner import read_stream
 from pitchledger.streaming.warehouse import follow_warehouse
@@ -53,7 +53,8 @@ def stream_player_records(spark: SparkSession, data_dir: str, settings: ScrapeSe
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving player records into staging, where late and repeated ones never undo newer ones."""
     location = scratch_folder(spark, "stream")
-    runs.follow_staging(_snapshots(spark, data_dir), table_path(data_dir, "stg_player"), location).awaitTermination()
+    opening = open_tables(spark, data_dir, "stg_player")
+    runs.follow_staging(_snapshots(spark, data_dir), opening, location).awaitTermination()
     return Snapshot.open(spark, location).read("stg_player")
 
 

@@ -12,7 +12,7 @@ from pitchledger.operators.star import flag_known_players
 from pitchledger.plans.load import load_warehouse
 from pitchledger.plans.season import refresh_season
 from pitchledger.plans.valuation import estimate_values
-from pitchledger.plans.warehouse import facts_since, named_facts
+from pitchledger.plans.warehouse import named_facts, with_earlier_values
 from pitchledger.queries.workspace import facts_and_players, stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, MODEL_OUTPUTS
 from pitchledger.sources.tables import read_table, table_path
@@ -106,7 +106,9 @@ def rescore_after_load(
     load_warehouse(spark, table_path(data_dir, "scraped_players"), location, season)
     second = estimate_values(spark, location, forest, cross_validate=False)
     state = f"CASE WHEN {IS_VALUED} THEN 'fresh' WHEN first_predicted_eur IS NOT NULL THEN 'kept' ELSE 'none' END"
-    return named_facts(second, facts_since(second, first, "predicted_value_eur AS first_predicted_eur")).selectExpr(
+    first_estimate = "predicted_value_eur AS first_predicted_eur"
+    facts = with_earlier_values(second.read("fact_player"), first.read("fact_player"), first_estimate)
+    return named_facts(second, facts).selectExpr(
         *FACT_NAMES, LABEL, f"{state} AS score_state", "first_predicted_eur", *MODEL_OUTPUTS
     )
 

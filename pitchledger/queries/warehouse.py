@@ -11,7 +11,7 @@ from pitchledger.plans import drills, load
 from pitchledger.plans.export import sync_with_database
 from pitchledger.plans.ingest import ingest_pages
 from pitchledger.plans.replay import replay_runs
-from pitchledger.plans.warehouse import facts_since, named_facts
+from pitchledger.plans.warehouse import mark_inserted, named_facts
 from pitchledger.queries.records import dedupe_players
 from pitchledger.queries.workspace import stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, WAREHOUSE_TABLES
@@ -20,28 +20,30 @@ from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_tables, table_path
 
 
-def _loaded_facts(loaded: Snapshot, before: Snapshot) -> DataFrame:
-    return named_facts(loaded, facts_since(loaded, before)).selectExpr(*FACT_NAMES, *FACT_KEY, *MEASURES, "is_new")
+def _loaded_facts(loaded: Snapshot, before: Snapshot, season: Season) -> DataFrame:
+    facts = named_facts(loaded, mark_inserted(loaded, before, season))
+    return facts.selectExpr(*FACT_NAMES, *FACT_KEY, *MEASURES, "is_new")
 
 
 def ingest_pages_to_warehouse(spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()) -> DataFrame:
     """Scrape the stored pages, back the records up and load them. Returns all facts, the inserted ones marked."""
     before = warehouse_copy(spark, data_dir)
-    return _loaded_facts(ingest_pages(spark, stored_crawl(spark, data_dir, settings), before.location), before)
+    loaded = ingest_pages(spark, stored_crawl(spark, data_dir, settings), before.location)
+    return _loaded_facts(loaded, before, settings.season)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
     """Load the waiting batch through staging into the star schema. Returns all facts, the inserted ones marked."""
     before = warehouse_copy(spark, data_dir)
     loaded = load.load_warehouse(spark, table_path(data_dir, "scraped_players"), before.location, season)
-    return _loaded_facts(loaded, before)
+    return _loaded_facts(loaded, before, season)
 
 
 def replay_scrape_runs(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
     """Load the backlog of scrape runs in order. Returns the season's facts, the inserted ones marked."""
     before = warehouse_copy(spark, data_dir)
     loaded = replay_runs(spark, table_path(data_dir, "player_snapshots"), before.location, season)
-    facts = _loaded_facts(loaded, before).where(F.col("season_id") == load.require_season(loaded, season))
+    facts = _loaded_facts(loaded, before, season).where(F.col("season_id") == load.require_season(loaded, season))
     return facts.selectExpr("player_name", "club_name", *MEASURES, "is_new")
 
 

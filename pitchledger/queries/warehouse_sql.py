@@ -130,6 +130,10 @@ WAREHOUSE_AUDIT = " UNION ALL ".join(
     for name, table, condition in _CHECKS
 )
 
+FACTS_WITH_PLAYERS = f"""
+SELECT player_id, club_id, season_id, player_name, main_position, {_MEASURES}
+FROM fact_player JOIN dim_player USING (player_id)"""
+
 RECORD_COUNTS = """
 SELECT club_id, season_id, count(*) AS facts, count(player_name) AS analysed,
     count(player_name) FILTER (market_value_eur > 0) AS modelled

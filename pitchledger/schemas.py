@@ -103,4 +103,13 @@ TABLES = {
     "dim_player": StructType([*_integers("player_id"), *_from_record("player_name", *PLAYER_ATTRIBUTES)]),
     "fact_player": StructType([*_integers(*FACT_KEY), *_from_record(*MEASURES)]),
 }
-WAREHOUSE_TABLES = ("stg_player", "dim_club", "dim_season", "dim_player", "fact_player")
+WAREHOUSE_KEYS = {
+    "stg_player": ("player_name",),
+    "dim_club": ("club_id",),
+    "dim_season": ("season_id",),
+    "dim_player": ("player_id",),
+    "fact_player": FACT_KEY,
+}
+WAREHOUSE_TABLES = tuple(WAREHOUSE_KEYS)
+# A load touches one season, so facts are written in a folder per season.
+PARTITIONING = {"fact_player": ("season_id",)}

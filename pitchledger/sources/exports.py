@@ -13,13 +13,14 @@ from pitchledger.functions.csv_lines import SEPARATOR
 from pitchledger.schemas import PLAYER_RECORD, RECORD_COLUMNS
 from pitchledger.sources import files
 
-# Spark's defaults would trim fields, escape quotes with a backslash and guess the line separator.
+# Spark's defaults would trim fields, escape quotes with a backslash, drop NUL characters and guess the line separator.
 _CSV_DIALECT = {
     "sep": SEPARATOR,
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,

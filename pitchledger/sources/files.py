@@ -33,6 +33,11 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def latest_version(spark: SparkSession, location: str) -> int:
     """The number of the newest published version, or 0 if there is none."""
 

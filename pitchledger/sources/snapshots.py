@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from pitchledger.sources import files
 
-# A table is rewritten as one folder when partial updates have spread it over this many.
+# Partial updates are merged when they have spread a table over this many folders.
 MAX_LAYERS = 12
 _WITHDRAWN = "_withdrawn"
 
@@ -75,7 +75,7 @@ class Snapshot:
         table = self._table(name)
         if not table.layers:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        visible, replaced_keys = [], []
+        visible, replaced_keys, key = [], [], None
         for number, layer in enumerate(table.layers):
             extra = [StructField(_WITHDRAWN, BooleanType())] if layer.key else []
             rows = self.spark.read.schema(StructType([*table.schema, *extra])).parquet(layer.path)
@@ -102,6 +102,10 @@ class Snapshot:
         layers = [Layer(files.absolute_path(self.spark, existing))] if existing else []
         return self._with_table(name, StoredTable(schema, partition_by, layers))
 
+    def adopt(self, name: str, source: Snapshot, source_name: str | None = None) -> Snapshot:
+        """Take over a table as it is in another snapshot, sharing its files instead of copying them."""
+        return self._with_table(name, source._table(source_name or name))
+
     def replace(self, name: str, rows: DataFrame) -> Snapshot:
         """Write ``rows`` as the whole table, which takes their schema."""
         partition_by = self.tables[name].partition_by if name in self.tables else ()
@@ -112,7 +116,8 @@ class Snapshot:
         """Replace the rows that meet a SQL ``condition`` by ``rows``, which must meet it. Others aren't rewritten."""
         table = self._table(name)
         layer = Layer(self._write(name, rows.selectExpr(*table.schema.names), table.partition_by), condition)
-        return self._with_layers(name, [*(older for older in table.layers if older.condition != condition), layer])
+        still_visible = [older for older in table.layers if older.condition != condition]
+        return self._with_layers(name, [*still_visible, layer])._compact(name)
 
     def replace_keys(
         self, name: str, key: Sequence[str], rows: DataFrame, withdraw: DataFrame | None = None
@@ -128,7 +133,8 @@ class Snapshot:
         change = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdraw is not None:
             change = change.unionByName(withdraw.select(*key, F.lit(True).alias(_WITHDRAWN)), allowMissingColumns=True)
-        return self._with_layers(name, [*table.layers, Layer(self._write(name, change, ()), key=list(key))])
+        layer = Layer(self._write(name, change, ()), key=list(key))
+        return self._with_layers(name, [*table.layers, layer])._compact(name)
 
     def note(self, **notes: Any) -> Snapshot:
         """Attach JSON values, such as a job's report or progress, to be published with the tables."""
@@ -154,5 +160,18 @@ class Snapshot:
         return dataclasses.replace(self, tables={**self.tables, name: table})
 
     def _with_layers(self, name: str, layers: Sequence[Layer]) -> Snapshot:
-        changed = self._with_table(name, dataclasses.replace(self.tables[name], layers=layers))
-        return changed.replace(name, changed.read(name)) if len(layers) >= MAX_LAYERS else changed
+        return self._with_table(name, dataclasses.replace(self.tables[name], layers=layers))
+
+    def _compact(self, name: str) -> Snapshot:
+        """Merge the newest layers. One is rewritten only when those after it outweigh it, so big ones rarely are."""
+        layers = self.tables[name].layers
+        if len(layers) < MAX_LAYERS:
+            return self
+        sizes = [files.size_in_bytes(self.spark, layer.path) for layer in layers]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
+        older, newest = layers[:first], layers[first:]
+        if not older or not all(layer.key for layer in newest):
+            return self.replace(name, self.read(name))
+        key, rows = newest[0].key, self._with_layers(name, newest).read(name)
+        touched = self.spark.read.schema(rows.schema).parquet(*(layer.path for layer in newest)).select(*key)
+        return self._with_layers(name, older).replace_keys(name, key, rows, withdraw=touched.distinct())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.schemas import TABLES
+from pitchledger.schemas import PARTITIONING, TABLES
 from pitchledger.sources.files import join_path
+from pitchledger.sources.snapshots import Snapshot
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,9 +18,18 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(str(path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+def open_tables(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
+    """The named tables of a folder: as published there if it is a warehouse, or else its ``<name>.parquet``."""
+    tables = Snapshot.open(spark, data_dir)
+    for name in names:
+        tables = tables.declare(name, TABLES[name], PARTITIONING.get(name, ()), existing=table_path(data_dir, name))
+    return tables
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read the named tables of a folder; those of a warehouse all come from the same version."""
+    return list(map(open_tables(spark, data_dir, *names).read, names))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return open_tables(spark, data_dir, name).read(name)

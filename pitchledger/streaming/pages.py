@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchledger.config import ScrapeSettings
 from pitchledger.functions.urls import page_kind
 from pitchledger.operators import extract, records
-from pitchledger.operators.pages import FETCH_ORDER, current_pages, is_loaded, page_contents
+from pitchledger.operators.pages import FETCH_ORDER, current_pages, is_loaded
 from pitchledger.schemas import PLAYER_RECORD
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.streaming.runner import cached, publish_batches, publish_totals
+from pitchledger.streaming.runner import batch_cache, publish_batches, publish_totals
 
 
 def follow_current_pages(fetches: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -54,28 +54,32 @@ def follow_player_records(
 ) -> StreamingQuery:
     """Keep the table ``player_records`` equal to a scrape of all pages so far, in whatever order they arrive.
 
-    A page is parsed once, into the table ``page_contents``. A batch rebuilds only the players that it touches:
+    A page is parsed once, into the table ``page_digests``. A batch rebuilds only the players that it touches:
     those on the old or new copy of a squad page, and those with a new copy of a detail page.
     """
 
-    def listings_on(contents: DataFrame) -> DataFrame:
-        return records.squad_listings(extract.squad_rows(contents), clubs, settings)
+    def listings_on(digests: DataFrame) -> DataFrame:
+        return records.squad_listings(extract.digest_squad_rows(digests), clubs, settings)
 
     def apply(before: Snapshot, batch: DataFrame) -> Snapshot:
-        arrived = page_contents(batch)
-        before = before.declare("page_contents", arrived.schema)
-        with cached(_newer_than_stored(arrived, before.read("page_contents"))) as changed:
-            tables = before.replace_keys("page_contents", ["url"], changed)
-            contents = tables.read("page_contents")
-            listings = listings_on(contents)
-            outdated = before.read("page_contents").join(changed, "url", "left_semi")
+        arrived = extract.page_digests(batch, settings)
+        if "page_digests" not in before.tables:
+            tables = before.replace("page_digests", arrived)
+            players = records.dedupe_players(listings_on(tables.read("page_digests")))
+            return tables.replace("player_records", records.assemble_records(players, tables.read("page_digests")))
+        with batch_cache() as keep:
+            changed = keep(_newer_than_stored(arrived, before.read("page_digests")))
+            outdated = before.read("page_digests").join(changed, "url", "left_semi")
+            tables = before.replace_keys("page_digests", ["url"], changed)
+            digests = tables.read("page_digests")
+            listings = listings_on(digests)
             on_changed_squads = listings_on(outdated.unionByName(changed)).select("player_name")
             with_changed_details = records.with_detail_urls(listings).join(changed, "url", "left_semi")
-            with cached(on_changed_squads.union(with_changed_details.select("player_name")).distinct()) as names:
-                with cached(records.dedupe_players(listings.join(names, "player_name", "left_semi"))) as players:
-                    own_pages = contents.join(records.with_detail_urls(players).select("url"), "url", "left_semi")
-                    rebuilt = records.assemble_records(players, own_pages, settings)
-                    return tables.replace_keys("player_records", ["player_name"], rebuilt, withdraw=names)
+            names = keep(on_changed_squads.union(with_changed_details.select("player_name")).distinct())
+            players = keep(records.dedupe_players(listings.join(names, "player_name", "left_semi")))
+            own_pages = digests.join(records.with_detail_urls(players).select("url"), "url", "left_semi")
+            rebuilt = records.assemble_records(players, keep(own_pages))
+            return tables.replace_keys("player_records", ["player_name"], rebuilt, withdraw=names)
 
     tables = Snapshot.open(fetches.sparkSession, location).declare("player_records", PLAYER_RECORD)
     return publish_batches(fetches, tables, "player_records", apply, every)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -55,10 +55,14 @@ def publish_totals(totals: DataFrame, location: str, table: str, key: Sequence[s
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's intermediate rows while they are in use. Counting them tells the planner their true size."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches intermediate rows until the batch is done. Scratch tables would pile up forever."""
+    with ExitStack() as cleanup:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            # Filling the cache now tells the planner the true size, so a small batch joins without a shuffle.
+            rows.persist().write.format("noop").mode("append").save()
+            return rows
+
+        yield keep
