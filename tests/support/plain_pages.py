@@ -64,7 +64,8 @@ class TreeBuilder(HTMLParser):
         self.open = node.parent or self.open
 
     def handle_data(self, data):
-        self.open.children.append(data)
+        if self.open.tag not in ("script", "style"):
+            self.open.children.append(data)
 
 
 def integer(text):
@@ -231,13 +232,17 @@ class Site:
     def real_moves(self):
         return [move for move in self.extract_transfers() if not has_any(move["row_text"], "fin de cesión", "end of loan")]
 
+    def home_club_arrivals(self):
+        arrivals = (move for move in self.real_moves() if has_any(move["to_club"], "torvalia", "t. brezalla"))
+        academy_terms = ("brezalla", "torvalia", "fútbol base")
+        return [move | {"is_academy": has_any(move["from_club"], *academy_terms)} for move in arrivals]
+
     def classify_player_origins(self):
-        arrivals = [move for move in self.real_moves() if has_any(move["to_club"], "torvalia", "t. brezalla")]
-        origins = {move["url"]: move["from_club"] for move in reversed(arrivals)}
+        top_arrivals = {move["url"]: move for move in reversed(self.home_club_arrivals())}
         for url, _ in self.pages("transfers", False):
-            origin = origins.get(url, "Desconocido")
-            is_academy = has_any(origin, "brezalla", "torvalia", "fútbol base")
-            yield {"url": url, "is_academy": is_academy, "previous_club": "Canterano" if is_academy else origin}
+            move = top_arrivals.get(url, {"is_academy": False, "from_club": "Desconocido"})
+            origin = "Canterano" if move["is_academy"] else move["from_club"]
+            yield {"url": url, "is_academy": move["is_academy"], "previous_club": origin}
 
     def clean_market_values(self):
         rows = (pick(row, ["url", "row_pos", "value_text"]) for row in self.extract_squad_rows())

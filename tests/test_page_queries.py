@@ -24,6 +24,7 @@ PAGE_QUERIES = [
     pages.unreadable_squad_cells,
     pages.scrape_player_records,
     pages.injury_burden_by_type,
+    pages.home_club_arrivals,
     pages.transfer_flows,
     pages.transfer_steps_to_home,
 ]

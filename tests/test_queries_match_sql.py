@@ -34,6 +34,7 @@ RESTATED = {
     warehouse.resume_stopped_load: warehouse_sql.ROW_COUNTS_AROUND_STOPPED_LOAD,
     warehouse.upsert_staging: warehouse_sql.STAGING_AFTER_LOAD,
     warehouse.upsert_facts: warehouse_sql.FACTS_FROM_STAGING,
+    warehouse.sync_facts_with_database: warehouse_sql.FACTS_WITH_PLAYERS,
     warehouse.audit_warehouse: warehouse_sql.WAREHOUSE_AUDIT,
     warehouse.record_counts: warehouse_sql.RECORD_COUNTS,
     metrics.attacking_rates: metrics_sql.ATTACKING_RATES,
@@ -42,6 +43,7 @@ RESTATED = {
     metrics.value_efficiency: metrics_sql.VALUE_EFFICIENCY,
     metrics.salary_efficiency: metrics_sql.SALARY_EFFICIENCY,
     metrics.club_output_share: metrics_sql.CLUB_OUTPUT_SHARE,
+    metrics.season_output_share: metrics_sql.SEASON_OUTPUT_SHARE,
     metrics.refresh_player_metrics: metrics_sql.PLAYER_METRICS,
     metrics.refresh_metrics_after_load: metrics_sql.METRICS_AFTER_LOAD,
     metrics.export_reporting_table: metrics_sql.REPORTING_TABLE,
