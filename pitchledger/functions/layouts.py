@@ -51,7 +51,8 @@ def squad_content(page: Element) -> dict:
 
 def _squad_cells(row: Element) -> tuple:
     link = next((link for cell in row.find_all("td", MAIN_CELL_CLASS) for link in cell.find_all("a")), None)
-    position, value, cells = row.find("td", POSITION_CELL_CLASS), row.find("td", *VALUE_CELL_CLASSES), row.find_all("td")
+    position, value = row.find("td", POSITION_CELL_CLASS), row.find("td", *VALUE_CELL_CLASSES)
+    cells = row.find_all("td")
     return (
         link and link.text,
         link and link.attribute("href"),

@@ -41,7 +41,8 @@ def _look_up(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _count_flagged(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    counts = rows.selectExpr("count(*) AS rows_checked", *(f"count_if({rule}) AS {name}" for name, rule in checks.items()))
+    flags = (f"count_if({rule}) AS {name}" for name, rule in checks.items())
+    counts = rows.selectExpr("count(*) AS rows_checked", *flags)
     flagged = counts.unpivot("rows_checked", list(checks), "check_name", "rows_flagged")
     return flagged.select("check_name", "rows_checked", "rows_flagged")
 
@@ -62,5 +63,5 @@ def record_counts(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
 def changed_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of the rows in one version of a table that a later version has altered or lost."""
     values = f"struct({', '.join(name for name in before.columns if name not in key)})"
-    versions = before.selectExpr(*key, f"{values} AS old").join(after.selectExpr(*key, f"{values} AS new"), list(key), "left")
-    return versions.where("old IS DISTINCT FROM new").select(*key)
+    old, new = before.selectExpr(*key, f"{values} AS old"), after.selectExpr(*key, f"{values} AS new")
+    return old.join(new, list(key), "left").where("old IS DISTINCT FROM new").select(*key)

@@ -1,6 +1,6 @@
 """What to know about a batch of player records before loading it.
 
-``records`` is a scrape run as it came; ``batch`` is one that ``records.dedupe_players`` has reduced to one row per name.
+``records`` is a scrape run as it came; ``batch`` is one that ``dedupe_players`` has reduced to one row per name.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ def namesake_collisions(records: DataFrame) -> DataFrame:
     profiles = records.groupBy("player_name", "profile_url").agg(F.min(listing).alias("listing"))
     return (
         profiles.groupBy("player_name")
-        .agg(F.count("*").alias("profiles"), F.min("listing").alias("kept"), F.collect_list("profile_url").alias("urls"))
+        .agg(
+            F.count("*").alias("profiles"), F.min("listing").alias("kept"), F.collect_list("profile_url").alias("urls")
+        )
         .where("profiles > 1")
         .selectExpr(
             "player_name",
@@ -58,7 +60,12 @@ def namesake_collisions(records: DataFrame) -> DataFrame:
 
 
 def resolve_record_keys(
-    batch: DataFrame, dim_player: DataFrame, dim_club: DataFrame, dim_season: DataFrame, facts: DataFrame, season: Season
+    batch: DataFrame,
+    dim_player: DataFrame,
+    dim_club: DataFrame,
+    dim_season: DataFrame,
+    facts: DataFrame,
+    season: Season,
 ) -> DataFrame:
     """Each record's stored player, club and season ids, null where there is none, and whether it has a fact."""
     season_id = dim_season.where(F.col("season") == season.label).agg(F.min("season_id")).scalar()
@@ -92,7 +99,8 @@ def preview_changes(batch: DataFrame, stg_player: DataFrame) -> DataFrame:
         )
 
     changes = F.array_compact(F.array(*(change(name) for name in STAGING_COLUMNS if name != "player_name")))
-    return stg_player.alias("stored").join(batch.alias("incoming"), "player_name").select("player_name", F.inline(changes))
+    both = stg_player.alias("stored").join(batch.alias("incoming"), "player_name")
+    return both.select("player_name", F.inline(changes))
 
 
 def departed_players(records: DataFrame, stg_player: DataFrame) -> DataFrame:

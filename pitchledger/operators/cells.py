@@ -23,7 +23,7 @@ _RADIUS_SLACK = 1 + 1e-9
 
 @dataclass(frozen=True)
 class Cells:
-    """``points`` with their ``cell`` and its number of ``rows``, and the bounding boxes of each level below the roots."""
+    """``points`` with their ``cell`` and its number of ``rows``, and the cells' boxes on each level below the roots."""
 
     points: DataFrame
     levels: Sequence[DataFrame]

@@ -65,7 +65,7 @@ def season_rollup(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
 
 def academy_contribution(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     """The players, minutes and market value that graduates of the home academy supply to each squad."""
-    minutes, value = (f"coalesce(sum({name}) FILTER (WHERE is_academy), 0)" for name in ("minutes_played", "market_value_eur"))
+    minutes = "coalesce(sum(minutes_played) FILTER (WHERE is_academy), 0)"
     return (
         facts_with_players(facts, dim_player, "is_academy")
         .groupBy(*SQUAD)
@@ -73,7 +73,7 @@ def academy_contribution(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
             F.count("*").alias("players"),
             F.count_if("is_academy").alias("academy_players"),
             F.expr(f"{minutes} AS academy_minutes"),
-            F.expr(f"{value} AS academy_value_eur"),
+            F.expr("coalesce(sum(market_value_eur) FILTER (WHERE is_academy), 0) AS academy_value_eur"),
             F.expr(f"if(sum(minutes_played) > 0, 100D * {minutes} / sum(minutes_played), 0) AS academy_minutes_pct"),
         )
     )
@@ -89,5 +89,9 @@ def squad_turnover(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     return (
         facts_with_players(facts, dim_player, "agency")
         .groupBy("club_id")
-        .agg(F.count("*").alias("facts"), estimate(F.col("player_id")).alias("players"), estimate(agency).alias("agencies"))
+        .agg(
+            F.count("*").alias("facts"),
+            estimate(F.col("player_id")).alias("players"),
+            estimate(agency).alias("agencies"),
+        )
     )

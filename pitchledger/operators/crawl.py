@@ -40,11 +40,13 @@ def coverage_by_club(index: DataFrame, listings: DataFrame, clubs: DataFrame) ->
     """For each target club, its listed players and how many of them have each detail page, or all four, loaded."""
     pages = with_detail_urls(listings).join(index.select("url", "loaded"), "url", "left")
     players = pages.groupBy("club_pos", "row_pos").agg(
-        *(F.count_if(F.col("loaded") & (F.col("kind") == kind)).alias(name) for kind, name in _COVERAGE_COLUMNS.items()),
+        *(F.expr(f"count_if(loaded AND kind = '{kind}') AS {name}") for kind, name in _COVERAGE_COLUMNS.items()),
         (F.count_if("loaded") == len(_COVERAGE_COLUMNS)).cast("bigint").alias("complete_players"),
     )
     counts = [*_COVERAGE_COLUMNS.values(), "complete_players"]
-    totals = players.groupBy("club_pos").agg(F.count("*").alias("players"), *(F.sum(name).alias(name) for name in counts))
+    totals = players.groupBy("club_pos").agg(
+        F.count("*").alias("players"), *(F.sum(name).alias(name) for name in counts)
+    )
     return clubs.select("club_pos", "club_name").join(totals, "club_pos", "left").fillna(0, ["players", *counts])
 
 

@@ -26,9 +26,9 @@ def steps_to_targets(edges: DataFrame, is_target: Callable[[Column], Column]) ->
     """
     edges = materialize(edges.distinct(), "edges")
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    node_type = edges.schema["source"].dataType.simpleString()
-    targets = nodes.where(is_target(F.col("node")))
-    reached = frontier = materialize(targets.selectExpr("node", "0L AS steps", f"CAST(NULL AS {node_type}) AS next_node"), "level")
+    no_node = F.lit(None).cast(edges.schema["source"].dataType)
+    targets = nodes.where(is_target(F.col("node"))).withColumns({"steps": F.expr("0L"), "next_node": no_node})
+    reached = frontier = materialize(targets, "level")
     for steps in itertools.count(1):
         frontier = materialize(
             edges.join(frontier.selectExpr("node AS target"), "target", "left_semi")

@@ -32,7 +32,7 @@ def agency_portfolios(stg_player: DataFrame) -> DataFrame:
 
     Players without an agent form one very large group, which Spark's ``median`` would gather in one task.
     """
-    players = stg_player.withColumn("agency", F.expr("nullif(agency, '')")).fillna({"agency": DETAIL_DEFAULTS["agency"]})
+    players = stg_player.replace("", None, "agency").fillna({"agency": DETAIL_DEFAULTS["agency"]})
     valued = "FILTER (WHERE market_value_eur > 0)"
     totals = players.groupBy("agency").agg(
         F.count("*").alias("players"),

@@ -48,9 +48,10 @@ def current_pages(fetches: DataFrame) -> DataFrame:
 
 def page_index(pages: DataFrame) -> DataFrame:
     """One row per address: its current fetch, its kind, how often it was fetched and whether it loaded."""
-    fetches = pages.select("url", "fetch_id", F.struct(*FETCH_ORDER, is_loaded(F.col("html")).alias("loaded")).alias("fetch"))
+    fetch = F.struct(*FETCH_ORDER, is_loaded(F.col("html")).alias("loaded"))
     return (
-        fetches.groupBy("url")
+        pages.select("url", "fetch_id", fetch.alias("fetch"))
+        .groupBy("url")
         .agg(F.max("fetch").alias("latest"), F.count_distinct("fetch_id").alias("copies"))
         .withColumn("kind", urls.page_kind(F.col("url")))
         .select("url", "latest.fetch_id", "latest.fetched_at", "kind", "copies", "latest.loaded")

@@ -18,7 +18,9 @@ PEER_GROUP = ("season_id", "main_position")
 REGULAR_MINUTES = 900
 
 
-def top_producers(facts: DataFrame, dim_player: DataFrame, count: int = 10, minutes: int = REGULAR_MINUTES) -> DataFrame:
+def top_producers(
+    facts: DataFrame, dim_player: DataFrame, count: int = 10, minutes: int = REGULAR_MINUTES
+) -> DataFrame:
     """The regular players with the most goals and assists per 90 minutes in each position and season."""
     regulars = facts.where(f"minutes_played >= {minutes} AND goals IS NOT NULL AND assists IS NOT NULL")
     rated = with_metrics(facts_with_players(regulars, dim_player, "main_position"))

@@ -20,7 +20,7 @@ def _field(name: str) -> Column:
 
 
 def check_backup_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct data line with its ``fields`` if it is good, or else its ``line_text`` and first fault as ``reason``."""
+    """Each distinct data line: a good one with its ``fields``, a bad one with ``line_text`` and a ``reason``."""
     data_lines = lines.where("line_no != 1 AND line_text != ''").distinct()
     numbers = F.array(*map(_field, _STRICT_NUMBERS))
     reason = (

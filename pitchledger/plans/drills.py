@@ -21,7 +21,11 @@ class _Stopped(Exception):
 
 
 def rehearse_stopped_load(
-    spark: SparkSession, batch_path: str, location: str, season: Season = CURRENT_SEASON, stop_at: str = STAGING_PREPARED
+    spark: SparkSession,
+    batch_path: str,
+    location: str,
+    season: Season = CURRENT_SEASON,
+    stop_at: str = STAGING_PREPARED,
 ) -> DataFrame:
     """Stop a load after the step ``stop_at``, start it again, and count the published rows at each moment."""
 

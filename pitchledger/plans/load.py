@@ -26,6 +26,8 @@ CLUBS_COMMITTED = "clubs committed"
 STAGING_PREPARED = "staging prepared"
 PLAYERS_PREPARED = "players prepared"
 FACTS_PREPARED = "facts prepared"
+# The note under which a stream that feeds the warehouse keeps its progress.
+STREAM_NOTE = "warehouse_stream"
 
 
 class LoadError(ValueError):
@@ -54,7 +56,7 @@ def prepare_load(
     warehouse = commit_new_clubs(warehouse, records)
     on_step(CLUBS_COMMITTED)
     season_id = require_season(warehouse, season)
-    warehouse = warehouse.replace("stg_player", merge.upsert_staging(warehouse.read("stg_player"), records).drop("outcome"))
+    warehouse = prepare_staging(warehouse, records)
     staging = warehouse.read("stg_player")
     require_clubs(staging, warehouse.read("dim_club"))
     on_step(STAGING_PREPARED)
@@ -77,11 +79,19 @@ def reserve_fact_ids(warehouse: Snapshot) -> Snapshot:
 
 
 def commit_new_clubs(warehouse: Snapshot, records: DataFrame) -> Snapshot:
+    """Publish the clubs of ``records`` that the dimension lacks. This is the first step of every batch load."""
+    if STREAM_NOTE in warehouse.notes:
+        raise LoadError("a stream feeds this warehouse and would undo the load; start a new warehouse from it instead")
     warehouse = reserve_fact_ids(warehouse)
     clubs = merge.insert_new_clubs(warehouse.read("dim_club"), records, warehouse.notes["reserved_ids"]["club_id"])
     return warehouse.replace("dim_club", clubs.drop("is_new")).publish()
 
 
+def prepare_staging(warehouse: Snapshot, records: DataFrame) -> Snapshot:
+    staging = merge.upsert_staging(warehouse.read("stg_player"), records)
+    return warehouse.replace("stg_player", staging.drop("outcome"))
+
+
 def prepare_players(warehouse: Snapshot, staging: DataFrame) -> Snapshot:
     players = merge.upsert_players(warehouse.read("dim_player"), staging, warehouse.notes["reserved_ids"]["player_id"])
     return warehouse.replace("dim_player", players.drop("outcome"))
@@ -105,8 +115,8 @@ def load_facts(spark: SparkSession, location: str, season: Season = CURRENT_SEAS
     set_aside = staging.join(warehouse.read("dim_player"), "player_name", "left_anti").count()
     log.info("%d staged rows set aside because their player has no id", set_aside)
     prepare_facts(warehouse, staging, season_id).note(rows_set_aside=set_aside).publish()
-    other_seasons = warehouse.read("fact_player").where(f"season_id != {season_id}").withColumn("outcome", F.lit("kept"))
-    return other_seasons.unionByName(_merge_season(warehouse, staging, season_id))
+    other_seasons = warehouse.read("fact_player").where(f"season_id != {season_id}")
+    return other_seasons.withColumn("outcome", F.lit("kept")).unionByName(_merge_season(warehouse, staging, season_id))
 
 
 def require_season(warehouse: Snapshot, season: Season) -> int:

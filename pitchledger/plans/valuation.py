@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def estimate_values(
     spark: SparkSession, location: str, settings: ForestSettings = ForestSettings(), cross_validate: bool = True
 ) -> Snapshot:
-    """Publish the facts with ``predicted_value_eur`` and ``value_gap_eur``, and the evaluation as the note ``valuation``.
+    """Publish the facts with their estimated value and value gap, and the evaluation as the note ``valuation``.
 
     The forest trains on four fifths of the valued facts and scores all of them. Cross-validation costs four more
     fits and only adds ``mae_mean`` and ``mae_std`` to the evaluation.
@@ -43,7 +43,8 @@ def prepare_values(warehouse: Snapshot, settings: ForestSettings, cross_validate
         "importances": model.importances(),
     }
     log.info("value model: %s", report)
-    return warehouse.replace("fact_player", valuation.update_predictions(facts, dim_player, model)).note(valuation=report)
+    scored = valuation.update_predictions(facts, dim_player, model)
+    return warehouse.replace("fact_player", scored).note(valuation=report)
 
 
 def train_and_save_model(

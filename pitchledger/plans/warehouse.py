@@ -52,6 +52,7 @@ def with_earlier_values(facts: DataFrame, earlier_facts: DataFrame, *values: str
 def mark_inserted(loaded: Snapshot, before: Snapshot, season: Season) -> DataFrame:
     """The facts after a load, with ``is_new`` for those that it inserted. Only the loaded season is compared."""
     in_season = f"season_id = {require_season(loaded, season)}"
-    facts = loaded.read("fact_player")
-    compared = with_earlier_values(facts.where(in_season), before.read("fact_player").where(in_season), "false AS is_new")
-    return compared.fillna({"is_new": True}).unionByName(facts.where(f"NOT {in_season}").selectExpr("*", "false AS is_new"))
+    facts, stored = loaded.read("fact_player"), before.read("fact_player")
+    compared = with_earlier_values(facts.where(in_season), stored.where(in_season), "false AS is_new")
+    other_seasons = facts.where(f"NOT {in_season}").selectExpr("*", "false AS is_new")
+    return compared.fillna({"is_new": True}).unionByName(other_seasons)

@@ -54,7 +54,7 @@ def club_output_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_output_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player season's share of its club's goals and assists in that season alone, which later loads leave as is."""
+    """Each player season's share of its club's goals and assists in that season alone."""
     return metrics.club_output_share(*facts_and_players(spark, data_dir), pool=metrics.EACH_SEASON)
 
 

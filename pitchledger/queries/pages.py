@@ -85,7 +85,9 @@ def pages_to_refetch(spark: SparkSession, data_dir: str, settings: ScrapeSetting
     return crawl.pages_to_refetch(scan_current_pages(spark, data_dir), squad_rows, clubs, settings)
 
 
-def crawl_coverage_by_club(spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()) -> DataFrame:
+def crawl_coverage_by_club(
+    spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()
+) -> DataFrame:
     """How many players each target club gave, and how many of their detail pages loaded."""
     clubs = read_table(spark, data_dir, "target_clubs")
     return crawl.coverage_by_club(scan_current_pages(spark, data_dir), clean_squads(spark, data_dir, settings), clubs)

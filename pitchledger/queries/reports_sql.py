@@ -5,7 +5,8 @@ from __future__ import annotations
 from pitchledger.queries.metrics_sql import FACTS_WITH_METRICS, r2
 
 _KNOWN_FACTS = """
-SELECT *, coalesce(goals, 0) + coalesce(assists, 0) AS contribution FROM fact_player JOIN dim_player USING (player_id)"""
+SELECT *, coalesce(goals, 0) + coalesce(assists, 0) AS contribution
+FROM fact_player JOIN dim_player USING (player_id)"""
 
 
 def _total(value: str) -> str:
@@ -38,7 +39,8 @@ SELECT this.*, previous.season AS previous_season, this.minutes_played - previou
     this.market_value_eur - previous.market_value_eur AS value_change_eur,
     (SELECT {_total("contributions")} FROM seasons WHERE player_id = this.player_id AND season <= this.season)
         AS career_contributions
-FROM seasons this ASOF LEFT JOIN seasons previous ON this.player_id = previous.player_id AND this.season > previous.season"""
+FROM seasons this ASOF LEFT JOIN seasons previous
+    ON this.player_id = previous.player_id AND this.season > previous.season"""
 
 POSITION_PERCENTILES = f"""
 SELECT player_id, club_id, season_id, main_position, output_per_90,

@@ -41,5 +41,6 @@ WITH records AS ({FIRST_RECORD_PER_NAME_AND_RUN})
 SELECT this.player_name, this.run_id, previous.run_id AS previous_run_id, previous.club_name AS old_club,
     this.club_name AS new_club, previous.market_value_eur AS old_value_eur, this.market_value_eur AS new_value_eur,
     CASE WHEN old_value_eur > 0 AND new_value_eur > 0 THEN new_value_eur - old_value_eur END AS value_change_eur
-FROM records this ASOF JOIN records previous ON this.player_name = previous.player_name AND this.run_id > previous.run_id
+FROM records this ASOF JOIN records previous
+    ON this.player_name = previous.player_name AND this.run_id > previous.run_id
 WHERE old_club != new_club OR value_change_eur != 0"""

@@ -60,7 +60,9 @@ def undervalued_players(spark: SparkSession, data_dir: str, forest: ForestSettin
     """The 25 players of each season whose market value lies furthest below the forest's estimate."""
     examples = _examples(spark, data_dir, forest, "player_name")
     shortlist = valuation.undervalued_players(examples, valuation.fit_holdout_model(examples, forest))
-    return shortlist.select("season_id", "place", "player_id", "club_id", "player_name", LABEL, "is_test", *MODEL_OUTPUTS)
+    return shortlist.select(
+        "season_id", "place", "player_id", "club_id", "player_name", LABEL, "is_test", *MODEL_OUTPUTS
+    )
 
 
 def cross_validate_value_model(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:

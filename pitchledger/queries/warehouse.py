@@ -25,7 +25,9 @@ def _loaded_facts(loaded: Snapshot, before: Snapshot, season: Season) -> DataFra
     return facts.selectExpr(*FACT_NAMES, *FACT_KEY, *MEASURES, "is_new")
 
 
-def ingest_pages_to_warehouse(spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()) -> DataFrame:
+def ingest_pages_to_warehouse(
+    spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()
+) -> DataFrame:
     """Scrape the stored pages, back the records up and load them. Returns all facts, the inserted ones marked."""
     before = warehouse_copy(spark, data_dir)
     loaded = ingest_pages(spark, stored_crawl(spark, data_dir, settings), before.location)

@@ -83,7 +83,8 @@ counts(table_name, stored, added, rows_changed) AS (
             FROM fact_player JOIN dim_player USING (player_id) JOIN dim_club USING (club_id)
             EXCEPT SELECT * EXCLUDE (outcome) FROM facts))
 )
-SELECT table_name, stored AS rows_before, stored + CASE WHEN table_name = 'dim_club' THEN added ELSE 0 END AS rows_at_stop,
+SELECT table_name, stored AS rows_before,
+    stored + CASE WHEN table_name = 'dim_club' THEN added ELSE 0 END AS rows_at_stop,
     stored + added AS rows_after, rows_changed
 FROM counts"""
 

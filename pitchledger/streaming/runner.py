@@ -18,6 +18,11 @@ from pitchledger.schemas import TABLES
 from pitchledger.sources.files import join_path
 from pitchledger.sources.snapshots import Snapshot
 
+# From the published tables and a batch to the next, still unpublished, tables.
+ApplyBatch = Callable[[Snapshot, DataFrame], Snapshot]
+
+_ROWS_PER_TASK = 10_000
+
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with the schema of table ``name``."""
@@ -37,7 +42,7 @@ def start(writer: DataStreamWriter, location: str, name: str, every: str | None)
 
 
 def publish_batches(
-    stream: DataFrame, tables: Snapshot, name: str, apply: Callable[[Snapshot, DataFrame], Snapshot], every: str | None
+    stream: DataFrame, tables: Snapshot, name: str, apply: ApplyBatch, every: str | None
 ) -> StreamingQuery:
     """Publish ``tables``, and then whatever ``apply`` makes of the published tables and each batch."""
 
@@ -48,10 +53,16 @@ def publish_batches(
     return start(stream.writeStream.outputMode("update").foreachBatch(publish), tables.location, name, every)
 
 
-def publish_totals(totals: DataFrame, location: str, table: str, key: Sequence[str], every: str | None) -> StreamingQuery:
+def publish_totals(
+    totals: DataFrame, location: str, table: str, key: Sequence[str], every: str | None
+) -> StreamingQuery:
     """Keep a streaming aggregation in ``table``, writing only the groups that a batch changes."""
+
+    def apply(tables: Snapshot, changed: DataFrame) -> Snapshot:
+        return tables.replace_keys(table, key, changed.hint("rebalance"))
+
     tables = Snapshot.open(totals.sparkSession, location).declare(table, totals.schema)
-    return publish_batches(totals, tables, table, lambda stored, changed: stored.replace_keys(table, key, changed), every)
+    return publish_batches(totals, tables, table, apply, every)
 
 
 @contextmanager
@@ -61,8 +72,8 @@ def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
         def keep(rows: DataFrame) -> DataFrame:
             cleanup.callback(rows.unpersist)
-            # Filling the cache now tells the planner the true size, so a small batch joins without a shuffle.
-            rows.persist().write.format("noop").mode("append").save()
-            return rows
+            # Counting fills the cache and so tells the planner the true size: a small batch joins without a shuffle.
+            # A cache keeps every shuffle partition, which would turn a small batch into as many tiny files.
+            return rows.coalesce(1 + rows.persist().count() // _ROWS_PER_TASK)
 
         yield keep

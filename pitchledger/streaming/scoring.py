@@ -21,7 +21,9 @@ _SCORES = {
 }
 
 
-def follow_value_scores(snapshots: DataFrame, model_location: str, location: str, every: str | None = None) -> StreamingQuery:
+def follow_value_scores(
+    snapshots: DataFrame, model_location: str, location: str, every: str | None = None
+) -> StreamingQuery:
     """Append one score per valued listing, exactly once, for ``read_value_scores``.
 
     The stream stays with the model that was the newest when it first started, so that its scores are comparable.

@@ -11,11 +11,25 @@ from tests.support.plain_pages import detail_urls
 from tests.support.tables import SEASONS, club, pick
 
 SITE = "https://futbol.example"
-NAMES = ["Ana Ruiz", "ana ruiz", "Ana Ruiz ", "José", "José", "", "O'Neil; \"Jr\"", "～", "\U0001f600"]
+NAMES = ["Ana Ruiz", "ana ruiz", "Ana Ruiz ", "José", "Jose\u0301", "", "O'Neil; \"Jr\"", "\uff5e", "\U0001f600"]
 NAMES += [f"Player {number}" for number in range(60)]
 CLUBS = ["Sin equipo", "Club Norte", "club norte", "Club Sur", "", "#1 Club", "Nuevo", "Más nuevo"]
 ROUTE_CLUBS = ["Torvalia CF", "T. BREZALLA", "Brezalla B", "Fútbol Base Sur", "Futbol Base", *"ABCDEFGHIJKLMNOP", ""]
-TEXTS = ["", " x ", "a;b", 'say "hi"', '"', "back\\slash", "two\nlines", "cr\r\nlf", "null", "0", "NaN", "Ninguna", None]
+TEXTS = [
+    "",
+    " x ",
+    "a;b",
+    'say "hi"',
+    '"',
+    "back\\slash",
+    "two\nlines",
+    "cr\r\nlf",
+    "null",
+    "0",
+    "NaN",
+    "Ninguna",
+    None,
+]
 HEADERS = [
     *['<header class="data-header"></header>'] * 12,
     "<DIV id=x CLASS='wide\ndata-header'>",
@@ -28,8 +42,29 @@ MONEY = ["4,10 mill. €", "800 MIL €", "-", "", "500 €", "1.200,00 mill. 
 MONEY += ["9223372036854,775807 mill.", "9223372036854,775808 mill.", "1e3 mil", "+7. mil", "0 mil", "3 mill"]
 AGES = ["14/03/2001 (24)", "(1) (&nbsp;-2 ))", "31", "31)", "-", "", "()", "( )", "x", "2.5", "9" * 20]
 COUNTS = [*"0123456789" * 3, "-", "", "2.340'", " <b>1</b>2 ", "+3", "-4", "1,5", "<b>1</b> 2", "9" * 20]
-LABELS = ["Altura:", "<b>ALTURA</b> :", "Pie:", "Contrato hasta:", "Agente:", "REPRESENTACIÓN:", "Pie: altura:", "Edad:"]
-VALUES = ["1,85&nbsp;m", "21.857", "185 cm", "30/06/2027", "1/7/2026", "31/02/2027", "06/2027", "//", "1/1/0000", "", "A <i>&amp;</i> B"]
+LABELS = [
+    "Altura:",
+    "<b>ALTURA</b> :",
+    "Pie:",
+    "Contrato hasta:",
+    "Agente:",
+    "REPRESENTACIÓN:",
+    "Pie: altura:",
+    "Edad:",
+]
+VALUES = [
+    "1,85&nbsp;m",
+    "21.857",
+    "185 cm",
+    "30/06/2027",
+    "1/7/2026",
+    "31/02/2027",
+    "06/2027",
+    "//",
+    "1/1/0000",
+    "",
+    "A <i>&amp;</i> B",
+]
 DAYS = ["23 días", "23 DIAS", "1 día", "1.024 días", "? días", "<b>1</b> 2 días", "9" * 20 + " días", "x"]
 
 
@@ -56,7 +91,8 @@ def _record(rng, **fixed):
         texts = [*TEXTS, DETAIL_DEFAULTS.get(field.name)]
         return rng.choice(choices.get(field.name) or choices.get(field.dataType.typeName(), texts))
 
-    return {field.name: value(field) for field in PLAYER_RECORD} | (DETAIL_DEFAULTS if rng.random() < 0.1 else {}) | fixed
+    values = {field.name: value(field) for field in PLAYER_RECORD}
+    return values | (DETAIL_DEFAULTS if rng.random() < 0.1 else {}) | fixed
 
 
 def _with_repeats(rng, rows):
@@ -93,7 +129,9 @@ def _runs(rng):
         return [_record(rng) | {"club_pos": number % 5 - 1, "row_pos": number // 5} for number in range(size)]
 
     snapshots = [
-        {"run_id": run_id, "scraped_at": datetime(2026, 1, rng.randint(1, 28)), **row} for run_id in (-2, 0, 5, 6) for row in run(45)
+        {"run_id": run_id, "scraped_at": datetime(2026, 1, rng.randint(1, 28)), **row}
+        for run_id in (-2, 0, 5, 6)
+        for row in run(45)
     ]
     return {"scraped_players": _with_repeats(rng, run(70)), "player_snapshots": _with_repeats(rng, snapshots)}
 
@@ -101,14 +139,35 @@ def _runs(rng):
 def _backup_lines(rng):
     def line():
         values = ["" if value is None else str(value) for value in _record(rng).values()]
-        fields = ['"' + text.replace('"', '""') + '"' if {";", '"'} & set(text) or rng.random() < 0.02 else text for text in values]
-        damage = ['"open', '"a"b', 'a"b', "NaN", "nan", " 1", "1.0", "+5", "9" * 20, "TRUE", "falſe", "2026-2-3", "2026-02-30", "a;b", '""']
+        fields = [
+            '"' + text.replace('"', '""') + '"' if {";", '"'} & set(text) or rng.random() < 0.02 else text
+            for text in values
+        ]
+        damage = [
+            '"open',
+            '"a"b',
+            'a"b',
+            "NaN",
+            "nan",
+            " 1",
+            "1.0",
+            "+5",
+            "9" * 20,
+            "TRUE",
+            "fal\u017fe",
+            "2026-2-3",
+            "2026-02-30",
+            "a;b",
+            '""',
+        ]
         for _ in range(rng.randint(0, 2)):
             fields[rng.choice([*range(26), 3, 20, 20, 21, 21])] = rng.choice(damage)
         text = ";".join(fields)
         return rng.choice([text] * 8 + ["", text[:40]])
 
-    lines = [{"file_name": f"{number % 2}.csv", "line_no": number // 2 + 1, "line_text": line()} for number in range(600)]
+    lines = [
+        {"file_name": f"{number % 2}.csv", "line_no": number // 2 + 1, "line_text": line()} for number in range(600)
+    ]
     return _with_repeats(rng, lines)
 
 
@@ -122,10 +181,12 @@ def _crawl(rng):
     def squad_row():
         name = rng.choice(NAMES)
         link = rng.choice([f'<a href="{rng.choice(hrefs)}">\n {name}&nbsp;</a>'] * 9 + [f"<a>{name}</a>", ""])
-        nested = f'<table><tr><td><img></td><td class="hauptlink">{link}</td></tr><tr><td>Defensa \n&nbsp;central</td></tr></table>'
-        value = f'<td class="{rng.choice(["rechts hauptlink"] * 6 + ["hauptlink up rechts", "rechts"])}">{rng.choice(MONEY)}</td>'
-        age = rng.choice(AGES[:1] * 9 + AGES)
-        return f'<tr><td>8</td><td class="{rng.choice(["posrela"] * 5 + ["x"])}">{nested}</td>{cells([age, ""])}{value}</tr>'
+        position = "<tr><td>Defensa \n&nbsp;central</td></tr>"
+        nested = f'<table><tr><td><img></td><td class="hauptlink">{link}</td></tr>{position}</table>'
+        value_class = rng.choice(["rechts hauptlink"] * 6 + ["hauptlink up rechts", "rechts"])
+        value = f'<td class="{value_class}">{rng.choice(MONEY)}</td>'
+        age, position_class = rng.choice(AGES[:1] * 9 + AGES), rng.choice(["posrela"] * 5 + ["x"])
+        return f'<tr><td>8</td><td class="{position_class}">{nested}</td>{cells([age, ""])}{value}</tr>'
 
     def labelled():
         label = f'<span class="info-table__content--regular">{rng.choice(LABELS)}</span>'
@@ -134,23 +195,32 @@ def _crawl(rng):
 
     def definition():
         term = rng.choice(["POSICIÓN SECUNDARIA:", "Otras <b>posiciones</b>", "Posicion secundaria", "Principal"])
-        return f"<dl><dt>{term}</dt>{some(lambda: cells([rng.choice(['', 'Pivote <br> Extremo', ' Portero'])], 'dd'), 2)}</dl>"
+        listed = some(lambda: cells([rng.choice(["", "Pivote <br> Extremo", " Portero"])], "dd"), 2)
+        return f"<dl><dt>{term}</dt>{listed}</dl>"
 
     def totals():
         def row():
             texts = ["", rng.choice(["Total:", "SUBTOTAL", "Liga", "To<b>tal</b>"]), *rng.choices(COUNTS, k=9)]
-            return f"<tr>{cells(texts[: rng.choice([2, 3, 4, 7, 8, 9, 9, 9, 10, 10, 11])], rng.choice(['td', 'th']))}</tr>"
+            width = rng.choice([2, 3, 4, 7, 8, 9, 9, 9, 10, 10, 11])
+            return f"<tr>{cells(texts[:width], rng.choice(['td', 'th']))}</tr>"
 
         return f'<table class="{rng.choice(["items"] * 5 + ["items-foot"])}">{some(row, 4)}</table>'
 
     def injury():
-        name = rng.choice(['<td class="hauptlink">Rotura <i>ÓSEA</i></td>', '<td class="hauptlink"></td>', *(cells([text]) for text in ("Gripe", "GRIPE", "Sin lesiones"))])
+        name = rng.choice(
+            [
+                '<td class="hauptlink">Rotura <i>ÓSEA</i></td>',
+                '<td class="hauptlink"></td>',
+                *(cells([text]) for text in ("Gripe", "GRIPE", "Sin lesiones")),
+            ]
+        )
         rest = [rng.choice(["12345", "1", "01/10/2025"]), *rng.choices(DAYS, k=rng.choice([1, 2, 2, 3]))]
         return f"<tr>{cells([rng.choice(['25/26', 'T. 25 <b>/26</b>', '24/25', ''])])}{name}{cells(rest)}</tr>"
 
     def move(tag):
         def link():
-            return f'<a href="/x/{rng.choice(["verein", "verein", "vereins", "spieler"])}/1">{rng.choice(ROUTE_CLUBS)}</a>'
+            kind = rng.choice(["verein", "verein", "vereins", "spieler"])
+            return f'<a href="/x/{kind}/1">{rng.choice(ROUTE_CLUBS)}</a>'
 
         note = rng.choice(["Cesión", "1 mill. €", "<a>?</a>", "FIN DE CESI&Oacute;N", "End <b>of</b> loan"])
         return f"<{tag}>{link()}{link()}{some(link, 1)}{note}{rng.choice([f'</{tag}>'] * 9 + [''])}"
@@ -179,9 +249,16 @@ def _crawl(rng):
     urls = [*squads, *rng.sample(details, len(details) - 10), "", SITE, f"{SITE}/x/profil?y", f"{SITE}/x?y=/profil/"]
     urls += rng.choices(urls, k=60) + [squads[0]] * 40
     fetches = [
-        {"fetch_id": number, "url": url, "fetched_at": datetime(2026, 3, 2) + timedelta(minutes=40 * rng.randint(0, 5)), "html": page(url)}
+        {
+            "fetch_id": number,
+            "url": url,
+            "fetched_at": datetime(2026, 3, 2) + timedelta(minutes=40 * rng.randint(0, 5)),
+            "html": page(url),
+        }
         for number, url in enumerate(urls)
     ]
     listed = [*squads[:7], squads[1], f"{SITE}/gone/startseite/verein/9", details[-1]]
-    clubs = [{"club_pos": 50 - 3 * number, "club_name": rng.choice(CLUBS), "url": url} for number, url in enumerate(listed)]
+    clubs = [
+        {"club_pos": 50 - 3 * number, "club_name": rng.choice(CLUBS), "url": url} for number, url in enumerate(listed)
+    ]
     return {"stored_pages": _with_repeats(rng, fetches), "target_clubs": clubs}

@@ -26,7 +26,8 @@ class Node:
 
     def matches(self, selector):
         tags, *classes = selector.split(".")
-        return (not tags or self.tag in tags.split("|")) and set(classes) <= set(self.attributes.get("class", "").split())
+        own_classes = self.attributes.get("class", "").split()
+        return (not tags or self.tag in tags.split("|")) and set(classes) <= set(own_classes)
 
     def all(self, selector):
         return [node for node in self.walk() if isinstance(node, Node) and node.matches(selector)]
@@ -130,7 +131,9 @@ class Site:
 
     def extract_squad_rows(self):
         for url, page in self.pages("startseite", loaded_only=False):
-            in_bodies = {row for table in page.all("table.items") for body in table.all("tbody") for row in body.all("tr")}
+            in_bodies = {
+                row for table in page.all("table.items") for body in table.all("tbody") for row in body.all("tr")
+            }
             for row_pos, row in enumerate(row for row in page.all("tr") if row in in_bodies):
                 links = {link for cell in row.all("td.hauptlink") for link in cell.all("a")}
                 link = next((link for link in row.all("a") if link in links), None)
@@ -159,7 +162,10 @@ class Site:
         meanings = [
             (["altura:"], {"height_cm": heights[0]} if heights else {}),
             (["pie:"], {"foot": value}),
-            (["contrato hasta:"], {"contract_end": calendar_date(*value.split("/")[::-1])} if value.count("/") == 2 else {}),
+            (
+                ["contrato hasta:"],
+                {"contract_end": calendar_date(*value.split("/")[::-1])} if value.count("/") == 2 else {},
+            ),
             (["agente:", "representación:"], {"agency": value}),
         ]
         return next((fields for terms, fields in meanings if has_any(label, *terms)), {})
@@ -175,7 +181,9 @@ class Site:
             counts = dict.fromkeys(SEASON_COUNTS, 0)
             for table in page.all("table.items"):
                 for row in [row for row in table.all("tr") if has_any(row.joined(" "), "total")][:1]:
-                    counts |= self.read_total_row([re.sub("['.]", "", cell.text()).strip() for cell in row.all("td|th")])
+                    counts |= self.read_total_row(
+                        [re.sub("['.]", "", cell.text()).strip() for cell in row.all("td|th")]
+                    )
             yield {"url": url, **counts}
 
     @staticmethod
@@ -192,7 +200,9 @@ class Site:
 
     @staticmethod
     def injuries_on(page):
-        rows = [row for table in page.all("table.items")[:1] for body in table.all("tbody")[:1] for row in body.all("tr")]
+        rows = [
+            row for table in page.all("table.items")[:1] for body in table.all("tbody")[:1] for row in body.all("tr")
+        ]
         for row_pos, row in enumerate(rows):
             cells = row.all("td")
             if len(cells) >= 5 and (len(rows) > 1 or not has_any(row.text(), "sin lesiones", "no hay datos")):
@@ -230,7 +240,9 @@ class Site:
         return [{"url": url, **row} for url, page in self.pages("transfers", False) for row in self.moves_on(page)]
 
     def real_moves(self):
-        return [move for move in self.extract_transfers() if not has_any(move["row_text"], "fin de cesión", "end of loan")]
+        return [
+            move for move in self.extract_transfers() if not has_any(move["row_text"], "fin de cesión", "end of loan")
+        ]
 
     def home_club_arrivals(self):
         arrivals = (move for move in self.real_moves() if has_any(move["to_club"], "torvalia", "t. brezalla"))
@@ -258,7 +270,9 @@ class Site:
                     "market_value_eur": money(row["value_text"]),
                     "profile_url": f"https://futbol.example{row['href']}/plus/0?saison=2025",
                 }
-                yield from (pick(club, ["club_pos", "club_name"]) | listing for club in self.clubs if club["url"] == row["url"])
+                yield from (
+                    pick(club, ["club_pos", "club_name"]) | listing for club in self.clubs if club["url"] == row["url"]
+                )
 
     def derive_page_urls(self):
         for profile_url in {listing["profile_url"] for listing in self.clean_squads()}:
@@ -297,8 +311,9 @@ class Site:
         }
         found = {}
         for row in self.extract_squad_rows():
+            lists_player = row["player_name"] and row["value_text"] is not None
             for field, test in is_unreadable.items():
-                if row["player_name"] and row["value_text"] is not None and row[field] not in (None, "", "-") and test(row[field]):
+                if lists_player and row[field] not in (None, "", "-") and test(row[field]):
                     found.setdefault((field, row[field]), []).append(row["url"])
         for (field, text), urls in found.items():
             yield {"field": field, "raw_text": text, "cells": len(urls), "pages": len(set(urls))}
@@ -355,6 +370,8 @@ class Site:
         routes = self.routes()
         clubs = {club for route in routes for club in route}
         best = {club: (0, None) for club in clubs if has_any(club, "torvalia", "t. brezalla")}
-        while offers := sorted((best[to][0] + 1, to, origin) for origin, to in routes if to in best and origin not in best):
+        while offers := sorted(
+            (best[to][0] + 1, to, origin) for origin, to in routes if to in best and origin not in best
+        ):
             best |= {origin: (steps, to) for steps, to, origin in reversed(offers)}
         return [dict(zip(["club_name", "steps", "next_club"], [club, *best.get(club, (None, None))])) for club in clubs]

@@ -1,6 +1,6 @@
 """A warehouse of dicts that loads one record at a time. Rows are identified by names, since new ids are free."""
 
-from pitchledger.schemas import MEASURES, PLAYER_ATTRIBUTES, STAGING_COLUMNS, WAREHOUSE_TABLES
+from pitchledger.schemas import FACT_KEY, MEASURES, PLAYER_ATTRIBUTES, STAGING_COLUMNS, WAREHOUSE_TABLES
 from tests.support.tables import pick, read_rows, rows_of
 
 
@@ -16,7 +16,7 @@ class PlainWarehouse:
         names = {row["player_id"]: row["player_name"] for row in dim_player}
 
         def key(row):
-            return tuple(labels.get(row[id], row[id]) for labels, id in [(names, "player_id"), (clubs, "club_id"), (seasons, "season_id")])
+            return tuple(labels.get(row[name], row[name]) for labels, name in zip([names, clubs, seasons], FACT_KEY))
 
         self.clubs = set(clubs.values())
         self.staging = {row["player_name"]: pick(row, STAGING_COLUMNS) for row in stg_player}

@@ -13,7 +13,7 @@ CASES = {
     cleaning.clean_money: {
         "12,50 mill. €": 12_500_000,
         "4,10 mill. €": 4_100_000,
-        "800 MIL €": 800_000,
+        "800\u00a0MIL\u00a0€": 800_000,
         "-0,0019 mil": -1,
         ",5 mill.": 500_000,
         "9223372036854,775807 mill.": 2**63 - 1,
@@ -26,7 +26,7 @@ CASES = {
         "": 0,
         None: 0,
     },
-    cleaning.clean_age: {"14/03/2001 (24)": 24, "(1) ( 2)": 2, "31": 31, "31)": None, "2.0": None, "-": None},
+    cleaning.clean_age: {"14/03/2001 (24)": 24, "(1) (\u20032)": 2, "31": 31, "31)": None, "2.0": None, "-": None},
     cleaning.clean_height: {"1,85 m": 185, "1.85m": 185, "185 cm": None, "1,8 m": None, None: None},
     cleaning.clean_contract_end: {
         "30/06/2027": date(2027, 6, 30),
@@ -38,7 +38,7 @@ CASES = {
         "06/2027": None,
     },
     cleaning.clean_count: {"2.340'": 2340, "-": 0, " ": 0, "-4": -4, "1,5": None, "9" * 19: None},
-    text.to_integer: {"+7": 7, "007": 7, " 7": None, "7\n": None, "٧": None, str(-(2**63)): -(2**63)},
+    text.to_integer: {"+7": 7, "007": 7, " 7": None, "7\n": None, "\u0667": None, str(-(2**63)): -(2**63)},
     urls.page_kind: {
         "https://a.example/ana/profil/spieler/1": "profil",
         "https://a.example/ana/transfers?page=2": "transfers",
@@ -68,12 +68,14 @@ def test_days_come_from_the_first_cell_that_speaks_of_days(spark):
 
 def test_position_loses_the_literal_name(spark):
     cells = ["A. (Ruiz) Pivote A. (Ruiz)", "Ab Ruiz", None]
-    assert evaluate(spark, lambda cell: cleaning.clean_position(cell, F.lit("A. (Ruiz)")), cells) == ["Pivote", "Ab Ruiz", ""]
+    positions = evaluate(spark, lambda cell: cleaning.clean_position(cell, F.lit("A. (Ruiz)")), cells)
+    assert positions == ["Pivote", "Ab Ruiz", ""]
 
 
 def test_terms_match_literally_in_any_case_but_with_their_accents(spark):
     names = ["T. BREZALLA", "Tx Brezalla", "FÚTBOL", "futbol"]
-    assert evaluate(spark, lambda name: text.mentions(name, ["T. Brezalla", "fútbol"]), names) == [True, False, True, False]
+    matches = evaluate(spark, lambda name: text.mentions(name, ["T. Brezalla", "fútbol"]), names)
+    assert matches == [True, False, True, False]
     assert evaluate(spark, lambda name: text.mentions(name, []), names) == [False] * 4
 
 

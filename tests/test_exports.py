@@ -21,7 +21,7 @@ from tests.support.tables import assert_same_rows, fact, frame, pick, player, re
 def awkward_records():
     # Text made up for the test from the characters that CSV tools tend to mangle.
     rng = random.Random(5)
-    parts = [*'";,\n\r\\ \t#\'\0', "\r\n", '""', "﻿", " ", " ", "é", "\U0001f600", "a", "null"]
+    parts = [*'";,\n\r\\ \t#\'\0', "\r\n", '""', "\ufeff", "\u2028", "\u00a0", "é", "\U0001f600", "a", "null"]
     texts = [None, "", *parts, "x" * 50_000, *("".join(rng.choices(parts, k=rng.randint(2, 5))) for _ in range(1500))]
     numbers = {"salary_eur": 2**63 - 1, "age": None, "contract_end": date(1, 1, 1), "is_academy": None}
     return [pick(record(str(at), text, agency=text, **numbers), RECORD_COLUMNS) for at, text in enumerate(texts)]

@@ -14,7 +14,14 @@ from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
 SITE = "https://b.example"
 HEADER = '<header class="data-header"></header>'
 OUTFIELD = ["", "Total:", "25", "10", "5", "4", "-", "1", "1.800'"]
-OUTFIELD_COUNTS = {"appearances": 25, "goals": 10, "assists": 5, "yellow_cards": 4, "red_cards": 1, "minutes_played": 1800}
+OUTFIELD_COUNTS = {
+    "appearances": 25,
+    "goals": 10,
+    "assists": 5,
+    "yellow_cards": 4,
+    "red_cards": 1,
+    "minutes_played": 1800,
+}
 
 
 def table(*rows):
@@ -51,7 +58,13 @@ def read_each(spark, kind, pages, extractor):
 def test_total_rows_are_read_until_their_first_bad_cell(spark):
     goalkeeper = ["", "Total:", "11", "-", "2", "-", "-", "12", "4", "905'"]
     broken = ["", "Total:", "7", "x", "1", "2", "-", "-", "720'"]
-    keeper_counts = {"appearances": 11, "yellow_cards": 2, "goals_conceded": 12, "clean_sheets": 4, "minutes_played": 905}
+    keeper_counts = {
+        "appearances": 11,
+        "yellow_cards": 2,
+        "goals_conceded": 12,
+        "clean_sheets": 4,
+        "minutes_played": 905,
+    }
     cases = [
         (table(OUTFIELD, goalkeeper), OUTFIELD_COUNTS),
         (table(OUTFIELD) + table(goalkeeper), keeper_counts),
@@ -78,7 +91,10 @@ def test_injuries_are_counted_per_season_and_the_top_one_is_the_latest(spark):
 
 def test_origin_is_the_top_arrival_that_is_no_loan_return(spark):
     cases = [
-        (history(("Sur", "Torvalia", "Fin de cesión"), ("Torvalia", "Sur", ""), ("Norte", "Torvalia", "")), (False, "Norte")),
+        (
+            history(("Sur", "Torvalia", "Fin de cesión"), ("Torvalia", "Sur", ""), ("Norte", "Torvalia", "")),
+            (False, "Norte"),
+        ),
         (history(("T. Brezalla", "Torvalia", "")), (True, "Canterano")),
         (history(("Sur", "Torvalia", "Cesión")), (False, "Sur")),
         (history(("Norte", "Sur", "")), (False, "Desconocido")),
@@ -100,7 +116,10 @@ def crawl(tmp_path_factory):
         pages += [
             (f"/{name}/profil/spieler/1/plus/0?saison=2030", HEADER + profile),
             (f"/{name}/leistungsdaten/spieler/1/plus/0?saison=2030", HEADER + table(OUTFIELD)),
-            (f"/{name}/verletzungen/spieler/1/plus/0?saison=2030", HEADER + table(["30/31", "Gripe", "", "", "4 días"])),
+            (
+                f"/{name}/verletzungen/spieler/1/plus/0?saison=2030",
+                HEADER + table(["30/31", "Gripe", "", "", "4 días"]),
+            ),
             (f"/{name}/transfers/spieler/1", history(("Norte B", "Club Norte", ""))),
         ]
     pages.append(("/Bea/profil/spieler/1/plus/0?saison=2030", "<p>Un momento</p>"))
@@ -123,7 +142,13 @@ def test_scrape_follows_its_settings_and_falls_back_to_placeholders(spark, crawl
     details = {
         **OUTFIELD_COUNTS,
         **{"height_cm": 185, "contract_end": date(2033, 6, 30), "other_positions": "Mediocentro"},
-        **{"injuries": 1, "last_injury": "Gripe", "last_injury_days": 4, "is_academy": True, "previous_club": "Canterano"},
+        **{
+            "injuries": 1,
+            "last_injury": "Gripe",
+            "last_injury_days": 4,
+            "is_academy": True,
+            "previous_club": "Canterano",
+        },
     }
     expected = [listed("Ana", "Sur") | details, listed("Bea", "Norte"), listed("Cruz", "Norte")]
     scrape = scrape_records(spark, crawl)

@@ -64,7 +64,9 @@ def test_load_equals_loading_record_by_record_and_is_repeatable(spark, location,
 
 
 @pytest.mark.parametrize("last_step", [load.CLUBS_COMMITTED, load.FACTS_PREPARED])
-def test_a_stopped_load_shows_only_its_clubs_and_can_restart(spark, odd_data_dir, location, batch_path, loaded_plainly, last_step):
+def test_a_stopped_load_shows_only_its_clubs_and_can_restart(
+    spark, odd_data_dir, location, batch_path, loaded_plainly, last_step
+):
     def stop(step):
         if step == last_step:
             raise InterruptedError
@@ -99,7 +101,9 @@ def test_an_absent_season_fails_the_load_after_its_clubs(spark, odd_data_dir, lo
 def test_an_unknown_staged_club_fails_the_load(spark, tmp_path, job):
     stored = [staged("Ana", "Club Perdido")]
     runs = [snapshot(1, "Bea"), snapshot(2, "Bea", "Club Perdido")]
-    folder = write_tables(tmp_path, dim_season=SEASONS, stg_player=stored, scraped_players=[record("Bea")], player_snapshots=runs)
+    folder = write_tables(
+        tmp_path, dim_season=SEASONS, stg_player=stored, scraped_players=[record("Bea")], player_snapshots=runs
+    )
     location = create_warehouse(spark, f"{folder}/warehouse", folder).location
     with pytest.raises(load.LoadError, match="Club Perdido"):
         job(spark, folder, location)
@@ -123,10 +127,10 @@ def test_ingest_equals_a_plain_scrape_and_load(spark, odd_data_dir, location, tm
     site = Site(read_rows(odd_data_dir, "stored_pages"), read_rows(odd_data_dir, "target_clubs"))
     crawl = Crawl(f"{odd_data_dir}/stored_pages.parquet", f"{odd_data_dir}/target_clubs.parquet", f"{tmp_path}/backup")
     warehouse = ingest_pages(spark, crawl, location)
-    PlainWarehouse.from_folder(odd_data_dir).load(
-        [row | {"club_pos": 0, "row_pos": 0} for row in site.scrape_player_records()]
-    ).assert_equals(warehouse)
-    assert warehouse.notes["clubs_without_players"] == sum(not club["players"] for club in site.crawl_coverage_by_club())
+    records = [row | {"club_pos": 0, "row_pos": 0} for row in site.scrape_player_records()]
+    PlainWarehouse.from_folder(odd_data_dir).load(records).assert_equals(warehouse)
+    empty_clubs = [club for club in site.crawl_coverage_by_club() if not club["players"]]
+    assert warehouse.notes["clubs_without_players"] == len(empty_clubs)
 
 
 @pytest.mark.parametrize("stops", [[], [-2, 5]], ids=["at once", "in three sittings"])
@@ -134,7 +138,8 @@ def test_replay_equals_one_load_per_run(spark, odd_data_dir, location, stops):
     log_path = f"{odd_data_dir}/player_snapshots.parquet"
     for through_run in [*stops, None]:
         warehouse = replay_runs(spark, log_path, location, through_run=through_run)
-    PlainWarehouse.from_folder(odd_data_dir).replay(read_rows(odd_data_dir, "player_snapshots")).assert_equals(warehouse)
+    expected = PlainWarehouse.from_folder(odd_data_dir).replay(read_rows(odd_data_dir, "player_snapshots"))
+    expected.assert_equals(warehouse)
     assert sorted(row["run_id"] for row in warehouse.read("loaded_runs").collect()) == [-2, 0, 5, 6]
     assert replay_runs(spark, log_path, location).version == warehouse.version
 

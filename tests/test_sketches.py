@@ -13,10 +13,14 @@ from tests.support.tables import run_sql
 def test_price_bands_are_real_values_near_their_rank(spark, any_data_dir):
     groups = run_sql(
         any_data_dir,
-        """SELECT season_id, coalesce(main_position, '') AS position, list(market_value_eur ORDER BY market_value_eur) AS prices
+        """SELECT season_id, coalesce(main_position, '') AS position,
+            list(market_value_eur ORDER BY market_value_eur) AS prices
         FROM fact_player JOIN dim_player USING (player_id) WHERE market_value_eur > 0 GROUP BY ALL""",
     )
-    found = {(row["season_id"], row["main_position"]): row for row in reports.approx_value_quantiles(spark, any_data_dir).collect()}
+    found = {
+        (row["season_id"], row["main_position"]): row
+        for row in reports.approx_value_quantiles(spark, any_data_dir).collect()
+    }
     assert len(found) == len(groups)
     for group in groups:
         row, prices = found[group["season_id"], group["position"]], group["prices"]
@@ -40,7 +44,9 @@ def test_turnover_is_close_to_the_distinct_counts(spark, any_data_dir):
 
 
 def test_sketches_hold_for_a_large_group_without_agents(spark):
-    facts = spark.range(1, 200_001).selectExpr("id AS player_id", "1L AS club_id", "1L AS season_id", "id AS market_value_eur")
+    facts = spark.range(1, 200_001).selectExpr(
+        "id AS player_id", "1L AS club_id", "1L AS season_id", "id AS market_value_eur"
+    )
     players = facts.selectExpr("player_id", "'Sin agente' AS agency", "string(NULL) AS main_position")
     assert tuple(squad_turnover(facts, players).first()) == (1, 200_000, pytest.approx(200_000, rel=0.03), 0)
     assert list(value_quantiles(facts, players).first()[3:]) == pytest.approx([20_000, 100_000, 180_000], abs=200)

@@ -29,7 +29,9 @@ def final_plan(result):
     ],
     ids=["metrics", "percentiles", "identity"],
 )
-def test_results_are_the_same_when_summaries_are_too_large_to_broadcast(spark, odd_data_dir, sql_settings, monkeypatch, query, sql):
+def test_results_are_the_same_when_summaries_are_too_large_to_broadcast(
+    spark, odd_data_dir, sql_settings, monkeypatch, query, sql
+):
     sql_settings(NO_BROADCAST)
     monkeypatch.setattr(grouping, "BROADCAST_GROUPS", 4)
     assert_same_rows(query(spark, odd_data_dir), run_sql(odd_data_dir, sql))
@@ -49,7 +51,8 @@ def test_ranks_are_exact_for_ties_close_values_and_both_signs(spark):
     values = [-(2**63), -5, 0, 0, 0, 1, 10**9, 10**9, 10**9 + 1, 2**63 - 2, 2**63 - 1]
     rows = spark.createDataFrame([(None, value) for value in values] + [("other", 7)], "team string, value bigint")
     expected = {(None, value, values.count(value), values.index(value), len(values)) for value in values}
-    assert set(map(tuple, grouping.value_ranks(rows, ["team"], "value").collect())) == expected | {("other", 7, 1, 0, 1)}
+    ranks = grouping.value_ranks(rows, ["team"], "value").collect()
+    assert set(map(tuple, ranks)) == expected | {("other", 7, 1, 0, 1)}
 
 
 def test_a_hot_club_is_split_when_dimensions_are_too_large_to_broadcast(spark, sql_settings):
@@ -59,10 +62,14 @@ def test_a_hot_club_is_split_when_dimensions_are_too_large_to_broadcast(spark, s
         "spark.sql.shuffle.partitions": 32,
     }
     sql_settings(NO_BROADCAST | small_partitions)
-    rows = spark.range(0, 300_000, 1, 8).selectExpr("id AS player_id", "if(id % 3 = 0, 0, id % 1000) AS club_id", "0L AS season_id")
+    rows = spark.range(0, 300_000, 1, 8).selectExpr(
+        "id AS player_id", "if(id % 3 = 0, 0, id % 1000) AS club_id", "0L AS season_id"
+    )
     players = spark.range(300_000).selectExpr("id AS player_id", "string(id) AS player_name")
     clubs = spark.range(1000).selectExpr("id AS club_id", "string(id) AS club_name")
-    staging = rows.selectExpr("string(player_id) AS player_name", "string(club_id) AS club_name", *(f"0 AS {name}" for name in MEASURES))
+    staging = rows.selectExpr(
+        "string(player_id) AS player_name", "string(club_id) AS club_name", *(f"0 AS {name}" for name in MEASURES)
+    )
     joins = [
         named_facts(rows, players, clubs, spark.range(1).toDF("season_id")),
         merge.staged_facts(staging, players, clubs, 1).select("player_id", "club_id"),
@@ -73,7 +80,8 @@ def test_a_hot_club_is_split_when_dimensions_are_too_large_to_broadcast(spark, s
 
 
 @pytest.mark.parametrize(
-    "query", [records.dedupe_players, reports.top_producers_by_position, reports.bargain_shortlist, reports.club_dependency]
+    "query",
+    [records.dedupe_players, reports.top_producers_by_position, reports.bargain_shortlist, reports.club_dependency],
 )
 def test_rank_limits_apply_before_the_shuffle(spark, tiny_data_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, tiny_data_dir)))

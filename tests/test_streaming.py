@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitchledger.config import ForestSettings, Season
 from pitchledger.functions.metrics import METRICS
-from pitchledger.plans.load import LoadError
+from pitchledger.plans.load import LoadError, load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
 from pitchledger.plans.valuation import train_and_save_model
 from pitchledger.plans.warehouse import create_warehouse
@@ -24,7 +24,17 @@ from pitchledger.streaming.runner import read_stream
 from pitchledger.streaming.warehouse import follow_warehouse
 from tests.support.plain_pages import Site
 from tests.support.plain_warehouse import PlainWarehouse
-from tests.support.tables import SEASONS, as_arrow, assert_same_rows, club, read_rows, run_sql, snapshot, staged, write_tables
+from tests.support.tables import (
+    SEASONS,
+    as_arrow,
+    assert_same_rows,
+    club,
+    read_rows,
+    run_sql,
+    snapshot,
+    staged,
+    write_tables,
+)
 
 
 class Feed:
@@ -115,13 +125,20 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_counted_twice(sn
 def test_warehouse_equals_one_load_per_run_and_keeps_ids_and_metrics(spark, snapshots, odd_data_dir):
     create_warehouse(spark, snapshots.location, odd_data_dir)
     midway = []
-    final = snapshots.run_shuffled(odd_data_dir, follow_warehouse, lambda: midway.append(refresh_metrics(spark, snapshots.location)))
+    final = snapshots.run_shuffled(
+        odd_data_dir, follow_warehouse, lambda: midway.append(refresh_metrics(spark, snapshots.location))
+    )
     PlainWarehouse.from_folder(odd_data_dir).replay(read_rows(odd_data_dir, "player_snapshots")).assert_equals(final)
-    earlier_ids, ids = (set(version.read("dim_player").select("player_name", "player_id").collect()) for version in (*midway, final))
+    earlier_ids, ids = (
+        set(version.read("dim_player").select("player_name", "player_id").collect()) for version in (*midway, final)
+    )
     assert earlier_ids <= ids
     # A fact that was withdrawn in between returns as a new one, without metrics.
     versions = [Snapshot.open(spark, final.location, number) for number in range(midway[0].version, final.version + 1)]
-    metrics = [{row[:3]: row for row in version.read("fact_player").select(*FACT_KEY, *METRICS).collect()} for version in versions]
+    metrics = [
+        {row[:3]: row for row in version.read("fact_player").select(*FACT_KEY, *METRICS).collect()}
+        for version in versions
+    ]
     for earlier, later in pairwise(metrics):
         assert all(later.get(key, row) == row for key, row in earlier.items())
 
@@ -137,8 +154,23 @@ def test_late_records_withdraw_and_restore_facts_and_clubs(spark, snapshots, tmp
         PlainWarehouse.from_folder(folder).replay(arrivals[:count]).assert_equals(snapshots.published())
         club_ids.append({name: club_id for club_id, name in snapshots.published().read("dim_club").collect()})
     assert "Fugaz" not in club_ids[1] and club_ids[2] == club_ids[0] | club_ids[1]
-    with pytest.raises(LoadError, match="2040-2041"):
-        follow_warehouse(snapshots.deliver(), snapshots.location, Season(2040))
+
+
+def test_a_streamed_warehouse_refuses_other_seasons_and_batch_loads(spark, snapshots, odd_data_dir, tmp_path):
+    location, batch_path = snapshots.location, f"{odd_data_dir}/scraped_players.parquet"
+    create_warehouse(spark, location, odd_data_dir)
+    with pytest.raises(LoadError, match="2040-2041 is not in dim_season"):
+        follow_warehouse(snapshots.deliver(), location, Season(2040))
+    follow_warehouse(snapshots.deliver([snapshot(1, "Ana")]), location).awaitTermination()
+    with pytest.raises(LoadError, match="stream is for 2025-2026"):
+        follow_warehouse(snapshots.deliver(), location, Season(2024))
+    with pytest.raises(LoadError, match="a stream feeds"):
+        load_warehouse(spark, batch_path, location)
+
+    successor = create_warehouse(spark, f"{tmp_path}/successor", location).location
+    expected = PlainWarehouse.from_folder(odd_data_dir).replay([snapshot(1, "Ana")])
+    expected.load(read_rows(odd_data_dir, "scraped_players"))
+    expected.assert_equals(load_warehouse(spark, batch_path, successor))
 
 
 def test_scores_are_written_once_and_by_the_first_model(spark, snapshots, odd_data_dir, tmp_path):

@@ -33,6 +33,11 @@ def scored(examples):
     return valuation.fit_holdout_model(examples, SMALL).score(examples).collect()
 
 
+@pytest.fixture
+def crawl(tiny_data_dir, tmp_path):
+    return Crawl(f"{tiny_data_dir}/stored_pages.parquet", f"{tiny_data_dir}/target_clubs.parquet", f"{tmp_path}/backup")
+
+
 def predictions(rows):
     return {tuple(row[name] for name in FACT_KEY): row["predicted_value_eur"] for row in rows}
 
@@ -42,13 +47,17 @@ def mean_miss(rows, guess="predicted_value_eur"):
 
 
 def with_wild_labels(examples, where):
-    return examples.withColumn("market_value_eur", F.expr(f"if({where}, 1000000000000, market_value_eur)")).repartition(5)
+    wild = F.expr(f"if({where}, 1000000000000, market_value_eur)")
+    return examples.withColumn("market_value_eur", wild).repartition(5)
 
 
 def test_error_formulas_worked_out_by_hand(spark):
-    rows = spark.createDataFrame([(100, 10), (200, -10), (300, 30), (400, -30)], "market_value_eur long, value_gap_eur long")
-    errors = rows.withColumn("baseline_value_eur", F.lit(150.0)).agg(*valuation.error_columns(*valuation.ERRORS)).first()
-    assert errors.asDict() == pytest.approx({"mae": 20, "rmse": 500**0.5, "r2": 0.96, "mape": 8.125, "baseline_mae": 125})
+    rows = spark.createDataFrame(
+        [(100, 10), (200, -10), (300, 30), (400, -30)], "market_value_eur long, value_gap_eur long"
+    )
+    errors = rows.withColumn("baseline_value_eur", F.lit(150.0)).agg(*valuation.error_columns(*valuation.ERRORS))
+    expected = {"mae": 20, "rmse": 500**0.5, "r2": 0.96, "mape": 8.125, "baseline_mae": 125}
+    assert errors.first().asDict() == pytest.approx(expected)
 
 
 def test_the_default_forest_clearly_beats_the_mean_on_held_out_rows(spark, data_dir):
@@ -103,16 +112,21 @@ def test_errors_by_position_cover_the_test_rows(spark, tiny_data_dir, scored):
 def test_the_shortlist_holds_each_seasons_largest_gaps(spark, tiny_data_dir, scored):
     expected = []
     for season_id in {row["season_id"] for row in scored}:
-        gaps = [(-row["value_gap_eur"], row["player_id"], row["club_id"]) for row in scored if row["season_id"] == season_id]
+        gaps = [
+            (-row["value_gap_eur"], row["player_id"], row["club_id"]) for row in scored if row["season_id"] == season_id
+        ]
         expected += [(season_id, place, *key) for place, (gap, *key) in enumerate(sorted(gaps)[:25], 1) if gap < 0]
-    assert sorted(row[:4] for row in queries.undervalued_players(spark, tiny_data_dir, SMALL).collect()) == sorted(expected)
+    shortlist = queries.undervalued_players(spark, tiny_data_dir, SMALL).collect()
+    assert sorted(row[:4] for row in shortlist) == sorted(expected)
 
 
 def test_tuning_picks_the_lowest_error_without_the_test_fold(examples):
     report = valuation.depth_errors(examples, SMALL).collect()
     assert sorted(row["max_depth"] for row in report) == [4, 6, 8]
     assert [row for row in report if row["is_best"]] == [min(report, key=lambda row: (row["mae"], row["max_depth"]))]
-    assert_same_rows(valuation.depth_errors(with_wild_labels(examples, "is_test"), SMALL), (row.asDict() for row in report))
+    assert_same_rows(
+        valuation.depth_errors(with_wild_labels(examples, "is_test"), SMALL), (row.asDict() for row in report)
+    )
 
 
 def test_a_backtest_learns_only_from_earlier_seasons(spark, tiny_data_dir, examples):
@@ -162,9 +176,8 @@ def test_a_single_training_row_predicts_its_own_label(spark, tmp_path):
     assert [row["predicted_value_eur"] for row in rows] == [1_000_000, 1_000_000]
 
 
-def test_a_stopped_refresh_continues_and_a_repeated_one_changes_nothing(spark, tiny_data_dir, tmp_path):
+def test_a_stopped_refresh_continues_and_a_repeated_one_changes_nothing(spark, tiny_data_dir, crawl, tmp_path):
     location = create_warehouse(spark, f"{tmp_path}/warehouse", tiny_data_dir).location
-    crawl = Crawl(f"{tiny_data_dir}/stored_pages.parquet", f"{tiny_data_dir}/target_clubs.parquet", f"{tmp_path}/backup")
 
     def stop(stage):
         raise InterruptedError(stage)
@@ -181,9 +194,8 @@ def test_a_stopped_refresh_continues_and_a_repeated_one_changes_nothing(spark, t
         assert_same_rows(later.read("fact_player"), first.read("fact_player"))
 
 
-def test_a_failed_ingest_skips_the_later_stages(spark, tiny_data_dir, tmp_path):
+def test_a_failed_ingest_skips_the_later_stages(spark, tiny_data_dir, crawl, tmp_path):
     location = create_warehouse(spark, f"{tmp_path}/warehouse").location
-    crawl = Crawl(f"{tiny_data_dir}/stored_pages.parquet", f"{tiny_data_dir}/target_clubs.parquet", f"{tmp_path}/backup")
     with pytest.raises(LoadError, match="2025-2026"):
         refresh_season(spark, crawl, location, forest=SMALL)
     assert not {"refresh", "facts_analysed", "valuation"} & set(Snapshot.open(spark, location).notes)
