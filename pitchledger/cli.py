@@ -21,7 +21,7 @@ from pitchledger.plans.replay import replay_runs
 from pitchledger.plans.restore import restore_backups
 from pitchledger.plans.season import STAGES, refresh_season
 from pitchledger.plans.valuation import estimate_values, train_and_save_model
-from pitchledger.plans.warehouse import add_seasons, create_warehouse
+from pitchledger.plans.warehouse import add_seasons, create_warehouse, import_warehouse
 from pitchledger.queries.catalog import QUERIES
 from pitchledger.session import build_session
 from pitchledger.sources.database import Database
@@ -32,6 +32,11 @@ from pitchledger.streaming.runner import read_stream
 from pitchledger.streaming.scoring import follow_value_scores
 from pitchledger.streaming.warehouse import follow_warehouse
 
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text())
+
+
 _OPTIONS = {
     "warehouse": {"required": True, "help": "location of the warehouse"},
     "season": {"type": Season.parse, "default": CURRENT_SEASON, "help": f"default: {CURRENT_SEASON.label}"},
@@ -53,7 +58,8 @@ _OPTIONS = {
     "model": {"required": True, "help": "location of saved value models"},
     "output": {"required": True, "help": "location to write to"},
     "url": {"required": True, "help": "JDBC address"},
-    "options-file": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
+    "options-file": {"type": _json_file, "default": {}, "help": "JSON file of JDBC options, such as user and password"},
+    "sources-file": {"type": _json_file, "help": "JSON file that names the view or query behind each table"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
     "files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
@@ -93,6 +99,12 @@ def _init(spark: SparkSession, args: Namespace):
     return add_seasons(spark, args.warehouse, [args.season])
 
 
+@_command("warehouse", "url", "options-file", "sources-file")
+def _import(spark: SparkSession, args: Namespace):
+    """Create a warehouse from the tables of a SQL database."""
+    return import_warehouse(spark, Database(args.url, args.options_file), args.warehouse, args.sources_file)
+
+
 @_command("warehouse", "season")
 def _add_season(spark: SparkSession, args: Namespace):
     """Open another season for loading."""
@@ -150,7 +162,7 @@ def _export(spark: SparkSession, args: Namespace):
 @_command("warehouse", "url", "options-file")
 def _sync(spark: SparkSession, args: Namespace):
     """Copy players and facts to a SQL database."""
-    database = Database(args.url, json.loads(args.options_file.read_text()) if args.options_file else {})
+    database = Database(args.url, args.options_file)
     return {"facts_read_back": sync_with_database(spark, args.warehouse, database).count()}
 
 

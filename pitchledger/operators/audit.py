@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.star import flag_known_players
 
-STAGING_CHECKS = {
-    "staged_club_unknown": "found_club_name IS NULL",
-    "staged_player_unknown": "found_player_name IS NULL",
-}
-FACT_CHECKS = {
-    "fact_player_unknown": "found_player_id IS NULL",
-    "fact_club_unknown": "found_club_id IS NULL",
-    "fact_season_unknown": "found_season_id IS NULL",
+ODD_FACT_VALUES = {
     "output_without_minutes": "minutes_played = 0 AND (goals > 0 OR assists > 0)",
     "minutes_over_possible": "minutes_played > 90 * CAST(appearances AS DECIMAL(20))",
     "no_age": "coalesce(age, 0) <= 0",
@@ -28,22 +21,36 @@ FACT_CHECKS = {
 def audit_warehouse(
     stg_player: DataFrame, dim_club: DataFrame, dim_season: DataFrame, dim_player: DataFrame, facts: DataFrame
 ) -> DataFrame:
-    """How many rows each check for broken references and odd values flags. Each table is scanned once."""
-    staging = _look_up(stg_player, {"player_name": dim_player, "club_name": dim_club})
-    facts = _look_up(facts, {"season_id": dim_season, "player_id": dim_player, "club_id": dim_club})
-    return _count_flagged(staging, STAGING_CHECKS).union(_count_flagged(facts, FACT_CHECKS))
+    """How many rows each check for dangling keys and odd values flags. Each table is scanned once."""
+    staging = _count_flagged(
+        _look_up(stg_player, dim_player, "player_name"),
+        rules={"staged_player_unknown": "has_player_name IS NULL"},
+        lookups={"staged_club_unknown": (dim_club, "club_name")},
+    )
+    facts = _count_flagged(
+        _look_up(facts, dim_player, "player_id"),
+        rules={"fact_player_unknown": "has_player_id IS NULL", **ODD_FACT_VALUES},
+        lookups={"fact_club_unknown": (dim_club, "club_id"), "fact_season_unknown": (dim_season, "season_id")},
+    )
+    return staging.union(facts)
 
 
-def _look_up(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    for key, dimension in dimensions.items():
-        rows = rows.join(dimension.selectExpr(key, f"true AS found_{key}"), key, "left")
-    return rows
+def _look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    return rows.join(dimension.selectExpr(key, f"true AS has_{key}"), key, "left")
 
 
-def _count_flagged(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    flags = (f"count_if({rule}) AS {name}" for name, rule in checks.items())
-    counts = rows.selectExpr("count(*) AS rows_checked", *flags)
-    flagged = counts.unpivot("rows_checked", list(checks), "check_name", "rows_flagged")
+def _count_flagged(
+    rows: DataFrame, rules: Mapping[str, str], lookups: Mapping[str, tuple[DataFrame, str]]
+) -> DataFrame:
+    """Count per value of the looked-up keys first, so that a hot club meets its dimension as a single row."""
+    groups = rows.groupBy(*(key for _, key in lookups.values())).agg(
+        F.count("*").alias("rows_checked"), *(F.expr(f"count_if({rule}) AS {name}") for name, rule in rules.items())
+    )
+    for name, (dimension, key) in lookups.items():
+        groups = _look_up(groups, dimension, key).withColumn(name, F.expr(f"if(has_{key}, 0, rows_checked)"))
+    checks = [*rules, *lookups]
+    totals = groups.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in ["rows_checked", *checks]))
+    flagged = totals.unpivot("rows_checked", checks, "check_name", "rows_flagged")
     return flagged.select("check_name", "rows_checked", "rows_flagged")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import ScrapeSettings
 from pitchledger.functions import cleaning, urls
+from pitchledger.operators.extract import crawl_digests, digest_squad_rows
 from pitchledger.operators.records import squad_listings, with_detail_urls
+from pitchledger.sources.scratch import materialize
 
 _COVERAGE_COLUMNS = {
     urls.PROFILE: "profiles_loaded",
@@ -17,29 +19,30 @@ _COVERAGE_COLUMNS = {
 }
 
 
-def pages_to_refetch(index: DataFrame, squad_rows: DataFrame, clubs: DataFrame, settings: ScrapeSettings) -> DataFrame:
-    """The wanted pages that are ``missing`` from the page index, or whose current copy is ``blocked``.
+def pages_to_refetch(pages: DataFrame, clubs: DataFrame, settings: ScrapeSettings) -> DataFrame:
+    """The wanted pages that are ``missing`` from the fetch log, or whose current copy is ``blocked``.
 
     A squad page is usable once it has a table row, and a detail page once it has loaded.
     """
-    with_rows = squad_rows.where("row_pos = 0").selectExpr("url", "true AS has_rows")
-    squads = clubs.select("url", F.lit(urls.SQUAD).alias("kind")).distinct().join(with_rows, "url", "left")
-    details = with_detail_urls(squad_listings(squad_rows, clubs, settings)).select("url", "kind").distinct()
-    wanted = squads.unionByName(details, allowMissingColumns=True).join(index.drop("kind"), "url", "left")
-    is_usable = F.when(F.col("kind") == urls.SQUAD, F.col("has_rows")).otherwise(F.col("loaded"))
-    return wanted.where(~is_usable.eqNullSafe(True)).selectExpr(
+    digests, detail_pages = _digests_and_detail_pages(pages, clubs, settings)
+    wanted = detail_pages.select("url", "kind").union(clubs.select("url", F.lit(urls.SQUAD))).distinct()
+    is_usable = f"if(kind = '{urls.SQUAD}', array_size(squad_rows) > 0, loaded)"
+    unusable = wanted.join(digests, "url", "left").where(f"{is_usable} IS NOT TRUE")
+    attempts = pages.groupBy("url").agg(F.count_distinct("fetch_id").alias("attempts"))
+    return unusable.join(attempts, "url", "left").selectExpr(
         "url",
         "kind",
-        "if(copies IS NULL, 'missing', 'blocked') AS reason",
-        "coalesce(copies, 0) AS attempts",
+        "if(fetched_at IS NULL, 'missing', 'blocked') AS reason",
+        "coalesce(attempts, 0) AS attempts",
         "fetched_at AS last_fetched_at",
     )
 
 
-def coverage_by_club(index: DataFrame, listings: DataFrame, clubs: DataFrame) -> DataFrame:
+def coverage_by_club(pages: DataFrame, clubs: DataFrame, settings: ScrapeSettings) -> DataFrame:
     """For each target club, its listed players and how many of them have each detail page, or all four, loaded."""
-    pages = with_detail_urls(listings).join(index.select("url", "loaded"), "url", "left")
-    players = pages.groupBy("club_pos", "row_pos").agg(
+    digests, detail_pages = _digests_and_detail_pages(pages, clubs, settings)
+    detail_pages = detail_pages.join(digests.select("url", "loaded"), "url", "left")
+    players = detail_pages.groupBy("club_pos", "row_pos").agg(
         *(F.expr(f"count_if(loaded AND kind = '{kind}') AS {name}") for kind, name in _COVERAGE_COLUMNS.items()),
         (F.count_if("loaded") == len(_COVERAGE_COLUMNS)).cast("bigint").alias("complete_players"),
     )
@@ -69,3 +72,11 @@ def unreadable_cells(squad_rows: DataFrame) -> DataFrame:
         .groupBy("field", "raw_text")
         .agg(F.count("*").alias("cells"), F.count_distinct("url").alias("pages"))
     )
+
+
+def _digests_and_detail_pages(
+    pages: DataFrame, clubs: DataFrame, settings: ScrapeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The state of every current page and the four pages of every listed player, from one scan of the HTML."""
+    digests = materialize(crawl_digests(pages), "digests")
+    return digests, with_detail_urls(squad_listings(digest_squad_rows(digests), clubs, settings))

@@ -27,12 +27,18 @@ def page_digests(pages: DataFrame, settings: ScrapeSettings) -> DataFrame:
     A row has the page's fetch, ``kind``, ``loaded``, ``squad_rows`` and all ``DETAIL_COLUMNS``, which hold their
     placeholders unless the page is of their kind and gave a value.
     """
-    contents = _with_totals(_with_profile(page_contents(pages)))
+    contents = _with_totals(_with_profile(page_contents(pages, *urls.KINDS, keep_others=True)))
     contents = _with_origin(_with_injury_summary(contents, settings.season), settings.home)
     details = (name for names in DETAIL_COLUMNS.values() for name in names)
     return current_pages(contents.select("url", *FETCH_ORDER, "kind", "loaded", "content.squad_rows", *details))
 
 
+def crawl_digests(pages: DataFrame) -> DataFrame:
+    """``page_digests`` without the details, for which only the squad pages have to be parsed."""
+    contents = page_contents(pages, urls.SQUAD, keep_others=True)
+    return current_pages(contents.select("url", *FETCH_ORDER, "loaded", "content.squad_rows"))
+
+
 def digest_squad_rows(digests: DataFrame) -> DataFrame:
     """``squad_rows`` from pages that are already digested."""
     rows = digests.selectExpr("url", "posexplode(squad_rows) AS (row_pos, cells)")

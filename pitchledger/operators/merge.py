@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.schemas import FACT_KEY, MEASURES, PLAYER_ATTRIBUTES, STAGING_COLUMNS
+from pitchledger.schemas import FACT_KEY, MEASURES, PLAYER_ATTRIBUTES, STAGING_COLUMNS, quoted
 
 _ID_LANES = 4096
 
@@ -29,7 +29,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     shared = set(incoming.columns)
 
     def merged(name: str) -> str:
-        old, new = f"stored.{name}", f"incoming.{name}"
+        old, new = f"stored.{quoted(name)}", f"incoming.{quoted(name)}"
         if name in key:
             return name
         if name not in shared:
@@ -41,7 +41,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     left = stored.withColumn("is_stored", F.lit(True)).alias("stored")
     right = incoming.withColumn("is_incoming", F.lit(True)).alias("incoming")
     return left.join(right, list(key), "full").selectExpr(
-        *(f"{merged(name)} AS {name}" for name in stored.columns),
+        *(f"{merged(name)} AS {quoted(name)}" for name in stored.columns),
         "if(is_stored, if(is_incoming, 'updated', 'kept'), 'inserted') AS outcome",
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.metrics import FORMULAS, METRICS, ROW_METRICS
 from pitchledger.operators.grouping import attach_summary
 from pitchledger.operators.star import facts_with_players, flag_known_players
-from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES
+from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, quoted
 
 ALL_SEASONS = ("club_id",)
 EACH_SEASON = ("club_id", "season_id")
@@ -39,7 +39,7 @@ def update_metrics(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str]
 
     Each row is updated in place, so no fact is inserted or lost and the table is never joined with itself.
     """
-    stored = [name for name in facts.columns if name not in METRICS]
+    stored = [quoted(name) for name in facts.columns if name not in METRICS]
     computed = with_metrics(_with_club_output(flag_known_players(facts, dim_player), pool, "is_known"), METRICS)
     return computed.selectExpr(*stored, *(f"if(is_known, {name}, NULL) AS {name}" for name in METRICS))
 

@@ -58,18 +58,19 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_contents(pages: DataFrame, kind: str | None = None) -> DataFrame:
-    """The fetches of one or all kinds, with ``loaded`` and their raw ``content`` in place of the HTML.
+def page_contents(pages: DataFrame, *kinds: str, keep_others: bool = False) -> DataFrame:
+    """The fetches of some ``kinds``, with ``loaded`` and their raw ``content`` in place of the HTML.
 
-    ``content`` has the fields of ``layouts.CONTENT``; those of other kinds of page are null. Most outdated copies
-    are skipped, but not all: reduce the content to what is needed, then apply ``current_pages``.
+    ``content`` has the fields of ``layouts.CONTENT``; those of other kinds of page are null. With ``keep_others``,
+    all other fetches stay too, unparsed. Most outdated copies are skipped, but not all: reduce the content to what
+    is needed, then apply ``current_pages``.
     """
     fetches = pages.select("url", *FETCH_ORDER, urls.page_kind(F.col("url")).alias("kind"), "html")
-    if kind:
-        # Parquet can skip row groups by the plain substring, which the exact test then narrows.
-        fetches = fetches.where(F.col("url").contains(f"/{kind}") & (F.col("kind") == kind))
+    is_wanted = F.col("kind").isin(*kinds)
+    if not keep_others:
+        fetches = fetches.where(is_wanted)
     fetches = _use_all_cores(fetches).withColumn("loaded", is_loaded(F.col("html")))
-    is_readable = F.col("kind").isin(*_READ_UNLOADED) | (F.col("loaded") & F.col("kind").isin(*_LAYOUTS))
+    is_readable = is_wanted & (F.col("loaded") | F.col("kind").isin(*_READ_UNLOADED))
     fetches = fetches.withColumn("html", F.when(is_readable, F.make_valid_utf8("html")))
     schema = StructType([*fetches.drop("html").schema, StructField("content", from_arrow_type(layouts.CONTENT))])
     return fetches.mapInArrow(_read_content, schema)

@@ -15,7 +15,7 @@ from pitchledger.operators.features import FEATURES, FOLDS, IS_VALUED, LABEL, TE
 from pitchledger.operators.forest import ValueModel, fit_value_model, fit_value_models
 from pitchledger.operators.grouping import top_per_group
 from pitchledger.operators.star import flag_known_players
-from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS
+from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS, quoted
 from pitchledger.sources.scratch import materialize
 
 VALIDATION_FOLD = 1
@@ -172,4 +172,4 @@ def update_predictions(facts: DataFrame, dim_player: DataFrame, model: ValueMode
     earlier = {name: f"earlier_{name}" for name in MODEL_OUTPUTS}
     scored = model.score(flag_known_players(facts, dim_player).withColumnsRenamed(earlier))
     updates = {name: F.expr(f"if(is_known AND {IS_VALUED}, {name}, {earlier[name]})") for name in MODEL_OUTPUTS}
-    return scored.withColumns(updates).selectExpr(*facts.columns)
+    return scored.withColumns(updates).selectExpr(*map(quoted, facts.columns))

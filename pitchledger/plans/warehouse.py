@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.config import Season
 from pitchledger.operators import star
 from pitchledger.operators.merge import assign_ids
 from pitchledger.plans.load import require_season, reserve_fact_ids
-from pitchledger.schemas import FACT_KEY, PARTITIONING, TABLES, WAREHOUSE_TABLES
+from pitchledger.schemas import FACT_KEY, PARTITIONING, TABLES, WAREHOUSE_KEYS, WAREHOUSE_TABLES
+from pitchledger.sources.database import Database
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import open_tables
 
 
 def create_warehouse(spark: SparkSession, location: str, data_dir: str | None = None) -> Snapshot:
-    """Start a warehouse: empty, or from the five tables in ``data_dir``, which are read in place and never changed."""
-    warehouse = Snapshot.open(spark, location)
-    if warehouse.tables:
-        raise FileExistsError(f"{location} already holds tables")
-    source = data_dir and open_tables(spark, data_dir, *WAREHOUSE_TABLES)
-    for name in WAREHOUSE_TABLES:
-        if source:
+    """Start a warehouse: empty, or from the five tables in ``data_dir``, which are read in place and never changed.
+
+    Facts keep any columns that they have beyond the declared ones, such as metrics and estimates.
+    """
+    warehouse = _empty_warehouse(spark, location)
+    if data_dir:
+        source = open_tables(spark, data_dir, *WAREHOUSE_TABLES, with_all_columns=["fact_player"])
+        for name in WAREHOUSE_TABLES:
             warehouse = warehouse.adopt(name, source)
-        else:
-            warehouse = warehouse.declare(name, TABLES[name], PARTITIONING.get(name, ()))
+    return warehouse.publish()
+
+
+def import_warehouse(
+    spark: SparkSession, database: Database, location: str, sources: Mapping[str, str] | None = None
+) -> Snapshot:
+    """Start a warehouse from a copy of five tables in a SQL database.
+
+    Where tables or columns have other names there, ``sources`` gives a view or a bracketed query that renames them.
+    """
+    warehouse = _empty_warehouse(spark, location)
+    for name, (key, *_) in WAREHOUSE_KEYS.items():
+        rows = database.read(spark, (sources or {}).get(name, name), split_by=key if key in FACT_KEY else None)
+        declared = [F.col(column.name).cast(column.dataType) for column in TABLES[name]]
+        warehouse = warehouse.replace(name, rows.select(*declared, *rows.drop(*TABLES[name].names).columns))
     return warehouse.publish()
 
 
@@ -56,3 +72,12 @@ def mark_inserted(loaded: Snapshot, before: Snapshot, season: Season) -> DataFra
     compared = with_earlier_values(facts.where(in_season), stored.where(in_season), "false AS is_new")
     other_seasons = facts.where(f"NOT {in_season}").selectExpr("*", "false AS is_new")
     return compared.fillna({"is_new": True}).unionByName(other_seasons)
+
+
+def _empty_warehouse(spark: SparkSession, location: str) -> Snapshot:
+    warehouse = Snapshot.open(spark, location)
+    if warehouse.tables:
+        raise FileExistsError(f"{location} already holds tables")
+    for name in WAREHOUSE_TABLES:
+        warehouse = warehouse.declare(name, TABLES[name], PARTITIONING.get(name, ()))
+    return warehouse

@@ -9,8 +9,7 @@ from pitchledger.operators import crawl, extract, market_reports, records
 from pitchledger.operators.pages import page_index
 from pitchledger.plans.ingest import scrape_records
 from pitchledger.queries.workspace import stored_crawl
-from pitchledger.sources.scratch import materialize
-from pitchledger.sources.tables import read_table
+from pitchledger.sources.tables import read_table, read_tables
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +79,14 @@ def derive_page_urls(spark: SparkSession, data_dir: str, settings: ScrapeSetting
 
 def pages_to_refetch(spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()) -> DataFrame:
     """The wanted pages that are missing or blocked, from which a stopped crawl can go on."""
-    squad_rows = materialize(extract_squad_rows(spark, data_dir), "squads")
-    clubs = read_table(spark, data_dir, "target_clubs")
-    return crawl.pages_to_refetch(scan_current_pages(spark, data_dir), squad_rows, clubs, settings)
+    return crawl.pages_to_refetch(*read_tables(spark, data_dir, "stored_pages", "target_clubs"), settings)
 
 
 def crawl_coverage_by_club(
     spark: SparkSession, data_dir: str, settings: ScrapeSettings = ScrapeSettings()
 ) -> DataFrame:
     """How many players each target club gave, and how many of their detail pages loaded."""
-    clubs = read_table(spark, data_dir, "target_clubs")
-    return crawl.coverage_by_club(scan_current_pages(spark, data_dir), clean_squads(spark, data_dir, settings), clubs)
+    return crawl.coverage_by_club(*read_tables(spark, data_dir, "stored_pages", "target_clubs"), settings)
 
 
 def unreadable_squad_cells(spark: SparkSession, data_dir: str) -> DataFrame:

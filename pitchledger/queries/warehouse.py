@@ -96,7 +96,7 @@ def sync_facts_with_database(spark: SparkSession, data_dir: str, database: Datab
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the broken references and odd values in staging and the facts."""
+    """Count the dangling keys and odd values in staging and the facts."""
     return audit.audit_warehouse(*read_tables(spark, data_dir, *WAREHOUSE_TABLES))
 
 

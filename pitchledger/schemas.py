@@ -75,6 +75,11 @@ DETAIL_DEFAULTS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL. Tables that were adopted from elsewhere may have columns of any name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _integers(*names: str) -> list[StructField]:
     return [StructField(name, _INTEGER) for name in names]
 

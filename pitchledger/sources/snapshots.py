@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from pitchledger.schemas import quoted
 from pitchledger.sources import files
 
 # Partial updates are merged when they have spread a table over this many folders.
@@ -86,7 +87,7 @@ class Snapshot:
             for newer in table.layers[number + 1 :]:
                 if newer.condition:
                     rows = rows.where(f"({newer.condition}) IS NOT TRUE")
-            visible.append(rows.selectExpr(*table.schema.names, f"{number} AS _layer"))
+            visible.append(rows.selectExpr(*map(quoted, table.schema.names), f"{number} AS _layer"))
         rows = reduce(DataFrame.union, visible)
         if replaced_keys:
             is_replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_replaced_in"))
@@ -115,7 +116,8 @@ class Snapshot:
     def replace_where(self, name: str, condition: str, rows: DataFrame) -> Snapshot:
         """Replace the rows that meet a SQL ``condition`` by ``rows``, which must meet it. Others aren't rewritten."""
         table = self._table(name)
-        layer = Layer(self._write(name, rows.selectExpr(*table.schema.names), table.partition_by), condition)
+        rows = rows.selectExpr(*map(quoted, table.schema.names))
+        layer = Layer(self._write(name, rows, table.partition_by), condition)
         still_visible = [older for older in table.layers if older.condition != condition]
         return self._with_layers(name, [*still_visible, layer])._compact(name)
 
@@ -127,7 +129,7 @@ class Snapshot:
         Only the change is written. Use one ``key`` for all updates of a table; it need not be unique.
         """
         table = self._table(name)
-        rows = rows.selectExpr(*table.schema.names)
+        rows = rows.selectExpr(*map(quoted, table.schema.names))
         if not table.layers:
             return self.replace(name, rows)
         change = rows.withColumn(_WITHDRAWN, F.lit(False))

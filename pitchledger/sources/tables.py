@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchledger.schemas import PARTITIONING, TABLES
 from pitchledger.sources.files import join_path
@@ -18,11 +21,18 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(str(path))
 
 
-def open_tables(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
-    """The named tables of a folder: as published there if it is a warehouse, or else its ``<name>.parquet``."""
+def open_tables(spark: SparkSession, data_dir: str, *names: str, with_all_columns: Sequence[str] = ()) -> Snapshot:
+    """The named tables of a folder: as published there if it is a warehouse, or else its ``<name>.parquet``.
+
+    Files are read with the declared columns, and for the tables ``with_all_columns`` with any others after those.
+    """
     tables = Snapshot.open(spark, data_dir)
     for name in names:
-        tables = tables.declare(name, TABLES[name], PARTITIONING.get(name, ()), existing=table_path(data_dir, name))
+        if name not in tables.tables:
+            path, declared = table_path(data_dir, name), TABLES[name]
+            stored = spark.read.parquet(path).schema if name in with_all_columns else declared
+            schema = StructType([*declared, *(column for column in stored if column.name not in declared.names)])
+            tables = tables.declare(name, schema, PARTITIONING.get(name, ()), existing=path)
     return tables
 
 

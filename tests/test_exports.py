@@ -10,11 +10,13 @@ import pytest
 
 from pitchledger.plans.export import sync_with_database
 from pitchledger.plans.restore import restore_backups
-from pitchledger.plans.warehouse import create_warehouse
-from pitchledger.schemas import RECORD_COLUMNS
+from pitchledger.plans.warehouse import create_warehouse, import_warehouse
+from pitchledger.schemas import RECORD_COLUMNS, TABLES, WAREHOUSE_TABLES
 from pitchledger.sources import exports
 from pitchledger.sources.database import Database
+from pitchledger.sources.tables import read_table
 from tests.support.plain_backups import restore
+from tests.support.plain_warehouse import PlainWarehouse
 from tests.support.tables import assert_same_rows, fact, frame, pick, player, read_rows, record, write_tables
 
 
@@ -76,6 +78,19 @@ def test_a_database_returns_every_value_and_holds_each_row_once(spark, tmp_path)
     assert database.read(spark, "fact_player", "player_id").count() == 3
 
 
+def test_a_warehouse_is_imported_from_a_database_with_other_names(spark, odd_data_dir, tmp_path):
+    database = Database.embedded(spark)
+    for name in set(WAREHOUSE_TABLES) - {"dim_club"}:
+        database.write(read_table(spark, odd_data_dir, name), name)
+    database.write(
+        read_table(spark, odd_data_dir, "dim_club").selectExpr("int(club_id) AS ID", "club_name AS TEAM"), "teams"
+    )
+    renamed = {"dim_club": '(SELECT ID AS "club_id", TEAM AS "club_name" FROM teams) clubs'}
+    warehouse = import_warehouse(spark, database, str(tmp_path), renamed)
+    PlainWarehouse.from_folder(odd_data_dir).assert_equals(warehouse)
+    assert warehouse.read("dim_club").schema == TABLES["dim_club"]
+
+
 def test_connection_details_stay_out_of_logs():
     # The address and password are made up for the test.
     assert "hidden" not in repr(Database("jdbc:postgresql://hidden.example/db", {"password": "hidden"}))

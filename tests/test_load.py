@@ -1,11 +1,13 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchledger.config import Season
 from pitchledger.operators import merge
 from pitchledger.plans import load
 from pitchledger.plans.ingest import Crawl, ingest_pages
+from pitchledger.plans.metrics import refresh_metrics
 from pitchledger.plans.replay import replay_runs
 from pitchledger.plans.warehouse import add_seasons, create_warehouse
 from pitchledger.queries.warehouse import roll_back_failed_load
@@ -13,7 +15,20 @@ from pitchledger.schemas import WAREHOUSE_TABLES
 from pitchledger.sources.snapshots import Snapshot
 from tests.support.plain_pages import Site
 from tests.support.plain_warehouse import PlainWarehouse
-from tests.support.tables import SEASONS, assert_same_rows, frame, read_rows, record, snapshot, staged, write_tables
+from tests.support.tables import (
+    SEASONS,
+    as_arrow,
+    assert_same_rows,
+    club,
+    fact,
+    frame,
+    player,
+    read_rows,
+    record,
+    snapshot,
+    staged,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -110,6 +125,18 @@ def test_an_unknown_staged_club_fails_the_load(spark, tmp_path, job):
     assert_same_rows(Snapshot.open(spark, location).read("stg_player"), stored)
 
 
+def test_further_fact_columns_survive_a_load_and_a_new_club_adds_a_fact(spark, tmp_path):
+    batch = [record("Player 1", goals=5), record("Player 2", "Club Sur", row_pos=1, goals=6)]
+    dimensions = {"dim_season": SEASONS, "dim_club": [club(1, "Club Norte")], "dim_player": [player(1), player(2)]}
+    folder = write_tables(tmp_path, scraped_players=batch, **dimensions)
+    rated = as_arrow("fact_player", [fact(1), fact(2)]).append_column("scout's rating €", [[7.5, 8.5]])
+    pq.write_table(rated, f"{folder}/fact_player.parquet")
+    location = create_warehouse(spark, f"{folder}/warehouse", folder).location
+    load.load_warehouse(spark, f"{folder}/scraped_players.parquet", location)
+    facts = refresh_metrics(spark, location).read("fact_player").select("player_id", "goals", "scout's rating €")
+    assert sorted(facts.collect()) == [(1, 5, 7.5), (2, 0, 8.5), (2, 6, None)]
+
+
 def test_a_new_warehouse_takes_one_season_after_another(spark, odd_data_dir, batch_path, tmp_path):
     location = create_warehouse(spark, str(tmp_path)).location
     expected = PlainWarehouse([], [], [], [], [])
