@@ -69,6 +69,7 @@ _OPTIONS = {
 _SCRAPE = ("pages", "clubs", "season", "site", "arrival-terms", "academy-terms")
 _FOREST = ("trees", "max-depth")
 _STREAM = ("every", "files-per-batch")
+_REPORTED_NOTES = ("clubs_without_players", "facts_analysed", "valuation")
 _COMMANDS = {}
 
 
@@ -255,6 +256,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except LoadError as refusal:
         raise SystemExit(f"load refused: {refusal}") from refusal
     if isinstance(report, Snapshot):
-        report = {"location": report.location, "version": report.version, **report.notes}
+        notes = {name: report.notes[name] for name in _REPORTED_NOTES if name in report.notes}
+        report = {"location": report.location, "version": report.version, **notes}
     if report:
         print(json.dumps(report, indent=2, ensure_ascii=False))

@@ -18,13 +18,17 @@ log = logging.getLogger(__name__)
 STAGES = ("ingest", "metrics", "valuation")
 
 
+def _log_stage(stage: str) -> None:
+    log.info("%s published", stage)
+
+
 def refresh_season(
     spark: SparkSession,
     source: Crawl,
     location: str,
     stages: Sequence[str] = STAGES,
     forest: ForestSettings = ForestSettings(),
-    on_stage: Callable[[str], None] = log.info,
+    on_stage: Callable[[str], None] = _log_stage,
 ) -> Snapshot:
     """Run all ``STAGES``, or the named ones, publishing after each. ``on_stage`` hears of each published stage.
 

@@ -79,5 +79,5 @@ def _version_path(location: str, version: int) -> str:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

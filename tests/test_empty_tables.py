@@ -3,6 +3,7 @@
 import pytest
 
 from pitchledger.queries.catalog import QUERIES
+from tests.support.ahead import run_ahead
 from tests.support.tables import SEASONS, write_tables
 
 # Reports that have a line per table, check, feature or depth, whatever the data.
@@ -15,6 +16,7 @@ FIXED_ROWS = {
     "feature_importances": 8,
     "tune_forest_depth": 3,
 }
+NEED_NO_ROWS = [query for name, query in QUERIES.items() if name != "stream_value_scoring"]
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +24,15 @@ def empty_data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dim_season=SEASONS)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "stream_value_scoring"])
-def test_query_runs_on_empty_tables(spark, empty_data_dir, name):
-    assert len(QUERIES[name](spark, empty_data_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def results(spark, empty_data_dir):
+    with run_ahead(spark, empty_data_dir, NEED_NO_ROWS) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", NEED_NO_ROWS)
+def test_query_runs_on_empty_tables(results, query):
+    assert len(results[query].result()) == FIXED_ROWS.get(query.__name__, 0)
 
 
 def test_scoring_refuses_to_start_without_training_rows(spark, empty_data_dir):

@@ -3,6 +3,7 @@
 import pytest
 
 from pitchledger.queries import pages
+from tests.support.ahead import run_ahead
 from tests.support.plain_pages import Site
 from tests.support.tables import assert_same_rows, read_rows
 
@@ -35,8 +36,14 @@ def site(any_data_dir):
     return Site(read_rows(any_data_dir, "stored_pages"), read_rows(any_data_dir, "target_clubs"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, any_data_dir):
+    with run_ahead(spark, any_data_dir, PAGE_QUERIES) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", PAGE_QUERIES)
-def test_query_matches_plain_reading(spark, any_data_dir, site, query):
+def test_query_matches_plain_reading(results, site, query):
     expected = list(getattr(site, query.__name__)())
     assert expected
-    assert_same_rows(query(spark, any_data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -18,7 +18,9 @@ from pitchledger.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.support.tables import assert_same_rows, run_sql
+from pitchledger.schemas import FACT_KEY
+from tests.support.ahead import run_ahead
+from tests.support.tables import assert_same_rows, pick, run_sql
 
 RESTATED = {
     pages.scan_current_pages: pages_sql.CURRENT_PAGE_INDEX,
@@ -73,15 +75,20 @@ RESTATED_WITHOUT_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, any_data_dir):
+    with run_ahead(spark, any_data_dir, RESTATED | RESTATED_WITHOUT_IDS) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", RESTATED)
-def test_query_matches_sql(spark, any_data_dir, query):
-    expected = run_sql(any_data_dir, RESTATED[query])
-    result = query(spark, any_data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+def test_query_matches_sql(results, any_data_dir, query):
+    rows, expected = results[query].result(), run_sql(any_data_dir, RESTATED[query])
+    assert list(rows[0]) == list(expected[0])
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("query", RESTATED_WITHOUT_IDS)
-def test_query_matches_sql_apart_from_ids(spark, any_data_dir, query):
-    result = query(spark, any_data_dir).drop("player_id", "club_id", "season_id")
-    assert_same_rows(result, run_sql(any_data_dir, RESTATED_WITHOUT_IDS[query]))
+def test_query_matches_sql_apart_from_ids(results, any_data_dir, query):
+    rows = [pick(row, set(row) - set(FACT_KEY)) for row in results[query].result()]
+    assert_same_rows(rows, run_sql(any_data_dir, RESTATED_WITHOUT_IDS[query]))
