@@ -33,26 +33,31 @@ class Cells:
     def in_populous_cells(self, points: DataFrame) -> DataFrame:
         """Move each point of a nearly empty cell to a close ``cell`` with many points; every split leaves one."""
         is_populous = f"rows > {self.cell_rows >> _MOST_CUTS}"
-        nearest = f"array_min(transform(children, box -> struct({self._squared_gap()} AS gap, box.cell))).cell"
+        gaps = f"transform(children, box -> struct({self._squared_gap('box.')} AS gap, box.child))"
+        step = F.expr(f"coalesce(array_min({gaps}).child, cell)")
         moved = points.where(f"NOT {is_populous}").withColumn("cell", F.col("root"))
         for level in self.levels:
-            children = level.where(f"box.{is_populous}").groupBy("parent").agg(F.collect_list("box").alias("children"))
-            moved = moved.join(children, F.expr("cell = parent"), "left")
-            moved = moved.withColumn("cell", F.expr(f"coalesce({nearest}, cell)")).drop("parent", "children")
+            children = level.where(is_populous).groupBy("parent").agg(F.expr("collect_list(struct(*)) AS children"))
+            moved = moved.join(
+                children, F.expr("cell = parent"), "left"
+            ).withColumn("cell", step).select(points.columns)
         return points.where(is_populous).union(moved)
 
     def within_radius(self, queries: DataFrame) -> DataFrame:
         """Repeat each query of a split root for every ``cell`` whose box comes within its ``radius``."""
         is_in_reach = F.expr(f"cell = parent AND {self._squared_gap()} <= radius * radius * {_RADIUS_SLACK}D")
-        queries = queries.withColumns({"cell": F.col("root"), "is_split": F.lit(True)})
-        step = {name: F.expr(f"coalesce(box.{name}, {name})") for name in ("cell", "is_split")}
-        for level in self.levels:
-            queries = queries.join(level, is_in_reach, "left").withColumns(step).drop("parent", "box")
-        return queries.where("NOT is_split").drop("is_split")
-
-    def _squared_gap(self) -> str:
+        step = {"cell": F.coalesce("child", "cell"), "descends": F.coalesce("is_split", "descends")}
+        queries = queries.withColumns({"cell": F.col("root"), "descends": F.lit(True)})
+        for depth, level in enumerate(self.levels):
+            if depth:
+                queries = materialize(queries, "visits")
+            queries = queries.join(level, is_in_reach, "left").withColumns(step).select(queries.columns)
+        return queries.where("NOT descends").drop("descends")
+
+    def _squared_gap(self, box: str = "") -> str:
+        """SQL for the squared distance from a point to the nearest place in a box."""
         return " + ".join(
-            f"pow(greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0) / {scale!r}D, 2)"
+            f"pow(greatest({box}low_{axis} - {axis}, {axis} - {box}high_{axis}, 0) * {1 / scale!r}D, 2)"
             for axis, scale in self.scales.items()
         )
 
@@ -64,13 +69,13 @@ def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows:
     """
     cuts = (f"get(cuts, {number})" for number in range(_MOST_CUTS))
     sides = (f"if(array({', '.join(scales)})[{cut}.axis] > {cut}.at, {1 << bit}, 0)" for bit, cut in enumerate(cuts))
-    child = F.expr(f"cell || hex({' + '.join(sides)})")
+    child, parent = F.expr(f"cell || hex({' + '.join(sides)})"), F.expr("left(cell, length(cell) - 1)")
     remaining = points.withColumn("cell", F.col("root"))
     settled, levels = [], []
     while True:
         remaining = materialize(remaining, "points")
         boxes = materialize(_boxes(remaining, scales, cell_rows), "boxes").selectExpr("*", "size(cuts) > 0 AS is_split")
-        levels.append(boxes.drop("cuts").selectExpr("left(cell, length(cell) - 1) AS parent", "struct(*) AS box"))
+        levels.append(boxes.withColumn("parent", parent).withColumnRenamed("cell", "child").drop("cuts"))
         settled.append(remaining.join(boxes.where("NOT is_split").select("cell", "rows"), "cell"))
         too_large = boxes.where("is_split").select("cell", "cuts")
         if too_large.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.metrics import FORMULAS, METRICS, ROW_METRICS
 from pitchledger.operators.grouping import attach_summary
-from pitchledger.operators.star import facts_with_players, flag_known_players
+from pitchledger.operators.star import facts_with_players, flag_known_players, flag_known_players_in_place, named_facts
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, quoted
 
 ALL_SEASONS = ("club_id",)
@@ -30,7 +30,7 @@ def select_metrics(
 
 def club_output_share(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str] = ALL_SEASONS) -> DataFrame:
     """Each known fact's share of its club's goals and assists, pooled over ``ALL_SEASONS`` or ``EACH_SEASON``."""
-    known = _with_club_output(facts_with_players(facts, dim_player), pool)
+    known = facts_with_players(_with_club_output(facts, flag_known_players(facts, dim_player), pool), dim_player)
     return with_metrics(known, ["club_output_share_pct"]).select(*FACT_KEY, "club_output", "club_output_share_pct")
 
 
@@ -40,18 +40,20 @@ def update_metrics(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str]
     Each row is updated in place, so no fact is inserted or lost and the table is never joined with itself.
     """
     stored = [quoted(name) for name in facts.columns if name not in METRICS]
-    computed = with_metrics(_with_club_output(flag_known_players(facts, dim_player), pool, "is_known"), METRICS)
+    flagged = flag_known_players_in_place(facts, dim_player)
+    computed = with_metrics(_with_club_output(flagged, flagged, pool), METRICS)
     return computed.selectExpr(*stored, *(f"if(is_known, {name}, NULL) AS {name}" for name in METRICS))
 
 
 def reporting_table(facts: DataFrame, dim_player: DataFrame, dim_club: DataFrame, dim_season: DataFrame) -> DataFrame:
     """One wide row per fact whose player, club and season are known: ids, names, attributes, measures and metrics."""
-    known = facts_with_players(facts, dim_player, "player_name", *PLAYER_ATTRIBUTES)
-    named = _with_club_output(known, ALL_SEASONS).join(dim_season, "season_id").join(dim_club, "club_id")
-    return with_metrics(named, METRICS).selectExpr(*FACT_KEY, *FACT_NAMES, *PLAYER_ATTRIBUTES, *MEASURES, *METRICS)
+    facts = _with_club_output(facts, flag_known_players(facts, dim_player), ALL_SEASONS)
+    named = with_metrics(named_facts(facts, dim_player, dim_club, dim_season), METRICS)
+    return named.selectExpr(*FACT_KEY, *FACT_NAMES, *PLAYER_ATTRIBUTES, *MEASURES, *METRICS)
 
 
-def _with_club_output(facts: DataFrame, pool: Sequence[str], counted: str = "true") -> DataFrame:
-    sums = [f"coalesce(sum({name}) FILTER (WHERE {counted}), 0)" for name in ("goals", "assists")]
-    totals = facts.groupBy(*pool).agg(F.expr(" + ".join(sums)).alias("club_output"), F.count("*").alias("club_facts"))
+def _with_club_output(facts: DataFrame, flagged: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Add each club's goals and assists, summed over the known players of the same facts ``flagged``."""
+    sums = [f"coalesce(sum({name}) FILTER (WHERE is_known), 0)" for name in ("goals", "assists")]
+    totals = flagged.groupBy(*pool).agg(F.expr(" + ".join(sums)).alias("club_output"), F.count("*").alias("club_facts"))
     return attach_summary(facts, totals, pool, size="club_facts").drop("club_facts")

@@ -24,6 +24,7 @@ _SPOT = ["root", *FEATURES]
 _SEEKER = [*FACT_KEY, LABEL]
 _CANDIDATE = {"player_id": "other_player_id", "club_id": "other_club_id", LABEL: "other_value_eur"}
 _QUERIES_AT_ONCE = 512
+_ROUNDING_SLACK = 1e-9
 
 
 def similar_players(facts: DataFrame, dim_player: DataFrame, count: int = 5, cell_rows: int = 2048) -> DataFrame:
@@ -104,11 +105,13 @@ def _nearest(queries: pa.Table, candidates: pa.Table, scales: Mapping[str, float
 
     left, right = (own - other[0]) / units, (other - other[0]) / units
     left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
-    rough = left @ (-2 * right.T) + right_norms
+    rough = left @ (-2 * right.T)
+    rough += right_norms
     rough[is_same_player] = np.inf
     last = min(count, len(other)) - 1
     limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(radius) - left_norms)
-    query, candidate = np.nonzero(rough <= (limit + 1e-9 * (left_norms + right_norms.max()))[:, None])
+    limit += _ROUNDING_SLACK * (left_norms + right_norms.max())
+    query, candidate = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(other))
 
     distance = np.sqrt(np.square((own[query] - other[candidate]) / units).sum(axis=1))
     ranked = np.lexsort((distance, query))

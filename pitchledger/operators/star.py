@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pitchledger.sources.scratch import materialize
+
 
 def facts_with_players(facts: DataFrame, dim_player: DataFrame, *attributes: str) -> DataFrame:
     """The facts whose player is in the dimension, with the named columns of that player."""
@@ -20,6 +22,17 @@ def flag_known_players(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     return facts.join(known, "player_id", "left").fillna({"is_known": False})
 
 
+def flag_known_players_in_place(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
+    """``flag_known_players`` for jobs that carry every column of the facts.
+
+    Only the player ids are shuffled, to find the unknown ones. Those are normally few enough for Spark to
+    broadcast, so the wide rows stay where they are.
+    """
+    unknown = facts.select("player_id").distinct().join(dim_player, "player_id", "left_anti")
+    unknown = materialize(unknown, "unknown-players").selectExpr("player_id", "false AS is_known")
+    return facts.join(unknown, "player_id", "left").fillna({"is_known": True})
+
+
 def named_facts(facts: DataFrame, dim_player: DataFrame, dim_club: DataFrame, dim_season: DataFrame) -> DataFrame:
     """The facts whose player, club and season are all known, with every column of the three dimensions."""
     return facts.join(dim_season, "season_id").join(dim_club, "club_id").join(dim_player, "player_id")

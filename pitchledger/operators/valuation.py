@@ -14,7 +14,7 @@ from pitchledger.config import ForestSettings, Season
 from pitchledger.operators.features import FEATURES, FOLDS, IS_VALUED, LABEL, TEST_FOLD, model_features, with_folds
 from pitchledger.operators.forest import ValueModel, fit_value_model, fit_value_models
 from pitchledger.operators.grouping import top_per_group
-from pitchledger.operators.star import flag_known_players
+from pitchledger.operators.star import flag_known_players_in_place
 from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS, quoted
 from pitchledger.sources.scratch import materialize
 
@@ -170,6 +170,6 @@ def update_predictions(facts: DataFrame, dim_player: DataFrame, model: ValueMode
     """
     facts = ensure_model_columns(facts)
     earlier = {name: f"earlier_{name}" for name in MODEL_OUTPUTS}
-    scored = model.score(flag_known_players(facts, dim_player).withColumnsRenamed(earlier))
+    scored = model.score(flag_known_players_in_place(facts, dim_player).withColumnsRenamed(earlier))
     updates = {name: F.expr(f"if(is_known AND {IS_VALUED}, {name}, {earlier[name]})") for name in MODEL_OUTPUTS}
     return scored.withColumns(updates).selectExpr(*map(quoted, facts.columns))

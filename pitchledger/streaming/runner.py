@@ -21,14 +21,15 @@ from pitchledger.sources.snapshots import Snapshot
 # From the published tables and a batch to the next, still unpublished, tables.
 ApplyBatch = Callable[[Snapshot, DataFrame], Snapshot]
 
+# A long backlog is published in parts, so that a stop loses only the part in hand.
+_BYTES_PER_BATCH = 128 << 30
 _ROWS_PER_TASK = 10_000
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with the schema of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # By default Spark skips a file that is a week older than the newest, as a late delivery may well be.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern, so the path's last character is turned into a pattern.

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators import grouping, merge
 from pitchledger.operators.batch_checks import departed_players
-from pitchledger.operators.star import named_facts
+from pitchledger.operators.metrics import update_metrics
+from pitchledger.operators.star import facts_with_players, named_facts
 from pitchledger.queries import metrics, metrics_sql, pages, records, records_sql, reports, reports_sql, valuation
 from pitchledger.schemas import MEASURES
+from pitchledger.sources.tables import read_tables
 from tests.support.tables import assert_same_rows, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -87,6 +89,13 @@ def test_rank_limits_apply_before_the_shuffle(spark, tiny_data_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, tiny_data_dir)))
 
 
+def test_metrics_are_written_back_without_shuffling_the_facts(spark, data_dir, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    facts, dim_player = read_tables(spark, data_dir, "fact_player", "dim_player")
+    assert "ShuffleQueryStage" in final_plan(facts_with_players(facts, dim_player))
+    assert "ShuffleQueryStage" not in final_plan(update_metrics(facts, dim_player))
+
+
 def test_html_is_parsed_where_it_is_read_once_the_input_fills_the_cores(spark, data_dir, sql_settings):
     sql_settings({"spark.sql.files.maxPartitionBytes": 200_000 // spark.sparkContext.defaultParallelism})
     plan = final_plan(pages.extract_profiles(spark, data_dir))
