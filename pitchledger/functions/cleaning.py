@@ -38,6 +38,7 @@ def age_part(text: Column) -> Column:
 
 
 def clean_age(text: Column) -> Column:
+    """The years in an age cell, or null if its ``age_part`` is no integer."""
     return to_integer(strip(age_part(text)))
 
 

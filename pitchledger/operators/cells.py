@@ -66,6 +66,7 @@ def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows:
     """Cut each ``root`` group of points until no cell has more than ``cell_rows``, unless all its points coincide.
 
     ``scales`` names the coordinate columns, which are doubles, with the length that counts as 1 along each.
+    ``points`` is read several times, so it should be a stored table.
     """
     cuts = (f"get(cuts, {number})" for number in range(_MOST_CUTS))
     sides = (f"if(array({', '.join(scales)})[{cut}.axis] > {cut}.at, {1 << bit}, 0)" for bit, cut in enumerate(cuts))
@@ -73,14 +74,13 @@ def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows:
     remaining = points.withColumn("cell", F.col("root"))
     settled, levels = [], []
     while True:
-        remaining = materialize(remaining, "points")
         boxes = materialize(_boxes(remaining, scales, cell_rows), "boxes").selectExpr("*", "size(cuts) > 0 AS is_split")
         levels.append(boxes.withColumn("parent", parent).withColumnRenamed("cell", "child").drop("cuts"))
         settled.append(remaining.join(boxes.where("NOT is_split").select("cell", "rows"), "cell"))
         too_large = boxes.where("is_split").select("cell", "cuts")
         if too_large.isEmpty():
             return Cells(materialize(reduce(DataFrame.unionByName, settled), "cells"), levels[1:], scales, cell_rows)
-        remaining = remaining.join(too_large, "cell").withColumn("cell", child).drop("cuts")
+        remaining = materialize(remaining.join(too_large, "cell").withColumn("cell", child).drop("cuts"), "points")
 
 
 def _boxes(points: DataFrame, scales: Mapping[str, float], cell_rows: int) -> DataFrame:

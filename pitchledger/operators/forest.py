@@ -20,6 +20,7 @@ from pitchledger.schemas import FACT_KEY
 # Each partition ships split statistics for every open node, so small partitions cost more than they gain.
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
+# Every running task holds this much. MLlib's default of 256 is no faster.
 _SPLIT_STATISTICS_MB = 64
 # MLlib draws bootstrap samples of random size. From fewer rows a sample may be empty, and its tree predicts 0.
 _FEWEST_ROWS_TO_SAMPLE = 32
@@ -76,6 +77,7 @@ def fit_value_model(train: DataFrame, settings: ForestSettings, share: float = 1
         featureSubsetStrategy="all",
         bootstrap=rows >= _FEWEST_ROWS_TO_SAMPLE,
         maxMemoryInMB=_SPLIT_STATISTICS_MB,
+        cacheNodeIds=True,
         seed=settings.seed,
     )
     return ValueModel(regressor.fit(_with_vector(ordered)), rows, mean)

@@ -35,8 +35,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, group: Sequence[str], size: str) -> DataFrame:
-    """Join rows to their group's row in ``summary``, whose column ``size`` counts the rows of the group.
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, group: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of rows to their group's row in ``summary``, whose column ``size`` counts the group.
 
     A summary of few groups is broadcast. Otherwise only the hot groups are: those with more than
     ``1 / BROADCAST_GROUPS`` of all rows, of which there cannot be more than ``BROADCAST_GROUPS``. Their rows stay
@@ -45,10 +47,10 @@ def attach_summary(rows: DataFrame, summary: DataFrame, group: Sequence[str], si
     summary = materialize(summary, "summary")
     groups, total = summary.agg(F.count("*"), F.sum(size)).first()
     if groups <= BROADCAST_GROUPS:
-        return join_null_safe(rows, F.broadcast(summary), group)
+        return join_null_safe(rows, F.broadcast(summary), group, how)
     hot = F.broadcast(summary.where(F.col(size) > total / BROADCAST_GROUPS))
     other_rows = join_null_safe(rows, hot, group, "left_anti")
-    return join_null_safe(rows, hot, group).unionByName(join_null_safe(other_rows, summary, group))
+    return join_null_safe(rows, hot, group).unionByName(join_null_safe(other_rows, summary, group, how))
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -23,7 +23,6 @@ def identity_groups(records: DataFrame) -> DataFrame:
     labelled = pairs.join(components.withColumnRenamed("node", "profile_url"), "profile_url", "left").withColumn(
         "component", F.coalesce("component", "profile_url")
     )
-    # All pairs of a name, and all pairs of an address, lie in one group.
     groups = labelled.groupBy("component").agg(
         F.min("profile_url").alias("group_url"),
         F.count_distinct("player_name").alias("group_names"),

@@ -46,7 +46,7 @@ def season_trends(facts: DataFrame, dim_player: DataFrame, dim_season: DataFrame
     Clubs are summed first, so a player's window holds one row per season.
     """
     seasons = (
-        facts_with_players(facts.join(dim_season, "season_id"), dim_player)
+        facts.join(dim_season, "season_id")
         .groupBy("player_id", "season")
         .agg(
             F.expr("coalesce(sum(minutes_played), 0) AS minutes_played"),
@@ -55,7 +55,7 @@ def season_trends(facts: DataFrame, dim_player: DataFrame, dim_season: DataFrame
         )
     )
     career = "OVER (PARTITION BY player_id ORDER BY season)"
-    return seasons.selectExpr(
+    return facts_with_players(seasons, dim_player).selectExpr(
         "*",
         f"lag(season) {career} AS previous_season",
         f"minutes_played - lag(minutes_played) {career} AS minutes_change",

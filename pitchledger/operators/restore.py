@@ -50,4 +50,5 @@ def good_records(checked_lines: DataFrame) -> DataFrame:
 
 
 def bad_lines(checked_lines: DataFrame) -> DataFrame:
+    """The lines that cannot be restored, unchanged, each with its first fault."""
     return checked_lines.where("reason IS NOT NULL").select(*LINE_KEY, "line_text", "reason")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.cells import Cells, split_into_cells
 from pitchledger.operators.features import FEATURES, LABEL, model_features
-from pitchledger.operators.grouping import top_per_group
+from pitchledger.operators.grouping import attach_summary, top_per_group
 from pitchledger.schemas import FACT_KEY
 from pitchledger.sources.scratch import materialize
 
@@ -38,26 +38,36 @@ def similar_players(facts: DataFrame, dim_player: DataFrame, count: int = 5, cel
         "to_json(array(string(season_id), main_position)) AS root",
         *(f"double({name}) AS {name}" for name in FEATURES),
     )
+    rows = _flag_crowds(rows, count)
     deviations = rows.selectExpr(*(f"stddev_pop({name})" for name in FEATURES)).first()
     scales = {name: deviation or 1.0 for name, deviation in zip(FEATURES, deviations)}
 
     # Very many players can share a spot, such as those of one age who never played. They find their replacements
     # right there, and since ties go to the smallest ids, only the head of such a crowd is anyone's candidate.
-    spots = rows.groupBy(*_SPOT).agg(F.count_distinct("player_id").alias("players"))
-    crowded_spots = materialize(spots.where(f"players > {count}"), "crowded-spots")
-    crowds = rows.join(crowded_spots, _SPOT, "left_semi")
+    crowds = rows.where("in_crowd")
     heads = materialize(_crowd_heads(crowds, count), "crowd-heads")
-    at_same_spot = crowds.join(heads.drop("season_id").withColumnsRenamed(_CANDIDATE), _SPOT)
+    at_same_spot = crowds.join(heads.select(*_SPOT, *_CANDIDATE).withColumnsRenamed(_CANDIDATE), _SPOT)
     at_same_spot = at_same_spot.where("player_id != other_player_id").withColumn("distance", F.lit(0.0))
 
-    seekers = rows.join(crowded_spots, _SPOT, "left_anti").withColumn("is_seeker", F.lit(True))
-    found = _search(split_into_cells(seekers.unionByName(heads, allowMissingColumns=True), scales, cell_rows), count)
+    found = _search(split_into_cells(rows.where("NOT in_crowd").union(heads), scales, cell_rows), count)
     pairs = found.union(at_same_spot.select(found.columns))
     return top_per_group(pairs, FACT_KEY, ["distance", "other_player_id", "other_club_id"], count).selectExpr(
         *FACT_KEY, "place", "other_player_id", "other_club_id", "distance", f"{LABEL} - other_value_eur AS saving_eur"
     )
 
 
+def _flag_crowds(rows: DataFrame, count: int) -> DataFrame:
+    """Store the rows with ``in_crowd``: whether at least ``count`` other players surely stand on the same spot.
+
+    Each player sets one of 64 bits, so the bits set never overstate the players. A small crowd may be missed
+    that way, and is then searched like everyone else.
+    """
+    players = F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(player_id), 64)))) AS players")
+    spots = rows.groupBy(*_SPOT).agg(players, F.count("*").alias("crowd"))
+    flagged = attach_summary(rows, spots.where(f"players > {count}"), _SPOT, size="crowd", how="left")
+    return materialize(flagged.selectExpr(*rows.columns, "crowd IS NOT NULL AS in_crowd"), "features")
+
+
 def _crowd_heads(crowds: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows per player and twice that per spot, which leaves ``count`` to whoever is seeking."""
     of_each_player = top_per_group(crowds, [*_SPOT, "player_id"], ["club_id"], count)
@@ -66,7 +76,7 @@ def _crowd_heads(crowds: DataFrame, count: int) -> DataFrame:
 
 def _search(cells: Cells, count: int) -> DataFrame:
     """Search one close cell to learn how far the answer can be, then every other cell within that distance."""
-    seekers = cells.in_populous_cells(cells.points.where("is_seeker")).withColumn("radius", F.lit(np.inf))
+    seekers = cells.in_populous_cells(cells.points.where("NOT in_crowd")).withColumn("radius", F.lit(np.inf))
     found = _search_cells(seekers, cells, count)
     if cells.levels:
         found = materialize(found, "neighbours")

@@ -31,6 +31,7 @@ ERRORS = {
 
 
 def error_columns(*names: str) -> list[Column]:
+    """The named ``ERRORS`` as arguments for ``agg``."""
     return [F.expr(f"{ERRORS[name]} AS {name}") for name in names]
 
 

@@ -30,6 +30,8 @@ class Crawl:
 
 @dataclass(frozen=True)
 class Scrape:
+    """The player records that a crawl gave, and the target clubs that gave none."""
+
     records: DataFrame
     clubs_without_players: DataFrame
 
@@ -54,6 +56,7 @@ def ingest_pages(spark: SparkSession, source: Crawl, location: str) -> Snapshot:
 
 
 def prepare_ingest(warehouse: Snapshot, source: Crawl) -> Snapshot:
+    """``ingest_pages`` up to its last step: the backup is written and new clubs are committed, the rest is not."""
     scrape = scrape_records(warehouse.spark, source)
     warehouse = prepare_load(warehouse, scrape.records, source.settings.season)
     warehouse = warehouse.replace("clubs_without_players", scrape.clubs_without_players)

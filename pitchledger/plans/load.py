@@ -42,8 +42,15 @@ def load_warehouse(
     on_step: Callable[[str], None] = log.info,
 ) -> Snapshot:
     """Load the scrape run at ``batch_path`` into ``season``. ``on_step`` hears of each step that is done."""
-    records = conform_records(dedupe_players(read_as(spark, batch_path, "scraped_players")))
-    return prepare_load(Snapshot.open(spark, location), materialize(records, "batch"), season, on_step).publish()
+    return load_records(read_as(spark, batch_path, "scraped_players"), location, season, on_step)
+
+
+def load_records(
+    records: DataFrame, location: str, season: Season = CURRENT_SEASON, on_step: Callable[[str], None] = log.info
+) -> Snapshot:
+    """``load_warehouse`` for a DataFrame with the columns of a scrape run, such as one that came from pandas."""
+    batch = materialize(conform_records(dedupe_players(records)), "batch")
+    return prepare_load(Snapshot.open(records.sparkSession, location), batch, season, on_step).publish()
 
 
 def prepare_load(
@@ -88,11 +95,13 @@ def commit_new_clubs(warehouse: Snapshot, records: DataFrame) -> Snapshot:
 
 
 def prepare_staging(warehouse: Snapshot, records: DataFrame) -> Snapshot:
+    """Write staging with ``records`` merged in, unpublished."""
     staging = merge.upsert_staging(warehouse.read("stg_player"), records)
     return warehouse.replace("stg_player", staging.drop("outcome"))
 
 
 def prepare_players(warehouse: Snapshot, staging: DataFrame) -> Snapshot:
+    """Write the player dimension with ``staging`` merged in, unpublished. Follows ``commit_new_clubs``."""
     players = merge.upsert_players(warehouse.read("dim_player"), staging, warehouse.notes["reserved_ids"]["player_id"])
     return warehouse.replace("dim_player", players.drop("outcome"))
 

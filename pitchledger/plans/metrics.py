@@ -22,6 +22,7 @@ def refresh_metrics(spark: SparkSession, location: str, pool: Sequence[str] = AL
 
 
 def prepare_metrics(warehouse: Snapshot, pool: Sequence[str] = ALL_SEASONS) -> Snapshot:
+    """``refresh_metrics`` without publishing."""
     facts = update_metrics(warehouse.read("fact_player"), warehouse.read("dim_player"), pool)
     warehouse = warehouse.replace("fact_player", facts)
     # This metric has a fallback for every input, so it is null only for facts that were not analysed.

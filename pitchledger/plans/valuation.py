@@ -27,6 +27,7 @@ def estimate_values(
 
 
 def prepare_values(warehouse: Snapshot, settings: ForestSettings, cross_validate: bool = True) -> Snapshot:
+    """``estimate_values`` without publishing."""
     facts, dim_player = warehouse.read("fact_player"), warehouse.read("dim_player")
     examples = valuation.training_examples(facts, dim_player, settings)
     if cross_validate:

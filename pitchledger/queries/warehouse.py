@@ -13,11 +13,11 @@ from pitchledger.plans.ingest import ingest_pages
 from pitchledger.plans.replay import replay_runs
 from pitchledger.plans.warehouse import mark_inserted, named_facts
 from pitchledger.queries.records import dedupe_players
-from pitchledger.queries.workspace import stored_crawl, warehouse_copy
+from pitchledger.queries.workspace import publish_alone, stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, WAREHOUSE_TABLES
 from pitchledger.sources.database import Database
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.sources.tables import read_tables, table_path
+from pitchledger.sources.tables import read_table, read_tables, table_path
 
 
 def _loaded_facts(loaded: Snapshot, before: Snapshot, season: Season) -> DataFrame:
@@ -63,25 +63,22 @@ def roll_back_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the club dimension with the batch's unknown clubs added."""
-    warehouse = warehouse_copy(spark, data_dir)
-    clubs = merge.insert_new_clubs(warehouse.read("dim_club"), dedupe_players(spark, data_dir))
-    warehouse.replace("dim_club", clubs.drop("is_new")).publish()
+    clubs = merge.insert_new_clubs(read_table(spark, data_dir, "dim_club"), dedupe_players(spark, data_dir))
+    publish_alone(clubs.drop("is_new"), "dim_club")
     return clubs.select("club_name", "club_id", "is_new")
 
 
 def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return staging with the batch merged in by name, and what happened to each row."""
-    warehouse = warehouse_copy(spark, data_dir)
-    staging = merge.upsert_staging(warehouse.read("stg_player"), dedupe_players(spark, data_dir))
-    warehouse.replace("stg_player", staging.drop("outcome")).publish()
+    staging = merge.upsert_staging(read_table(spark, data_dir, "stg_player"), dedupe_players(spark, data_dir))
+    publish_alone(staging.drop("outcome"), "stg_player")
     return staging
 
 
 def upsert_player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the player dimension with staging merged in, and what happened to each row."""
-    warehouse = warehouse_copy(spark, data_dir)
-    players = merge.upsert_players(warehouse.read("dim_player"), warehouse.read("stg_player"))
-    warehouse.replace("dim_player", players.drop("outcome")).publish()
+    players = merge.upsert_players(*read_tables(spark, data_dir, "dim_player", "stg_player"))
+    publish_alone(players.drop("outcome"), "dim_player")
     return players.select("player_name", "player_id", *PLAYER_ATTRIBUTES, "outcome")
 
 

@@ -21,6 +21,12 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Snapshot:
     return create_warehouse(spark, scratch_folder(spark, "warehouse"), data_dir)
 
 
+def publish_alone(rows: DataFrame, name: str) -> Snapshot:
+    """Publish ``rows`` as the only table of a new location."""
+    spark = rows.sparkSession
+    return Snapshot.open(spark, scratch_folder(spark, name)).replace(name, rows).publish()
+
+
 def stored_crawl(spark: SparkSession, data_dir: str, settings: ScrapeSettings) -> Crawl:
     """The pages and target clubs in ``data_dir``, with a new backup location."""
     pages, clubs = table_path(data_dir, "stored_pages"), table_path(data_dir, "target_clubs")

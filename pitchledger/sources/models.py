@@ -22,6 +22,7 @@ def save_model(spark: SparkSession, model: ValueModel, location: str) -> int:
 
 
 def load_model(spark: SparkSession, location: str, version: int) -> ValueModel:
+    """The model that ``save_model`` saved as ``version``."""
     if version == 0:
         raise FileNotFoundError(f"no model has been saved to {location}")
     saved = files.read_version(spark, location, version)

@@ -72,13 +72,15 @@ def follow_player_records(
             outdated = before.read("page_digests").join(changed, "url", "left_semi")
             tables = before.replace_keys("page_digests", ["url"], changed)
             digests = tables.read("page_digests")
-            listings = listings_on(digests)
+            players = keep(records.dedupe_players(listings_on(digests)))
             on_changed_squads = listings_on(outdated.unionByName(changed)).select("player_name")
-            with_changed_details = records.with_detail_urls(listings).join(changed, "url", "left_semi")
+            with_changed_details = records.with_detail_urls(players).join(changed, "url", "left_semi")
             names = keep(on_changed_squads.union(with_changed_details.select("player_name")).distinct())
-            players = keep(records.dedupe_players(listings.join(names, "player_name", "left_semi")))
-            own_pages = digests.join(records.with_detail_urls(players).select("url"), "url", "left_semi")
-            rebuilt = records.assemble_records(players, keep(own_pages))
+            touched = keep(players.join(names, "player_name", "left_semi"))
+            own_pages = keep(
+                digests.join(records.with_detail_urls(touched).select("url").distinct(), "url", "left_semi")
+            )
+            rebuilt = records.assemble_records(touched, own_pages)
             return tables.replace_keys("player_records", ["player_name"], rebuilt, withdraw=names)
 
     tables = Snapshot.open(fetches.sparkSession, location).declare("player_records", PLAYER_RECORD)

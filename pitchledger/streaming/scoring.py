@@ -40,5 +40,6 @@ def follow_value_scores(
 
 
 def read_value_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The scores of all batches that ``follow_value_scores`` has completed."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
     return spark.read.schema(schema).parquet(join_path(location, "value_scores"))

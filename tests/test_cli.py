@@ -3,6 +3,7 @@ import json
 import pytest
 
 from pitchledger.cli import main
+from pitchledger.sources.snapshots import Snapshot
 
 
 def test_a_warehouse_is_built_loaded_and_queried_from_the_command_line(spark, tiny_data_dir, tmp_path, capsys):
@@ -21,3 +22,20 @@ def test_a_warehouse_is_built_loaded_and_queried_from_the_command_line(spark, ti
 
     main(["query", "--name", "attacking_rates", "--data", f"{tmp_path}/warehouse", "--save", f"{tmp_path}/rates"])
     assert spark.read.parquet(f"{tmp_path}/rates").count() == facts
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("restore", {"lines": "backup_lines"}, "quarantine"),
+        ("stream-pages", {"pages": "stored_pages"}, "current_pages"),
+        ("stream-blocked", {"pages": "stored_pages"}, "blocked_fetches"),
+        ("stream-records", {"pages": "stored_pages", "clubs": "target_clubs"}, "player_records"),
+        ("stream-club-output", {"runs": "player_snapshots"}, "club_output"),
+        ("stream-changes", {"runs": "player_snapshots"}, "player_changes"),
+    ],
+)
+def test_a_command_publishes_its_table(spark, tiny_data_dir, tmp_path, command, inputs, table):
+    options = [f"--{option}={tiny_data_dir}/{name}.parquet" for option, name in inputs.items()]
+    main([command, *options, "--output", str(tmp_path)])
+    assert not Snapshot.open(spark, str(tmp_path)).read(table).isEmpty()

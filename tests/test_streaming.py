@@ -47,8 +47,9 @@ class Feed:
     def deliver(self, *files):
         for rows in files:
             number = len(list(self.folder.iterdir()))
-            pq.write_table(as_arrow(self.table, rows), path := self.folder / f"{number}.parquet")
-            os.utime(path, (1.7e9 - number * 3e6,) * 2)
+            pq.write_table(as_arrow(self.table, rows), hidden := self.folder / f"_{number}.parquet")
+            os.utime(hidden, (1.7e9 - number * 3e6,) * 2)
+            hidden.rename(self.folder / f"{number}.parquet")
         return read_stream(self.spark, str(self.folder), self.table, files_per_batch=1)
 
     def run_shuffled(self, data_dir, follow, between=lambda: None):
@@ -107,6 +108,21 @@ def test_club_output(snapshots, odd_data_dir):
     assert_same_rows(stored, run_sql(odd_data_dir, streams_sql.CLUB_OUTPUT_BY_RUN))
 
 
+def test_a_running_stream_corrects_a_change_that_it_reported(snapshots):
+    def moves():
+        stream.processAllAvailable()
+        return snapshots.published().read("player_changes").select("old_club", "new_club").collect()
+
+    listed = [snapshot(1, "Ana", "Norte"), snapshot(2, "Ana", "Sur", club_pos=9)]
+    stream = runs.follow_player_changes(snapshots.deliver(listed), snapshots.location, every="1 second")
+    try:
+        assert moves() == [("Norte", "Sur")]
+        snapshots.deliver([snapshot(2, "Ana", "Norte")])
+        assert moves() == []
+    finally:
+        stream.stop()
+
+
 def test_a_batch_that_was_published_but_not_acknowledged_is_not_counted_twice(snapshots, monkeypatch):
     publish = Snapshot.publish
 
