@@ -17,7 +17,8 @@ NOT_GIVEN = ("", "-")
 
 def clean_money(text: Column) -> Column:
     """Whole euros from ``4,10 mill. €`` or ``800 mil €``; 0 without a unit or a readable number."""
-    amount = F.translate(F.lower(text), "€", "")
+    # Drops the euro sign and lower-cases the unit; any other letter makes the number unreadable anyway.
+    amount = F.translate(text, "MIL€", "mil")
     euros = F.lit(None)
     for unit, zeros in reversed(MONEY_UNITS.items()):
         number = strip(F.translate(F.replace(amount, F.lit(unit)), ",", "."))

@@ -17,8 +17,17 @@ def strip(text: Column) -> Column:
 
 
 def mentions(text: Column, terms: Sequence[str]) -> Column:
-    """Whether the text contains any of the terms. Case does not matter; accents do."""
-    return F.lower(text).rlike("|".join(re.escape(term.lower()) for term in terms)) if terms else F.lit(False)
+    """Whether the text contains any of the terms. Case does not matter; accents do.
+
+    Listing both cases of each letter spares a lower-cased copy of the text, and the seconds that every executor
+    takes to load the tables behind Spark's ``lower``.
+    """
+
+    def either_case(letter: str) -> str:
+        return f"[{re.escape(letter + letter.upper() if len(letter.upper()) == 1 else letter)}]"
+
+    pattern = "|".join("".join(map(either_case, term.lower())) for term in terms)
+    return text.rlike(pattern) if terms else F.lit(False)
 
 
 def to_integer(text: Column) -> Column:

@@ -77,6 +77,8 @@ def test_terms_match_literally_in_any_case_but_with_their_accents(spark):
     matches = evaluate(spark, lambda name: text.mentions(name, ["T. Brezalla", "fútbol"]), names)
     assert matches == [True, False, True, False]
     assert evaluate(spark, lambda name: text.mentions(name, []), names) == [False] * 4
+    names = ["WEIß & [^B]-\\", "WEIS & [^B]-\\"]
+    assert evaluate(spark, lambda name: text.mentions(name, ["weiß & [^b]-\\"]), names) == [True, False]
 
 
 def test_page_addresses_follow_site_and_season(spark):
