@@ -22,6 +22,8 @@ MAX_MODEL_BYTES = 64 << 20
 
 # Texts are compressed in pieces. In one frame, a long text would mostly match itself rather than the dictionary.
 _PIECE_BYTES = 4096
+# A few words alone are stored uncompressed, alike in every language. This ending makes compressing them worthwhile.
+_FILLER = b"\xff" * 32
 
 
 def learn_dictionaries(examples: DataFrame, dictionary_bytes: int = 256 << 10) -> dict[str, bytes]:
@@ -70,7 +72,7 @@ def _classify(compressors: Mapping[str, zstandard.ZstdCompressor], texts: pa.Arr
     has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
     for row, text in enumerate(_plain_words(texts)):
         if has_letter[row] and compressors:
-            pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
+            pieces = [text[start : start + _PIECE_BYTES] + _FILLER for start in range(0, len(text), _PIECE_BYTES)]
             (best, languages[row]), *others = sorted(
                 (sum(len(compressor.compress(piece)) for piece in pieces), language)
                 for language, compressor in compressors.items()
