@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm.decontamination import find_contamination
 from pitchledger.llm.exact_dedup import mark_exact_copies, normalised_text
+from pitchledger.llm.frames import possibly_among
+from pitchledger.llm.html_text import extract_text
+from pitchledger.llm.importance import fit_log_ratios, resample
 from pitchledger.llm.jaccard_join import jaccard_classes
 from pitchledger.llm.language_id import identify_languages, learn_dictionaries
+from pitchledger.llm.language_model import score_texts, train_language_model
+from pitchledger.llm.licenses import scan_licenses
 from pitchledger.llm.mixing import plan_mix, repeating_weights
+from pitchledger.llm.toxicity import score_toxicity, train_toxicity
+from pitchledger.sources.scratch import materialize
 from pitchledger.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_SHARE = 0.5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,12 +40,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, with its paragraphs, lists and table columns."""
+    return extract_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when sources weigh 5, 2, 1 in turn and none is read more than three times."""
     planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences, their most restrictive kind, and the sentences that they were recognised by."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_kind", "sentence_ids", "notices")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a classifier that a quarter of the labels is held out of."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    examples = _labelled(documents, labels.where(~_in_fold(2, 4)), "toxic")
+    scored = score_toxicity(documents, train_toxicity(materialize(examples, "toxicity-examples")))
+    return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted", "worst_word")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words inside 13-word benchmark windows, and a digest of the items that they come from."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -57,6 +84,29 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(normalised_text(), 256).alias("text_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability and perplexity under a trigram model of four fifths of the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 5))
+    model = train_language_model(documents.where("NOT held_out"))
+    scored = score_texts(documents, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to those labelled as good, and whether it is in the half that is drawn by it."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    target = _labelled(documents, labels.where("quality = 1"), "quality")
+    return resample(documents, fit_log_ratios(target, documents), QUALITY_SHARE)
+
+
+def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The texts that have a ``label``, with the highest one if there are several."""
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    return possibly_among(documents.select("doc_id", "text"), known).join(known, "doc_id").drop("doc_id")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds go by the CRC-32 of the id as text. A document without an id is in none, so it is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
