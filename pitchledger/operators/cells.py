@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.sources.scratch import materialize
+from pitchledger.sources.scratch import checkpoint, materialize
 
 # A cell is halved along up to four axes at once, which appends one hexadecimal digit to its id.
 _MOST_CUTS = 4
@@ -50,7 +50,7 @@ class Cells:
         queries = queries.withColumns({"cell": F.col("root"), "descends": F.lit(True)})
         for depth, level in enumerate(self.levels):
             if depth:
-                queries = materialize(queries, "visits")
+                queries = checkpoint(queries)
             queries = queries.join(level, is_in_reach, "left").withColumns(step).select(queries.columns)
         return queries.where("NOT descends").drop("descends")
 
@@ -80,7 +80,7 @@ def split_into_cells(points: DataFrame, scales: Mapping[str, float], cell_rows:
         too_large = boxes.where("is_split").select("cell", "cuts")
         if too_large.isEmpty():
             return Cells(materialize(reduce(DataFrame.unionByName, settled), "cells"), levels[1:], scales, cell_rows)
-        remaining = materialize(remaining.join(too_large, "cell").withColumn("cell", child).drop("cuts"), "points")
+        remaining = checkpoint(remaining.join(too_large, "cell").withColumn("cell", child).drop("cuts"))
 
 
 def _boxes(points: DataFrame, scales: Mapping[str, float], cell_rows: int) -> DataFrame:

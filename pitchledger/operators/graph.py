@@ -1,4 +1,4 @@
-"""Iterative graph jobs. Every pass is written to the shared scratch folder, so lineage stays short."""
+"""Iterative graph jobs. Every pass is checkpointed in the shared folder, so lineage stays short."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.sources.scratch import materialize
+from pitchledger.sources.scratch import checkpoint, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,20 +28,19 @@ def steps_to_targets(edges: DataFrame, is_target: Callable[[Column], Column]) ->
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
     targets = nodes.where(is_target(F.col("node"))).withColumns({"steps": F.expr("0L"), "next_node": no_node})
-    reached = frontier = materialize(targets, "level")
+    reached = frontier = checkpoint(targets)
     for steps in itertools.count(1):
-        frontier = materialize(
+        frontier = checkpoint(
             edges.join(frontier.selectExpr("node AS target"), "target", "left_semi")
             .groupBy(F.col("source").alias("node"))
             .agg(F.expr(f"{steps}L AS steps"), F.min("target").alias("next_node"))
-            .join(reached, "node", "left_anti"),
-            "level",
+            .join(reached, "node", "left_anti")
         )
         if frontier.isEmpty():
             return nodes.join(reached, "node", "left")
         reached = reached.union(frontier)
         if steps % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached, "levels")
+            reached = checkpoint(reached)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,11 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.where("left != right").selectExpr(
             "left", "right", f"xxhash64({number}, left) AS left_rank", f"xxhash64({number}, right) AS right_rank"
         )
-        stars = materialize(ranked.mapInArrow(_stars, f"node {node_type}, hub {node_type}, hub_rank bigint"), "stars")
+        stars = checkpoint(ranked.mapInArrow(_stars, f"node {node_type}, hub {node_type}, hub_rank bigint"))
         if merges and stars.isEmpty():
             break
         merged = stars.groupBy("node").agg(F.min(F.struct("hub_rank", "hub"))["hub"].alias("component"))
-        merges.append(merged := materialize(merged, "merges"))
+        merges.append(merged := checkpoint(merged))
         edges = (
             stars.join(merged.selectExpr("node", "component AS left"), "node")
             .select("left", "hub")

@@ -35,3 +35,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute one pass of a loop into a reliable checkpoint.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark itself removes it once no plan refers to it.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
