@@ -66,9 +66,13 @@ class ScrapeSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Shape of the random forest that estimates market values."""
+    """Shape of the random forest that estimates market values.
+
+    ``parallel_fits`` is how many forests of a cross-validation are fitted and cached at once. It changes no result.
+    """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 64
     seed: int = 42
+    parallel_fits: int = 3

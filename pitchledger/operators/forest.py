@@ -17,22 +17,22 @@ from pitchledger.config import ForestSettings
 from pitchledger.operators.features import FEATURES, LABEL
 from pitchledger.schemas import FACT_KEY
 
-# Each partition ships split statistics for every open node, so small partitions cost more than they gain.
-_FEWEST_ROWS_PER_TASK = 4_000
+# Each partition ships split statistics for every open node, so their number grows only with the root of the rows.
+_ROWS_OF_ONE_TASK = 1_500
 _MOST_ROWS_PER_TASK = 1_000_000
 # Every running task holds this much. MLlib's default of 256 is no faster.
 _SPLIT_STATISTICS_MB = 64
-# MLlib draws bootstrap samples of random size. From fewer rows a sample may be empty, and its tree predicts 0.
-_FEWEST_ROWS_TO_SAMPLE = 32
 
 
 @dataclass(frozen=True)
 class ValueModel:
-    """A fitted forest with the size and mean label of its training set. Without training rows it predicts null."""
+    """A fitted forest with the size and labels of its training set. Without training rows it predicts null."""
 
     forest: RandomForestRegressionModel | None
     train_rows: int
     train_mean_eur: float | None
+    lowest_eur: int | None
+    highest_eur: int | None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_value_eur``, ``value_gap_eur`` and ``baseline_value_eur`` to batch or streaming rows.
@@ -40,7 +40,10 @@ class ValueModel:
         A positive gap means undervalued. The baseline is the training mean, the guess that the forest must beat.
         """
         if self.forest:
+            # MLlib draws bootstrap samples of random size, and the tree of an empty one predicts 0.
+            in_range = F.expr(f"least(greatest(predicted_value_eur, {self.lowest_eur}), {self.highest_eur})")
             rows = self.forest.transform(_with_vector(rows)).drop("features")
+            rows = rows.withColumn("predicted_value_eur", in_range)
         else:
             rows = rows.withColumn("predicted_value_eur", F.lit(None).cast("double"))
         return rows.withColumns(
@@ -56,16 +59,12 @@ class ValueModel:
         return dict(sorted(zip(FEATURES, shares), key=lambda entry: entry[1], reverse=True))
 
 
-def fit_value_model(train: DataFrame, settings: ForestSettings, share: float = 1.0) -> ValueModel:
-    """Fit the forest on rows of ``features.model_features``, spread over a ``share`` of the cluster's cores.
-
-    The same rows, settings and number of cores give the same forest.
-    """
-    rows, mean = train.agg(F.count("*"), F.avg(LABEL)).first()
+def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
+    """Fit on rows of ``features.model_features``. The same rows and settings give the same forest on any cluster."""
+    rows, *labels = train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
     if rows == 0:
-        return ValueModel(None, 0, None)
-    cores = math.ceil(share * train.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
+        return ValueModel(None, rows, *labels)
+    tasks = math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_TASK), rows / _MOST_ROWS_PER_TASK))
     # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
     ordered = train.select(*FACT_KEY, *FEATURES, LABEL).repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
     regressor = RandomForestRegressor(
@@ -75,18 +74,17 @@ def fit_value_model(train: DataFrame, settings: ForestSettings, share: float = 1
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
-        bootstrap=rows >= _FEWEST_ROWS_TO_SAMPLE,
         maxMemoryInMB=_SPLIT_STATISTICS_MB,
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return ValueModel(regressor.fit(_with_vector(ordered)), rows, mean)
+    return ValueModel(regressor.fit(_with_vector(ordered)), rows, *labels)
 
 
-def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings, float]]) -> list[ValueModel]:
-    """Fit several forests at once, so that one's tasks fill the cores while another waits between tree levels."""
+def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]], at_once: int) -> list[ValueModel]:
+    """Fit forests ``at_once``, so that one's tasks fill the cores while another waits between tree levels."""
     fit = inheritable_thread_target(trainings[0][0].sparkSession)(fit_value_model)
-    with ThreadPoolExecutor(len(trainings)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(fit, *zip(*trainings)))
 
 

@@ -79,10 +79,11 @@ def upsert_staging(stg_player: DataFrame, records: DataFrame) -> DataFrame:
 def upsert_players(dim_player: DataFrame, staging: DataFrame, reserved_id: int = 0) -> DataFrame:
     """The player dimension with the six attributes of ``staging`` and no history. New ids exceed ``reserved_id``."""
     incoming = staging.select("player_name", *PLAYER_ATTRIBUTES)
-    stored = upsert(dim_player, incoming, ["player_name"]).where("player_id IS NOT NULL")
-    unknown = incoming.join(dim_player, "player_name", "left_anti")
-    added = assign_ids(unknown, "player_name", "player_id", dim_player, reserved_id)
-    return stored.unionByName(added.withColumn("outcome", F.lit("inserted")))
+    # Every staged name brings an id in case it needs one, so that no second join has to find the new names first.
+    incoming = assign_ids(incoming, "player_name", "player_id", dim_player, reserved_id)
+    stored = dim_player.withColumn("stored_id", F.col("player_id"))
+    merged = upsert(stored, incoming, ["player_name"])
+    return merged.withColumn("player_id", F.coalesce("stored_id", "player_id")).drop("stored_id")
 
 
 def staged_facts(staging: DataFrame, dim_player: DataFrame, dim_club: DataFrame, season_id: int) -> DataFrame:

@@ -27,8 +27,8 @@ def valid_squad_rows(squad_rows: DataFrame) -> DataFrame:
     return squad_rows.where("player_name != '' AND href IS NOT NULL AND value_text IS NOT NULL").where(has_age)
 
 
-def squad_listings(squad_rows: DataFrame, clubs: DataFrame, settings: ScrapeSettings) -> DataFrame:
-    """The players that the target ``clubs`` list, typed and in squad order. A name may occur more than once."""
+def squad_listings(squad_rows: DataFrame, clubs: DataFrame, settings: ScrapeSettings, *kept: str) -> DataFrame:
+    """The players that the target ``clubs`` list, typed, and with any ``kept`` columns. A name may occur often."""
     return (
         valid_squad_rows(squad_rows)
         .join(clubs, "url")
@@ -40,6 +40,7 @@ def squad_listings(squad_rows: DataFrame, clubs: DataFrame, settings: ScrapeSett
             cleaning.clean_age(F.col("age_text")).alias("age"),
             cleaning.clean_money(F.col("value_text")).alias("market_value_eur"),
             urls.profile_url(F.col("href"), settings).alias("profile_url"),
+            *kept,
         )
     )
 
@@ -64,17 +65,21 @@ def dedupe_players(records: DataFrame, key: Sequence[str] = ("player_name",)) ->
 
 
 def assemble_records(listings: DataFrame, digests: DataFrame) -> DataFrame:
-    """Complete each listing from the ``extract.page_digests`` of its four pages. ``digests`` is read four times.
+    """Complete listings, one per name, from the ``extract.page_digests`` of their four pages.
 
     A missing page leaves placeholders and never drops the player. If the profile page did not load, the other
     pages are not trusted either. Pages show no salary, so it is always the placeholder.
     """
-    profiles = digests.where("loaded").selectExpr("url AS profile_url", "loaded", *DETAIL_COLUMNS[urls.PROFILE])
-    records = listings.join(profiles, "profile_url", "left")
-    for kind in (urls.PERFORMANCE, urls.INJURIES, urls.TRANSFERS):
-        pages = digests.where(F.col("kind") == kind).select("url", *DETAIL_COLUMNS[kind])
-        is_own_page = urls.detail_url(F.col("profile_url"), kind) == F.col("url")
-        records = records.join(pages, is_own_page & F.col("loaded"), "left").drop("url")
+    listed = [name for name in RECORD_COLUMNS if name not in DETAIL_DEFAULTS]
+    wanted = with_detail_urls(listings.select(*listed)).withColumnRenamed("kind", "wanted")
+    is_source = {kind: f"wanted = '{kind}' AND kind = wanted" for kind in DETAIL_COLUMNS}
+    is_source[urls.PROFILE] = f"wanted = '{urls.PROFILE}' AND loaded"
+    details = (
+        F.expr(f"if(any({is_source[urls.PROFILE]}), max({name}) FILTER (WHERE {is_source[kind]}), NULL) AS {name}")
+        for kind, names in DETAIL_COLUMNS.items()
+        for name in names
+    )
+    records = wanted.join(digests, "url", "left").groupBy(*listed).agg(*details)
     return fill_defaults(records.selectExpr("*", "bigint(NULL) AS salary_eur")).selectExpr(*RECORD_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS, quoted
 from pitchledger.sources.scratch import materialize
 
 VALIDATION_FOLD = 1
+SHORTLIST_LENGTH = 25
 
 # Aggregates over the rows of `ValueModel.score`. `regr_r2` is not this R-squared but a squared correlation.
 ERRORS = {
@@ -47,8 +48,8 @@ def fit_holdout_model(examples: DataFrame, settings: ForestSettings) -> ValueMod
 
 def fit_fold_models(examples: DataFrame, settings: ForestSettings) -> list[ValueModel]:
     """For each fold, the forest trained on the other folds. The one for ``TEST_FOLD`` is the holdout model."""
-    shares = [1.0 if fold == TEST_FOLD else 1 / (FOLDS - 1) for fold in range(FOLDS)]
-    return fit_value_models([(examples.where(f"fold != {fold}"), settings, share) for fold, share in enumerate(shares)])
+    trainings = [(examples.where(f"fold != {fold}"), settings) for fold in range(FOLDS)]
+    return fit_value_models(trainings, settings.parallel_fits)
 
 
 def holdout_errors(examples: DataFrame, model: ValueModel) -> DataFrame:
@@ -115,7 +116,7 @@ def depth_errors(examples: DataFrame, settings: ForestSettings, depths: Sequence
     """The validation error for each tree depth, with the lowest marked. The test fold stays untouched."""
     train = examples.where(f"fold NOT IN ({TEST_FOLD}, {VALIDATION_FOLD})")
     candidates = [dataclasses.replace(settings, max_depth=depth) for depth in depths]
-    models = fit_value_models([(train, candidate, 1 / len(depths)) for candidate in candidates])
+    models = fit_value_models([(train, candidate) for candidate in candidates], settings.parallel_fits)
     trials = (
         model.score(examples.where(f"fold = {VALIDATION_FOLD}")).agg(
             F.expr(f"{depth}L AS max_depth"),
@@ -142,10 +143,10 @@ def ranked_importances(spark: SparkSession, model: ValueModel) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def undervalued_players(examples: DataFrame, model: ValueModel, count: int = 25) -> DataFrame:
-    """Each season's scored examples whose market value lies furthest below the estimate."""
+def largest_gaps(scored: DataFrame, count: int = SHORTLIST_LENGTH) -> DataFrame:
+    """Each season's scored facts whose market value lies furthest below the estimate, with their ``place``."""
     order = [F.desc("value_gap_eur"), "player_id", "club_id"]
-    return top_per_group(model.score(examples), ["season_id"], order, count).where("value_gap_eur > 0")
+    return top_per_group(scored, ["season_id"], order, count).where("value_gap_eur > 0")
 
 
 def backtest_season(examples: DataFrame, dim_season: DataFrame, season: Season, settings: ForestSettings) -> DataFrame:

@@ -87,11 +87,16 @@ def reserve_fact_ids(warehouse: Snapshot) -> Snapshot:
 
 def commit_new_clubs(warehouse: Snapshot, records: DataFrame) -> Snapshot:
     """Publish the clubs of ``records`` that the dimension lacks. This is the first step of every batch load."""
-    if STREAM_NOTE in warehouse.notes:
-        raise LoadError("a stream feeds this warehouse and would undo the load; start a new warehouse from it instead")
+    require_batch_fed(warehouse)
+    return prepare_clubs(warehouse, records).publish()
+
+
+def prepare_clubs(warehouse: Snapshot, records: DataFrame) -> Snapshot:
+    """Append the clubs of ``records`` that the dimension lacks, if there are any, unpublished."""
     warehouse = reserve_fact_ids(warehouse)
-    clubs = merge.insert_new_clubs(warehouse.read("dim_club"), records, warehouse.notes["reserved_ids"]["club_id"])
-    return warehouse.replace("dim_club", clubs.drop("is_new")).publish()
+    added = merge.new_clubs(warehouse.read("dim_club"), records, warehouse.notes["reserved_ids"]["club_id"])
+    added = materialize(added, "new-clubs")
+    return warehouse if added.isEmpty() else warehouse.append("dim_club", added)
 
 
 def prepare_staging(warehouse: Snapshot, records: DataFrame) -> Snapshot:
@@ -101,15 +106,14 @@ def prepare_staging(warehouse: Snapshot, records: DataFrame) -> Snapshot:
 
 
 def prepare_players(warehouse: Snapshot, staging: DataFrame) -> Snapshot:
-    """Write the player dimension with ``staging`` merged in, unpublished. Follows ``commit_new_clubs``."""
+    """Write the player dimension with ``staging`` merged in, unpublished. Follows ``prepare_clubs``."""
     players = merge.upsert_players(warehouse.read("dim_player"), staging, warehouse.notes["reserved_ids"]["player_id"])
     return warehouse.replace("dim_player", players.drop("outcome"))
 
 
 def prepare_facts(warehouse: Snapshot, staging: DataFrame, season_id: int) -> Snapshot:
     """Rewrite the facts of one season. Other seasons are neither shuffled nor written."""
-    facts = _merge_season(warehouse, staging, season_id)
-    return warehouse.replace_where("fact_player", f"season_id = {season_id}", facts)
+    return warehouse.replace_partition("fact_player", season_id, _merge_season(warehouse, staging, season_id))
 
 
 def load_facts(spark: SparkSession, location: str, season: Season = CURRENT_SEASON) -> DataFrame:
@@ -123,9 +127,16 @@ def load_facts(spark: SparkSession, location: str, season: Season = CURRENT_SEAS
     require_clubs(staging, warehouse.read("dim_club"))
     set_aside = staging.join(warehouse.read("dim_player"), "player_name", "left_anti").count()
     log.info("%d staged rows set aside because their player has no id", set_aside)
-    prepare_facts(warehouse, staging, season_id).note(rows_set_aside=set_aside).publish()
+    merged = materialize(_merge_season(warehouse, staging, season_id), "facts")
+    warehouse.replace_partition("fact_player", season_id, merged).note(rows_set_aside=set_aside).publish()
     other_seasons = warehouse.read("fact_player").where(f"season_id != {season_id}")
-    return other_seasons.withColumn("outcome", F.lit("kept")).unionByName(_merge_season(warehouse, staging, season_id))
+    return other_seasons.withColumn("outcome", F.lit("kept")).unionByName(merged)
+
+
+def require_batch_fed(warehouse: Snapshot) -> None:
+    """Fail for a warehouse whose rows a stream works out from its own history."""
+    if STREAM_NOTE in warehouse.notes:
+        raise LoadError("a stream feeds this warehouse and would undo the load; start a new warehouse from it instead")
 
 
 def require_season(warehouse: Snapshot, season: Season) -> int:

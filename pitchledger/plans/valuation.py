@@ -1,57 +1,108 @@
-"""Train and evaluate the value forest, and write its estimates back to the fact table."""
+"""Train and evaluate the value forest, publish it with its estimates, and report from what was published."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.config import ForestSettings
 from pitchledger.operators import valuation
-from pitchledger.operators.features import TEST_FOLD
-from pitchledger.sources.models import save_model
+from pitchledger.operators.features import IS_VALUED, TEST_FOLD, with_folds
+from pitchledger.operators.forest import ValueModel
+from pitchledger.operators.star import facts_with_players
+from pitchledger.sources.models import load_model, with_model
 from pitchledger.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ValuationReport:
+    """What the last valuation published. ``estimates`` are the valued facts, with ``player_name`` and ``is_test``."""
+
+    model: ValueModel
+    estimates: DataFrame
+    errors: DataFrame
+    fold_errors: DataFrame
+    importances: DataFrame
+
+    def shortlist(self, count: int = valuation.SHORTLIST_LENGTH) -> DataFrame:
+        """Each season's most undervalued ``estimates``."""
+        return valuation.largest_gaps(self.estimates, count)
+
+
 def estimate_values(
-    spark: SparkSession, location: str, settings: ForestSettings = ForestSettings(), cross_validate: bool = True
+    spark: SparkSession,
+    location: str,
+    settings: ForestSettings = ForestSettings(),
+    cross_validate: bool = True,
+    require_model: bool = False,
 ) -> Snapshot:
-    """Publish the facts with their estimated value and value gap, and the evaluation as the note ``valuation``.
+    """Publish the facts with their estimated value and value gap, together with the forest and its evaluation.
 
-    The forest trains on four fifths of the valued facts and scores all of them. Cross-validation costs four more
-    fits and only adds ``mae_mean`` and ``mae_std`` to the evaluation.
+    One forest trains on four fifths of the valued facts, scores all of them, and gives the tables ``model_errors`` and
+    ``model_importances``. Cross-validation costs four more fits and only fills ``model_fold_errors``. The note
+    ``valuation`` sums them up. Without training rows the estimates are null, or the job fails if ``require_model``.
     """
-    return prepare_values(Snapshot.open(spark, location), settings, cross_validate).publish()
+    return prepare_values(Snapshot.open(spark, location), settings, cross_validate, require_model).publish()
 
 
-def prepare_values(warehouse: Snapshot, settings: ForestSettings, cross_validate: bool = True) -> Snapshot:
+def prepare_values(
+    warehouse: Snapshot, settings: ForestSettings, cross_validate: bool = True, require_model: bool = False
+) -> Snapshot:
     """``estimate_values`` without publishing."""
     facts, dim_player = warehouse.read("fact_player"), warehouse.read("dim_player")
     examples = valuation.training_examples(facts, dim_player, settings)
+    if require_model:
+        _require_training_rows(examples)
     if cross_validate:
         fold_models = valuation.fit_fold_models(examples, settings)
-        model = fold_models[TEST_FOLD]
-        spread = valuation.cross_validation_errors(examples, fold_models).select("mae_mean", "mae_std").first()
+        model, fold_errors = fold_models[TEST_FOLD], valuation.cross_validation_errors(examples, fold_models)
     else:
-        model, spread = valuation.fit_holdout_model(examples, settings), None
-    errors = valuation.holdout_errors(examples, model).first()
+        model = valuation.fit_holdout_model(examples, settings)
+        fold_errors = valuation.cross_validation_errors(examples.limit(0), [model])
+    warehouse = (
+        with_model(warehouse, model)
+        .replace("model_errors", valuation.holdout_errors(examples, model))
+        .replace("model_fold_errors", fold_errors)
+        .replace("model_importances", valuation.ranked_importances(warehouse.spark, model).coalesce(1))
+        .replace("fact_player", valuation.update_predictions(facts, dim_player, model))
+    )
+    errors = warehouse.read("model_errors").first()
+    spread = warehouse.read("model_fold_errors").select("mae_mean", "mae_std").first()
     report = {
+        "seed": settings.seed,
         "rows_modelled": errors["train_rows"] + errors["test_rows"],
         **errors.asDict(),
         **(spread.asDict() if spread else {}),
         "importances": model.importances(),
     }
     log.info("value model: %s", report)
-    scored = valuation.update_predictions(facts, dim_player, model)
-    return warehouse.replace("fact_player", scored).note(valuation=report)
+    return warehouse.note(valuation=report)
+
+
+def report_values(spark: SparkSession, location: str) -> ValuationReport:
+    """Read the model, estimates and evaluation that ``estimate_values`` published. Nothing is fitted."""
+    warehouse = Snapshot.open(spark, location)
+    model = load_model(warehouse)
+    valued = warehouse.read("fact_player").where(IS_VALUED)
+    estimates = facts_with_players(valued, warehouse.read("dim_player"), "player_name")
+    evaluation = map(warehouse.read, ("model_errors", "model_fold_errors", "model_importances"))
+    return ValuationReport(model, with_folds(estimates, warehouse.notes["valuation"]["seed"]), *evaluation)
 
 
 def train_and_save_model(
     spark: SparkSession, location: str, model_location: str, settings: ForestSettings = ForestSettings()
-) -> int:
-    """Fit the forest on the warehouse's training rows and save it for streams to score with. Returns its version."""
+) -> Snapshot:
+    """Fit the forest on the warehouse's training rows and publish it alone, leaving the warehouse as it is."""
     warehouse = Snapshot.open(spark, location)
     examples = valuation.training_examples(warehouse.read("fact_player"), warehouse.read("dim_player"), settings)
-    return save_model(spark, valuation.fit_holdout_model(examples, settings), model_location)
+    _require_training_rows(examples)
+    return with_model(Snapshot.open(spark, model_location), valuation.fit_holdout_model(examples, settings)).publish()
+
+
+def _require_training_rows(examples: DataFrame) -> None:
+    if examples.where("NOT is_test").isEmpty():
+        raise ValueError("there is no training row: the warehouse has no valued facts outside the test set")

@@ -20,13 +20,15 @@ from pitchledger.sources.tables import open_tables
 def create_warehouse(spark: SparkSession, location: str, data_dir: str | None = None) -> Snapshot:
     """Start a warehouse: empty, or from the five tables in ``data_dir``, which are read in place and never changed.
 
-    Facts keep any columns that they have beyond the declared ones, such as metrics and estimates.
+    Facts keep any columns that they have beyond the declared ones, such as metrics and estimates. Of tables that a
+    stream feeds, the current rows are copied.
     """
-    warehouse = _empty_warehouse(spark, location)
+    warehouse = empty_warehouse(spark, location)
     if data_dir:
         source = open_tables(spark, data_dir, *WAREHOUSE_TABLES, with_all_columns=["fact_player"])
         for name in WAREHOUSE_TABLES:
-            warehouse = warehouse.adopt(name, source)
+            is_streamed = bool(source.tables[name].key)
+            warehouse = warehouse.replace(name, source.read(name)) if is_streamed else warehouse.adopt(name, source)
     return warehouse.publish()
 
 
@@ -37,7 +39,7 @@ def import_warehouse(
 
     Where tables or columns have other names there, ``sources`` gives a view or a bracketed query that renames them.
     """
-    warehouse = _empty_warehouse(spark, location)
+    warehouse = empty_warehouse(spark, location)
     for name, (key, *_) in WAREHOUSE_KEYS.items():
         rows = database.read(spark, (sources or {}).get(name, name), split_by=key if key in FACT_KEY else None)
         declared = [F.col(column.name).cast(column.dataType) for column in TABLES[name]]
@@ -74,7 +76,8 @@ def mark_inserted(loaded: Snapshot, before: Snapshot, season: Season) -> DataFra
     return compared.fillna({"is_new": True}).unionByName(other_seasons)
 
 
-def _empty_warehouse(spark: SparkSession, location: str) -> Snapshot:
+def empty_warehouse(spark: SparkSession, location: str) -> Snapshot:
+    """The five tables without rows, unpublished, at a location that holds none yet."""
     warehouse = Snapshot.open(spark, location)
     if warehouse.tables:
         raise FileExistsError(f"{location} already holds tables")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.config import CURRENT_SEASON, ForestSettings, ScrapeSettings, Season
 from pitchledger.functions.metrics import METRICS
@@ -11,7 +12,7 @@ from pitchledger.operators.features import IS_VALUED, LABEL
 from pitchledger.operators.star import flag_known_players
 from pitchledger.plans.load import load_warehouse
 from pitchledger.plans.season import refresh_season
-from pitchledger.plans.valuation import estimate_values
+from pitchledger.plans.valuation import estimate_values, report_values
 from pitchledger.plans.warehouse import named_facts, with_earlier_values
 from pitchledger.queries.workspace import facts_and_players, stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, MODEL_OUTPUTS
@@ -59,7 +60,7 @@ def feature_importances(spark: SparkSession, data_dir: str, forest: ForestSettin
 def undervalued_players(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:
     """The 25 players of each season whose market value lies furthest below the forest's estimate."""
     examples = _examples(spark, data_dir, forest, "player_name")
-    shortlist = valuation.undervalued_players(examples, valuation.fit_holdout_model(examples, forest))
+    shortlist = valuation.largest_gaps(valuation.fit_holdout_model(examples, forest).score(examples))
     return shortlist.select(
         "season_id", "place", "player_id", "club_id", "player_name", LABEL, "is_test", *MODEL_OUTPUTS
     )
@@ -99,14 +100,37 @@ def estimate_market_values(spark: SparkSession, data_dir: str, forest: ForestSet
     return features.with_folds(facts, forest.seed).selectExpr(*FACT_KEY, LABEL, is_test, *MODEL_OUTPUTS)
 
 
+def report_from_saved_model(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:
+    """Value the warehouse once, then report from what that published, fitting nothing more.
+
+    Each valued fact has its stored estimate, that of the reloaded forest, its place on the shortlist, and the stored
+    test errors and most important feature.
+    """
+    location = estimate_values(spark, warehouse_copy(spark, data_dir).location, forest, require_model=True).location
+    report = report_values(spark, location)
+    errors, best = report.errors.first(), report.importances.where("place = 1").first()
+    places = report.shortlist().select(*FACT_KEY, F.col("place").alias("shortlist_place"))
+    rescored = report.model.score(report.estimates.withColumn("stored", F.struct(*MODEL_OUTPUTS)).drop(*MODEL_OUTPUTS))
+    return rescored.join(places, list(FACT_KEY), "left").select(
+        *FACT_KEY,
+        LABEL,
+        "is_test",
+        "stored.*",
+        F.col("predicted_value_eur").alias("reloaded_value_eur"),
+        "shortlist_place",
+        *(F.lit(errors[name]).cast("double").alias(name) for name in valuation.ERRORS),
+        F.lit(best["feature"]).alias("top_feature"),
+    )
+
+
 def rescore_after_load(
     spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON, forest: ForestSettings = FOREST
 ) -> DataFrame:
     """Score, load the batch, then retrain and score again. Facts that lost their value keep the first estimate."""
     location = warehouse_copy(spark, data_dir).location
-    first = estimate_values(spark, location, forest, cross_validate=False)
+    first = estimate_values(spark, location, forest)
     load_warehouse(spark, table_path(data_dir, "scraped_players"), location, season)
-    second = estimate_values(spark, location, forest, cross_validate=False)
+    second = estimate_values(spark, location, forest)
     state = f"CASE WHEN {IS_VALUED} THEN 'fresh' WHEN first_predicted_eur IS NOT NULL THEN 'kept' ELSE 'none' END"
     first_estimate = "predicted_value_eur AS first_predicted_eur"
     facts = with_earlier_values(second.read("fact_player"), first.read("fact_player"), first_estimate)

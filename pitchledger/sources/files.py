@@ -33,9 +33,9 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def latest_version(spark: SparkSession, location: str) -> int:

@@ -1,29 +1,26 @@
-"""Saved value models. A location keeps every model saved to it, numbered from 1."""
+"""Saved value models. A snapshot names its model in a note, so that it is published together with the tables."""
 
 from __future__ import annotations
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
 
 from pitchledger.operators.forest import ValueModel
-from pitchledger.sources import files
+from pitchledger.sources.snapshots import Snapshot
 
 
-def save_model(spark: SparkSession, model: ValueModel, location: str) -> int:
-    """Save ``model`` as the newest at ``location`` and return its version."""
+def with_model(snapshot: Snapshot, model: ValueModel) -> Snapshot:
+    """Save ``model`` as that of ``snapshot``, unpublished. One without training rows leaves the snapshot with none."""
     if model.forest is None:
-        raise ValueError("there is no model to save: it had no valued facts to train on")
-    version = files.latest_version(spark, location) + 1
-    path = files.unique_path(files.absolute_path(spark, location), f"v{version}")
-    model.forest.write().session(spark).save(path)
-    training = {"train_rows": model.train_rows, "train_mean_eur": model.train_mean_eur}
-    files.publish_version(spark, location, version, {"path": path, "training": training})
-    return version
+        return snapshot.note(value_model=None)
+    folder = snapshot.new_folder("value_model")
+    model.forest.write().session(snapshot.spark).save(folder)
+    return snapshot.note(value_model={**vars(model), "forest": folder})
 
 
-def load_model(spark: SparkSession, location: str, version: int) -> ValueModel:
-    """The model that ``save_model`` saved as ``version``."""
-    if version == 0:
-        raise FileNotFoundError(f"no model has been saved to {location}")
-    saved = files.read_version(spark, location, version)
-    return ValueModel(RandomForestRegressionModel.read().session(spark).load(saved["path"]), **saved["training"])
+def load_model(snapshot: Snapshot) -> ValueModel:
+    """The model that ``with_model`` saved last."""
+    saved = snapshot.notes.get("value_model")
+    if not saved:
+        raise FileNotFoundError(f"no model has been saved to {snapshot.location}")
+    forest = RandomForestRegressionModel.read().session(snapshot.spark).load(saved["forest"])
+    return ValueModel(**{**saved, "forest": forest})

@@ -10,44 +10,34 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pitchledger.schemas import quoted
-from pitchledger.sources import files
-
-# Partial updates are merged when they have spread a table over this many folders.
-MAX_LAYERS = 12
-_WITHDRAWN = "_withdrawn"
+from pitchledger.sources import changes, files
 
 
 @dataclass(frozen=True)
-class Layer:
-    """A folder of rows. It hides the older rows that meet ``condition``, or that share a ``key`` with it."""
-
-    path: str
-    condition: str | None = None
-    key: Sequence[str] = ()
+class StoredTable:
+    """The ``folders`` of a table, and by value the ``partitions`` that were rewritten since.
 
+    A table with a ``key`` is a change table, as ``sources.changes`` describes.
+    """
 
-@dataclass(frozen=True)
-class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
-    layers: Sequence[Layer] = ()
+    folders: Sequence[str] = ()
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
 
     def to_json(self) -> dict[str, Any]:
-        layers = [dataclasses.asdict(layer) for layer in self.layers]
-        return {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "layers": layers}
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: Mapping[str, Any]) -> StoredTable:
-        layers = [Layer(**layer) for layer in entry["layers"]]
-        return cls(StructType.fromJson(entry["schema"]), entry["partition_by"], layers)
+        return cls(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
 
 @dataclass(frozen=True)
@@ -74,69 +64,57 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
-        if not table.layers:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        visible, replaced_keys, key = [], [], None
-        for number, layer in enumerate(table.layers):
-            extra = [StructField(_WITHDRAWN, BooleanType())] if layer.key else []
-            rows = self.spark.read.schema(StructType([*table.schema, *extra])).parquet(layer.path)
-            if layer.key:
-                key = F.struct(*layer.key)
-                replaced_keys.append(rows.select(key.alias("_key"), F.lit(number).alias("_replaced_in")))
-                rows = rows.where(f"NOT {_WITHDRAWN}")
-            for newer in table.layers[number + 1 :]:
-                if newer.condition:
-                    rows = rows.where(f"({newer.condition}) IS NOT TRUE")
-            visible.append(rows.selectExpr(*map(quoted, table.schema.names), f"{number} AS _layer"))
-        rows = reduce(DataFrame.union, visible)
-        if replaced_keys:
-            is_replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_replaced_in"))
-            rows = rows.join(reduce(DataFrame.union, replaced_keys), is_replaced, "left_anti")
-        return rows.drop("_layer")
+        rows = self._current(table, self._scan(table, table.folders))
+        if table.partitions:
+            rows = rows.where(f"({table.partition_by[0]} IN ({', '.join(table.partitions)})) IS NOT TRUE")
+        for folder in table.partitions.values():
+            rows = rows.unionByName(self._scan(table, [folder]))
+        return rows
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a change table that agree with ``keys`` in its first key column, without scanning the rest."""
+        table = self._table(name)
+        rows = self._scan(table, table.folders)
+        return self._current(table, changes.changes_of(rows, keys, table.key[0]) if table.folders else rows)
 
     def declare(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = (), existing: str | None = None
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        existing: str | None = None,
+        key: Sequence[str] = (),
     ) -> Snapshot:
         """Add a table unless there is one: empty, or starting from ``existing`` files, which stay in place."""
         if name in self.tables:
             return self
-        layers = [Layer(files.absolute_path(self.spark, existing))] if existing else []
-        return self._with_table(name, StoredTable(schema, partition_by, layers))
+        folders = [files.absolute_path(self.spark, existing)] if existing else []
+        return self._with_table(name, StoredTable(schema, partition_by, folders, key=key))
 
     def adopt(self, name: str, source: Snapshot, source_name: str | None = None) -> Snapshot:
         """Take over a table as it is in another snapshot, sharing its files instead of copying them."""
         return self._with_table(name, source._table(source_name or name))
 
-    def replace(self, name: str, rows: DataFrame) -> Snapshot:
-        """Write ``rows`` as the whole table, which takes their schema."""
-        partition_by = self.tables[name].partition_by if name in self.tables else ()
-        layer = Layer(self._write(name, rows, partition_by))
-        return self._with_table(name, StoredTable(rows.schema, partition_by, [layer]))
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Snapshot:
+        """Write ``rows`` as the whole table, which takes their schema. A ``key`` makes it a change table for good."""
+        earlier = self.tables.get(name, StoredTable(rows.schema))
+        key = key or earlier.key
+        table = StoredTable(rows.schema, () if key else earlier.partition_by, key=key)
+        return self._with_table(name, table, folders=[self._write(name, table, rows)])
 
-    def replace_where(self, name: str, condition: str, rows: DataFrame) -> Snapshot:
-        """Replace the rows that meet a SQL ``condition`` by ``rows``, which must meet it. Others aren't rewritten."""
+    def replace_partition(self, name: str, value: int, rows: DataFrame) -> Snapshot:
+        """Write ``rows`` as all those with one ``value`` in the partition column. The others are not rewritten."""
         table = self._table(name)
-        rows = rows.selectExpr(*map(quoted, table.schema.names))
-        layer = Layer(self._write(name, rows, table.partition_by), condition)
-        still_visible = [older for older in table.layers if older.condition != condition]
-        return self._with_layers(name, [*still_visible, layer])._compact(name)
+        partitions = {**table.partitions, str(value): self._write(name, table, rows)}
+        return self._with_table(name, table, partitions=partitions)
 
-    def replace_keys(
-        self, name: str, key: Sequence[str], rows: DataFrame, withdraw: DataFrame | None = None
-    ) -> Snapshot:
-        """Replace all stored rows whose ``key`` occurs in ``rows`` or in ``withdraw`` by ``rows``.
+    def append(self, name: str, rows: DataFrame, withdraw: DataFrame | None = None) -> Snapshot:
+        """Add ``rows`` to a table without partitions.
 
-        Only the change is written. Use one ``key`` for all updates of a table; it need not be unique.
+        In a change table they supersede the earlier rows of their keys, and of the keys in ``withdraw``.
         """
         table = self._table(name)
-        rows = rows.selectExpr(*map(quoted, table.schema.names))
-        if not table.layers:
-            return self.replace(name, rows)
-        change = rows.withColumn(_WITHDRAWN, F.lit(False))
-        if withdraw is not None:
-            change = change.unionByName(withdraw.select(*key, F.lit(True).alias(_WITHDRAWN)), allowMissingColumns=True)
-        layer = Layer(self._write(name, change, ()), key=list(key))
-        return self._with_layers(name, [*table.layers, layer])._compact(name)
+        return self._with_table(name, table, folders=[*table.folders, self._write(name, table, rows, withdraw)])
 
     def note(self, **notes: Any) -> Snapshot:
         """Attach JSON values, such as a job's report or progress, to be published with the tables."""
@@ -148,32 +126,34 @@ class Snapshot:
         files.publish_version(self.spark, self.location, self.version + 1, {"tables": tables, "notes": self.notes})
         return dataclasses.replace(self, version=self.version + 1)
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for something that the next version will name."""
+        return files.unique_path(files.join_path(self.location, name), f"v{self.version + 1}")
+
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise LookupError(f"{self.location} has no table {name!r}")
         return self.tables[name]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        path = files.unique_path(files.join_path(self.location, name), f"v{self.version + 1}")
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return path
-
-    def _with_table(self, name: str, table: StoredTable) -> Snapshot:
-        return dataclasses.replace(self, tables={**self.tables, name: table})
-
-    def _with_layers(self, name: str, layers: Sequence[Layer]) -> Snapshot:
-        return self._with_table(name, dataclasses.replace(self.tables[name], layers=layers))
-
-    def _compact(self, name: str) -> Snapshot:
-        """Merge the newest layers. One is rewritten only when those after it outweigh it, so big ones rarely are."""
-        layers = self.tables[name].layers
-        if len(layers) < MAX_LAYERS:
-            return self
-        sizes = [files.size_in_bytes(self.spark, layer.path) for layer in layers]
-        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
-        older, newest = layers[:first], layers[first:]
-        if not older or not all(layer.key for layer in newest):
-            return self.replace(name, self.read(name))
-        key, rows = newest[0].key, self._with_layers(name, newest).read(name)
-        touched = self.spark.read.schema(rows.schema).parquet(*(layer.path for layer in newest)).select(*key)
-        return self._with_layers(name, older).replace_keys(name, key, rows, withdraw=touched.distinct())
+    def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*table.schema, *(changes.CHANGE_FIELDS if table.key else ())])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _current(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        if table.key:
+            rows = (changes.current_rows(rows, table.key) if len(table.folders) > 1 else rows).where("NOT _withdrawn")
+        return rows.selectExpr(*map(quoted, table.schema.names))
+
+    def _write(self, name: str, table: StoredTable, rows: DataFrame, withdraw: DataFrame | None = None) -> str:
+        rows, folder = rows.selectExpr(*map(quoted, table.schema.names)), self.new_folder(name)
+        if table.key:
+            writer = changes.as_changes(rows, table.key, len(table.folders), withdraw).write
+            writer.options(**changes.WRITE_OPTIONS).parquet(folder)
+        else:
+            rows.write.partitionBy(*table.partition_by).parquet(folder)
+        return folder
+
+    def _with_table(self, name: str, table: StoredTable, **changed: Any) -> Snapshot:
+        return dataclasses.replace(self, tables={**self.tables, name: dataclasses.replace(table, **changed)})

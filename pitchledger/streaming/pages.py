@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pitchledger.config import ScrapeSettings
 from pitchledger.functions.urls import page_kind
 from pitchledger.operators import extract, records
 from pitchledger.operators.pages import FETCH_ORDER, current_pages, is_loaded
 from pitchledger.schemas import PLAYER_RECORD
+from pitchledger.sources.scratch import checkpoint
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.streaming.runner import batch_cache, publish_batches, publish_totals
+from pitchledger.streaming.runner import publish_batches, publish_totals
 
 
 def follow_current_pages(fetches: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each address's latest fetch, with its HTML, in the table ``current_pages``."""
 
     def apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
-        newer = _newer_than_stored(current_pages(batch), tables.read("current_pages"))
-        return tables.replace_keys("current_pages", ["url"], newer)
+        newer = _newer_than_stored(current_pages(batch), tables.read_keys("current_pages", batch))
+        return tables.append("current_pages", newer)
 
-    tables = Snapshot.open(fetches.sparkSession, location).declare("current_pages", fetches.schema)
+    tables = Snapshot.open(fetches.sparkSession, location).declare("current_pages", fetches.schema, key=["url"])
     return publish_batches(fetches, tables, "current_pages", apply, every)
 
 
@@ -54,36 +56,39 @@ def follow_player_records(
 ) -> StreamingQuery:
     """Keep the table ``player_records`` equal to a scrape of all pages so far, in whatever order they arrive.
 
-    A page is parsed once, into the table ``page_digests``. A batch rebuilds only the players that it touches:
-    those on the old or new copy of a squad page, and those with a new copy of a detail page.
+    A page is parsed once, into the table ``page_digests``. A batch reads and rebuilds only the players that it touches:
+    those on the old or new copy of a squad page, and those with a new copy of a detail page. For that, ``listings`` has
+    each name's rows on all current squad pages, and ``page_readers`` the names that have ever needed a detail page.
     """
 
     def listings_on(digests: DataFrame) -> DataFrame:
-        return records.squad_listings(extract.digest_squad_rows(digests), clubs, settings)
-
-    def apply(before: Snapshot, batch: DataFrame) -> Snapshot:
-        arrived = extract.page_digests(batch, settings)
-        if "page_digests" not in before.tables:
-            tables = before.replace("page_digests", arrived)
-            players = records.dedupe_players(listings_on(tables.read("page_digests")))
-            return tables.replace("player_records", records.assemble_records(players, tables.read("page_digests")))
-        with batch_cache() as keep:
-            changed = keep(_newer_than_stored(arrived, before.read("page_digests")))
-            outdated = before.read("page_digests").join(changed, "url", "left_semi")
-            tables = before.replace_keys("page_digests", ["url"], changed)
-            digests = tables.read("page_digests")
-            players = keep(records.dedupe_players(listings_on(digests)))
-            on_changed_squads = listings_on(outdated.unionByName(changed)).select("player_name")
-            with_changed_details = records.with_detail_urls(players).join(changed, "url", "left_semi")
-            names = keep(on_changed_squads.union(with_changed_details.select("player_name")).distinct())
-            touched = keep(players.join(names, "player_name", "left_semi"))
-            own_pages = keep(
-                digests.join(records.with_detail_urls(touched).select("url").distinct(), "url", "left_semi")
-            )
-            rebuilt = records.assemble_records(touched, own_pages)
-            return tables.replace_keys("player_records", ["player_name"], rebuilt, withdraw=names)
-
-    tables = Snapshot.open(fetches.sparkSession, location).declare("player_records", PLAYER_RECORD)
+        listings = records.squad_listings(extract.digest_squad_rows(digests), clubs, settings, "url")
+        return listings.withColumnRenamed("url", "squad_url")
+
+    def apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
+        arrived = checkpoint(extract.page_digests(batch, settings))
+        tables = tables.declare("page_digests", arrived.schema, key=["url"])
+        tables = tables.declare("listings", listings_on(arrived).schema, key=["player_name"])
+        stored = tables.read_keys("page_digests", arrived)
+        changed = checkpoint(_newer_than_stored(arrived, stored))
+        on_squads = listings_on(stored.join(changed, "url", "left_semi").unionByName(changed))
+        readers = tables.read_keys("page_readers", changed)
+        names = checkpoint(on_squads.select("player_name").union(readers.select("player_name")).distinct())
+
+        changed_squads = changed.selectExpr("url AS squad_url")
+        elsewhere = tables.read_keys("listings", names).join(changed_squads, "squad_url", "left_anti")
+        listings = checkpoint(listings_on(changed).unionByName(elsewhere))
+        players = checkpoint(records.dedupe_players(listings))
+        wanted = records.with_detail_urls(players).select("url", "player_name")
+        tables = tables.append("page_digests", changed).append("page_readers", wanted)
+        rebuilt = records.assemble_records(players, tables.read_keys("page_digests", wanted))
+        return tables.append("listings", listings, withdraw=names).append("player_records", rebuilt, withdraw=names)
+
+    tables = (
+        Snapshot.open(fetches.sparkSession, location)
+        .declare("player_records", PLAYER_RECORD, key=["player_name"])
+        .declare("page_readers", StructType.fromDDL("url string, player_name string"), key=["url", "player_name"])
+    )
     return publish_batches(fetches, tables, "player_records", apply, every)
 
 

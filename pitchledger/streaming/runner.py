@@ -8,8 +8,7 @@ rows arrive up to weeks late, and none may be dropped for that.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,7 +22,6 @@ ApplyBatch = Callable[[Snapshot, DataFrame], Snapshot]
 
 # A long backlog is published in parts, so that a stop loses only the part in hand.
 _BYTES_PER_BATCH = 128 << 30
-_ROWS_PER_TASK = 10_000
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,21 +58,7 @@ def publish_totals(
     """Keep a streaming aggregation in ``table``, writing only the groups that a batch changes."""
 
     def apply(tables: Snapshot, changed: DataFrame) -> Snapshot:
-        return tables.replace_keys(table, key, changed.hint("rebalance"))
+        return tables.append(table, changed)
 
-    tables = Snapshot.open(totals.sparkSession, location).declare(table, totals.schema)
+    tables = Snapshot.open(totals.sparkSession, location).declare(table, totals.schema, key=key)
     return publish_batches(totals, tables, table, apply, every)
-
-
-@contextmanager
-def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that caches intermediate rows until the batch is done. Scratch tables would pile up forever."""
-    with ExitStack() as cleanup:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            cleanup.callback(rows.unpersist)
-            # Counting fills the cache and so tells the planner the true size: a small batch joins without a shuffle.
-            # A cache keeps every shuffle partition, which would turn a small batch into as many tiny files.
-            return rows.coalesce(1 + rows.persist().count() // _ROWS_PER_TASK)
-
-        yield keep

@@ -26,12 +26,13 @@ def follow_value_scores(
 ) -> StreamingQuery:
     """Append one score per valued listing, exactly once, for ``read_value_scores``.
 
-    The stream stays with the model that was the newest when it first started, so that its scores are comparable.
+    ``model_location`` is a warehouse that has been valued, or where a model was saved alone. The stream stays with the
+    model that was the newest when it first started, so that its scores are comparable.
     """
     spark = snapshots.sparkSession
     settings = Snapshot.open(spark, location)
     pinned = settings.notes.get("scoring_model") or [str(model_location), latest_version(spark, model_location)]
-    model = load_model(spark, *pinned)
+    model = load_model(Snapshot.open(spark, *pinned))
     settings.note(scoring_model=pinned).publish()
     listings = snapshots.where(IS_VALUED).select(*LISTING_KEY, "player_name", LABEL, *FEATURES)
     scores = model.score(listings.dropDuplicates(list(LISTING_KEY))).select(*_SCORES)

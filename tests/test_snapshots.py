@@ -3,7 +3,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from pitchledger.sources import files, snapshots
+from pitchledger.plans.consolidate import consolidate
+from pitchledger.sources import files
 from pitchledger.sources.scratch import materialize
 from pitchledger.sources.snapshots import Snapshot
 
@@ -43,36 +44,44 @@ def test_the_latest_version_is_found_among_many(spark, tmp_path):
         files.publish_version(spark, str(tmp_path), version + 1, {})
 
 
-def test_partial_updates_equal_those_of_a_list_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_LAYERS", 5)
+def test_changes_equal_those_of_a_list_before_and_after_consolidation(spark, tmp_path):
     rng = random.Random(3)
-    stored = Snapshot.open(spark, str(tmp_path / "with space")).declare("numbers", table(spark, []).schema, ["part"])
+    stored = Snapshot.open(spark, str(tmp_path / "with space")).declare("numbers", table(spark, []).schema, key=["id"])
     expected = []
-    for step in range(14):
-        part = rng.randrange(2)
-        rows = [(rng.randrange(8), part, step) for _ in range(rng.randrange(5))]
-        if rng.random() < 0.3:
-            stored = stored.replace_where("numbers", f"part = {part}", table(spark, rows))
-            expected = [row for row in expected if row[1] != part] + rows
-        else:
-            gone = [(rng.randrange(8), 0, 0)]
-            stored = stored.replace_keys("numbers", ["id"], table(spark, rows), withdraw=table(spark, gone))
-            expected = [row for row in expected if row[0] not in {changed[0] for changed in rows + gone}] + rows
-        stored = Snapshot.open(spark, stored.publish().location)
-        assert contents(stored) == sorted(expected)
-        assert len(stored.tables["numbers"].layers) < 5
-
-
-def test_small_updates_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_LAYERS", 4)
-    stored = Snapshot.open(spark, str(tmp_path)).replace("numbers", table(spark, [(at, 0, 0) for at in range(5000)]))
-    (large,) = stored.tables["numbers"].layers
+    for step in range(1, 13):
+        rows, gone = [(rng.randrange(8), 0, step) for _ in range(rng.randrange(5))], [(rng.randrange(8), 0, 0)]
+        stored.append("numbers", table(spark, rows), withdraw=table(spark, gone)).publish()
+        expected = sorted([row for row in expected if row[0] not in {changed[0] for changed in rows + gone}] + rows)
+        if step % 5 == 0:
+            assert len(consolidate(spark, stored.location).tables["numbers"].folders) == 1
+        stored = Snapshot.open(spark, stored.location)
+        assert contents(stored) == expected
+        some = stored.read_keys("numbers", table(spark, [(key, 0, 0) for key in (1, 1, 4, 99)]))
+        assert sorted(map(tuple, some.collect())) == [row for row in expected if row[0] in (1, 4)]
+    assert stored.read_keys("numbers", table(spark, [])).isEmpty()
+
+
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path):
+    rows = table(spark, [(at, 0, 0) for at in range(5000)])
+    stored = Snapshot.open(spark, str(tmp_path)).replace("numbers", rows, key=["id"])
+    (large,) = stored.tables["numbers"].folders
     for at in range(6):
-        stored = stored.replace_keys("numbers", ["id"], table(spark, [(at, 0, 1)]), table(spark, [(4999 - at, 0, 0)]))
-    assert stored.tables["numbers"].layers[0] == large and len(stored.tables["numbers"].layers) < 4
+        stored = stored.append("numbers", table(spark, [(at, 0, 1)]), table(spark, [(4999 - at, 0, 0)])).publish()
+    first, *later = stored.tables["numbers"].folders
+    assert first == large and spark.read.parquet(*later).count() == 12
     assert contents(stored) == [(at, 0, int(at < 6)) for at in range(4994)]
 
 
+def test_replacing_a_partition_leaves_the_others_where_they_are(spark, tmp_path):
+    rows = table(spark, [(1, 0, 0), (2, -1, 0), (3, None, 0)])
+    first = Snapshot.open(spark, str(tmp_path)).declare("numbers", rows.schema, ["part"]).replace("numbers", rows)
+    stored = first
+    for part, rows in [(0, [(4, 0, 1)]), (7, [(5, 7, 1)]), (0, [(6, 0, 2)]), (-1, [])]:
+        stored = Snapshot.open(spark, stored.replace_partition("numbers", part, table(spark, rows)).publish().location)
+    assert contents(stored) == [(3, None, 0), (5, 7, 1), (6, 0, 2)]
+    assert stored.tables["numbers"].folders == first.tables["numbers"].folders
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     written = materialize(spark.range(3), "numbers").inputFiles()
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)

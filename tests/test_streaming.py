@@ -2,6 +2,9 @@
 
 import os
 import random
+import re
+from contextlib import nullcontext
+from datetime import datetime
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -10,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from pitchledger.config import ForestSettings, Season
 from pitchledger.functions.metrics import METRICS
+from pitchledger.plans.consolidate import consolidate
 from pitchledger.plans.load import LoadError, load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
+from pitchledger.plans.replay import replay_runs
 from pitchledger.plans.valuation import train_and_save_model
 from pitchledger.plans.warehouse import create_warehouse
 from pitchledger.queries import streams_sql
@@ -94,7 +99,11 @@ def test_player_records(spark, fetches, odd_data_dir):
 
 def test_staging(spark, snapshots, odd_data_dir):
     opening = open_tables(spark, odd_data_dir, "stg_player")
-    stored = snapshots.run_shuffled(odd_data_dir, lambda stream, out: runs.follow_staging(stream, opening, out))
+    stored = snapshots.run_shuffled(
+        odd_data_dir,
+        lambda stream, out: runs.follow_staging(stream, opening, out),
+        between=lambda: consolidate(spark, snapshots.location),
+    )
     assert_same_rows(stored.read("stg_player"), run_sql(odd_data_dir, streams_sql.STAGING_AFTER_ALL_RUNS))
 
 
@@ -127,7 +136,7 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_counted_twice(sn
     publish = Snapshot.publish
 
     def publish_and_crash(tables):
-        if publish(tables).tables["club_output"].layers:
+        if publish(tables).tables["club_output"].folders:
             raise InterruptedError
 
     stream = snapshots.deliver([snapshot(1, "Ana", goals=2), snapshot(1, "Bea", row_pos=1, assists=1)])
@@ -172,6 +181,80 @@ def test_late_records_withdraw_and_restore_facts_and_clubs(spark, snapshots, tmp
     assert "Fugaz" not in club_ids[1] and club_ids[2] == club_ids[0] | club_ids[1]
 
 
+@pytest.mark.parametrize("delivery", ["one batch", "two batches", "restart"])
+@pytest.mark.parametrize(
+    ("records", "loads"),
+    [
+        ([snapshot(1, "Bea", "Viejo"), snapshot(1, "Cai", "Nuevo", club_pos=2)], True),
+        ([snapshot(1, "Bea", "Nuevo", club_pos=9), snapshot(1, "Bea", "Viejo")], False),
+    ],
+    ids=["club arrives late", "club is outranked"],
+)
+def test_an_unknown_staged_club_ends_as_in_a_replay(spark, snapshots, tmp_path, records, loads, delivery):
+    def outcome(succeeds):
+        return nullcontext() if succeeds else pytest.raises(LoadError, match="Nuevo")
+
+    opening = {"dim_season": SEASONS, "dim_club": [club(1, "Viejo")], "stg_player": [staged("Ana", "Nuevo")]}
+    folder = write_tables(tmp_path / "opening", player_snapshots=records, **opening)
+    create_warehouse(spark, snapshots.location, folder)
+    files = [records] if delivery == "one batch" else [[row] for row in records]
+    if delivery == "one batch":
+        replayed = create_warehouse(spark, f"{tmp_path}/replayed", folder).location
+        with outcome(loads):
+            replay_runs(spark, f"{folder}/player_snapshots.parquet", replayed)
+    if delivery == "restart":
+        with outcome(not loads):
+            follow_warehouse(snapshots.deliver(files.pop(0)), snapshots.location).awaitTermination()
+    with outcome(loads):
+        follow_warehouse(snapshots.deliver(*files), snapshots.location).awaitTermination()
+    if loads:
+        PlainWarehouse.from_folder(folder).replay(records).assert_equals(snapshots.published())
+
+
+def largest_scan(spark, run):
+    """The most rows that any one file scan delivers during ``run``, by Spark's SQL metrics."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        return store.executionsList().last().executionId()
+
+    before = newest_execution()
+    run()
+    counts = []
+    for execution in range(before + 1, newest_execution() + 1):
+        values = store.executionMetrics(execution).mkString("\n")
+        scans = (node for node in as_list(store.planGraph(execution).allNodes()) if "Scan parquet" in node.name())
+        for metric in (metric for node in scans for metric in as_list(node.metrics())):
+            if metric.name() == "number of output rows":
+                counts += re.findall(rf"(?m)^{metric.accumulatorId()} -> ([\d,]+)$", values)
+    return max(int(count.replace(",", "")) for count in counts)
+
+
+def test_one_more_record_reads_a_small_part_of_the_warehouse(spark, snapshots, tmp_path):
+    def feed(rows):
+        follow_warehouse(snapshots.deliver(rows), snapshots.location).awaitTermination()
+
+    create_warehouse(spark, snapshots.location, write_tables(tmp_path / "opening", dim_season=SEASONS))
+    feed([snapshot(1, f"Player {at}", f"Club {at // 25}", row_pos=at) for at in range(60_000)])
+    assert 0 < largest_scan(spark, lambda: feed([snapshot(2, "Player 7", "Club 9")])) < 12_000
+    assert snapshots.published().read("fact_player").count() == 60_001
+
+
+def test_one_more_page_reads_a_small_part_of_the_stored_pages(spark, fetches, data_dir):
+    def feed(rows):
+        pages.follow_player_records(fetches.deliver(rows), clubs, fetches.location).awaitTermination()
+
+    clubs, crawl = read_table(spark, data_dir, "target_clubs"), read_rows(data_dir, "stored_pages")
+    feed(crawl + [crawl[0] | {"fetch_id": -at, "url": f"/other/{at}", "html": None} for at in range(1, 60_000)])
+    player = fetches.published().read("player_records").where("height_cm > 0").first()
+    blocked = {"fetch_id": 10**9, "url": player["profile_url"], "fetched_at": datetime(2030, 1, 1), "html": ""}
+    assert 0 < largest_scan(spark, lambda: feed([blocked])) < 12_000
+    site = Site([*crawl, blocked], read_rows(data_dir, "target_clubs"))
+    assert_same_rows(fetches.published().read("player_records"), site.scrape_player_records())
+
+
 def test_a_streamed_warehouse_refuses_other_seasons_and_batch_loads(spark, snapshots, odd_data_dir, tmp_path):
     location, batch_path = snapshots.location, f"{odd_data_dir}/scraped_players.parquet"
     create_warehouse(spark, location, odd_data_dir)
@@ -199,4 +282,4 @@ def test_scores_are_written_once_and_by_the_first_model(spark, snapshots, odd_da
     )
     scores = scoring.read_value_scores(spark, snapshots.location)
     valued = read_table(spark, odd_data_dir, "player_snapshots").where("market_value_eur > 0").distinct()
-    assert_same_rows(scores, load_model(spark, models, first_model).score(valued).select(scores.columns))
+    assert_same_rows(scores, load_model(first_model).score(valued).select(scores.columns))

@@ -1,17 +1,21 @@
 """The value model. Accuracy is checked with the default forest; laws that hold for any forest use a small one."""
 
 import statistics
+from dataclasses import replace
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings, Season
 from pitchledger.functions.metrics import METRICS
 from pitchledger.operators import valuation
 from pitchledger.operators.features import FEATURES
+from pitchledger.operators.forest import fit_value_model
 from pitchledger.plans.ingest import Crawl
 from pitchledger.plans.load import LoadError
 from pitchledger.plans.season import refresh_season
+from pitchledger.plans.valuation import estimate_values, report_values
 from pitchledger.plans.warehouse import create_warehouse
 from pitchledger.queries import valuation as queries
 from pitchledger.schemas import FACT_KEY
@@ -83,6 +87,33 @@ def test_predictions_depend_on_neither_test_labels_nor_partitioning(examples, sc
     assert all(min(labels) <= value <= max(labels) for value in predictions(scored).values())
 
 
+def test_predictions_do_not_depend_on_the_number_of_cores(spark, examples, monkeypatch):
+    many = examples.withColumn("club_id", F.explode(F.sequence(F.col("club_id") * 20, F.col("club_id") * 20 + 19)))
+    found = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(predictions(valuation.fit_holdout_model(many, SMALL).score(examples).collect()))
+    assert found[0] == found[1]
+
+
+def test_fitting_folds_one_after_another_changes_no_prediction(examples):
+    together, in_turn = (
+        valuation.score_out_of_fold(examples, valuation.fit_fold_models(examples, replace(SMALL, parallel_fits=fits)))
+        for fits in (5, 1)
+    )
+    assert predictions(together.collect()) == predictions(in_turn.collect())
+
+
+@pytest.mark.parametrize("size", [1, 2, 31])
+def test_few_rows_give_a_real_forest_within_the_range_of_their_labels(examples, size):
+    train = examples.orderBy(*FACT_KEY).limit(size)
+    model = fit_value_model(train, ForestSettings(trees=20))
+    labels = [row["market_value_eur"] for row in train.collect()]
+    assert all(min(labels) <= value <= max(labels) for value in predictions(model.score(examples).collect()).values())
+    shapes = {tree.toDebugString.split("\n", 1)[1] for tree in model.forest.trees}
+    assert len(shapes) == 20 if size == 31 else len(shapes) > 1
+
+
 def test_each_fold_is_scored_by_a_model_that_never_saw_it(examples, scored):
     models = valuation.fit_fold_models(examples, SMALL)
     rows = valuation.score_out_of_fold(examples, models).collect()
@@ -153,7 +184,13 @@ def test_exactly_the_valued_facts_of_known_players_get_estimates(spark, odd_data
             assert row[-3:] == (None, None, None)
 
 
-def test_a_fact_that_loses_its_value_keeps_its_estimate(spark, tmp_path):
+def test_a_fact_that_loses_its_value_keeps_its_estimate(spark, tmp_path, monkeypatch):
+    def estimate_and_remember(*arguments, **options):
+        published.append(estimate_values(*arguments, **options))
+        return published[-1]
+
+    published = []
+    monkeypatch.setattr(queries, "estimate_values", estimate_and_remember)
     folder = write_tables(
         tmp_path,
         dim_season=SEASONS,
@@ -167,6 +204,22 @@ def test_a_fact_that_loses_its_value_keeps_its_estimate(spark, tmp_path):
     assert found["Player 1"] == ("kept", 500, 500, 0)
     assert found["Player 2"] == ("fresh", 500, 900, 0)
     assert found["Player 12"] == ("fresh", None, 900, 0)
+    assert [{"mae_mean", "mae_std"} <= set(version.notes["valuation"]) for version in published] == [True, True]
+
+
+def test_reports_come_from_the_published_model_without_a_fit(spark, tiny_data_dir, scored, tmp_path, monkeypatch):
+    location = create_warehouse(spark, str(tmp_path), tiny_data_dir).location
+    with pytest.raises(FileNotFoundError, match="no model"):
+        report_values(spark, location)
+    estimate_values(spark, location, SMALL)
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    report = report_values(spark, location)
+    reloaded = report.model.score(report.estimates.drop("predicted_value_eur"))
+    assert predictions(report.estimates.collect()) == predictions(reloaded.collect()) == predictions(scored)
+    assert report.errors.first()["mae"] == mean_miss([row for row in scored if row["is_test"]])
+    assert report.fold_errors.count() == 5
+    importances = dict(report.importances.select("feature", "importance").collect())
+    assert importances == pytest.approx(report.model.importances())
 
 
 def test_a_single_training_row_predicts_its_own_label(spark, tmp_path):
