@@ -13,14 +13,16 @@ from pyspark.sql import SparkSession
 
 from pitchledger.config import CURRENT_SEASON, ForestSettings, HomeClub, ScrapeSettings, Season
 from pitchledger.operators.metrics import ALL_SEASONS, EACH_SEASON
+from pitchledger.plans.consolidate import consolidate
 from pitchledger.plans.export import export_reporting_table, sync_with_database
 from pitchledger.plans.ingest import Crawl, ingest_pages
 from pitchledger.plans.load import LoadError, load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
 from pitchledger.plans.replay import replay_runs
-from pitchledger.plans.restore import restore_backups
+from pitchledger.plans.restore import load_backup, rebuild_warehouse, restore_backups
+from pitchledger.plans.salaries import load_salaries
 from pitchledger.plans.season import STAGES, refresh_season
-from pitchledger.plans.valuation import estimate_values, train_and_save_model
+from pitchledger.plans.valuation import estimate_values, report_values, train_and_save_model
 from pitchledger.plans.warehouse import add_seasons, create_warehouse, import_warehouse
 from pitchledger.queries.catalog import QUERIES
 from pitchledger.session import build_session
@@ -50,12 +52,15 @@ _OPTIONS = {
     "batch": {"required": True, "help": "Parquet records of one scrape run"},
     "runs": {"required": True, "help": "Parquet log of records from several scrape runs"},
     "lines": {"required": True, "help": "Parquet table of the lines of old backups"},
+    "files": {"required": True, "help": "Parquet table of the times at which the backup files were taken"},
+    "seasons": {"required": True, "help": "Parquet season dimension"},
+    "payroll": {"required": True, "help": "Parquet table of reported salaries"},
     "per-season": {"action": "store_true", "help": "take shares of each season's club output, not of all seasons'"},
     "trees": {"type": int, "default": ForestSettings.trees},
     "max-depth": {"type": int, "default": ForestSettings.max_depth},
     "skip-cross-validation": {"action": "store_true", "help": "fit one forest instead of five"},
     "stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
-    "model": {"required": True, "help": "location of saved value models"},
+    "model": {"required": True, "help": "location of a saved value model, such as a valued warehouse"},
     "output": {"required": True, "help": "location to write to"},
     "url": {"required": True, "help": "JDBC address"},
     "options-file": {"type": _json_file, "default": {}, "help": "JSON file of JDBC options, such as user and password"},
@@ -69,7 +74,16 @@ _OPTIONS = {
 _SCRAPE = ("pages", "clubs", "season", "site", "arrival-terms", "academy-terms")
 _FOREST = ("trees", "max-depth")
 _STREAM = ("every", "files-per-batch")
-_REPORTED_NOTES = ("clubs_without_players", "facts_analysed", "valuation")
+_REPORTED_NOTES = (
+    "clubs_without_players",
+    "records_set_aside",
+    "quarantine",
+    "unlisted_files",
+    "lost_files",
+    "unmatched_salaries",
+    "facts_analysed",
+    "valuation",
+)
 _COMMANDS = {}
 
 
@@ -136,6 +150,24 @@ def _replay(spark: SparkSession, args: Namespace):
     return replay_runs(spark, args.runs, args.warehouse, args.season)
 
 
+@_command("warehouse", "backup", "season")
+def _load_backup(spark: SparkSession, args: Namespace):
+    """Load the records of a CSV backup."""
+    return load_backup(spark, args.backup, args.warehouse, args.season)
+
+
+@_command("warehouse", "payroll", "season")
+def _load_salaries(spark: SparkSession, args: Namespace):
+    """Merge salaries from a payroll into staging and the facts."""
+    return load_salaries(spark, args.payroll, args.warehouse, args.season)
+
+
+@_command("warehouse", "lines", "files", "seasons", "season")
+def _rebuild(spark: SparkSession, args: Namespace):
+    """Create a warehouse from old CSV backups, oldest first."""
+    return rebuild_warehouse(spark, args.lines, args.files, args.seasons, args.warehouse, args.season)
+
+
 @_command("warehouse", "per-season")
 def _metrics(spark: SparkSession, args: Namespace):
     """Write the 14 player metrics to the facts."""
@@ -148,10 +180,19 @@ def _value(spark: SparkSession, args: Namespace):
     return estimate_values(spark, args.warehouse, _forest(args), not args.skip_cross_validation)
 
 
+@_command("warehouse")
+def _report(spark: SparkSession, args: Namespace):
+    """Show the errors, importances and shortlist of the last valuation, without training."""
+    report = report_values(spark, args.warehouse)
+    shortlist = report.shortlist(3).select("season_id", "place", "player_name", "market_value_eur", "value_gap_eur")
+    for table in (report.errors, report.fold_errors, report.importances, shortlist.orderBy("season_id", "place")):
+        table.show(100, truncate=False)
+
+
 @_command("warehouse", "model", *_FOREST)
 def _train(spark: SparkSession, args: Namespace):
     """Train the value model and save it for stream-scores."""
-    return {"model_version": train_and_save_model(spark, args.warehouse, args.model, _forest(args))}
+    return train_and_save_model(spark, args.warehouse, args.model, _forest(args))
 
 
 @_command("warehouse", "output")
@@ -224,6 +265,12 @@ def _stream_scores(spark: SparkSession, args: Namespace):
     follow_value_scores(_snapshots(spark, args), args.model, args.output, args.every).awaitTermination()
 
 
+@_command("output")
+def _consolidate(spark: SparkSession, args: Namespace):
+    """Fold the changes that a stopped stream has appended."""
+    return consolidate(spark, args.output)
+
+
 @_command("name", "data", "save")
 def _query(spark: SparkSession, args: Namespace):
     """Run a ready-made query. Its input is only read."""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.csv_lines import split_fields
 from pitchledger.functions.text import to_date, to_integer
+from pitchledger.operators.grouping import first_per_group
 from pitchledger.schemas import PLAYER_RECORD, RECORD_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
+UNLISTED_RUN = -(2**63)
 _MISSING_NUMBER = ("", "NaN")
 # Backups hold the age and the contract end as the site showed them, so bad text there does not spoil a line.
 _STRICT_NUMBERS = [field.name for field in PLAYER_RECORD if field.dataType.typeName() == "long" and field.name != "age"]
@@ -52,3 +54,13 @@ def good_records(checked_lines: DataFrame) -> DataFrame:
 def bad_lines(checked_lines: DataFrame) -> DataFrame:
     """The lines that cannot be restored, unchanged, each with its first fault."""
     return checked_lines.where("reason IS NOT NULL").select(*LINE_KEY, "line_text", "reason")
+
+
+def backup_runs(records: DataFrame, listed_files: DataFrame) -> DataFrame:
+    """The first of each name's ``good_records`` in each backup, with the time of that backup as ``run_id``.
+
+    Files that were taken together are one backup, and those without a time are together the oldest.
+    """
+    run_id = F.coalesce(F.unix_micros("taken_at"), F.lit(UNLISTED_RUN))
+    timed = records.join(listed_files, "file_name", "left").withColumn("run_id", run_id)
+    return first_per_group(timed, ["player_name", "run_id"], LINE_KEY).select("run_id", *RECORD_COLUMNS)

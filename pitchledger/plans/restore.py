@@ -1,17 +1,81 @@
-"""Restore player records from the lines of old CSV backups."""
+"""Get player records, a batch or a whole warehouse back from CSV backups."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from pitchledger.config import CURRENT_SEASON, Season
 from pitchledger.operators import restore
+from pitchledger.operators.grouping import first_per_group
+from pitchledger.plans import load
+from pitchledger.plans.replay import prepare_runs
+from pitchledger.plans.warehouse import empty_warehouse
+from pitchledger.schemas import RECORD_COLUMNS
+from pitchledger.sources.exports import read_backup
 from pitchledger.sources.scratch import materialize
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_as
 
+log = logging.getLogger(__name__)
+
 
 def restore_backups(spark: SparkSession, lines_path: str, location: str) -> Snapshot:
     """Publish every data line in exactly one of two tables: ``restored_records`` or, with its fault, ``quarantine``."""
-    lines = materialize(restore.check_backup_lines(read_as(spark, lines_path, "backup_lines")), "lines")
-    tables = Snapshot.open(spark, location).replace("restored_records", restore.good_records(lines))
-    return tables.replace("quarantine", restore.bad_lines(lines)).publish()
+    return _prepare_restore(Snapshot.open(spark, location), lines_path).publish()
+
+
+def load_backup(spark: SparkSession, backup: str, location: str, season: Season = CURRENT_SEASON) -> Snapshot:
+    """Load the CSV files of a backup as one batch, so that a load that failed needs no new scrape.
+
+    Empty text comes back as null. Records that this leaves without a player or club go to ``records_set_aside``.
+    """
+    records = materialize(read_backup(spark, backup), "backup")
+    is_named = F.expr("player_name IS NOT NULL AND club_name IS NOT NULL")
+    # A backup has each name once, but a folder may hold a stray copy of a file.
+    batch = materialize(first_per_group(records.where(is_named), ["player_name"], RECORD_COLUMNS), "batch")
+    warehouse = load.prepare_load(Snapshot.open(spark, location), batch, season)
+    return _with_counts(warehouse.replace("records_set_aside", records.where(~is_named)), "records_set_aside").publish()
+
+
+def rebuild_warehouse(
+    spark: SparkSession,
+    lines_path: str,
+    files_path: str,
+    seasons_path: str,
+    location: str,
+    season: Season = CURRENT_SEASON,
+) -> Snapshot:
+    """Build a new warehouse as if every old backup were loaded into ``season``, in the order in which they were taken.
+
+    Only the season dimension has to have survived. Everything is published at once, along with ``quarantine``,
+    ``unlisted_files``, which have no time and count as the oldest backup, and ``lost_files``, which have no lines.
+    """
+    warehouse = empty_warehouse(spark, location).replace("dim_season", read_as(spark, seasons_path, "dim_season"))
+    season_id = load.require_season(warehouse, season)
+    listed = read_as(spark, files_path, "backup_files").groupBy("file_name").agg(F.max("taken_at").alias("taken_at"))
+    present = read_as(spark, lines_path, "backup_lines").select("file_name").distinct()
+    warehouse = (
+        _prepare_restore(warehouse, lines_path)
+        .replace("unlisted_files", present.join(listed, "file_name", "left_anti"))
+        .replace("lost_files", listed.join(present, "file_name", "left_anti"))
+    )
+    records = materialize(restore.backup_runs(warehouse.read("restored_records"), listed), "runs")
+    warehouse = prepare_runs(load.prepare_clubs(warehouse, records), records, season_id, restore.UNLISTED_RUN)
+    return _with_counts(warehouse, "quarantine", "unlisted_files", "lost_files").publish()
+
+
+def _prepare_restore(tables: Snapshot, lines_path: str) -> Snapshot:
+    lines = materialize(restore.check_backup_lines(read_as(tables.spark, lines_path, "backup_lines")), "lines")
+    tables = tables.replace("restored_records", restore.good_records(lines))
+    return tables.replace("quarantine", restore.bad_lines(lines))
+
+
+def _with_counts(tables: Snapshot, *reports: str) -> Snapshot:
+    counts = {name: tables.read(name).count() for name in reports}
+    for name, rows in counts.items():
+        if rows:
+            log.warning("the table %s has %d rows", name, rows)
+    return tables.note(**counts)

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import CURRENT_SEASON, ScrapeSettings, Season
 from pitchledger.operators import audit, merge
-from pitchledger.plans import drills, load
+from pitchledger.plans import drills, load, restore, salaries
 from pitchledger.plans.export import sync_with_database
 from pitchledger.plans.ingest import ingest_pages
 from pitchledger.plans.replay import replay_runs
-from pitchledger.plans.warehouse import mark_inserted, named_facts
+from pitchledger.plans.warehouse import mark_inserted, named_facts, with_earlier_values
 from pitchledger.queries.records import dedupe_players
-from pitchledger.queries.workspace import publish_alone, stored_crawl, warehouse_copy
+from pitchledger.queries.workspace import publish_merge, stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, WAREHOUSE_TABLES
 from pitchledger.sources.database import Database
+from pitchledger.sources.exports import write_backup
+from pitchledger.sources.scratch import scratch_folder
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_table, read_tables, table_path
 
 
-def _loaded_facts(loaded: Snapshot, before: Snapshot, season: Season) -> DataFrame:
+def _loaded_facts(loaded: Snapshot, before: Snapshot, season: Season, *attributes: str) -> DataFrame:
     facts = named_facts(loaded, mark_inserted(loaded, before, season))
-    return facts.selectExpr(*FACT_NAMES, *FACT_KEY, *MEASURES, "is_new")
+    return facts.selectExpr(*FACT_NAMES, *FACT_KEY, *attributes, *MEASURES, "is_new")
 
 
 def ingest_pages_to_warehouse(
@@ -49,6 +51,42 @@ def replay_scrape_runs(spark: SparkSession, data_dir: str, season: Season = CURR
     return facts.selectExpr("player_name", "club_name", *MEASURES, "is_new")
 
 
+def load_csv_backup(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
+    """Back the waiting batch up and load it from the CSV files alone. Returns all facts, the inserted ones marked."""
+    before = warehouse_copy(spark, data_dir)
+    folder = write_backup(dedupe_players(spark, data_dir), scratch_folder(spark, "backup"))
+    loaded = restore.load_backup(spark, folder, before.location, season)
+    return _loaded_facts(loaded, before, season, *PLAYER_ATTRIBUTES)
+
+
+def rebuild_warehouse_from_backups(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
+    """Recover a lost warehouse from the old CSV backups, oldest first. Returns its facts with their players."""
+    paths = (table_path(data_dir, name) for name in ("backup_lines", "backup_files", "dim_season"))
+    rebuilt = restore.rebuild_warehouse(spark, *paths, scratch_folder(spark, "warehouse"), season)
+    return named_facts(rebuilt).select("player_name", "club_name", *FACT_KEY, *PLAYER_ATTRIBUTES, *MEASURES)
+
+
+def load_salaries(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
+    """Merge the payroll in. Returns every staged row's and fact's salary before and after, and the entry behind it."""
+    before = warehouse_copy(spark, data_dir)
+    loaded = salaries.load_salaries(spark, table_path(data_dir, "payroll"), before.location, season)
+    entries, old_salary = loaded.read("salary_entries"), "salary_eur AS old_salary_eur"
+    staged = (
+        loaded.read("stg_player")
+        .join(before.read("stg_player").selectExpr("player_name", old_salary), "player_name")
+        .join(entries.where(F.col("season") == season.label).select("player_name", "entry_id"), "player_name", "left")
+        .withColumns({"table_name": F.lit("stg_player"), **dict.fromkeys(FACT_KEY, F.expr("bigint(NULL)"))})
+    )
+    facts = (
+        with_earlier_values(loaded.read("fact_player"), before.read("fact_player"), old_salary)
+        .join(loaded.read("dim_player"), "player_id", "left")
+        .join(entries.select("player_id", "season_id", "entry_id"), ["player_id", "season_id"], "left")
+        .withColumn("table_name", F.lit("fact_player"))
+    )
+    columns = ["table_name", "player_name", *FACT_KEY, "old_salary_eur", "salary_eur", "entry_id"]
+    return staged.select(columns).union(facts.select(columns))
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str, season: Season = CURRENT_SEASON) -> DataFrame:
     """Stop a load midway and restart it, counting the rows that readers see before, between and after."""
     location = warehouse_copy(spark, data_dir).location
@@ -64,21 +102,19 @@ def roll_back_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the club dimension with the batch's unknown clubs added."""
     clubs = merge.insert_new_clubs(read_table(spark, data_dir, "dim_club"), dedupe_players(spark, data_dir))
-    publish_alone(clubs.drop("is_new"), "dim_club")
-    return clubs.select("club_name", "club_id", "is_new")
+    return publish_merge(clubs, "dim_club", "is_new").select("club_name", "club_id", "is_new")
 
 
 def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return staging with the batch merged in by name, and what happened to each row."""
     staging = merge.upsert_staging(read_table(spark, data_dir, "stg_player"), dedupe_players(spark, data_dir))
-    publish_alone(staging.drop("outcome"), "stg_player")
-    return staging
+    return publish_merge(staging, "stg_player", "outcome")
 
 
 def upsert_player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the player dimension with staging merged in, and what happened to each row."""
     players = merge.upsert_players(*read_tables(spark, data_dir, "dim_player", "stg_player"))
-    publish_alone(players.drop("outcome"), "dim_player")
+    players = publish_merge(players, "dim_player", "outcome")
     return players.select("player_name", "player_id", *PLAYER_ATTRIBUTES, "outcome")
 
 

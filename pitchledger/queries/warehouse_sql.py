@@ -139,3 +139,19 @@ RECORD_COUNTS = """
 SELECT club_id, season_id, count(*) AS facts, count(player_name) AS analysed,
     count(player_name) FILTER (market_value_eur > 0) AS modelled
 FROM fact_player LEFT JOIN dim_player USING (player_id) GROUP BY club_id, season_id"""
+
+SALARIES_BEFORE_AND_AFTER = """
+WITH winners AS (
+    SELECT * FROM payroll WHERE salary_eur <> 0
+    QUALIFY row_number() OVER (PARTITION BY player_name, season ORDER BY reported_at DESC, entry_id DESC) = 1
+)
+SELECT 'stg_player' AS table_name, s.player_name, NULL::BIGINT AS player_id, NULL::BIGINT AS club_id,
+    NULL::BIGINT AS season_id, s.salary_eur AS old_salary_eur, coalesce(w.salary_eur, s.salary_eur) AS salary_eur,
+    w.entry_id
+FROM stg_player s LEFT JOIN winners w ON w.player_name = s.player_name AND w.season = '2025-2026'
+UNION ALL
+SELECT 'fact_player', p.player_name, f.player_id, f.club_id, f.season_id, f.salary_eur,
+    coalesce(w.salary_eur, f.salary_eur), w.entry_id
+FROM fact_player f LEFT JOIN dim_player p USING (player_id) LEFT JOIN dim_season d USING (season_id)
+    LEFT JOIN winners w ON w.player_name = p.player_name AND w.season = d.season
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.config import ScrapeSettings
 from pitchledger.plans.ingest import Crawl
 from pitchledger.plans.warehouse import create_warehouse
-from pitchledger.sources.scratch import scratch_folder
+from pitchledger.sources.scratch import materialize, scratch_folder
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_tables, table_path
 
@@ -21,10 +21,11 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Snapshot:
     return create_warehouse(spark, scratch_folder(spark, "warehouse"), data_dir)
 
 
-def publish_alone(rows: DataFrame, name: str) -> Snapshot:
-    """Publish ``rows`` as the only table of a new location."""
-    spark = rows.sparkSession
-    return Snapshot.open(spark, scratch_folder(spark, name)).replace(name, rows).publish()
+def publish_merge(merged: DataFrame, name: str, report: str) -> DataFrame:
+    """Compute a merge once, publish it without the column ``report`` at a new location, and return it whole."""
+    spark, merged = merged.sparkSession, materialize(merged, "merge")
+    Snapshot.open(spark, scratch_folder(spark, name)).replace(name, merged.drop(report)).publish()
+    return merged
 
 
 def stored_crawl(spark: SparkSession, data_dir: str, settings: ScrapeSettings) -> Crawl:

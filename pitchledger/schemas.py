@@ -102,6 +102,15 @@ TABLES = {
         [*_integers("run_id"), StructField("scraped_at", TimestampType()), *_integers(*LISTING_ORDER), *PLAYER_RECORD]
     ),
     "backup_lines": StructType([*_texts("file_name"), *_integers("line_no"), *_texts("line_text")]),
+    "backup_files": StructType([*_texts("file_name"), StructField("taken_at", TimestampType())]),
+    "payroll": StructType(
+        [
+            *_integers("entry_id"),
+            StructField("reported_at", TimestampType()),
+            *_texts("player_name", "season"),
+            *_integers("salary_eur"),
+        ]
+    ),
     "stg_player": StructType(_from_record(*STAGING_COLUMNS)),
     "dim_club": StructType([*_integers("club_id"), *_texts("club_name")]),
     "dim_season": StructType([*_integers("season_id"), *_texts("season")]),

@@ -38,8 +38,13 @@ def write_backup(records: DataFrame, location: str) -> str:
 
 
 def read_backup(spark: SparkSession, location: str) -> DataFrame:
-    """The records in the current backup. Null and empty text were written alike, and both come back null."""
-    return spark.read.schema(PLAYER_RECORD).options(**_CSV_DIALECT, multiLine=True).csv(current_folder(spark, location))
+    """The records in the current backup at ``location``, or in the ``.csv`` files that lie directly in that folder.
+
+    Null and empty text were written alike, and both come back null.
+    """
+    loose_files = files.join_path(location, "*.csv")
+    path = loose_files if files.has_files(spark, loose_files) else current_folder(spark, location)
+    return spark.read.schema(PLAYER_RECORD).options(**_CSV_DIALECT, multiLine=True).csv(path)
 
 
 def write_by_season(rows: DataFrame, location: str) -> str:

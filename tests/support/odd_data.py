@@ -70,7 +70,10 @@ DAYS = ["23 días", "23 DIAS", "1 día", "1.024 días", "? días", "<b>1</b> 2 d
 
 def odd_tables(seed=1):
     rng = random.Random(seed)
-    return {**_warehouse(rng), **_runs(rng), **_crawl(rng), "backup_lines": _backup_lines(rng)}
+    tables = {**_warehouse(rng), **_runs(rng), **_crawl(rng), "backup_lines": _backup_lines(rng)}
+    days_taken = {"0.csv": 9, "1.csv": 3, "2.csv": 3, "lost.csv": 1, "3.csv": 2}
+    files = [{"file_name": name, "taken_at": datetime(2025, 9, day)} for name, day in days_taken.items()]
+    return {**tables, "backup_files": files, "payroll": _payroll(rng)}
 
 
 def _record(rng, **fixed):
@@ -136,6 +139,20 @@ def _runs(rng):
     return {"scraped_players": _with_repeats(rng, run(70)), "player_snapshots": _with_repeats(rng, snapshots)}
 
 
+def _payroll(rng):
+    entries = [
+        {
+            "entry_id": number,
+            "reported_at": datetime(2026, 1, rng.randint(1, 3)),
+            "player_name": rng.choice([*NAMES, None, "Sin identificar"]),
+            "season": rng.choice(["2025-2026", "2025-2026", "2024-2025", "2026-2027", "25/26", " 2025-2026", None]),
+            "salary_eur": rng.choice([None, 0, -1, 900_000, 1000 + number]),
+        }
+        for number in range(400)
+    ]
+    return _with_repeats(rng, entries)
+
+
 def _backup_lines(rng):
     def line():
         values = ["" if value is None else str(value) for value in _record(rng).values()]
@@ -166,7 +183,7 @@ def _backup_lines(rng):
         return rng.choice([text] * 8 + ["", text[:40]])
 
     lines = [
-        {"file_name": f"{number % 2}.csv", "line_no": number // 2 + 1, "line_text": line()} for number in range(600)
+        {"file_name": f"{number % 6}.csv", "line_no": number // 6 + 1, "line_text": line()} for number in range(600)
     ]
     return _with_repeats(rng, lines)
 

@@ -1,7 +1,11 @@
 """Restoring backup lines in plain Python, one character at a time."""
 
+from datetime import datetime
+
 from pitchledger.schemas import PLAYER_RECORD
 from tests.support.plain_pages import calendar_date, integer
+from tests.support.plain_warehouse import PlainWarehouse
+from tests.support.tables import read_rows
 
 
 def split_line(line):
@@ -52,3 +56,18 @@ def restore(lines):
             else:
                 bad.append(key | {"line_text": text, "reason": outcome})
     return good, bad
+
+
+def as_read_back(records):
+    """The records that a CSV backup can give to a load."""
+    nulled = [{name: None if value == "" else value for name, value in row.items()} for row in records]
+    return [row for row in nulled if row["player_name"] and row["club_name"]]
+
+
+def rebuild(data_dir):
+    taken = {row["file_name"]: row["taken_at"] for row in read_rows(data_dir, "backup_files")}
+    records = [
+        dict(row, run_id=taken.get(row["file_name"], datetime.min), club_pos=row["file_name"], row_pos=row["line_no"])
+        for row in restore(read_rows(data_dir, "backup_lines"))[0]
+    ]
+    return PlainWarehouse([], [], [], [], []).replay(records)

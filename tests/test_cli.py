@@ -16,10 +16,14 @@ def test_a_warehouse_is_built_loaded_and_queried_from_the_command_line(spark, ti
     with pytest.raises(SystemExit, match="season 2025-2026 is not in dim_season"):
         run("load", *batch)
     run("load", *batch, "--season", "2030-2031")
+    assert run("load-salaries", "--payroll", f"{tiny_data_dir}/payroll.parquet")["unmatched_salaries"] > 0
     facts = run("metrics")["facts_analysed"]
     assert 0 < run("value", "--trees", "2", "--skip-cross-validation")["valuation"]["rows_modelled"] <= facts
     assert spark.read.parquet(run("export", "--output", f"{tmp_path}/export")["folder"]).count() == facts
 
+    main(["report", "--warehouse", f"{tmp_path}/warehouse"])
+    assert "minutes_played" in capsys.readouterr().out
+
     main(["query", "--name", "attacking_rates", "--data", f"{tmp_path}/warehouse", "--save", f"{tmp_path}/rates"])
     assert spark.read.parquet(f"{tmp_path}/rates").count() == facts
 

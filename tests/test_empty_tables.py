@@ -16,7 +16,8 @@ FIXED_ROWS = {
     "feature_importances": 8,
     "tune_forest_depth": 3,
 }
-NEED_NO_ROWS = [query for name, query in QUERIES.items() if name != "stream_value_scoring"]
+NEED_A_MODEL = ["stream_value_scoring", "report_from_saved_model"]
+NEED_NO_ROWS = [query for name, query in QUERIES.items() if name not in NEED_A_MODEL]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,7 @@ def test_query_runs_on_empty_tables(results, query):
     assert len(results[query].result()) == FIXED_ROWS.get(query.__name__, 0)
 
 
-def test_scoring_refuses_to_start_without_training_rows(spark, empty_data_dir):
+@pytest.mark.parametrize("name", NEED_A_MODEL)
+def test_scoring_refuses_to_start_without_training_rows(spark, empty_data_dir, name):
     with pytest.raises(ValueError, match="no valued facts"):
-        QUERIES["stream_value_scoring"](spark, empty_data_dir)
+        QUERIES[name](spark, empty_data_dir)

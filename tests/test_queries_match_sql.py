@@ -33,6 +33,7 @@ RESTATED = {
     records.departed_players: records_sql.DEPARTED_PLAYERS,
     records.player_identity_groups: records_sql.IDENTITY_GROUPS,
     warehouse.replay_scrape_runs: warehouse_sql.SEASON_FACTS_AFTER_REPLAY,
+    warehouse.load_salaries: warehouse_sql.SALARIES_BEFORE_AND_AFTER,
     warehouse.resume_stopped_load: warehouse_sql.ROW_COUNTS_AROUND_STOPPED_LOAD,
     warehouse.upsert_staging: warehouse_sql.STAGING_AFTER_LOAD,
     warehouse.upsert_facts: warehouse_sql.FACTS_FROM_STAGING,
