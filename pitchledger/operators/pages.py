@@ -63,8 +63,10 @@ def page_contents(pages: DataFrame, *kinds: str, keep_others: bool = False) -> D
 
     ``content`` has the fields of ``layouts.CONTENT``; those of other kinds of page are null. With ``keep_others``,
     all other fetches stay too, unparsed. Most outdated copies are skipped, but not all: reduce the content to what
-    is needed, then apply ``current_pages``.
+    is needed, then apply ``current_pages``. Of a log that is stored in ``kind=`` folders, only the wanted are read.
     """
+    if "kind" in pages.columns and not keep_others:
+        pages = pages.where(F.col("kind").isin(*kinds))
     fetches = pages.select("url", *FETCH_ORDER, urls.page_kind(F.col("url")).alias("kind"), "html")
     is_wanted = F.col("kind").isin(*kinds)
     if not keep_others:

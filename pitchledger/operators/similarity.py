@@ -15,7 +15,7 @@ from pitchledger.operators.cells import Cells, split_into_cells
 from pitchledger.operators.features import FEATURES, LABEL, model_features
 from pitchledger.operators.grouping import attach_summary, top_per_group
 from pitchledger.schemas import FACT_KEY
-from pitchledger.sources.scratch import materialize
+from pitchledger.sources.scratch import checkpoint, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPOT = ["root", *FEATURES]
 _SEEKER = [*FACT_KEY, LABEL]
 _CANDIDATE = {"player_id": "other_player_id", "club_id": "other_club_id", LABEL: "other_value_eur"}
+_VISITS_PER_SHARE = 100_000
 _QUERIES_AT_ONCE = 512
 _ROUNDING_SLACK = 1e-9
 
@@ -96,13 +97,20 @@ def _search_cells(visits: DataFrame, cells: Cells, count: int) -> DataFrame:
         nearest = pa.chunked_array([_nearest(block, candidates, scales, count) for block in blocks])
         return queries.append_column("nearest", nearest)
 
-    visits = visits.select("cell", *_SEEKER, *_SPOT, "radius")
+    visits = checkpoint(visits.select("cell", *_SEEKER, *_SPOT, "radius"))
+    # The visits to a busy cell are dealt into shares, each of which gets its own copy of the cell's points.
+    busy = visits.groupBy("cell").agg(F.count("*").alias("visits")).where(F.col("visits") > _VISITS_PER_SHARE)
+    shares = F.coalesce(F.ceil(F.col("visits") / _VISITS_PER_SHARE), F.lit(1))
+    visits, points = (attach_summary(rows, busy, ["cell"], "visits", "left") for rows in (visits, cells.points))
+    visits = visits.withColumn("share", F.pmod(F.xxhash64(*FACT_KEY), shares)).drop("visits")
+    points = points.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     # Both sides of a cogroup need columns of their own, or Spark prunes one side's away.
-    renamed = {**{name: f"other_{name}" for name in ("cell", *scales)}, **_CANDIDATE}
-    candidates = cells.points.select(*renamed).withColumnsRenamed(renamed)
+    renamed = {**{name: f"other_{name}" for name in ("cell", "share", *scales)}, **_CANDIDATE}
+    candidates = points.select(*renamed).withColumnsRenamed(renamed)
     fields = ", ".join(f"{name} bigint" for name in _CANDIDATE.values())
     schema = f"{visits.schema.toNullable().toDDL()}, nearest array<struct<distance double, {fields}>>"
-    return visits.groupBy("cell").cogroup(candidates.groupBy("other_cell")).applyInArrow(search, schema)
+    by_share = visits.groupBy("cell", "share").cogroup(candidates.groupBy("other_cell", "other_share"))
+    return by_share.applyInArrow(search, schema).drop("share")
 
 
 def _nearest(queries: pa.Table, candidates: pa.Table, scales: Mapping[str, float], count: int) -> pa.ListArray:

@@ -5,16 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pitchledger.config import CURRENT_SEASON
+from pitchledger.functions.urls import page_kind
 from pitchledger.operators import grouping, merge
-from pitchledger.operators.batch_checks import departed_players
+from pitchledger.operators.batch_checks import departed_players, resolve_record_keys
+from pitchledger.operators.features import FEATURES
 from pitchledger.operators.metrics import update_metrics
+from pitchledger.operators.similarity import similar_players
 from pitchledger.operators.star import facts_with_players, named_facts
 from pitchledger.queries import metrics, metrics_sql, pages, records, records_sql, reports, reports_sql, valuation
 from pitchledger.schemas import MEASURES
-from pitchledger.sources.tables import read_tables
+from pitchledger.sources.tables import read_table, read_tables
 from tests.support.tables import assert_same_rows, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.shuffle.partitions": 32,
+}
 
 
 def final_plan(result):
@@ -58,12 +67,7 @@ def test_ranks_are_exact_for_ties_close_values_and_both_signs(spark):
 
 
 def test_a_hot_club_is_split_when_dimensions_are_too_large_to_broadcast(spark, sql_settings):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.shuffle.partitions": 32,
-    }
-    sql_settings(NO_BROADCAST | small_partitions)
+    sql_settings(NO_BROADCAST | SMALL_PARTITIONS)
     rows = spark.range(0, 300_000, 1, 8).selectExpr(
         "id AS player_id", "if(id % 3 = 0, 0, id % 1000) AS club_id", "0L AS season_id"
     )
@@ -81,6 +85,28 @@ def test_a_hot_club_is_split_when_dimensions_are_too_large_to_broadcast(spark, s
         assert re.search(r"Join\(skew=true\) \[club_", final_plan(joined))
 
 
+def test_unknown_players_of_a_hot_club_are_split_when_keys_are_resolved(spark, sql_settings):
+    sql_settings(NO_BROADCAST | SMALL_PARTITIONS)
+    numbers = spark.range(0, 150_000, 1, 8)
+    batch = numbers.selectExpr("string(id) AS player_name", "string(if(id % 3 = 0, 0, id % 1000)) AS club_name")
+    players = numbers.where("id % 3 > 0").selectExpr("id AS player_id", "string(id) AS player_name")
+    clubs = spark.range(1000).selectExpr("id AS club_id", "string(id) AS club_name")
+    seasons = spark.range(1).selectExpr("id AS season_id", "'2025-2026' AS season")
+    facts = numbers.selectExpr("id AS player_id", "id % 1000 AS club_id", "id % 2 AS season_id")
+    plan = final_plan(resolve_record_keys(batch, players, clubs, seasons, facts, CURRENT_SEASON))
+    assert re.search(r"Join\(skew=true\) \[club_name", plan) and re.search(r"Join\(skew=true\) \[player_id", plan)
+
+
+def test_a_crowd_of_equal_players_is_split(spark, sql_settings):
+    sql_settings(NO_BROADCAST | SMALL_PARTITIONS)
+    features = (f"if(id % 3 = 0, 0, id % 100) AS {name}" for name in FEATURES)
+    facts = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id AS player_id", "id AS club_id", "0L AS season_id", "id + 1 AS market_value_eur", *features
+    )
+    players = spark.range(30_000).selectExpr("id AS player_id", "'Pivote' AS main_position")
+    assert re.search(r"Join\(skew=true\) \[root", final_plan(similar_players(facts, players)))
+
+
 @pytest.mark.parametrize(
     "query",
     [records.dedupe_players, reports.top_producers_by_position, reports.bargain_shortlist, reports.club_dependency],
@@ -103,6 +129,14 @@ def test_html_is_parsed_where_it_is_read_once_the_input_fills_the_cores(spark, d
     assert "Exchange" not in plan.split("MapInArrow")[1]
 
 
+def test_only_the_wanted_folders_of_a_log_stored_by_kind_are_read(spark, tiny_data_dir, tmp_path):
+    log = read_table(spark, tiny_data_dir, "stored_pages").withColumn("kind", page_kind(F.col("url")))
+    log.write.partitionBy("kind").parquet(f"{tmp_path}/stored_pages.parquet")
+    profiles = pages.extract_profiles(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*= profil", final_plan(profiles))
+    assert_same_rows(profiles, pages.extract_profiles(spark, tiny_data_dir))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_data_dir, sql_settings):
     sql_settings({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(valuation.split_train_test(spark, tiny_data_dir))
