@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,8 @@ from pitchledger.sources.scratch import checkpoint, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEVELS_PER_TABLE = 8
+# About the most edges that a task holds in memory.
+_EDGES_AT_ONCE = 100_000
 
 
 def steps_to_targets(edges: DataFrame, is_target: Callable[[Column], Column]) -> DataFrame:
@@ -53,11 +56,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["left"].dataType.simpleString()
     merges = []
     for number in itertools.count():
-        ranked = edges.where("left != right").selectExpr(
+        edges = checkpoint(edges.where("left != right"))
+        # The more edges meet in a task, the more a pass merges, so the shrinking graph gets fewer and fewer tasks.
+        tasks = math.ceil(max(edges.count(), 1) / _EDGES_AT_ONCE)
+        ranked = edges.coalesce(tasks).selectExpr(
             "left", "right", f"xxhash64({number}, left) AS left_rank", f"xxhash64({number}, right) AS right_rank"
         )
         stars = checkpoint(ranked.mapInArrow(_stars, f"node {node_type}, hub {node_type}, hub_rank bigint"))
-        if merges and stars.isEmpty():
+        if tasks == 1:
             break
         merged = stars.groupBy("node").agg(F.min(F.struct("hub_rank", "hub"))["hub"].alias("component"))
         merges.append(merged := checkpoint(merged))
@@ -68,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.selectExpr("node AS hub", "component AS right"), "hub")
             .select("left", "right")
         )
-    components = merges.pop()
+    components = stars.selectExpr("node", "hub AS component")
     for earlier in reversed(merges):
         later = components.selectExpr("node AS component", "component AS merged_into")
         components = earlier.join(later, "component", "left").selectExpr(
@@ -78,22 +84,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map-side combine: link each node straight to the lowest-ranked node that the same batch connects it to."""
-    for batch in batches:
-        parents = {}
+    """Map-side combine: link each node straight to the lowest-ranked node that the edges in hand connect it to."""
+    for first in batches:
+        parents, held = {}, 0
 
         def hub_of(node: tuple) -> tuple:
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = node = parents[parent]
             return node
 
-        for left, right, left_rank, right_rank in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted([hub_of((left_rank, left)), hub_of((right_rank, right))])
-            parents[high] = low
+        for batch in itertools.chain([first], batches):
+            for left, right, left_rank, right_rank in zip(*(column.to_pylist() for column in batch.columns)):
+                low, high = sorted([hub_of((left_rank, left)), hub_of((right_rank, right))])
+                parents[high] = low
+            if (held := held + len(batch)) >= _EDGES_AT_ONCE:
+                break
         if parents:
             hub_ranks, hubs = zip(*map(hub_of, list(parents)))
             nodes = [node for _, node in parents]
-            node_type = batch["left"].type
+            node_type = first["left"].type
             yield pa.record_batch(
                 [pa.array(nodes, node_type), pa.array(hubs, node_type), pa.array(hub_ranks, pa.int64())],
                 names=["node", "hub", "hub_rank"],
