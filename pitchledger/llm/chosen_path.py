@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import uniform_draw
+from pitchledger.llm.frames import possibly_among, uniform_draw
 from pitchledger.llm.words import bounds_of, hash_columns, owners, ranges, runs_of, scramble
 from pitchledger.operators.grouping import attach_summary
 from pitchledger.sources.scratch import materialize
@@ -96,11 +96,16 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
     small, whole = [], []
     for rounds_left in reversed(range(search.rounds)):
         members = _split(descending, search)
-        buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("hub")).where("size > 1")
-        members = materialize(attach_summary(members, buckets, ["path"], "size"), "buckets")
-        small.append(members.where(F.col("size") <= search.bucket_limit))
-        large = members.where(F.col("size") > search.bucket_limit)
-        if not rounds_left or large.isEmpty():
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
+        buckets = materialize(buckets.where("size > 1"), "buckets")
+        # Most sets are alone in their buckets, and are dropped here rather than shuffled to find that out.
+        members = materialize(possibly_among(members, buckets, "path"), "bucket-members")
+        is_small = F.col("size") <= search.bucket_limit
+        small.append(members.join(buckets.where(is_small), "path", "left_semi"))
+        if buckets.where(~is_small).isEmpty():
+            break
+        large = attach_summary(members, buckets.where(~is_small), ["path"], "size")
+        if not rounds_left:
             whole.append(large.select("node", "hub"))
             break
         large = attach_summary(large, _densities(large, sets), ["path"], "members")

@@ -67,31 +67,31 @@ def other_columns(documents: DataFrame) -> Column:
     return F.struct(*others).cast("string")
 
 
-def id_filter(rows: DataFrame) -> DataFrame:
-    """A bit map of fixed size in which the bit of every ``doc_id`` of ``rows`` is set."""
-    word, bit = _filter_place()
+def id_filter(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """A bit map of fixed size in which the bit of every id of ``rows`` is set."""
+    word, bit = _filter_place(id_column)
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     return materialize(rows.groupBy(word.alias("word")).agg(bits.alias("bits")), "id-filter")
 
 
-def with_filter_flag(documents: DataFrame, bit_map: DataFrame, flag: str) -> DataFrame:
-    """Flag, without a shuffle, every row whose ``doc_id`` went into an ``id_filter``, and by chance some others."""
-    word, bit = _filter_place()
-    key = unused_name(documents, "filter_word")
-    joined = documents.join(F.broadcast(bit_map.toDF(key, flag)), word == F.col(key), "left").drop(key)
+def with_filter_flag(rows: DataFrame, bit_map: DataFrame, flag: str, id_column: str = "doc_id") -> DataFrame:
+    """Flag, without a shuffle, every row whose id went into an ``id_filter``, and by chance some others."""
+    word, bit = _filter_place(id_column)
+    key = unused_name(rows, "filter_word")
+    joined = rows.join(F.broadcast(bit_map.toDF(key, flag)), word == F.col(key), "left").drop(key)
     return joined.withColumn(flag, F.getbit(flag, bit).eqNullSafe(1))
 
 
-def _filter_place() -> tuple[Column, Column]:
-    # As text, an id hashes alike in tables that store it with different widths.
-    hashed = F.xxhash64(F.col("doc_id").cast("string"))
-    return F.pmod(hashed, F.lit(FILTER_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+def possibly_among(rows: DataFrame, others: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Thin out rows before a join to ``others`` by an id, so that few are shuffled in vain."""
+    flag = unused_name(rows, "flagged")
+    return with_filter_flag(rows, id_filter(others, id_column), flag, id_column).where(flag).drop(flag)
 
 
-def possibly_among(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """Thin out documents before a join to ``rows`` by ``doc_id``, so that few texts are shuffled in vain."""
-    flag = unused_name(documents, "flagged")
-    return with_filter_flag(documents, id_filter(rows), flag).where(flag).drop(flag)
+def _filter_place(id_column: str) -> tuple[Column, Column]:
+    # As text, an id hashes alike in tables that store it with different widths.
+    hashed = F.xxhash64(F.col(id_column).cast("string"))
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
 
 
 def sample_by_label(examples: DataFrame, label: str, label_bytes: int, total_bytes: int) -> dict[Any, list[str]]:
