@@ -47,7 +47,8 @@ def similar_players(facts: DataFrame, dim_player: DataFrame, count: int = 5, cel
     # right there, and since ties go to the smallest ids, only the head of such a crowd is anyone's candidate.
     crowds = rows.where("in_crowd")
     heads = materialize(_crowd_heads(crowds, count), "crowd-heads")
-    at_same_spot = crowds.join(heads.select(*_SPOT, *_CANDIDATE).withColumnsRenamed(_CANDIDATE), _SPOT)
+    offered = heads.select(*_SPOT, "crowd", *_CANDIDATE).withColumnsRenamed(_CANDIDATE)
+    at_same_spot = attach_summary(crowds.drop("crowd"), offered, _SPOT, size="crowd")
     at_same_spot = at_same_spot.where("player_id != other_player_id").withColumn("distance", F.lit(0.0))
 
     found = _search(split_into_cells(rows.where("NOT in_crowd").union(heads), scales, cell_rows), count)
@@ -66,7 +67,7 @@ def _flag_crowds(rows: DataFrame, count: int) -> DataFrame:
     players = F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(player_id), 64)))) AS players")
     spots = rows.groupBy(*_SPOT).agg(players, F.count("*").alias("crowd"))
     flagged = attach_summary(rows, spots.where(f"players > {count}"), _SPOT, size="crowd", how="left")
-    return materialize(flagged.selectExpr(*rows.columns, "crowd IS NOT NULL AS in_crowd"), "features")
+    return materialize(flagged.selectExpr(*rows.columns, "crowd", "crowd IS NOT NULL AS in_crowd"), "features")
 
 
 def _crowd_heads(crowds: DataFrame, count: int) -> DataFrame:

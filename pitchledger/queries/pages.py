@@ -9,11 +9,11 @@ from pitchledger.operators import crawl, extract, market_reports, records
 from pitchledger.operators.pages import page_index
 from pitchledger.plans.ingest import scrape_records
 from pitchledger.queries.workspace import stored_crawl
-from pitchledger.sources.tables import read_table, read_tables
+from pitchledger.sources.tables import read_as, read_table, read_tables, table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_pages")
+    return read_as(spark, table_path(data_dir, "stored_pages"), "stored_pages")
 
 
 def scan_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,17 @@ def test_unknown_players_of_a_hot_club_are_split_when_keys_are_resolved(spark, s
     assert re.search(r"Join\(skew=true\) \[club_name", plan) and re.search(r"Join\(skew=true\) \[player_id", plan)
 
 
-def test_a_crowd_of_equal_players_is_split(spark, sql_settings):
-    sql_settings(NO_BROADCAST | SMALL_PARTITIONS)
+def test_a_large_crowd_of_equal_players_is_not_shuffled_by_its_spot(spark, sql_settings, monkeypatch):
+    sql_settings(NO_BROADCAST)
+    monkeypatch.setattr(grouping, "BROADCAST_GROUPS", 100)
     features = (f"if(id % 3 = 0, 0, id % 100) AS {name}" for name in FEATURES)
-    facts = spark.range(0, 30_000, 1, 8).selectExpr(
+    facts = spark.range(3000).selectExpr(
         "id AS player_id", "id AS club_id", "0L AS season_id", "id + 1 AS market_value_eur", *features
     )
-    players = spark.range(30_000).selectExpr("id AS player_id", "'Pivote' AS main_position")
-    assert re.search(r"Join\(skew=true\) \[root", final_plan(similar_players(facts, players)))
+    players = spark.range(3000).selectExpr("id AS player_id", "'Pivote' AS main_position")
+    plan = final_plan(similar_players(facts, players))
+    joins = set(re.findall(r"(\w+)Join \[coalesce\(root.*?, (Inner|LeftAnti)", plan))
+    assert joins == {("BroadcastHash", "Inner"), ("BroadcastHash", "LeftAnti"), ("SortMerge", "Inner")}
 
 
 @pytest.mark.parametrize(
