@@ -92,14 +92,12 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """
     sets = sets.select("node", "sketch")
     roots = hash_columns([np.array([search.seed], np.uint64), np.arange(search.runs(), dtype=np.uint64)])
-    descending = sets.withColumn("paths", F.lit(roots.view(np.int64)))
+    members = _split(sets.withColumn("paths", F.lit(roots.view(np.int64))), search)
+    buckets = _shared_buckets(members)
+    # Most sets are alone in their first buckets, and are dropped here rather than shuffled to find that out.
+    members = materialize(possibly_among(members, buckets, "path"), "bucket-members")
     small, whole = [], []
     for rounds_left in reversed(range(search.rounds)):
-        members = _split(descending, search)
-        buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
-        buckets = materialize(buckets.where("size > 1"), "buckets")
-        # Most sets are alone in their buckets, and are dropped here rather than shuffled to find that out.
-        members = materialize(possibly_among(members, buckets, "path"), "bucket-members")
         is_small = F.col("size") <= search.bucket_limit
         small.append(members.join(buckets.where(is_small), "path", "left_semi"))
         if buckets.where(~is_small).isEmpty():
@@ -113,7 +111,9 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
         whole.append(large.where(dense).select("node", "hub"))
         if large.where(~dense).isEmpty():
             break
-        descending = large.where(~dense).groupBy("node").agg(F.collect_list("path").alias("paths")).join(sets, "node")
+        descending = large.where(~dense).select("node", F.array("path").alias("paths")).join(sets, "node")
+        members = materialize(_split(descending, search), "bucket-members")
+        buckets = _shared_buckets(members)
     compared = _brute_force(reduce(DataFrame.union, small), sets, search.min_shared_tokens())
     return reduce(DataFrame.union, whole, compared).distinct()
 
@@ -149,6 +149,11 @@ def _split(sets: DataFrame, search: ChosenPath) -> DataFrame:
     return sets.mapInArrow(descend, "path long, node long")
 
 
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
+    return materialize(buckets.where("size > 1"), "buckets")
+
+
 def _densities(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Each bucket's average similarity, from a few members. It decides how, not whether, the bucket is compared."""
 
