@@ -39,21 +39,21 @@ class ChosenPath:
 
     ``recall`` is the chance of finding a pair of exactly ``threshold`` even if it has to last through every split.
     Closer pairs, and those that reach a small bucket sooner, are missed far less often. A bucket of more than
-    ``bucket_limit`` sets is split ``splits_per_round`` times before it is counted again, for at most ``rounds`` rounds.
+    ``bucket_limit`` sets is split ``splits_per_pass`` times before it is counted again, for at most ``passes`` passes.
     """
 
     threshold: float = 0.8
     recall: float = 0.99
     bucket_limit: int = 128
-    splits_per_round: int = 4
-    rounds: int = 3
+    splits_per_pass: int = 4
+    passes: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must be above 0 and at most 1, and the recall between 0 and 1")
-        if min(self.bucket_limit, self.splits_per_round, self.rounds) < 1:
-            raise ValueError("the bucket limit, the splits and the rounds must be at least 1")
+        if min(self.bucket_limit, self.splits_per_pass, self.passes) < 1:
+            raise ValueError("the bucket limit, the splits and the passes must be at least 1")
 
     def min_shared_tokens(self) -> int:
         """The tokens that a candidate pair must share. This test causes at most a hundredth of the misses allowed."""
@@ -64,7 +64,7 @@ class ChosenPath:
         similarity = np.arange(TOKENS + 1) / TOKENS
         children, one_more = divmod(1 / self.threshold, 1)
         survives = np.ones(TOKENS + 1)
-        for _ in range(self.rounds * self.splits_per_round):
+        for _ in range(self.passes * self.splits_per_pass):
             child_dies = 1 - similarity * survives
             survives = 1 - child_dies**children * (1 - one_more + one_more * child_dies)
         survives[: self.min_shared_tokens()] = 0
@@ -87,7 +87,7 @@ def sketches(elements: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """``(left, right)`` edges that connect, perhaps through others, the candidate pairs of ``(node, sketch)`` rows.
 
-    Small buckets are compared by brute force. A large bucket that is dense, or that the last round leaves, is connected
+    Small buckets are compared by brute force. A large bucket that is dense, or that the last pass leaves, is connected
     as a whole, which leaves it to the exact comparison. No bucket gives more edges than it has members.
     """
     sets = sets.select("node", "sketch")
@@ -97,13 +97,13 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
     # Most sets are alone in their first buckets, and are dropped here rather than shuffled to find that out.
     members = materialize(possibly_among(members, buckets, "path"), "bucket-members")
     small, whole = [], []
-    for rounds_left in reversed(range(search.rounds)):
+    for passes_left in reversed(range(search.passes)):
         is_small = F.col("size") <= search.bucket_limit
         small.append(members.join(buckets.where(is_small), "path", "left_semi"))
         if buckets.where(~is_small).isEmpty():
             break
         large = attach_summary(members, buckets.where(~is_small), ["path"], "size")
-        if not rounds_left:
+        if not passes_left:
             whole.append(large.select("node", "hub"))
             break
         large = attach_summary(large, _densities(large, sets), ["path"], "members")
@@ -131,14 +131,14 @@ def spanning_hubs(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 
 def _split(sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """Follow each set's ``paths`` down one round. A path's hash decides what it samples, so no set needs another."""
+    """Follow each set's ``paths`` down one pass. A path's hash decides what it samples, so no set needs another."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = _token_matrix(batch["sketch"])
             paths = batch["paths"].flatten().to_numpy().view(np.uint64)
             rows = batch["paths"].value_parent_indices().to_numpy()
-            for _ in range(search.splits_per_round):
+            for _ in range(search.splits_per_pass):
                 children = (1 / search.threshold + paths / 2.0**64).astype(np.int64)
                 parents = owners(bounds_of(children))
                 draws = scramble(paths[parents] + ranges(np.zeros_like(children), children).view(np.uint64))

@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical once every run of ASCII white space is one space. Documents are grouped by
 length, those that share a length by the hash of a prefix, and only those that still have company are read again for a
-SHA-256 digest of the whole text. The rounds shuffle a few numbers per document, never a text.
+SHA-256 digest of the whole text. The passes shuffle a few numbers per document, never a text.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ _SENTENCE_END = re.compile(r"[.!?](?<=\w\w.)\s+|\n+")
 _SCORED_BYTES_AT_ONCE = 8 << 20
 # Until labels say otherwise, a worst word on the margin of the toxic side scores 0.95, and one on the other 0.05.
 _PLAIN_CURVE = (3.0, 0.0, 0.0)
-_MINING_ROUNDS = 5
+_MINING_PASSES = 5
 
 
 class ToxicityModel(NamedTuple):
@@ -104,9 +104,9 @@ def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: int, co
     if not len(witnesses):
         return model
     witnesses = witnesses[np.argsort(-in_toxic[witnesses], kind="stable")]
-    # Most clean words are far from any insult. Each round adds those that violate the margin most.
+    # Most clean words are far from any insult. Each pass adds those that violate the margin most.
     rivals = np.argsort(-in_clean, kind="stable")[: min(landmarks, np.count_nonzero(in_clean))]
-    for _ in range(_MINING_ROUNDS):
+    for _ in range(_MINING_PASSES):
         chosen = np.unique(np.append(witnesses[: landmarks // 2], rivals)[:landmarks])
         labels = np.repeat([1, -1], [len(witnesses), len(rivals)])
         costs = cost * np.sqrt(np.append(in_toxic[witnesses], in_clean[rivals]))

@@ -66,8 +66,8 @@ def test_pairs_at_the_threshold_reach_the_target_recall_and_distant_ones_are_no_
     close, distant = elements[:pairs], elements[pairs:]
     members = np.block([[close[:, :90], close[:, 10:100]], [distant[:, :90], distant[:, 60:]]])
     table = pa.table({"node": range(4 * pairs), "sketch": sketches(members.ravel(), np.arange(4 * pairs + 1) * 90)})
-    # With buckets of one and a single round, a pair has to last through every split.
-    search = ChosenPath(recall=0.9, bucket_limit=1, splits_per_round=12, rounds=1)
+    # With buckets of one and a single pass, a pair has to last through every split.
+    search = ChosenPath(recall=0.9, bucket_limit=1, splits_per_pass=12, passes=1)
     edges = candidate_edges(spark.createDataFrame(table), search).where("left != right").collect()
     assert all(left // 2 == right // 2 < pairs for left, right in edges)
     assert 0.88 < len(edges) / pairs < 0.97
