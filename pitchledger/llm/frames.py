@@ -99,28 +99,52 @@ def sample_by_label(examples: DataFrame, label: str, label_bytes: int, total_byt
 
     A label gets ``label_bytes`` of text, or its equal share of ``total_bytes`` if that is less, plus at most one text.
     """
-    texts = examples.select(F.col(label).alias("label"), "text", F.octet_length("text").alias("bytes"))
+    texts = examples.select(F.col(label).alias("label"), *_text_keys(), "text")
+    return _texts_by_label(_fill_shares(texts, label, label_bytes, total_bytes))
+
+
+def sample_by_label_table(
+    documents: DataFrame, labels: DataFrame, label: str, label_bytes: int, total_bytes: int
+) -> dict[Any, list[str]]:
+    """``sample_by_label`` of the documents joined to ``labels`` by ``doc_id``.
+
+    The sample is chosen from sizes and hashes alone, so only the texts in it are shuffled.
+    """
+    keys = documents.select("doc_id", *_text_keys()).join(labels.select("doc_id", label), "doc_id")
+    keys = materialize(keys.select(F.col(label).alias("label"), "draw", "bytes"), "sample-keys")
+    # Every chosen text starts at another byte of a share, so at most `total_bytes` rows are broadcast.
+    chosen = F.broadcast(_fill_shares(keys, label, label_bytes, total_bytes))
+    return _texts_by_label(documents.select(*_text_keys(), "text").join(chosen, ["draw", "bytes"]).distinct())
+
+
+def _text_keys() -> tuple[Column, Column]:
+    return uniform_draw(F.col("text")).alias("draw"), F.octet_length("text").alias("bytes")
+
+
+def _fill_shares(texts: DataFrame, label: str, label_bytes: int, total_bytes: int) -> DataFrame:
+    """The distinct ``(label, draw, bytes, ...)`` rows that fill each label's share, with the bytes ``before`` them."""
     texts = texts.where("label IS NOT NULL AND bytes > 0")
     # A label with a share under a kilobyte could not be learned.
     most_labels = total_bytes // 1024
     totals = texts.groupBy("label").agg(F.count("*"), F.sum("bytes")).limit(most_labels + 1).collect()
     if len(totals) > most_labels:
         raise ValueError(f"{label} has more than {most_labels} values, too many for a sample of {total_bytes} bytes")
-    if not totals:
-        return {}
-    share = min(label_bytes, total_bytes // len(totals))
+    share = min(label_bytes, total_bytes // max(len(totals), 1))
     # Thinning in the scan leaves each label about twice its share, so that no task sorts more than that.
     rates = [(value, max(2 * share / size, 32 / count)) for value, count, size in totals]
     rate_type = StructType([texts.schema["label"]]).add("rate", "double")
-    in_hash_order = Window.partitionBy("label").orderBy("draw", "text")
-    chosen = (
-        texts.join(F.broadcast(examples.sparkSession.createDataFrame(rates, rate_type)), "label")
-        .withColumn("draw", uniform_draw(F.col("text")))
+    in_hash_order = Window.partitionBy("label").orderBy(*texts.columns[1:])
+    return (
+        texts.join(F.broadcast(texts.sparkSession.createDataFrame(rates, rate_type)), "label")
         .where("draw < rate")
+        .drop("rate")
         .distinct()
         .withColumn("before", F.sum("bytes").over(in_hash_order) - F.col("bytes"))
         .where(F.col("before") < share)
     )
+
+
+def _texts_by_label(chosen: DataFrame) -> dict[Any, list[str]]:
     sample: dict[Any, list[str]] = {}
     for value, _, text in sorted(chosen.select("label", "before", "text").collect()):
         sample.setdefault(value, []).append(text)

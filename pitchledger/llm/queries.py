@@ -16,7 +16,6 @@ from pitchledger.llm.language_model import score_texts, train_language_model
 from pitchledger.llm.licenses import scan_licenses
 from pitchledger.llm.mixing import plan_mix, repeating_weights
 from pitchledger.llm.toxicity import score_toxicity, train_toxicity
-from pitchledger.sources.scratch import materialize
 from pitchledger.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -60,8 +59,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a classifier that a quarter of the labels is held out of."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    examples = _labelled(documents, labels.where(~_in_fold(2, 4)), "toxic")
-    scored = score_toxicity(documents, train_toxicity(materialize(examples, "toxicity-examples")))
+    training_labels = labels.where(~_in_fold(2, 4)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = score_toxicity(documents, train_toxicity(documents, labels=training_labels))
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", "predicted", "worst_word")
 
 

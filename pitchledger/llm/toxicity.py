@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import sample_by_label, text_function, with_fields
+from pitchledger.llm.frames import sample_by_label, sample_by_label_table, text_function, with_fields
 from pitchledger.llm.string_kernel import STRINGS, WIDTH, KernelSum, kernel_matrix
 from pitchledger.llm.words import (
     AT_PUNCTUATION,
@@ -63,16 +63,26 @@ class _Occurrences(NamedTuple):
 
 
 def train_toxicity(
-    examples: DataFrame, sample_bytes: int = 6 << 20, landmarks: int = 384, cost: float = 30.0
+    examples: DataFrame,
+    sample_bytes: int = 6 << 20,
+    landmarks: int = 384,
+    cost: float = 30.0,
+    labels: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit on the sentences of ``(text, toxic)`` rows, of which at most ``sample_bytes`` per label are sampled.
 
     A row may be one sentence or a whole document. All sentences of a clean row are clean. In a toxic row, those are
     toxic that hold the words which tell the labels apart best, and the rest are not used. Null labels are ignored.
     If no word is found in two toxic rows, the model calls nothing toxic. ``cost`` weighs errors against a wide margin.
+
+    Pass a separate table of ``(doc_id, toxic)`` as ``labels`` rather than joining it first, which would shuffle texts.
     """
-    labelled = examples.select("text", F.col("toxic").cast("boolean"))
-    sample = sample_by_label(labelled, "toxic", sample_bytes, 2 * sample_bytes)
+    toxic = F.col("toxic").cast("boolean")
+    sampling = ("toxic", sample_bytes, 2 * sample_bytes)
+    if labels is None:
+        sample = sample_by_label(examples.select("text", toxic), *sampling)
+    else:
+        sample = sample_by_label_table(examples, labels.select("doc_id", toxic), *sampling)
     return fit_sentences(sample.get(True, []), sample.get(False, []), landmarks, cost)
 
 

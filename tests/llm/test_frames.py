@@ -1,4 +1,7 @@
+import random
+
 from pitchledger.llm import frames
+from tests.llm.corpus import document, documents, numbered, prose
 
 
 def test_a_crowded_filter_keeps_every_wanted_id_whatever_its_width(spark, monkeypatch):
@@ -6,3 +9,16 @@ def test_a_crowded_filter_keeps_every_wanted_id_whatever_its_width(spark, monkey
     wanted = spark.range(0, 900, 10, 1).selectExpr("int(id) AS doc_id")
     kept = {doc_id for (doc_id,) in frames.possibly_among(spark.range(500).toDF("doc_id"), wanted).collect()}
     assert set(range(0, 500, 10)) < kept < set(range(500))
+
+
+def test_a_label_table_gives_the_sample_of_the_joined_rows(spark):
+    rng = random.Random(20)
+    texts = [prose(rng, rng.randint(1, 40)) for _ in range(300)]
+    rows = documents(spark, [*numbered([None, "", *texts, *texts[:100]]), document(None, "no id"), document(5, "twin")])
+    labels = spark.range(0, 450, 1, 1).selectExpr("int(id) AS doc_id", "nullif(id % 3, 2) AS kind")
+    sample = frames.sample_by_label_table(rows, labels, "kind", 2048, 4096)
+    assert sample == frames.sample_by_label(rows.join(labels, "doc_id"), "kind", 2048, 4096)
+    assert set(sample) == {0, 1}
+    for chosen in sample.values():
+        assert len(set(chosen)) == len(chosen)
+        assert sum(map(len, chosen[:-1])) < 2048 <= sum(map(len, chosen))
