@@ -88,6 +88,16 @@ def possibly_among(rows: DataFrame, others: DataFrame, id_column: str = "doc_id"
     return with_filter_flag(rows, id_filter(others, id_column), flag, id_column).where(flag).drop(flag)
 
 
+def among(rows: DataFrame, others: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """A semi join that shuffles ids, and of the wide rows only those whose bit both a wanted and another id have."""
+    ids, flag = others.select(id_column), unused_name(rows, "doubtful")
+    likely = possibly_among(rows, ids, id_column)
+    unwanted = likely.select(id_column).distinct().join(ids, id_column, "left_anti")
+    flagged = with_filter_flag(likely, id_filter(unwanted, id_column), flag, id_column)
+    confirmed = flagged.where(flag).join(ids, id_column, "left_semi")
+    return flagged.where(~F.col(flag)).unionByName(confirmed).drop(flag)
+
+
 def _filter_place(id_column: str) -> tuple[Column, Column]:
     # As text, an id hashes alike in tables that store it with different widths.
     hashed = F.xxhash64(F.col(id_column).cast("string"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm.decontamination import find_contamination
 from pitchledger.llm.exact_dedup import mark_exact_copies, normalised_text
-from pitchledger.llm.frames import possibly_among
+from pitchledger.llm.frames import among
 from pitchledger.llm.html_text import extract_text
 from pitchledger.llm.importance import fit_log_ratios, resample
 from pitchledger.llm.jaccard_join import jaccard_classes
@@ -96,16 +96,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeness to those labelled as good, and whether it is in the half that is drawn by it."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    target = _labelled(documents, labels.where("quality = 1"), "quality")
+    target = among(documents, labels.where("quality = 1"))
     return resample(documents, fit_log_ratios(target, documents), QUALITY_SHARE)
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The texts that have a ``label``, with the highest one if there are several."""
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return possibly_among(documents.select("doc_id", "text"), known).join(known, "doc_id").drop("doc_id")
-
-
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds go by the CRC-32 of the id as text. A document without an id is in none, so it is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -11,6 +11,15 @@ def test_a_crowded_filter_keeps_every_wanted_id_whatever_its_width(spark, monkey
     assert set(range(0, 500, 10)) < kept < set(range(500))
 
 
+def test_a_crowded_filter_still_gives_an_exact_semi_join(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 4)
+    rows = documents(spark, [*numbered(["text"] * 300), document(10, "twin"), document(None, "no id")])
+    wanted = spark.range(0, 900, 5, 1).selectExpr("int(nullif(id - id % 10, 890)) AS doc_id")
+    found = frames.among(rows.selectExpr("text AS doubtful", "doc_id"), wanted)
+    assert found.columns == ["doubtful", "doc_id"]
+    assert sorted(found.collect()) == [*(("text", doc_id) for doc_id in range(0, 300, 10)), ("twin", 10)]
+
+
 def test_a_label_table_gives_the_sample_of_the_joined_rows(spark):
     rng = random.Random(20)
     texts = [prose(rng, rng.randint(1, 40)) for _ in range(300)]
