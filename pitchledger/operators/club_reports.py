@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.metrics import KNOWN_CONTRIBUTIONS, share_pct
-from pitchledger.operators.grouping import top_per_group
+from pitchledger.operators.grouping import join_null_safe, top_per_group
 from pitchledger.operators.star import facts_with_players
 from pitchledger.schemas import DETAIL_DEFAULTS, FACT_KEY
+from pitchledger.sources.scratch import materialize
 
 SQUAD = ("club_id", "season_id")
 # 2^14 registers give a standard error under 1%, and small sets are counted almost exactly.
@@ -22,6 +23,7 @@ _SKETCH_BITS = 14
 def club_dependency(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     """How much of each squad's goals and assists its best player supplies, and its best three."""
     players = facts_with_players(facts, dim_player).selectExpr(*FACT_KEY, f"{KNOWN_CONTRIBUTIONS} AS contribution")
+    players = materialize(players, "contributions")
     totals = players.groupBy(*SQUAD).agg(F.sum("contribution").alias("season_output"))
     leaders = (
         top_per_group(players, SQUAD, [F.desc("contribution"), "player_id"], 3)
@@ -42,21 +44,26 @@ def club_dependency(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
 
 
 def season_rollup(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
-    """Players, output, value and wages at four ``grain`` levels: club and season, club, season, and all."""
+    """Players, output, value and wages at four ``grain`` levels: club and season, club, season, and all.
+
+    Sums are rolled up from the squads, in which a player has one fact. Only the keys are repeated for the three
+    levels at which players must be told apart.
+    """
     sums = ("goals", "assists", "minutes_played", "market_value_eur", "salary_eur")
+    grain = F.expr("elt(int(grouping_id()) + 1, 'club_season', 'club', 'season', 'all') AS grain")
+    known = facts_with_players(facts, dim_player)
     totals = (
-        facts_with_players(facts, dim_player)
+        known.groupBy(*SQUAD)
+        .agg(F.count("*").alias("facts"), *(F.sum(name).alias(name) for name in sums))
         .cube(*SQUAD)
-        .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'club_season', 'club', 'season', 'all') AS grain"),
-            F.count_distinct("player_id").alias("players"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
-        )
+        .agg(grain, *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("facts", *sums)))
     )
-    return totals.selectExpr(
+    above_squads = known.groupingSets([["club_id"], ["season_id"], []], *SQUAD)
+    players = above_squads.agg(grain, F.count_distinct("player_id").alias("players"))
+    return join_null_safe(totals, players, ["grain", *SQUAD], "left").selectExpr(
         "grain",
         *SQUAD,
-        "players",
+        "coalesce(players, facts) AS players",
         *sums,
         "if(minutes_played > 0, (goals + assists) / minutes_played * 90, 0) AS output_per_90",
         "if(goals + assists > 0, salary_eur / (goals + assists), 0) AS salary_per_contribution_eur",

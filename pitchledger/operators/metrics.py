@@ -30,7 +30,8 @@ def select_metrics(
 
 def club_output_share(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str] = ALL_SEASONS) -> DataFrame:
     """Each known fact's share of its club's goals and assists, pooled over ``ALL_SEASONS`` or ``EACH_SEASON``."""
-    known = facts_with_players(_with_club_output(facts, flag_known_players(facts, dim_player), pool), dim_player)
+    flagged = flag_known_players_in_place(facts, dim_player)
+    known = _with_club_output(flagged, flagged, pool).where("is_known")
     return with_metrics(known, ["club_output_share_pct"]).select(*FACT_KEY, "club_output", "club_output_share_pct")
 
 
