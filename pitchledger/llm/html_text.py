@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.html_styles import StyleSheet
 from pitchledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, build_tree
 
 # What the default style sheet of a browser with scripts hides, sets apart with margins, and does not reflow.
@@ -22,7 +23,6 @@ _ON_OWN_LINES = BLOCKS | CELLS | {"caption", "tr", "option"}
 _PREFORMATTED = frozenset("pre listing textarea xmp".split())
 _INDENTED = frozenset("blockquote dd".split())
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _SPACE_TO_COLLAPSE = re.compile(r"[ \t\n\f\r](?:[ \t\n\f\r]+|(?<! ))")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _CELL_GAP = 2
@@ -41,10 +41,10 @@ def render_page(html: str) -> str:
     Blocks begin a line; paragraphs, headings, lists and tables have an empty line around them. List items get a dash or
     their number, and are indented by depth. Table cells are padded into columns, unless the table only arranges the
     page: then, with paragraphs or tables in its cells, these follow one another. Elements are hidden by their kind,
-    their ``hidden`` or ``open`` attribute and their inline style. Style sheets are not applied.
+    their ``hidden`` or ``open`` attribute, their inline style and the page's own ``StyleSheet``.
     """
-    page = _Page()
-    page.add(build_tree(html), _Style())
+    page, root = _Page(), build_tree(html)
+    page.add(root, _Style(StyleSheet(root)))
     return "\n".join(page.finish())
 
 
@@ -56,6 +56,7 @@ def _render_pages(pages: pa.Array) -> dict[str, Any]:
 class _Style(NamedTuple):
     """What an element inherits."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -206,7 +207,8 @@ def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = "none" if is_hidden else "block" if tag in _ON_OWN_LINES else "inline"
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
-    for name, value in _DECLARATION.findall(attributes.get("style", "").lower()):
+    # A page that hides its whole body does so only until a script has run.
+    for name, value in inherited.sheet.properties(element).items() if tag != "body" else ():
         if name == "display":
             display = value
         elif name == "visibility" and value in ("visible", "hidden", "collapse"):

@@ -14,11 +14,15 @@ PHRASES = (
     (r"\b(?:gnu )?(?:lesser|library) general public license", "lgpl"),
     (r"\b(?:gnu )?affero general public license", "agpl"),
     (r"\b(?:gnu )?general public license", "gpl"),
+    (r"\b(?:gnu )?free documentation license", "gfdl"),
     (r"\b(?:gnu )?([al]?gpl)(?=v?\d)", r"\1 "),
     (r"\bgnu (?=[al]?gpl)", ""),
     (r"\bmozilla public license", "mpl"),
     (r"\beclipse public license", "epl"),
+    (r"\bcommon development and distribution license(?: cddl)?", "cddl"),
+    (r"\beuropean union public license(?: eupl)?", "eupl"),
     (r"\bapache (?:software )?license", "apache"),
+    (r"\bboost software license", "boost"),
     (r"\bcreative commons", "cc"),
     (r"\bcc attribution", "cc by"),
     (r"\bcc (?:zero|0|cc0)\b", "cc0"),
@@ -38,8 +42,10 @@ _GRANT = (
     r"(?:licensed|released|distributed|published|available|provided|offered|covered|licenses this file)"
     r" (?:to you )?(?:under|by) (?:the terms of )?(?:the |an? )?|^license )"
 )
+_SUBJECT = r"(?:is|are) subject to (?:the terms of )?the "
 
-# Known sentences by identifier. Named groups are the parameters that a rule's name may use.
+# Known sentences by identifier. Named groups are the parameters that a rule's name may use. An identifier that ends in
+# "Title" is the heading of a licence's full text.
 SENTENCES = {
     "Copyright": r"(?:copyright (?:c )?|^c )\d{4}",
     "AllRightsReserved": r"all rights reserved",
@@ -58,32 +64,58 @@ SENTENCES = {
     "BSDAdvertising": r"all advertising materials mentioning features or use of this software must display",
     "BSDNoEndorsement": r"be used to endorse or promote products derived from this software",
     "BSDNoWarranty": r"this software is provided by .{1,200}? as is and any express(?:ed)? or implied warranties",
+    "ZlibGrant": _GRANT + r"zlib",
+    "ZlibNoWarranty": r"this software is provided as is without any express or implied warranty",
+    "ZlibPermission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "BoostTitle": r"^boost 1\.0 august",
+    "BoostGrant": _GRANT + r"boost",
+    "ArtisticTitle": r"^the artistic license(?: (?P<version>\d\.\d))?$",
+    "ArtisticGrant": _GRANT + r"artistic license(?: (?P<version>\d\.\d))?",
+    "ApacheTitle": r"^apache (?P<version>2\.0) january 2004",
     "ApacheGrant": _GRANT + r"apache(?: (?P<version>\d\.\d))?",
     "ApacheCompliance": r"you may not use this file except in compliance with the license",
     "ApacheCopy": r"you may obtain a copy of the license at",
     "ApacheNoWarranty": r"software distributed under the license is distributed on an as is basis",
     "ApacheSeeLicense": r"see the license for the specific language governing permissions",
-    "GNUGrant": _GRANT + r"(?P<family>[al]?gpl)(?: [al]?gpl)?(?: (?P<version>\d\.\d)(?P<later> or later)?)?",
+    "GNUTitle": r"(?P<family>[al]?gpl|gfdl) (?P<version>\d\.\d) (?:[\d.]+ )?[a-z]+ \d{4}",
+    "GNUVerbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "GNUHowToApply": r"it is safest to attach them to the start of each source file",
+    "GNUGrant": _GRANT + r"(?P<family>[al]?gpl|gfdl)(?: [al]?gpl)?(?: (?P<version>\d\.\d)(?P<later> or later)?)?",
     "GNUPermission": (
-        r"you can redistribute it and or modify it under the terms of the (?P<family>[al]?gpl)"
+        r"(?:you can redistribute it and or modify it|is granted to copy distribute and or modify this document)"
+        r" under the terms of the (?P<family>[al]?gpl|gfdl)"
         r"(?: as published by the free software foundation)?"
         r"(?: (?P<version>\d\.\d)(?: of the license)?(?P<later> or later)?)?"
     ),
     "GNUNoWarranty": r"is distributed in the hope that it will be useful but without any warranty",
     "GNUSeeLicense": r"see the [al]?gpl for more details",
     "GNUCopy": r"you should have received a copy of the [al]?gpl",
-    "MPLGrant": rf"(?:{_GRANT}|is subject to the terms of the )mpl(?: (?P<version>\d\.\d))?",
+    "GFDLHowToApply": r"to use this license in a document you have written",
+    "MPLTitle": r"^mpl (?P<version>\d\.\d)$",
+    "MPLGrant": rf"(?:{_GRANT}|{_SUBJECT})mpl(?: (?P<version>\d\.\d))?",
+    "MPLAlternative": r"a recipient may use your version of this file under either the mpl or",
     "MPLCopy": r"if a copy of the mpl was not distributed with this file",
-    "EPLGrant": _GRANT + r"epl(?: (?P<version>\d\.\d))?",
+    "OtherTitle": r"^(?P<family>epl|cddl|eupl) (?P<version>\d\.\d)$",
+    "OtherGrant": rf"(?:{_GRANT}|{_SUBJECT})(?P<family>epl|cddl|eupl)(?: (?P<version>\d\.\d))?",
     "CCGrant": _GRANT + r"cc (?P<terms>by(?: nc)?(?: sa| nd)?)(?: license)?(?: (?P<version>\d\.\d))?",
     "CC0Grant": _GRANT + r"cc0",
     "UnlicenseGrant": _GRANT + r"unlicense|this is free and unencumbered software released into the public domain",
     "PublicDomain": r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|work is in) the public domain",
 }
 
-# Licence names, in the style of SPDX, with their sentences in order; "?" marks an optional one. Earlier rules go first
-# and use up their sentences, so a notice is not also reported as the shorter licence that it contains.
+# Licence names, in the style of SPDX, with their sentences in order; "?" marks an optional one, and "..." one that may
+# come after any others of the same full text. Earlier rules go first and use up their sentences, so a notice is not
+# also reported as the shorter licence that it contains, nor a full text as the sample notice in its appendix.
 RULES = (
+    ("{family} {version}", "GNUTitle Copyright? GNUVerbatim ...GNUHowToApply ...GNUCopy"),
+    ("{family} {version}", "GNUTitle Copyright? GNUVerbatim ...GFDLHowToApply ...GNUPermission"),
+    ("{family} {version}", "GNUTitle Copyright? GNUVerbatim"),
+    ("MPL {version}", "MPLTitle ...MPLAlternative"),
+    ("MPL {version}", "MPLTitle"),
+    ("Apache {version}", "ApacheTitle"),
+    ("Artistic {version}", "ArtisticTitle"),
+    ("BSL-1.0", "BoostTitle"),
+    ("{family} {version}", "OtherTitle"),
     ("{tag}", "SPDXTag"),
     ("BSD-4-Clause", "BSDPermission BSDSource BSDBinary BSDAdvertising BSDNoEndorsement BSDNoWarranty"),
     ("BSD-3-Clause", "BSDPermission BSDSource BSDBinary BSDNoEndorsement BSDNoWarranty"),
@@ -92,6 +124,7 @@ RULES = (
     ("MIT-0", "MITPermission MITNoWarranty"),
     ("ISC", "ISCPermission ISCKeepNotice ISCNoWarranty?"),
     ("0BSD", "ISCPermission ISCNoWarranty"),
+    ("Zlib", "ZlibNoWarranty ZlibPermission"),
     ("Apache {version}", "ApacheGrant ApacheCompliance? ApacheCopy? ApacheNoWarranty? ApacheSeeLicense?"),
     ("{family} {version} {later}", "GNUPermission GNUNoWarranty? GNUSeeLicense? GNUCopy?"),
     ("MPL {version}", "MPLGrant MPLCopy?"),
@@ -99,7 +132,10 @@ RULES = (
     ("BSD {clauses} Clause", "BSDGrant"),
     ("MIT", "MITGrant"),
     ("ISC", "ISCGrant"),
-    ("EPL {version}", "EPLGrant"),
+    ("Zlib", "ZlibGrant"),
+    ("BSL-1.0", "BoostGrant"),
+    ("Artistic {version}", "ArtisticGrant"),
+    ("{family} {version}", "OtherGrant"),
     ("CC {terms} {version}", "CCGrant"),
     ("CC0-1.0", "CC0Grant"),
     ("Unlicense", "UnlicenseGrant"),
@@ -111,7 +147,7 @@ RULES = (
 KINDS = (
     ("proprietary", r"LicenseRef-All-Rights-Reserved"),
     ("restricted", r"CC-BY-N[CD]"),
-    ("copyleft", r"[AL]?GPL|MPL|EPL|CC-BY-SA"),
-    ("permissive", r"MIT|ISC|0BSD|BSD|Apache|CC-BY"),
+    ("copyleft", r"[AL]?GPL|GFDL|MPL|EPL|CDDL|EUPL|Artistic|CC-BY-SA"),
+    ("permissive", r"MIT|ISC|0BSD|BSD|Zlib|BSL-1\.0|Apache|CC-BY"),
     ("public_domain", r"CC0|Unlicense|LicenseRef-Public-Domain"),
 )

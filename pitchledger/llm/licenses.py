@@ -113,7 +113,12 @@ def _identifiers(sentence: str) -> list[tuple[str, dict[str, str]]]:
 def _rule_end(steps: Sequence[str], identifiers: Sequence[str | None], position: int) -> int:
     """Where a rule that begins at ``position`` ends, or 0 if it does not match there."""
     for step in steps:
-        if position < len(identifiers) and identifiers[position] == step.rstrip("?"):
+        wanted = step.strip(".?")
+        while step.startswith("...") and position < len(identifiers) and identifiers[position] != wanted:
+            if identifiers[position] is None or identifiers[position].endswith("Title"):
+                return 0
+            position += 1
+        if position < len(identifiers) and identifiers[position] == wanted:
             position += 1
         elif not step.endswith("?"):
             return 0

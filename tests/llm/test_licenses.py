@@ -24,6 +24,28 @@ LESSER_GPL = (
     "# General Public License as published by the Free Software Foundation; either version 2.1 of the\n"
     "# License, or (at your option) any later version."
 )
+GNU_HEADING = (
+    "GNU {} LICENSE\n Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n"
+    " Everyone is permitted to copy and distribute verbatim copies\n of this license document.\n\n"
+)
+GNU_BODY = (
+    "Other software is covered by the GNU Lesser General Public License instead. There is no warranty. It is safest to"
+    f" attach them to the start of each source file to state the exclusion of warranty.\n\n{LESSER_GPL}"
+    " You should have received a copy of the GNU General Public License.\n\n"
+)
+FULL_GPL = GNU_HEADING.format("GENERAL PUBLIC", "2, June 1991") + GNU_BODY
+FULL_MPL = (
+    "MOZILLA PUBLIC LICENSE\n Version 1.1\n\nThe contents of this file are subject to the Mozilla Public License"
+    " Version 1.1. All Rights Reserved. A recipient may use your version of this file under either the MPL or another."
+)
+ZLIB = (
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use"
+    " this software for any purpose, including commercial applications."
+)
+FREE_DOCUMENT = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+    " Documentation License, Version 1.3 or any later version."
+)
 
 
 @pytest.mark.parametrize(
@@ -39,6 +61,16 @@ LESSER_GPL = (
         ("License: BSD 3-Clause", ["BSD-3-Clause"]),
         ("// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Some-exception)", ["MIT", "GPL-2.0-only"]),
         (LESSER_GPL, ["LGPL-2.1-or-later"]),
+        (FREE_DOCUMENT, ["GFDL-1.3-or-later"]),
+        (ZLIB, ["Zlib"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("Licensed under the European Union Public Licence (EUPL) v1.2.", ["EUPL-1.2"]),
+        ("Eclipse Public License - v 2.0\n\nThis license has terms.", ["EPL-2.0"]),
+        ("Apache License\n Version 2.0, January 2004\n\nThis license has terms.", ["Apache-2.0"]),
+        (FULL_GPL, ["GPL-2.0"]),
+        (FULL_GPL + " ".join(MIT), ["GPL-2.0", "MIT"]),
+        (GNU_HEADING.format("LESSER GENERAL PUBLIC", "3, 29 June 2007") + FULL_GPL, ["LGPL-3.0", "GPL-2.0"]),
+        (FULL_MPL, ["MPL-1.1"]),
         (HOLDER + "\n * ".join(BSD), ["BSD-3-Clause"]),
         (" ".join(BSD[:3] + BSD[4:]), ["BSD-2-Clause"]),
         (" ".join(MIT), ["MIT"]),
