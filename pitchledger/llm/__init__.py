@@ -2,7 +2,8 @@
 
 Unless it says otherwise, an operator reads the columns ``doc_id`` and ``text``, and returns every input row with its
 results added. A result replaces an input column of the same name, and all other columns pass through. A null text
-counts as empty, repeated rows get equal results, and an empty table gives an empty one.
+counts as empty, repeated rows get equal results, and an empty table gives an empty one. Bytes that are not valid UTF-8
+are compared as they are, and read as U+FFFD where an operator needs characters.
 """
 
 import sys

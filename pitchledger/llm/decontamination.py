@@ -148,5 +148,6 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _without(spans: list[tuple[int, int]], texts: pa.Array, words: Words, row: int) -> str:
     starts, stops = np.array(spans).T + words.bounds[row]
     cuts, resumes = words.starts[starts] - words.text_starts[row], words.ends[stops - 1] - words.text_starts[row]
-    encoded = texts[row].as_py().encode()
-    return b"".join(encoded[start:stop] for start, stop in zip([0, *resumes], [*cuts, len(encoded)])).decode()
+    encoded = texts[row].as_buffer().to_pybytes()
+    kept = (encoded[start:stop] for start, stop in zip([0, *resumes], [*cuts, len(encoded)]))
+    return b"".join(kept).decode(errors="replace")

@@ -46,7 +46,7 @@ def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes],
     shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
     classify = text_function(_classify, "lang_pred string, score double", lambda: _compressors(shared.value))
     rejected = (F.col("score") < min_margin) | (F.col("lang_pred") == UNDETERMINED)
-    return with_fields(documents, classify("text")).withColumn("rejected", rejected)
+    return with_fields(documents, classify(F.make_valid_utf8("text"))).withColumn("rejected", rejected)
 
 
 def _compressors(dictionaries: Mapping[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:

@@ -47,7 +47,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     "All rights reserved" directly before another notice is part of that notice's copyright line.
     """
-    scanned = with_fields(documents, text_function(_scan, _FIELDS)("text"))
+    scanned = with_fields(documents, text_function(_scan, _FIELDS)(F.make_valid_utf8("text")))
     scanned = scanned.withColumn("licenses", F.array_sort(F.array_distinct(F.col("notices.license"))))
     kinds = [F.when(_has_license(pattern), kind) for kind, pattern in KINDS]
     without_kind = F.expr("if(size(sentence_ids) > 0, 'unknown', 'none')")

@@ -100,8 +100,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         }
 
     setup = partial(KernelSum, model.landmarks, model.coefficients)
-    scores = text_function(score, "score double, worst_word string", setup, _SCORED_BYTES_AT_ONCE)("text")
-    return with_fields(documents, scores).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scores = text_function(score, "score double, worst_word string", setup, _SCORED_BYTES_AT_ONCE)
+    scored = with_fields(documents, scores(F.make_valid_utf8("text")))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: int, cost: float) -> ToxicityModel:

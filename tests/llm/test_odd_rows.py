@@ -20,7 +20,7 @@ from pitchledger.llm.language_model import score_texts, train_language_model
 from pitchledger.llm.licenses import scan_licenses
 from pitchledger.llm.mixing import plan_mix, repeating_weights
 from pitchledger.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpus import document, documents, prose
+from tests.llm.corpus import document, documents, numbered, prose
 
 WORKING_NAMES = "fields findings survives digest lowest whole_row rank quota identity has_rival filter_word".split()
 WORKING_NAMES += ["document", "draw", "label", "place", "node", "weight", "a.b", "back`tick"]
@@ -88,6 +88,16 @@ def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, results, od
     assert {4, 9} <= {row["doc_id"] for row in rows} and kept in (None, len(rows))
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_no_operator(spark, tmp_path, name):
+    rng = random.Random(17)
+    # Corrupted text, made up for the test: a stray byte and a character that is cut short.
+    texts = pa.array(b"%b \xff \xe2\x82 Released under the MIT License." % prose(rng, 20).encode() for _ in range(4))
+    table = pa.Table.from_pylist(numbered([""] * 4)).set_column(1, "text", texts.view(pa.string()))
+    pq.write_table(table, path := f"{tmp_path}/documents.parquet")
+    assert sorted(row["doc_id"] for row in OPERATORS[name](spark.read.parquet(path)).collect()) == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("name", OPERATORS | dict(STAGES))
 def test_no_rows_give_no_rows_with_the_same_columns(results, name):
     (columns, rows), empty = (future.result() for future in results[name])
