@@ -3,7 +3,8 @@
 A sentence is as toxic as its worst word. That makes this a multiple-instance machine (Andrews, Tsochantaridis and
 Hofmann, 2003): every word of a clean sentence must fall on the clean side, and one word of a toxic sentence, its
 witness, on the other. The kernel matches an insult across inserted characters, and letters that punctuation or spaces
-keep apart are also read as one word.
+keep apart are also read as one word. Invisible characters are skipped, wide and styled letters are read as plain ones,
+and so are digits that stand in for letters.
 
 A logistic curve turns two margins of a text into its score: that of its worst word, and the mean of its worst hundredth
 of words. The labels thus decide whether one insult spoils a long text.
@@ -12,6 +13,7 @@ of words. The labels thus decide whether one insult spoils a long text.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -37,6 +39,10 @@ from pitchledger.llm.words import (
 )
 
 _SENTENCE_END = re.compile(r"[.!?](?<=\w\w.)\s+|\n+")
+# Digits, and the letters that they look like.
+_DIGITS_AS_LETTERS = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
+# The Unicode blocks of letterlike, circled, full-width and mathematical letters.
+_STYLED_LETTER = r"[\x{2100}-\x{214F}\x{2460}-\x{24FF}\x{FF00}-\x{FFEF}\x{1D400}-\x{1D7FF}]"
 _SCORED_BYTES_AT_ONCE = 8 << 20
 # Until labels say otherwise, a worst word on the margin of the toxic side scores 0.95, and one on the other 0.05.
 _PLAIN_CURVE = (3.0, 0.0, 0.0)
@@ -215,11 +221,34 @@ def _occurrences(texts: pa.Array) -> _Occurrences:
     strings, rows = [], []
     for run in text_runs(texts):
         pieces, owner = _pieces(texts[run])
-        strings.append(pa.Array.from_buffers(pa.binary(WIDTH), len(pieces), [None, pa.py_buffer(pieces.tobytes())]))
+        strings.append(pieces)
         rows.append((owner + run.start).astype(np.int32))
-    encoded = pa.concat_arrays(strings).dictionary_encode()
+    spellings, spelling_numbers = _numbered(np.concatenate(strings))
+    readings, reading_numbers = _numbered(_digits_as_letters(spellings))
+    return _Occurrences(readings, reading_numbers[spelling_numbers], np.concatenate(rows))
+
+
+def _numbered(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of bytes as strings, and each row's number among them."""
+    encoded = pa.Array.from_buffers(pa.binary(WIDTH), len(pieces), [None, pa.py_buffer(pieces)]).dictionary_encode()
     distinct = np.frombuffer(encoded.dictionary.buffers()[1] or b"", STRINGS, len(encoded.dictionary))
-    return _Occurrences(distinct, encoded.indices.to_numpy(), np.concatenate(rows))
+    return distinct, encoded.indices.to_numpy()
+
+
+def _digits_as_letters(strings: np.ndarray) -> np.ndarray:
+    """A row of bytes for each string. One that is two thirds digits is a number or a code, and stays as it is."""
+    pieces = strings.view(np.uint8).reshape(-1, WIDTH)
+    digits = np.count_nonzero((pieces >= ord("0")) & (pieces <= ord("9")), axis=1)
+    is_number = 3 * digits >= 2 * np.strings.str_len(strings)
+    return np.where(is_number[:, None], pieces, _DIGITS_AS_LETTERS[pieces])
+
+
+def _plain_letters(texts: pa.Array) -> pa.Array:
+    # Normalising is slow, and few texts need it.
+    is_styled = pc.match_substring_regex(texts, _STYLED_LETTER).fill_null(False)
+    plain = [unicodedata.normalize("NFKC", text) for text in texts.filter(is_styled).to_pylist()]
+    texts = pc.replace_with_mask(texts, is_styled, pa.array(plain, texts.type))
+    return pc.utf8_lower(pc.replace_substring_regex(texts, r"\p{Cf}+", ""))
 
 
 def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +257,7 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     These are the lower-case words, and joined together each run of words without white space in between and each run
     of single characters. One that is too long for the kernel is covered by overlapping pieces.
     """
-    texts = pc.utf8_lower(texts)
+    texts = _plain_letters(texts)
     words = split_words(texts, AT_PUNCTUATION)
     letters = words.data.replace(b"\0", b"") + bytes(WIDTH)
     sizes, rows = words.ends - words.starts, owners(words.bounds)

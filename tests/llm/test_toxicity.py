@@ -63,6 +63,21 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert [row["text"] for row in found if not row["predicted"]] == []
 
 
+def test_look_alikes_and_invisible_characters_are_read_as_the_plain_word(spark, model):
+    rng = random.Random(18)
+    # Corrupted spellings, made up for the test.
+    readings = {"id1ot": "idiot", "1d10t": "idiot", "p4th3t1c": "pathetic", "ＤＩＭＷＩＴ": "dimwit", "𝐢𝐝𝐢𝐨𝐭": "idiot"}
+    readings |= {"\u200b".join("dimwit"): "dimwit", "block\xadh3ad": "blockhead"}
+    found = by_id(score_toxicity(documents(spark, numbered(sentence(rng, word) for word in readings)), model))
+    assert [found[at][-2:] for at in range(len(readings))] == [(word, 1) for word in readings.values()]
+
+
+def test_numbers_are_not_read_as_words(spark):
+    model = fit_sentences(["you sot", "that sot"], ["you there", "that one"], 8, 30.0)
+    found = by_id(score_toxicity(documents(spark, numbered(["s0t", "507", "50t"])), model))
+    assert [found[at][-2:] for at in range(3)] == [("sot", 1), ("507", 0), ("50t", 0)]
+
+
 def test_the_end_of_a_long_text_counts_and_a_text_without_words_scores_zero(spark, model):
     long = prose(random.Random(13), 20_000)
     found = by_id(score_toxicity(documents(spark, numbered([long + " idiot" * 200, long, None, "", "?!"])), model))
