@@ -13,10 +13,10 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import text_function, uniform_draw
+from pitchledger.llm.frames import text_function, uniform_draw, with_fields
 from pitchledger.llm.words import hash_columns, owners, split_words, text_runs
 from pitchledger.operators.grouping import value_ranks
 from pitchledger.sources.scratch import materialize
@@ -49,25 +49,42 @@ def resample(
     - ``gumbel_key``, the score plus noise that depends on the seed, id and text only, or null without words;
     - ``selected``, for the highest keys. Repeated rows tie, and rows that tie with the last one drawn are all selected.
     """
+    keys, is_drawn = _draw(documents, log_ratios, share, example_words, seed)
+    return keys.withColumn("selected", is_drawn)
+
+
+def draw_documents(
+    documents: DataFrame, log_ratios: np.ndarray, share: float, example_words: int | None = 256, seed: int = 0
+) -> DataFrame:
+    """The rows that ``resample`` selects, with the input's columns. Texts are weighed again rather than shuffled."""
+    _, is_drawn = _draw(documents, log_ratios, share, example_words, seed)
+    wrapped = documents.select("doc_id", "text", F.struct("*").alias("document"))
+    return _with_keys(wrapped, log_ratios, example_words, seed).where(is_drawn).select("document.*")
+
+
+def _draw(
+    documents: DataFrame, log_ratios: np.ndarray, share: float, example_words: int | None, seed: int
+) -> tuple[DataFrame, Column]:
+    """Every row's weights and key, and the condition that the keys of the drawn rows meet."""
     if not 0 <= share <= 1:
         raise ValueError("the share must be from 0 to 1")
+    keyed = _with_keys(documents.select("doc_id", "text"), log_ratios, example_words, seed)
+    keys = materialize(keyed.drop("text"), "importance")
+    # The k-th highest key comes from counts in bands of values, so neither k rows nor a sort end up in one place.
+    ranks = value_ranks(keys.where("gumbel_key IS NOT NULL"), [], "gumbel_key")
+    is_drawn = F.expr("group_rows - below - ties") < F.round(share * F.col("group_rows"))
+    (lowest,) = ranks.where(is_drawn).agg(F.min("gumbel_key")).first()
+    return keys, (F.col("gumbel_key") >= F.lit(lowest)).eqNullSafe(True)
+
+
+def _with_keys(documents: DataFrame, log_ratios: np.ndarray, example_words: int | None, seed: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
     weigh = text_function(_log_weights, "n_words long, log_weight double", lambda: shared.value)
     noise = -F.log(-F.log(uniform_draw(F.lit(seed), F.col("doc_id"), F.col("text"))))
     # A shorter text is not scaled up: it has shown too little to deserve an extreme weight.
     scale = example_words / F.greatest("n_words", F.lit(example_words)) if example_words else 1
-    keyed = materialize(
-        documents.select("doc_id", noise.alias("noise"), F.inline(F.array(weigh("text"))))
-        .withColumn("score", F.col("log_weight") * scale)
-        .withColumn("gumbel_key", F.expr("if(n_words > 0, score + noise, NULL)"))
-        .drop("noise"),
-        "importance",
-    )
-    # The k-th highest key comes from counts in bands of values, so neither k rows nor a sort end up in one place.
-    ranks = value_ranks(keyed.where("gumbel_key IS NOT NULL"), [], "gumbel_key")
-    is_drawn = F.expr("group_rows - below - ties") < F.round(share * F.col("group_rows"))
-    (lowest,) = ranks.where(is_drawn).agg(F.min("gumbel_key")).first()
-    return keyed.withColumn("selected", (F.col("gumbel_key") >= F.lit(lowest)).eqNullSafe(True))
+    scored = with_fields(documents, weigh("text")).withColumn("score", F.col("log_weight") * scale)
+    return scored.withColumn("gumbel_key", F.when(F.col("n_words") > 0, F.col("score") + noise))
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

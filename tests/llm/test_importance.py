@@ -6,8 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from pitchledger.llm.importance import MAX_BUCKETS, fit_log_ratios, resample
-from tests.llm.corpus import documents, numbered, prose, spaced_words
+from pitchledger.llm.importance import MAX_BUCKETS, draw_documents, fit_log_ratios, resample
+from tests.llm.corpus import document, documents, numbered, prose, spaced_words
 from tests.support.tables import assert_same_rows
 
 
@@ -40,6 +40,19 @@ def test_the_highest_keys_are_drawn_and_resemble_an_unseen_target(spark):
     assert_same_rows(resample(corpus.repartition(5), log_ratios, 0.2), (row.asDict() for row in rows))
 
 
+@pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
+def test_the_drawn_rows_come_back_whole_whatever_their_ids(spark, share):
+    rng = random.Random(19)
+    # Lengths tell the texts apart, since ids are repeated or null.
+    rows = [document(size % 3 or None, prose(rng, size) or None) for size in [*range(30), 7, 8]]
+    corpus, log_ratios = documents(spark, rows).withColumnRenamed("n_chars", "score"), np.linspace(-1, 1, 50)
+    sizes = {row["n_words"] for row in resample(corpus, log_ratios, share).where("selected").collect()}
+    drawn = draw_documents(corpus, log_ratios, share).withColumnRenamed("score", "n_chars")
+    assert_same_rows(drawn, (row for row in rows if len(spaced_words(row["text"])) in sizes))
+    assert abs(drawn.count() - 31 * share) < 2
+    assert "Exchange" not in drawn._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     # With one ratio for every n-gram, two words and their pair weigh three times as much as one word.
     corpus = documents(spark, numbered(["one", "two words"] * 20_000))
