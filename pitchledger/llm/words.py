@@ -70,8 +70,9 @@ def split_words(texts: pa.Array, folding: bytes = AT_WHITESPACE) -> Words:
 
 
 def text_runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each of at most ``size`` bytes plus one text."""
-    return runs_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, size)
+    """Consecutive runs of whole texts, each of at most ``size`` bytes plus one text. Lists count their items."""
+    length = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    return runs_of(length(texts).fill_null(0).to_numpy() + 1, size)
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -114,6 +115,16 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The bounds of Arrow lists among their flattened items. A null list has none."""
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray, item_type: pa.DataType | None = None) -> pa.Array:
+    """The runs of ``items`` between ``bounds`` as Arrow lists."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items, item_type))
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The number of the run that each item belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -51,3 +51,10 @@ def plain_words(text):
 
 def by_id(result):
     return {row["doc_id"]: row for row in result.collect()}
+
+
+def awkward_texts(rng, count):
+    # Made up for the tests from what tokenizers treat specially.
+    parts = [*"'''stmdA1²!İΣ\0\n\t\x1c\x85\xa0 ▁\U0001f600", "re", "ve", "ll", "é", "é", "日本", "the"]
+    parts += [" ", " ", " ", "  ", "<|endoftext|>", "<|startoftext|>", "<s>", "<0x41>"]
+    return [None, "", " ", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(count))]
