@@ -61,6 +61,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of runs between ASCII white space, and 0 for a null text."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
+
+
 def other_columns(documents: DataFrame) -> Column:
     """A sort key that decides between rows with one id and text, whatever the types of their other columns."""
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name != "text"]
