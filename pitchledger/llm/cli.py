@@ -19,6 +19,9 @@ _QUERIES = (
     queries.language_model_scores,
     queries.quality_sample,
     queries.source_mix,
+    queries.token_round_trips,
+    queries.token_alignments,
+    queries.conversation_prefixes,
 )
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.llm.bpe import BytePairTokenizer, decode_ids, encode_texts
 from pitchledger.llm.decontamination import find_contamination
+from pitchledger.llm.digests import with_ending_digests, with_group_digest, with_id_digest
 from pitchledger.llm.exact_dedup import mark_exact_copies, normalised_text
 from pitchledger.llm.frames import among
 from pitchledger.llm.html_text import extract_text
@@ -15,6 +19,8 @@ from pitchledger.llm.language_id import identify_languages, learn_dictionaries
 from pitchledger.llm.language_model import score_texts, train_language_model
 from pitchledger.llm.licenses import scan_licenses
 from pitchledger.llm.mixing import plan_mix, repeating_weights
+from pitchledger.llm.prefix_trie import prefix_trie
+from pitchledger.llm.token_alignment import BytePairSide, SentencePieceSide, align_tokens, score_links
 from pitchledger.llm.toxicity import score_toxicity, train_toxicity
 from pitchledger.sources.tables import table_path
 
@@ -100,6 +106,41 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(documents, fit_log_ratios(target, documents), QUALITY_SHARE)
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    side_a = BytePairSide(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
+    side_b = SentencePieceSide(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+    aligned = with_group_digest(align_tokens(read_corpus_table(spark, data_dir, "documents"), side_a, side_b))
+    sizes = {
+        "n_a": F.size("ids_a"),
+        "n_b": F.size("ids_b"),
+        "n_groups": F.expr("zeroifnull(try_element_at(groups_a, -1) + 1)"),
+        "n_links": F.size("linked_a"),
+    }
+    aligned = aligned.withColumns({name: size.cast("long") for name, size in sizes.items()})
+    scored = score_links(aligned.select("doc_id", *sizes, "groups_sha256", "linked_a", "linked_b"))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with those that share it and the words that sharing it would save."""
+    return with_ending_digests(prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-pair tokens, and digests of their ids and of the text that they decode to."""
+    tokenizer = BytePairTokenizer(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
+    encoded = with_id_digest(encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer))
+    return decode_ids(encoded, tokenizer).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    """The folder defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds go by the CRC-32 of the id as text. A document without an id is in none, so it is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -51,3 +51,32 @@ SELECT doc_id, min(doc_id) OVER equals AS keep_id, count(*) OVER equals AS group
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalised FROM documents)
 WINDOW equals AS (PARTITION BY normalised)
 """
+
+# The trie of a table `paths` of `conv_id` and `path`, a list of turns with `role` and `text`.
+NODES_OF_PATHS = r"""
+prefixes AS (
+    SELECT conv_id, depth, path[:depth] AS prefix, depth = len(path) AS ends
+    FROM (SELECT *, unnest(range(len(path) + 1)) AS depth FROM paths)
+), nodes AS (
+    SELECT prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        (count(*) - 1) * len(regexp_extract_all(coalesce(prefix[-1].text, ''), '[^\x20\x09-\x0D]+')) AS saved,
+        sha256(coalesce(string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (ends), '')) AS ends_sha256
+    FROM prefixes GROUP BY prefix, depth
+), families AS (
+    SELECT prefix[:depth - 1] AS prefix, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY 1
+), subtrees AS (
+    SELECT prefix[:top] AS prefix, count(*) - count(n_children) AS n_leaves, sum(saved)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes LEFT JOIN families USING (prefix)) GROUP BY 1
+)
+SELECT nodes.conv_id, nodes.depth, parents.conv_id AS parent_conv_id, nodes.n_convs,
+    coalesce(n_children, 0) AS n_children, n_leaves, saved_tokens, nodes.ends_sha256
+FROM nodes JOIN subtrees USING (prefix) LEFT JOIN families USING (prefix)
+LEFT JOIN nodes parents ON parents.depth = nodes.depth - 1 AND parents.prefix = nodes.prefix[:nodes.depth - 1]
+"""
+
+ORDERED_TURNS = """
+SELECT conv_id, list({'role': role, 'text': text} ORDER BY turn NULLS FIRST, role, text) AS path
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations) GROUP BY conv_id
+"""
+
+CONVERSATION_PREFIXES = f"WITH paths AS ({ORDERED_TURNS}), {NODES_OF_PATHS}"

@@ -17,6 +17,7 @@ RESTATED = {
     queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.exact_copies: queries_sql.EXACT_COPIES,
+    queries.conversation_prefixes: queries_sql.CONVERSATION_PREFIXES,
 }
 OTHERS = [
     queries.document_languages,
@@ -48,7 +49,7 @@ def held_out(rows, fold, folds):
 @pytest.mark.parametrize("query", RESTATED)
 def test_query_matches_sql(result, data_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "conversations"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         expected = connection.sql(RESTATED[query])
         assert list(result(query)[0]) == expected.columns
