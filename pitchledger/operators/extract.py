@@ -27,10 +27,15 @@ def page_digests(pages: DataFrame, settings: ScrapeSettings) -> DataFrame:
     A row has the page's fetch, ``kind``, ``loaded``, ``squad_rows`` and all ``DETAIL_COLUMNS``, which hold their
     placeholders unless the page is of their kind and gave a value.
     """
+    return current_pages(fetch_digests(pages, settings))
+
+
+def fetch_digests(pages: DataFrame, settings: ScrapeSettings) -> DataFrame:
+    """``page_digests`` with some outdated fetches left in. It needs no shuffle, so it also suits a stream."""
     contents = _with_totals(_with_profile(page_contents(pages, *urls.KINDS, keep_others=True)))
     contents = _with_origin(_with_injury_summary(contents, settings.season), settings.home)
     details = (name for names in DETAIL_COLUMNS.values() for name in names)
-    return current_pages(contents.select("url", *FETCH_ORDER, "kind", "loaded", "content.squad_rows", *details))
+    return contents.select("url", *FETCH_ORDER, "kind", "loaded", "content.squad_rows", *details)
 
 
 def crawl_digests(pages: DataFrame) -> DataFrame:

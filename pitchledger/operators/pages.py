@@ -81,7 +81,8 @@ def page_contents(pages: DataFrame, *kinds: str, keep_others: bool = False) -> D
 def _use_all_cores(fetches: DataFrame) -> DataFrame:
     """Spread an input that would leave most cores idle. HTML packs so well that a small file is still much work."""
     cores = fetches.sparkSession.sparkContext.defaultParallelism
-    return fetches.repartition(cores, "fetch_id") if 2 * fetches.rdd.getNumPartitions() <= cores else fetches
+    is_small = not fetches.isStreaming and 2 * fetches.rdd.getNumPartitions() <= cores
+    return fetches.repartition(cores, "fetch_id") if is_small else fetches
 
 
 def _read_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""A Spark session suited to the library. Any other session works too: no job changes its SQL settings."""
+"""A Spark session suited to the library. Any other session works too: no job leaves its SQL settings changed."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every row that they have counted, which soon outgrows the heap.
+    # Streams keep every player's history and every row that they have counted, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from pitchledger.config import ScrapeSettings
-from pitchledger.functions.urls import page_kind
+from pitchledger.functions.urls import DETAIL_KINDS, SQUAD, detail_url, page_kind
 from pitchledger.operators import extract, records
-from pitchledger.operators.pages import FETCH_ORDER, current_pages, is_loaded
+from pitchledger.operators.grouping import first_per_group
+from pitchledger.operators.pages import FETCH_ORDER, is_loaded, page_contents
 from pitchledger.schemas import PLAYER_RECORD
 from pitchledger.sources.scratch import checkpoint
 from pitchledger.sources.snapshots import Snapshot
-from pitchledger.streaming.runner import publish_batches, publish_totals
+from pitchledger.streaming.runner import publish_batches, publish_totals, with_batch_stamp
 
 
 def follow_current_pages(fetches: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep each address's latest fetch, with its HTML, in the table ``current_pages``."""
+    """Keep each address's latest fetch, with its HTML, in the table ``current_pages``.
+
+    The state store has only the time and id of each latest fetch. Where that came in an earlier batch, it competes with
+    this batch's fetches as a row without HTML, and the address is written only if a new fetch wins.
+    """
+    earliest_copy = F.struct(*FETCH_ORDER, F.expr("-batch AS earliness"))
+    latest = with_batch_stamp(fetches).groupBy("url").agg(F.max(earliest_copy).alias("latest"))
+    stored = with_batch_stamp(latest).where("latest.earliness != -batch").select("url", "latest.*")
 
     def apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
-        newer = _newer_than_stored(current_pages(batch), tables.read_keys("current_pages", batch))
-        return tables.append("current_pages", newer)
+        winners = first_per_group(batch, ["url"], [F.desc_nulls_last(name) for name in (*FETCH_ORDER, "earliness")])
+        return tables.append("current_pages", winners.where("earliness IS NULL"))
 
     tables = Snapshot.open(fetches.sparkSession, location).declare("current_pages", fetches.schema, key=["url"])
-    return publish_batches(fetches, tables, "current_pages", apply, every)
+    return publish_batches(fetches.unionByName(stored, allowMissingColumns=True), tables, "current_pages", apply, every)
 
 
 def follow_blocked_fetches(fetches: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -56,43 +63,33 @@ def follow_player_records(
 ) -> StreamingQuery:
     """Keep the table ``player_records`` equal to a scrape of all pages so far, in whatever order they arrive.
 
-    A page is parsed once, into the table ``page_digests``. A batch reads and rebuilds only the players that it touches:
-    those on the old or new copy of a squad page, and those with a new copy of a detail page. For that, ``listings`` has
-    each name's rows on all current squad pages, and ``page_readers`` the names that have ever needed a detail page.
+    A batch rebuilds the players that a changed page has ever concerned, from the digests of all pages that have ever
+    concerned them. Three aggregations keep these in the state store, and each touches the keys that the next must give
+    out: the names of an address, the addresses of a name, and the digest of an address. No stored table is read.
     """
 
     def listings_on(digests: DataFrame) -> DataFrame:
-        listings = records.squad_listings(extract.digest_squad_rows(digests), clubs, settings, "url")
-        return listings.withColumnRenamed("url", "squad_url")
+        return records.squad_listings(extract.digest_squad_rows(digests), clubs, settings, "url")
+
+    def by_key(rows: DataFrame, others: DataFrame, key: str) -> GroupedData:
+        return rows.unionByName(others, allowMissingColumns=True).groupBy(key)
+
+    details = (detail_url(F.col("profile_url"), kind) for kind in DETAIL_KINDS)
+    listed = listings_on(page_contents(fetches, SQUAD).select("url", "content.squad_rows"))
+    needs = listed.select("player_name", F.explode(F.array("url", *details)).alias("url"))
+    names = F.collect_set("player_name")
+    needs = by_key(needs, fetches.select("url"), "url").agg(F.explode(names).alias("player_name"))
+    needs = needs.groupBy("player_name").agg(F.explode(F.collect_set("url")).alias("url"))
+    digests = with_batch_stamp(extract.fetch_digests(fetches, settings))
+    digest = F.struct(*FETCH_ORDER, F.expr("-batch AS earliness"), *digests.drop(*FETCH_ORDER, "batch").columns)
+    states = by_key(needs, digests.select("url", digest.alias("digest")), "url")
+    states = states.agg(F.max("digest").alias("digest"), names.alias("names")).where("digest IS NOT NULL")
 
     def apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
-        arrived = checkpoint(extract.page_digests(batch, settings))
-        tables = tables.declare("page_digests", arrived.schema, key=["url"])
-        tables = tables.declare("listings", listings_on(arrived).schema, key=["player_name"])
-        stored = tables.read_keys("page_digests", arrived)
-        changed = checkpoint(_newer_than_stored(arrived, stored))
-        on_squads = listings_on(stored.join(changed, "url", "left_semi").unionByName(changed))
-        readers = tables.read_keys("page_readers", changed)
-        names = checkpoint(on_squads.select("player_name").union(readers.select("player_name")).distinct())
-
-        changed_squads = changed.selectExpr("url AS squad_url")
-        elsewhere = tables.read_keys("listings", names).join(changed_squads, "squad_url", "left_anti")
-        listings = checkpoint(listings_on(changed).unionByName(elsewhere))
-        players = checkpoint(records.dedupe_players(listings))
-        wanted = records.with_detail_urls(players).select("url", "player_name")
-        tables = tables.append("page_digests", changed).append("page_readers", wanted)
-        rebuilt = records.assemble_records(players, tables.read_keys("page_digests", wanted))
-        return tables.append("listings", listings, withdraw=names).append("player_records", rebuilt, withdraw=names)
-
-    tables = (
-        Snapshot.open(fetches.sparkSession, location)
-        .declare("player_records", PLAYER_RECORD, key=["player_name"])
-        .declare("page_readers", StructType.fromDDL("url string, player_name string"), key=["url", "player_name"])
-    )
-    return publish_batches(fetches, tables, "player_records", apply, every)
-
+        pages = checkpoint(batch.selectExpr("digest.*", "if(digest.earliness = -batch, names, NULL) AS concerned"))
+        concerned = pages.select(F.explode("concerned").alias("player_name")).distinct()
+        players = records.dedupe_players(listings_on(pages)).join(concerned, "player_name", "left_semi")
+        return tables.append("player_records", records.assemble_records(players, pages), withdraw=concerned)
 
-def _newer_than_stored(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.select(F.col("url").alias("stored_url"), F.struct(*FETCH_ORDER).alias("stored_fetch"))
-    is_outdated = (F.col("url") == F.col("stored_url")) & (F.struct(*FETCH_ORDER) <= F.col("stored_fetch"))
-    return pages.join(known, is_outdated, "left_anti")
+    tables = Snapshot.open(fetches.sparkSession, location).declare("player_records", PLAYER_RECORD, key=["player_name"])
+    return publish_batches(with_batch_stamp(states), tables, "player_records", apply, every)

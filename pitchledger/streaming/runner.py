@@ -1,16 +1,18 @@
 """Starting streams that publish to stored tables.
 
-A stream's progress lives beside its tables, and every batch is applied so that applying it twice changes nothing.
-Starting a job again on the same location therefore continues it without loss or repeats. No job sets a watermark:
-rows arrive up to weeks late, and none may be dropped for that.
+A stream's progress and its state store live beside its tables, and each batch is published once, together with its
+number. Starting a job again on the same location therefore continues it without loss or repeats. No job sets a
+watermark: rows arrive up to weeks late, and none may be dropped for that.
 """
 
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchledger.schemas import TABLES
@@ -22,6 +24,10 @@ ApplyBatch = Callable[[Snapshot, DataFrame], Snapshot]
 
 # A long backlog is published in parts, so that a stop loses only the part in hand.
 _BYTES_PER_BATCH = 128 << 30
+# Spark refuses one aggregation after another by default, because a watermark could drop the first one's updates, and a
+# sum would count them again. The chains here have no watermark, and continue with sets and extremes alone.
+_CHAIN_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,6 +40,11 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.parquet(re.sub(r"(\w)/*\Z", r"[\1]", str(path)))
 
 
+def with_batch_stamp(stream: DataFrame) -> DataFrame:
+    """Add ``batch``, a time that is the same throughout a micro-batch, also when that is run again."""
+    return stream.withColumn("batch", F.unix_micros(F.current_timestamp()))
+
+
 def start(writer: DataStreamWriter, location: str, name: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs ``every`` interval, such as ``"5 minutes"``, or else stops once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -43,13 +54,29 @@ def start(writer: DataStreamWriter, location: str, name: str, every: str | None)
 def publish_batches(
     stream: DataFrame, tables: Snapshot, name: str, apply: ApplyBatch, every: str | None
 ) -> StreamingQuery:
-    """Publish ``tables``, and then whatever ``apply`` makes of the published tables and each batch."""
+    """Publish ``tables``, and then whatever ``apply`` makes of the published tables and each batch.
+
+    ``apply`` must compute the whole batch exactly once, since that is what updates the state store.
+    """
+    progress, settings = f"{name}_batch", stream.sparkSession.conf
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        apply(Snapshot.open(batch.sparkSession, tables.location), batch).publish()
+    def publish(batch: DataFrame, number: int) -> None:
+        published = Snapshot.open(batch.sparkSession, tables.location)
+        if number < (last := published.notes.get(progress, -1)):
+            raise RuntimeError(f"the folder _streams of {tables.location} is older than its tables")
+        if number == last:
+            batch.write.format("noop").mode("append").save()
+        else:
+            apply(published, batch).note(**{progress: number}).publish()
 
     tables.publish()
-    return start(stream.writeStream.outputMode("update").foreachBatch(publish), tables.location, name, every)
+    with _STARTING:
+        check = settings.get(_CHAIN_CHECK)
+        settings.set(_CHAIN_CHECK, False)
+        try:
+            return start(stream.writeStream.outputMode("update").foreachBatch(publish), tables.location, name, every)
+        finally:
+            settings.set(_CHAIN_CHECK, check)
 
 
 def publish_totals(
