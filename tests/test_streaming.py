@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitchledger.config import ForestSettings, Season
 from pitchledger.functions.metrics import METRICS
-from pitchledger.plans.consolidate import consolidate
+from pitchledger.plans.consolidate import consolidate, read_consolidated
 from pitchledger.plans.load import LoadError, load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
 from pitchledger.plans.replay import replay_runs
@@ -34,6 +34,8 @@ from tests.support.tables import (
     as_arrow,
     assert_same_rows,
     club,
+    fact,
+    player,
     read_rows,
     run_sql,
     snapshot,
@@ -229,32 +231,93 @@ def largest_scan(spark, run):
         for metric in (metric for node in scans for metric in as_list(node.metrics())):
             if metric.name() == "number of output rows":
                 counts += re.findall(rf"(?m)^{metric.accumulatorId()} -> ([\d,]+)$", values)
-    return max(int(count.replace(",", "")) for count in counts)
+    return max((int(count.replace(",", "")) for count in counts), default=0)
 
 
-def test_one_more_record_reads_a_small_part_of_the_warehouse(spark, snapshots, tmp_path):
+def squads(run_id, players, **values):
+    return [snapshot(run_id, f"Player {at}", f"Club {at // 25}", row_pos=at, **values) for at in players]
+
+
+@pytest.mark.parametrize("table", ["stg_player", "player_changes"])
+def test_a_batch_of_many_names_reads_no_stored_history(spark, snapshots, tmp_path, table):
     def feed(rows):
-        follow_warehouse(snapshots.deliver(rows), snapshots.location).awaitTermination()
+        arguments = [opening] if table == "stg_player" else []
+        follow = runs.follow_staging if arguments else runs.follow_player_changes
+        follow(snapshots.deliver(rows), *arguments, snapshots.location).awaitTermination()
 
-    create_warehouse(spark, snapshots.location, write_tables(tmp_path / "opening", dim_season=SEASONS))
-    feed([snapshot(1, f"Player {at}", f"Club {at // 25}", row_pos=at) for at in range(60_000)])
-    assert 0 < largest_scan(spark, lambda: feed([snapshot(2, "Player 7", "Club 9")])) < 12_000
-    assert snapshots.published().read("fact_player").count() == 60_001
+    stored = [staged(f"Player {at}", salary_eur=5) for at in range(30_000)]
+    opening = open_tables(spark, write_tables(tmp_path / "opening", stg_player=stored), "stg_player")
+    feed(squads(1, range(30_000)))
+    assert largest_scan(spark, lambda: feed(squads(2, range(0, 30_000, 15), market_value_eur=7))) <= 2000
+    changed = "last_run_id = 2 AND salary_eur = 5" if table == "stg_player" else "new_value_eur = 7"
+    assert snapshots.published().read(table).where(changed).count() == 2000
 
 
-def test_one_more_page_reads_a_small_part_of_the_stored_pages(spark, fetches, data_dir):
+def test_a_batch_of_many_names_reads_only_the_clubs_of_a_warehouse_with_metrics(spark, snapshots, tmp_path):
+    def feed(rows):
+        follow_warehouse(snapshots.deliver(rows), snapshots.location).awaitTermination()
+
+    opening = {
+        "stg_player": squads(1, range(60_000)),
+        "dim_club": [club(at, f"Club {at}") for at in range(2400)],
+        "dim_player": map(player, range(60_000)),
+        "fact_player": (fact(at, at // 25, goals=1, minutes_played=90) for at in range(60_000)),
+    }
+    create_warehouse(spark, snapshots.location, write_tables(tmp_path / "opening", dim_season=SEASONS, **opening))
+    refresh_metrics(spark, snapshots.location)
+    feed(squads(1, range(10)))
+    assert 0 < largest_scan(spark, lambda: feed(squads(2, range(30, 60_001, 30), age=30))) < 6000
+    facts = snapshots.published().read("fact_player")
+    assert facts.selectExpr("count(*)", "count_if(age = 30)", "sum(goals_per_90)").first() == (60_001, 2000, 60_000)
+
+
+def test_a_batch_of_many_pages_reads_no_stored_page(spark, fetches, data_dir):
     def feed(rows):
         pages.follow_player_records(fetches.deliver(rows), clubs, fetches.location).awaitTermination()
+        pages.follow_current_pages(fetches.deliver(), fetches.location).awaitTermination()
 
     clubs, crawl = read_table(spark, data_dir, "target_clubs"), read_rows(data_dir, "stored_pages")
-    feed(crawl + [crawl[0] | {"fetch_id": -at, "url": f"/other/{at}", "html": None} for at in range(1, 60_000)])
-    player = fetches.published().read("player_records").where("height_cm > 0").first()
-    blocked = {"fetch_id": 10**9, "url": player["profile_url"], "fetched_at": datetime(2030, 1, 1), "html": ""}
-    assert 0 < largest_scan(spark, lambda: feed([blocked])) < 12_000
+    others = [crawl[0] | {"fetch_id": -at, "url": f"/other/{at}", "html": None} for at in range(1, 60_000)]
+    feed(crawl + others)
+    listed = fetches.published().read("player_records").where("height_cm > 0").first()
+    blocked = {"fetch_id": 10**9, "url": listed["profile_url"], "fetched_at": datetime(2030, 1, 1), "html": ""}
+    assert largest_scan(spark, lambda: feed([blocked, *others[::30]])) <= 2001
     site = Site([*crawl, blocked], read_rows(data_dir, "target_clubs"))
     assert_same_rows(fetches.published().read("player_records"), site.scrape_player_records())
 
 
+def test_a_crowded_name_keeps_one_record_per_run_and_repeats_append_nothing(spark, snapshots):
+    crowd = [snapshot(1 + at % 2, "Ana", f"Club {at}", row_pos=at) for at in range(3000)]
+    runs.follow_player_changes(snapshots.deliver(crowd, crowd), snapshots.location).awaitTermination()
+    state = spark.read.format("statestore").load(f"{snapshots.location}/_streams/changes").selectExpr("value.*")
+    assert len(state.first()[0]) < 1000
+    appended = snapshots.published().tables["player_changes"].folders
+    assert [spark.read.parquet(folder).count() for folder in appended] == [2, 0]
+
+
+def test_names_that_share_an_id_slot_get_distinct_ids_that_never_change(spark, snapshots, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchledger.streaming.warehouse.ID_SLOTS", 16)
+    folder = write_tables(tmp_path / "opening", dim_season=SEASONS, dim_player=[player(3)])
+    create_warehouse(spark, snapshots.location, folder)
+    batches, ids = [squads(1, range(10)), squads(2, range(5, 40))], [{("Player 3", 3)}]
+    for batch in batches:
+        follow_warehouse(snapshots.deliver(batch), snapshots.location).awaitTermination()
+        ids.append(set(snapshots.published().read("dim_player").select("player_name", "player_id").collect()))
+    assert ids[0] < ids[1] < ids[2]
+    PlainWarehouse.from_folder(folder).replay(sum(batches, [])).assert_equals(snapshots.published())
+
+
+def test_a_consolidated_folder_holds_just_the_current_rows(spark, snapshots):
+    records = [snapshot(1, "Ana", "Norte"), snapshot(2, "Ana", "Sur"), snapshot(1, "Bea", row_pos=1)]
+    runs.follow_player_changes(snapshots.deliver(records), snapshots.location).awaitTermination()
+    before = snapshots.published()
+    with pytest.raises(ValueError, match="not consolidated"):
+        read_consolidated(before, "player_changes")
+    first, second = (consolidate(spark, snapshots.location) for _ in range(2))
+    assert_same_rows(read_consolidated(first, "player_changes"), before.read("player_changes"))
+    assert list(second.tables["player_changes"].folders) == list(first.tables["player_changes"].folders)
+
+
 def test_a_streamed_warehouse_refuses_other_seasons_and_batch_loads(spark, snapshots, odd_data_dir, tmp_path):
     location, batch_path = snapshots.location, f"{odd_data_dir}/scraped_players.parquet"
     create_warehouse(spark, location, odd_data_dir)
