@@ -19,7 +19,7 @@ from pitchledger.plans.ingest import Crawl, ingest_pages
 from pitchledger.plans.load import LoadError, load_warehouse
 from pitchledger.plans.metrics import refresh_metrics
 from pitchledger.plans.replay import replay_runs
-from pitchledger.plans.restore import load_backup, rebuild_warehouse, restore_backups
+from pitchledger.plans.restore import load_backup, load_legacy_backup, rebuild_warehouse, restore_backups
 from pitchledger.plans.salaries import load_salaries
 from pitchledger.plans.season import STAGES, refresh_season
 from pitchledger.plans.valuation import estimate_values, report_values, train_and_save_model
@@ -156,6 +156,12 @@ def _load_backup(spark: SparkSession, args: Namespace):
     return load_backup(spark, args.backup, args.warehouse, args.season)
 
 
+@_command("warehouse", "backup", "season")
+def _load_legacy_backup(spark: SparkSession, args: Namespace):
+    """Load old CSV files of one record per line, and quarantine bad lines."""
+    return load_legacy_backup(spark, args.backup, args.warehouse, args.season)
+
+
 @_command("warehouse", "payroll", "season")
 def _load_salaries(spark: SparkSession, args: Namespace):
     """Merge salaries from a payroll into staging and the facts."""

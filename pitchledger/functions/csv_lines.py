@@ -1,4 +1,4 @@
-"""Strict splitting of single CSV lines. ``from_csv`` repairs broken quoting silently; a restore must notice it."""
+"""Strict splitting of CSV text. Spark's own parser repairs broken quoting silently; a restore must notice it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,21 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 
 # A quoted field, in which a quote is doubled, or any text up to the separator that does not start with a quote.
-_FIELD = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{SEPARATOR}]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^{SEPARATOR}]*+)'
+
+_FIELD_IN_FILE = rf'(?:{_QUOTED}|(?!")[^{SEPARATOR}\r\n]*+)'
+_LINE_END = r"(?:\r\n|\n|\r|\z)"
+
+
+def split_records(content: Column, fields: int) -> Column:
+    """The records of a whole file, without their CRLF, LF or CR. The last is empty if the file ends with one of those.
+
+    A record spans several lines only if all its ``fields`` are then well quoted. So a quote that damage has left open
+    costs its own line, and does not swallow the good lines after it.
+    """
+    whole = rf"(?:{_FIELD_IN_FILE}{SEPARATOR}){{{fields - 1}}}{_FIELD_IN_FILE}(?={_LINE_END})"
+    return F.regexp_extract_all(content, F.lit(rf"\G(?<![^\r\n])({whole}|[^\r\n]*+){_LINE_END}"), 1)
 
 
 def split_fields(line: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Typed player records from the lines of old CSV backups, which may be damaged."""
+"""Typed player records from the lines of CSV backups, which may be damaged."""
 
 from __future__ import annotations
 
@@ -22,17 +22,29 @@ def _field(name: str) -> Column:
 
 
 def check_backup_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct data line: a good one with its ``fields``, a bad one with ``line_text`` and a ``reason``."""
-    data_lines = lines.where("line_no != 1 AND line_text != ''").distinct()
+    """``judge_lines`` of a table of lines, in which repeated rows count once."""
+    return judge_lines(lines.distinct())
+
+
+def judge_lines(lines: DataFrame, require_names: bool = True) -> DataFrame:
+    """Each data line: a good one with its ``fields``, a corrupt one with its ``line_text`` and a ``reason``.
+
+    A line that the optional column ``is_cut_off`` marks is corrupt even if it parses, since its last number may be
+    short.
+    """
+    data_lines = lines.where("line_no != 1 AND line_text != ''")
     numbers = F.array(*map(_field, _STRICT_NUMBERS))
     reason = (
         F.when(F.isnull("fields"), "bad_quote")
         .when(F.size("fields") != len(RECORD_COLUMNS), "field_count")
-        .when((_field("club_name") == "") | (_field("player_name") == ""), "missing_name")
+        .when(((_field("club_name") == "") | (_field("player_name") == "")) & require_names, "missing_name")
         .when(F.exists(numbers, lambda text: to_integer(text).isNull() & ~text.isin(*_MISSING_NUMBER)), "bad_number")
         .when(~_field("is_academy").rlike(r"(?i)\A(?:true|false|)\z"), "bad_flag")
+        .when(F.col("is_cut_off") if "is_cut_off" in lines.columns else F.lit(False), "cut_off")
     )
-    checked = data_lines.withColumn("fields", split_fields(F.col("line_text"))).withColumn("reason", reason)
+    # No filter is pushed through a generator, so a line is split once however often its fields are used.
+    split = data_lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    checked = split.withColumn("reason", reason)
     return checked.selectExpr(
         *LINE_KEY,
         "if(reason IS NULL, fields, NULL) AS fields",
@@ -43,12 +55,22 @@ def check_backup_lines(lines: DataFrame) -> DataFrame:
 
 def good_records(checked_lines: DataFrame) -> DataFrame:
     """The good lines as typed records. An empty field is null, and so is ``NaN`` in a number."""
+    return _typed(checked_lines.where("reason IS NULL"))
+
+
+def all_records(checked_lines: DataFrame) -> DataFrame:
+    """``good_records`` where no line may be corrupt. Computing them fails at one that is, and says where it is."""
+    fault = F.format_string("record %s of %s is corrupt: %s", "line_no", "file_name", "reason")
+    return _typed(checked_lines.where(F.when(F.isnull("reason"), True).otherwise(F.raise_error(fault))))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
     values = {
-        field.name: F.expr(f"try_cast(nullif(fields[{number}], '') AS {field.dataType.simpleString()})")
+        field.name: F.expr(f"try_cast(nullif(get(fields, {number}), '') AS {field.dataType.simpleString()})")
         for number, field in enumerate(PLAYER_RECORD)
     }
     values |= {"age": to_integer(_field("age")), "contract_end": to_date(_field("contract_end"))}
-    return checked_lines.where("reason IS NULL").withColumns(values).selectExpr(*LINE_KEY, *RECORD_COLUMNS)
+    return lines.select(*LINE_KEY, *(value.alias(name) for name, value in values.items()))
 
 
 def bad_lines(checked_lines: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pitchledger.operators.grouping import first_per_group
 from pitchledger.plans import load
 from pitchledger.plans.replay import prepare_runs
 from pitchledger.plans.warehouse import empty_warehouse
-from pitchledger.schemas import RECORD_COLUMNS
-from pitchledger.sources.exports import read_backup
+from pitchledger.sources.exports import check_backup
+from pitchledger.sources.lines import read_lines
 from pitchledger.sources.scratch import materialize
 from pitchledger.sources.snapshots import Snapshot
 from pitchledger.sources.tables import read_as
@@ -30,14 +30,27 @@ def restore_backups(spark: SparkSession, lines_path: str, location: str) -> Snap
 def load_backup(spark: SparkSession, backup: str, location: str, season: Season = CURRENT_SEASON) -> Snapshot:
     """Load the CSV files of a backup as one batch, so that a load that failed needs no new scrape.
 
-    Empty text comes back as null. Records that this leaves without a player or club go to ``records_set_aside``.
+    Empty text comes back as null. Records that this leaves without a player or club, and corrupt ones, change nothing
+    and go to ``records_set_aside`` with their text and reason.
     """
-    records = materialize(read_backup(spark, backup), "backup")
-    is_named = F.expr("player_name IS NOT NULL AND club_name IS NOT NULL")
-    # A backup has each name once, but a folder may hold a stray copy of a file.
-    batch = materialize(first_per_group(records.where(is_named), ["player_name"], RECORD_COLUMNS), "batch")
-    warehouse = load.prepare_load(Snapshot.open(spark, location), batch, season)
-    return _with_counts(warehouse.replace("records_set_aside", records.where(~is_named)), "records_set_aside").publish()
+    return _load_lines(check_backup(spark, backup), location, season, "records_set_aside")
+
+
+def load_legacy_backup(spark: SparkSession, path: str, location: str, season: Season = CURRENT_SEASON) -> Snapshot:
+    """Load a CSV file of the old format, or all files under a folder, as one batch.
+
+    Such a file has a header in any language and then one record per line, ended by CRLF, LF or CR, so it may be of any
+    size. A name's first good line counts, by file path and then place. Bad lines go to ``quarantine`` with their
+    reason.
+    """
+    return _load_lines(restore.judge_lines(read_lines(spark, path)), location, season, "quarantine")
+
+
+def _load_lines(checked: DataFrame, location: str, season: Season, set_aside: str) -> Snapshot:
+    checked = materialize(checked, "lines")
+    batch = materialize(first_per_group(restore.good_records(checked), ["player_name"], restore.LINE_KEY), "batch")
+    warehouse = load.prepare_load(Snapshot.open(checked.sparkSession, location), batch, season)
+    return _with_counts(warehouse.replace(set_aside, restore.bad_lines(checked)), set_aside).publish()
 
 
 def rebuild_warehouse(

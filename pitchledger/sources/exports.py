@@ -7,13 +7,15 @@ location's current copy once it is complete. A write that fails therefore never
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchledger.functions.csv_lines import SEPARATOR
+from pitchledger.functions.csv_lines import SEPARATOR, split_records
+from pitchledger.operators import restore
 from pitchledger.schemas import PLAYER_RECORD, RECORD_COLUMNS
 from pitchledger.sources import files
 
-# Spark's defaults would trim fields, escape quotes with a backslash, drop NUL characters and guess the line separator.
+# Spark's defaults would trim fields, escape quotes with a backslash, drop NUL characters and quote empty text.
 _CSV_DIALECT = {
     "sep": SEPARATOR,
     "header": True,
@@ -21,30 +23,51 @@ _CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    "emptyValue": "",
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Fields may hold line breaks, so a file is read by one task and must stay small.
-_RECORDS_PER_CSV_FILE = 500_000
+# Fields may hold line breaks, so a file is read whole by one task and must stay small. This is some 25 MB.
+_RECORDS_PER_CSV_FILE = 100_000
 
 
 def write_backup(records: DataFrame, location: str) -> str:
     """Overwrite the backup at ``location`` with the 26 record columns, and return the folder of CSV files."""
     writer = records.selectExpr(*RECORD_COLUMNS).write.format("csv")
-    writer = writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_CSV_FILE)
+    writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_CSV_FILE)
     return _overwrite(records.sparkSession, location, writer, PLAYER_RECORD)
 
 
 def read_backup(spark: SparkSession, location: str) -> DataFrame:
-    """The records in the current backup at ``location``, or in the ``.csv`` files that lie directly in that folder.
+    """The records of ``check_backup``. Computing them fails if one is corrupt, rather than leaving values out.
 
-    Null and empty text were written alike, and both come back null.
+    Null and empty text were written alike, and both come back null, also in the names.
     """
+    checked = restore.judge_lines(_backup_records(spark, location), require_names=False)
+    return restore.all_records(checked).select(*RECORD_COLUMNS)
+
+
+def check_backup(spark: SparkSession, location: str) -> DataFrame:
+    """``restore.judge_lines`` of the current backup at ``location``, or if none is published, of its ``.csv`` files.
+
+    Each file begins with a header, and ``line_no`` counts its records. One that lacks its line end was cut off.
+    """
+    return restore.judge_lines(_backup_records(spark, location))
+
+
+def _backup_records(spark: SparkSession, location: str) -> DataFrame:
     loose_files = files.join_path(location, "*.csv")
-    path = loose_files if files.has_files(spark, loose_files) else current_folder(spark, location)
-    return spark.read.schema(PLAYER_RECORD).options(**_CSV_DIALECT, multiLine=True).csv(path)
+    is_loose = not files.latest_version(spark, location) and files.has_files(spark, loose_files)
+    contents = spark.read.text(loose_files if is_loose else current_folder(spark, location), wholetext=True)
+    records = F.explode(F.array(split_records(F.col("value"), len(RECORD_COLUMNS))))
+    return (
+        contents.select("_metadata.file_name", records.alias("records"))
+        .selectExpr("file_name", "size(records) AS last", "records")
+        .selectExpr("file_name", "last", "posexplode(records)")
+        .selectExpr("file_name", "pos + 1L AS line_no", "col AS line_text", "pos + 1 = last AS is_cut_off")
+    )
 
 
 def write_by_season(rows: DataFrame, location: str) -> str:

@@ -8,6 +8,11 @@ from tests.support.plain_warehouse import PlainWarehouse
 from tests.support.tables import read_rows
 
 
+def as_line(record):
+    texts = ("" if record[name] is None else str(record[name]) for name in PLAYER_RECORD.names)
+    return ";".join('"' + text.replace('"', '""') + '"' if set(text) & set(';"\r\n') else text for text in texts)
+
+
 def split_line(line):
     fields, state = [""], "start"
     for char in line:

@@ -15,7 +15,7 @@ from pitchledger.schemas import RECORD_COLUMNS, TABLES, WAREHOUSE_TABLES
 from pitchledger.sources import exports
 from pitchledger.sources.database import Database
 from pitchledger.sources.tables import read_table
-from tests.support.plain_backups import restore
+from tests.support.plain_backups import as_line, restore
 from tests.support.plain_warehouse import PlainWarehouse
 from tests.support.tables import assert_same_rows, fact, frame, pick, player, read_rows, record, write_tables
 
@@ -56,6 +56,15 @@ def test_a_backup_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert [row["player_name"] for row in exports.read_backup(spark, str(tmp_path)).collect()] == ["Bea"]
 
 
+def test_reading_fails_at_a_corrupt_record_and_prefers_a_published_backup_to_loose_files(spark, tmp_path):
+    # The damaged line is made up for the test.
+    (tmp_path / "old.csv").write_text(f"header\n{as_line(record('Ana'))}\nClub;Bea;Pivote;24\n")
+    with pytest.raises(Exception, match="record 3 of old.csv is corrupt: field_count"):
+        exports.read_backup(spark, str(tmp_path)).count()
+    exports.write_backup(frame(spark, "scraped_players", [record("Cai")]), str(tmp_path))
+    assert [row["player_name"] for row in exports.read_backup(spark, str(tmp_path)).collect()] == ["Cai"]
+
+
 def test_an_export_has_a_folder_per_season_and_replaces_the_last(spark, tmp_path):
     exports.write_by_season(spark.createDataFrame([("2001-2002", 1)], "season string, goals bigint"), str(tmp_path))
     rows = spark.createDataFrame([("2025-2026", 2), ("007", 3), ("", 4)], "season string, goals bigint")
