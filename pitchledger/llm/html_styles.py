@@ -1,27 +1,35 @@
 """The CSS properties that decide whether and how text is shown, from a page's style elements and inline styles.
 
-Selectors of a tag, classes and an id are applied by the cascade. A rule that also depends on something else, such as
-ancestors, hovering or the width of the screen, can reveal text but never hide it, so that in doubt the text is kept.
+Selectors of tags, classes, ids and attributes are matched against the tree, with all four combinators, and applied by
+the cascade. The page is at rest: nothing is hovered over or focused. A rule that depends on anything else, such as the
+width of the screen, can reveal text but never hide it, so that in doubt the text is kept.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import groupby, takewhile
+from collections.abc import Iterator, Set
+from dataclasses import dataclass, field
+from itertools import compress, groupby
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pitchledger.llm.html_tree import Element
+from pitchledger.llm.html_tree import Element, Visit, run_visits
 
 _HIDING = frozenset(["none", "hidden", "collapse"])
-_PSEUDO_ELEMENTS = ("::", ":before", ":after", ":first-line", ":first-letter")
+_NEVER_MATCHING = tuple(":: :before :after :first-line :first-letter :hover :focus :active :target :visited".split())
+_POSITIONS = (":root", ":first-child", ":last-child")
+_DESCENDANT, _CHILD, _NEXT, _LATER = _COMBINATORS = ("", ">", "+", "~")
+# What an attribute's whole value must match, for each operator of an attribute selector.
+_VALUE_PATTERNS = {"": "{}", "~": r"(?:.*\s)?{}(?:\s.*)?", "|": "{}(?:-.*)?", "^": "{}.*", "$": ".*{}", "*": ".*{}.*"}
 
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)[^;!]*+(!\s*+important)?")
-_COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*+"?|'[^'\n]*+'?|<!--|-->""", re.DOTALL)
+_COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"([^"\n]*+)"?|'([^'\n]*+)'?|<!--|-->""", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]?)")
 _EVERY_SCREEN = re.compile(r"@media\s*+(?:(?:only\s++)?(?:all|screen)\s*+(?:,.*)?)?", re.IGNORECASE | re.DOTALL)
 _NAME = re.compile(r"[.#]?(?:[\w-]|\\.)++")
 _SELECTOR_PART = re.compile(rf"\[[^\]]*+\]?|\([^)]*+\)?|:{{0,2}}{_NAME.pattern}|\s*+[>+~,]\s*+|\s++|.")
+_ATTRIBUTE_TEST = re.compile(r"\[\s*+([\w-]++)\s*+(?:([~|^$*]?)=\s*+([\w%.~-]++)\s*+)?\]")
 
 
 class _Declaration(NamedTuple):
@@ -34,23 +42,53 @@ class _Declaration(NamedTuple):
     value: str
 
 
+class _Compound(NamedTuple):
+    """What a selector asks of one element: names such as ``p``, ``.wide`` or ``:root``, and patterns of attributes."""
+
+    names: frozenset[str]
+    attributes: tuple[tuple[str, re.Pattern[str]], ...]
+
+    def fits(self, element: Element, own_names: Set[str]) -> bool:
+        values = element.attributes
+        return self.names <= own_names and all(
+            name in values and pattern.fullmatch(values[name]) for name, pattern in self.attributes
+        )
+
+
+@dataclass(eq=False)
+class _Step:
+    """The beginning of some selectors, in a trie of them all.
+
+    ``following`` is filed by combinator and by one name of the compound, so an element meets few steps that do not fit.
+    ``declarations`` has the winner among the rules that end here, by property and by whether it is certain to apply.
+    """
+
+    following: dict[str, dict[str, dict[_Compound, _Step]]] = field(default_factory=dict)
+    declarations: dict[tuple[str, bool], _Declaration] = field(default_factory=dict)
+
+
 class StyleSheet:
     """The rules of all the style elements under ``root``. Linked sheets are not part of a page, and are not fetched."""
 
     def __init__(self, root: Element) -> None:
-        # Rules are filed under one of the names that they ask of an element, so an element meets few that do not fit.
-        self._rules: dict[str, dict[tuple[frozenset[str], str, bool], _Declaration]] = {}
-        self._position = 0
+        self._start, self._position = _Step(), 0
+        self._matched: dict[int, list[_Step]] = {}
         for style in _style_elements(root):
             for selectors, body, unconditional in _rule_blocks(style):
                 self._add(selectors, body, unconditional)
+        if self._start.following:
+            run_visits(self._match([root], [], {self._start}))
 
     def properties(self, element: Element) -> dict[str, str]:
         """The values of ``display``, ``visibility`` and ``white-space`` that the page declares for an element."""
-        if not self._rules and "style" not in element.attributes:
+        if id(element) not in self._matched and "style" not in element.attributes:
             return {}
+        steps = self._matched.get(id(element), ())
+        found = [(declaration, *key) for step in steps for key, declaration in step.declarations.items()]
+        for (name, important), value in _declared(_plain_css(element.attributes.get("style", ""))).items():
+            found.append((_Declaration(important, True, (), 0, value), name, True))
         values: dict[str, str] = {}
-        for declaration, name, certain in sorted(self._declarations(element)):
+        for declaration, name, certain in sorted(found):
             if certain or values.get(name) in _HIDING:
                 values[name] = declaration.value
         return values
@@ -59,37 +97,60 @@ class StyleSheet:
         if not (declared := _declared(body)):
             return
         self._position += 1
-        for names, specificity, is_plain in _subjects(selectors):
-            certain = unconditional and is_plain
-            filed = self._rules.setdefault(min(names, default="*"), {})
+        tokens = (part.strip() for part in _SELECTOR_PART.findall(selectors))
+        for parts in (list(group) for is_comma, group in groupby(tokens, lambda part: part == ",") if not is_comma):
+            if parts[-1] in _COMBINATORS or any(part.lower().startswith(_NEVER_MATCHING) for part in parts):
+                continue
+            step, combinator, certain = self._start, _DESCENDANT, unconditional
+            for is_combinator, group in groupby(parts, lambda part: part in _COMBINATORS):
+                if is_combinator:
+                    combinator = max(group)
+                    continue
+                compound, is_decided = _compound(list(group))
+                filed = step.following.setdefault(combinator, {}).setdefault(min(compound.names, default="*"), {})
+                step, certain = filed.setdefault(compound, _Step()), certain and is_decided
+            ids, classes = (sum(part.startswith(marks) for part in parts) for marks in ("#", (".", "[", ":")))
+            specificity = ids, classes, sum(part[:1].isalpha() for part in parts)
             for (name, important), value in declared.items():
                 if certain or value not in _HIDING:
-                    declaration = _Declaration(important, False, specificity, self._position, value)
-                    filed[names, name, certain] = max(declaration, filed.get((names, name, certain), declaration))
-
-    def _declarations(self, element: Element) -> Iterator[tuple[_Declaration, str, bool]]:
-        """Each declaration that may apply to an element, with its property and whether it is certain to apply."""
-        tag, attributes, _ = element
-        own = {"*", tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
-        for key in own:
-            for (names, name, certain), declaration in self._rules.get(key, {}).items():
-                if names <= own:
-                    yield declaration, name, certain
-        for (name, important), value in _declared(_COMMENT_OR_STRING.sub(" ", attributes.get("style", ""))).items():
-            yield _Declaration(important, True, (), 0, value), name, True
-
-
-def _style_elements(parent: Element) -> Iterator[Element]:
-    for child in parent.children:
-        if not isinstance(child, str) and child.tag != "template":
-            yield from [child] if child.tag == "style" else _style_elements(child)
+                    new = _Declaration(important, False, specificity, self._position, value)
+                    step.declarations[name, certain] = max(new, step.declarations.get((name, certain), new))
+
+    def _match(self, nodes: list[Element | str], parent: list[_Step], ancestors: set[_Step]) -> Visit:
+        """Find the steps that siblings reach. Each step is open once, so the work does not grow with the depth."""
+        elements = [node for node in nodes if not isinstance(node, str)]
+        open_steps = {_DESCENDANT: ancestors, _CHILD: parent, _NEXT: [], _LATER: set()}
+        for element in elements:
+            tag, attributes, children = element
+            places = tag == "html", element is elements[0], element is elements[-1]
+            own = {"*", tag, f"#{attributes.get('id', '')}", *compress(_POSITIONS, places)}
+            own.update(f".{name}" for name in attributes.get("class", "").split())
+            filings = [step.following.get(how, {}) for how, steps in open_steps.items() for step in steps]
+            nearby = (pair for filed in filings for name in own & filed.keys() for pair in filed[name].items())
+            if reached := [step for compound, step in nearby if compound.fits(element, own)]:
+                self._matched[id(element)] = reached
+            opened = {step for step in reached if _DESCENDANT in step.following} - ancestors
+            ancestors |= opened
+            yield self._match(children, reached, ancestors)
+            ancestors -= opened
+            open_steps[_NEXT] = reached
+            open_steps[_LATER].update(step for step in reached if _LATER in step.following)
+
+
+def _style_elements(root: Element) -> Iterator[Element]:
+    pending = [root]
+    while pending:
+        if (element := pending.pop()).tag == "style":
+            yield element
+        elif element.tag != "template":
+            pending += [child for child in reversed(element.children) if not isinstance(child, str)]
 
 
 def _rule_blocks(style: Element) -> Iterator[tuple[str, str, bool]]:
     """Each rule's selectors and declarations, and whether it holds on every screen."""
     unconditional = bool(_EVERY_SCREEN.fullmatch(f"@media {style.attributes.get('media', '')}"))
     open_blocks = []
-    for text, brace in _UP_TO_BRACE.findall(_COMMENT_OR_STRING.sub(" ", style.children[0])):
+    for text, brace in _UP_TO_BRACE.findall(_plain_css("".join(style.children))):
         if brace == "{":
             open_blocks.append((heading := text.rpartition(";")[2].strip(), unconditional))
             unconditional &= bool(_EVERY_SCREEN.fullmatch(heading))
@@ -99,19 +160,23 @@ def _rule_blocks(style: Element) -> Iterator[tuple[str, str, bool]]:
                 yield heading, text, unconditional
 
 
+def _plain_css(css: str) -> str:
+    """Without comments, and with each string percent-encoded, so that neither can hold punctuation."""
+    return _COMMENT_OR_STRING.sub(lambda found: f" {quote(found[1] or found[2] or '', safe='')} ", css)
+
+
 def _declared(body: str) -> dict[tuple[str, bool], str]:
     """The last value for each property and importance."""
     return {(name, bool(important)): value for name, value, important in _DECLARATION.findall(body.lower())}
 
 
-def _subjects(selectors: str) -> Iterator[tuple[frozenset[str], tuple[int, ...], bool]]:
-    """For each selector: the names that it asks of the element itself, its specificity, and whether it asks no more."""
-    tokens = (part.strip() for part in _SELECTOR_PART.findall(selectors))
-    for parts in (list(group) for is_comma, group in groupby(tokens, lambda part: part == ",") if not is_comma):
-        subject = list(takewhile(lambda part: part not in ("", ">", "+", "~"), reversed(parts)))
-        if any(part.startswith(_PSEUDO_ELEMENTS) for part in subject):
-            continue
-        names = [part.replace("\\", "") if part[0] in ".#" else part.lower() for part in filter(_NAME.match, subject)]
-        ids, classes = (sum(part.startswith(marks) for part in parts) for marks in ("#", (".", "[", ":")))
-        tags = sum(part[:1].isalpha() for part in parts)
-        yield frozenset(names), (ids, classes, tags), len(names) + subject.count("*") == len(parts)
+def _compound(parts: list[str]) -> tuple[_Compound, bool]:
+    """What the tree can decide of the parts between two combinators, and whether that is all of them."""
+    names, attributes = [], []
+    for part in parts:
+        if _NAME.match(part) or part.lower() in _POSITIONS:
+            names.append(part.replace("\\", "") if part[0] in ".#" else part.lower())
+        elif test := _ATTRIBUTE_TEST.fullmatch(part):
+            pattern = _VALUE_PATTERNS[test[2]].format(re.escape(unquote(test[3]))) if test[3] else ".*"
+            attributes.append((test[1].lower(), re.compile(pattern, re.DOTALL)))
+    return _Compound(frozenset(names), tuple(attributes)), len(names + attributes) + parts.count("*") == len(parts)

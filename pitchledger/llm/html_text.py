@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections.abc import Iterator, Set
+from collections.abc import Set
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.html_boxes import Box, Cell, aligned, indented, painted, stacked
 from pitchledger.llm.html_styles import StyleSheet
-from pitchledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, build_tree
+from pitchledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Visit, build_tree, run_visits
 
 # What the default style sheet of a browser with scripts hides, sets apart with margins, and does not reflow.
 _NEVER_SHOWN = frozenset(
@@ -25,32 +25,32 @@ _INDENTED = frozenset("blockquote dd".split())
 
 _SPACE_TO_COLLAPSE = re.compile(r"[ \t\n\f\r](?:[ \t\n\f\r]+|(?<! ))")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_CELL_GAP = 2
-# Padding stops at these, so that it cannot inflate a page. Cells beyond them follow after the plain gap.
-_ALIGNED_COLUMNS, _ALIGNED_CELL_WIDTH, _ALIGNED_LINE_WIDTH = 64, 80, 400
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, max_cell_width: int | None = None) -> DataFrame:
     """Add ``text``, which is ``render_page`` of the column ``html``, and empty for a null or blank page."""
-    return with_fields(pages, text_function(_render_pages, "text string")("html"))
 
+    def render_pages(pages: pa.Array) -> dict[str, Any]:
+        encoded = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return {"text": [render_page(html.decode(errors="replace"), max_cell_width) for html in encoded]}
 
-def render_page(html: str) -> str:
-    """Everything that a reader would see, menus and footers included.
+    return with_fields(pages, text_function(render_pages, "text string")("html"))
 
-    Blocks begin a line; paragraphs, headings, lists and tables have an empty line around them. List items get a dash or
-    their number, and are indented by depth. Table cells are padded into columns, unless the table only arranges the
-    page: then, with paragraphs or tables in its cells, these follow one another. Elements are hidden by their kind,
-    their ``hidden`` or ``open`` attribute, their inline style and the page's own ``StyleSheet``.
-    """
-    page, root = _Page(), build_tree(html)
-    page.add(root, _Style(StyleSheet(root)))
-    return "\n".join(page.finish())
 
+def render_page(html: str, max_cell_width: int | None = None) -> str:
+    """Everything that a reader would see, menus and footers included, however deeply it is nested.
+
+    Blocks begin a line; paragraphs, headings, lists and tables have an empty line around them. List items get a dash or
+    their number, and are indented by depth. Elements are hidden by their kind, their ``hidden`` or ``open`` attribute,
+    their inline style and the page's own ``StyleSheet``.
 
-def _render_pages(pages: pa.Array) -> dict[str, Any]:
-    encoded = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return {"text": [render_page(html.decode(errors="replace")) for html in encoded]}
+    Table cells are padded into columns. A cell beyond ``max_cell_width``, if that is given, moves only the rest of its
+    own row. The cells of a table that merely arranges the page follow one another instead. Such a table says so by its
+    role, or it holds paragraphs or tables but has no header and at most one row of several cells.
+    """
+    page, root = _Page(max_cell_width), build_tree(html)
+    run_visits(page.add(root, _Style(StyleSheet(root))))
+    return painted(page.finish())
 
 
 class _Style(NamedTuple):
@@ -62,29 +62,24 @@ class _Style(NamedTuple):
     in_list: bool = False
 
 
-class _Cell(NamedTuple):
-    column: int
-    end: int
-    lines: list[str]
-
-
 class _Page:
-    """Lines of text in the making."""
+    """Lines of text, and the boxes of tables between them, in the making."""
 
-    def __init__(self) -> None:
-        self._lines: list[str] = []
+    def __init__(self, max_cell_width: int | None) -> None:
+        self._max_cell_width = max_cell_width
+        self._lines: list[str | Box] = []
         self._line: list[str] = []
         self._space_due = self._margin_due = False
         # The next line begins with the lead, which is the indent with any list markers that are still to be shown.
         self._indent = self._lead = ""
         self._item_number, self._item_step = 0, 0
-        self.has_table = False
 
-    def finish(self) -> list[str]:
+    def finish(self) -> list[str | Box]:
         self._end_line()
-        return "\n".join(self._lines).strip("\n").split("\n")
+        filled = [number for number, line in enumerate(self._lines) if line]
+        return self._lines[filled[0] : filled[-1] + 1] if filled else []
 
-    def add(self, element: Element, inherited: _Style) -> None:
+    def add(self, element: Element, inherited: _Style) -> Visit:
         display, style = _styled(element, inherited)
         if display == "none":
             return
@@ -94,7 +89,7 @@ class _Page:
             self._end_line(has_margin)
         indent, marker = self._indent, self._marker(element) if is_block else ""
         self._indent, self._lead = indent + " " * len(marker), self._lead + marker
-        self._add_content(element, style)
+        yield from self._add_content(element, style)
         if is_block:
             self._end_line(has_margin)
         self._indent, self._lead = indent, self._lead[: len(indent)]
@@ -105,13 +100,13 @@ class _Page:
         self._item_number = _number(element, "value", self._item_number + self._item_step)
         return f"{self._item_number}. " if self._item_step else "- "
 
-    def _add_content(self, element: Element, style: _Style) -> None:
+    def _add_content(self, element: Element, style: _Style) -> Visit:
         tag, attributes, children = element
         outer_list = self._item_number, self._item_step
         if tag == "br":
             self._break_line()
         elif tag == "table":
-            self._add_table(element, style)
+            yield self._add_table(element, style)
             return
         elif tag == "input" and attributes.get("type", "text").lower() in ("text", "search", "submit", "button"):
             children = [attributes.get("value", "")]
@@ -125,7 +120,7 @@ class _Page:
             children = [children[0].removeprefix("\n"), *children[1:]]
         for child in children:
             if not isinstance(child, str):
-                self.add(child, style)
+                yield self.add(child, style)
             elif not style.visible:
                 self._space_due = True
             else:
@@ -144,51 +139,65 @@ class _Page:
             self._write(text.strip(" "))
             self._space_due |= text[-1] == " "
 
-    def _add_table(self, table: Element, style: _Style) -> None:
-        self.has_table, is_layout = True, table.attributes.get("role") == "presentation"
-        rows: list[list[_Cell]] = []
-        covered_until = [0] * _ALIGNED_COLUMNS
-        for row, row_style in self._table_parts(table, style, {"tr"}):
-            cells, column = [], 0
-            for cell, cell_style in self._table_parts(row, row_style, CELLS):
-                while column < _ALIGNED_COLUMNS and covered_until[column] > len(rows):
-                    column += 1
-                end = min(column + max(_number(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
-                covered_until[column:end] = [len(rows) + _number(cell, "rowspan", 1)] * (end - column)
-                content = _Page()
-                content.add(cell, cell_style)
-                cells.append(_Cell(column, end, content.finish()))
-                is_layout |= content.has_table or "" in cells[-1].lines[1:]
-                column = end
+    def _add_table(self, table: Element, style: _Style) -> Visit:
+        rows, shown_rows, has_header = [], [], False
+        # Cells that reach into later rows, from right to left, as their columns and the first row that they leave free.
+        hanging: list[tuple[int, int, int]] = []
+        yield self._find_parts(table, style, {"tr"}, shown_rows)
+        for number, row in enumerate(shown_rows):
+            cells, shown_cells, column = [], [], 0
+            hanging = sorted((span for span in hanging if span[2] > number), reverse=True)
+            ahead = hanging.copy()
+            yield self._find_parts(*row, CELLS, shown_cells)
+            for cell, cell_style in shown_cells:
+                while ahead and ahead[-1][0] <= column:
+                    column = max(column, ahead.pop()[1])
+                content, end = _Page(self._max_cell_width), column + max(_number(cell, "colspan", 1), 1)
+                yield content.add(cell, cell_style)
+                cells.append(Cell(column, end, content.finish()))
+                hanging.append((column, end, number + (_number(cell, "rowspan", 1) or len(shown_rows))))
+                column, has_header = end, has_header or cell.tag == "th"
             rows.append(cells)
+        if table.attributes.get("role") in ("presentation", "none") or not (has_header or _holds_data(rows)):
+            boxes = [stacked(cell.content) for cells in rows for cell in cells]
+        else:
+            boxes = [aligned(rows, self._max_cell_width)]
         self._end_line()
-        for block in (cell.lines for cells in rows for cell in cells) if is_layout else [_aligned(rows)]:
-            self._add_text("\n".join(block), preformatted=True)
-            self._end_line(margin=True)
+        for box in boxes:
+            if box.height:
+                self._lines.append(indented(self._begin_line(), box))
+                self._margin_due = True
 
-    def _table_parts(self, parent: Element, inherited: _Style, tags: Set[str]) -> Iterator[tuple[Element, _Style]]:
-        """The shown rows or cells in ``parent``. Captions and stray content are added first, above the table."""
+    def _find_parts(self, parent: Element, inherited: _Style, tags: Set[str], found: list) -> Visit:
+        """List the shown rows or cells with their styles. Captions and stray content are added, above the table."""
         header_to_footer = {"thead": -1, "tfoot": 1}
         for child in sorted(parent.children, key=lambda child: header_to_footer.get(getattr(child, "tag", ""), 0)):
             if isinstance(child, str) or not (child.tag in tags or child.tag in ROW_GROUPS):
-                self._add_content(Element("span", {}, [child]), inherited)
+                yield self._add_content(Element("span", {}, [child]), inherited)
                 continue
             display, style = _styled(child, inherited)
-            if display != "none":
-                yield from [(child, style)] if child.tag in tags else self._table_parts(child, style, tags)
+            if display != "none" and child.tag in tags:
+                found.append((child, style))
+            elif display != "none":
+                yield self._find_parts(child, style, tags, found)
 
     def _write(self, text: str) -> None:
         if not text:
             return
         if not self._line:
-            if self._margin_due and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._line, self._lead = [self._lead], self._indent
+            self._line = [self._begin_line()]
         elif self._space_due:
             self._line.append(" ")
         self._line.append(text.replace("\xa0", " ").replace("\xad", ""))
         self._space_due = self._margin_due = False
 
+    def _begin_line(self) -> str:
+        """Leave any margin that is due, and take the lead."""
+        if self._margin_due and self._lines and self._lines[-1]:
+            self._lines.append("")
+        lead, self._lead = self._lead, self._indent
+        return lead
+
     def _break_line(self) -> None:
         self._lines.append("".join(self._line).rstrip(" "))
         self._line = []
@@ -208,7 +217,7 @@ def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
     display = "none" if is_hidden else "block" if tag in _ON_OWN_LINES else "inline"
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
     # A page that hides its whole body does so only until a script has run.
-    for name, value in inherited.sheet.properties(element).items() if tag != "body" else ():
+    for name, value in inherited.sheet.properties(element).items() if tag not in ("html", "body") else ():
         if name == "display":
             display = value
         elif name == "visibility" and value in ("visible", "hidden", "collapse"):
@@ -218,28 +227,10 @@ def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
     return display, style
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    offsets = [0] * (_ALIGNED_COLUMNS + 1)
-    for column, end, lines in sorted((cell for cells in rows for cell in cells), key=lambda cell: cell.end):
-        width = min(max(map(_width, lines)), _ALIGNED_CELL_WIDTH)
-        if width and (reach := min(offsets[column] + width + _CELL_GAP, _ALIGNED_LINE_WIDTH)) > offsets[end]:
-            offsets[end:] = [reach] * (len(offsets) - end)
-    for cells in rows:
-        pieces, used = {}, {}
-        for column, _, lines in cells:
-            for number, text in enumerate(lines):
-                if text:
-                    padding = max(offsets[column] - used[number], _CELL_GAP) if number in used else offsets[column]
-                    pieces.setdefault(number, []).append(" " * padding + text)
-                    used[number] = used.get(number, 0) + padding + _width(text)
-        yield from ("".join(pieces[number]) for number in sorted(pieces))
-
-
-def _width(text: str) -> int:
-    """Columns on a terminal: two for a wide East Asian character and none for a combining one."""
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(one) in "WF") for one in text if not unicodedata.combining(one))
+def _holds_data(rows: list[list[Cell]]) -> bool:
+    """Whether a table's cells are plain lines, or at least two of its rows fill several cells."""
+    is_plain = all(line and isinstance(line, str) for cells in rows for cell in cells for line in cell.content)
+    return is_plain or sum(sum(bool(cell.content) for cell in cells) > 1 for cells in rows) > 1
 
 
 def _children(element: Element, tag: str) -> list[Element]:

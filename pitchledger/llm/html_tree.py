@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from html import unescape
 from typing import NamedTuple
 
-# As in browsers, elements nested deeper than a limit become siblings. That bounds the work per tag and the recursion.
-MAX_DEPTH = 200
+# The work on one element. In place of calling itself, it yields the visits of the children to `run_visits`.
+Visit = Iterator["Visit"]
 
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,82 +54,111 @@ class Element(NamedTuple):
     children: list[Element | str]
 
 
+def run_visits(visit: Visit) -> None:
+    """Do each visit that is yielded before resuming the one that yielded it, with a stack of any depth."""
+    pending = [visit]
+    while pending:
+        if (inner := next(pending[-1], None)) is None:
+            pending.pop()
+        else:
+            pending.append(inner)
+
+
 def build_tree(html: str) -> Element:
-    """The page under one root. ``html``, ``head`` and ``body`` leave no element, wherever they come."""
+    """An ``html`` element whose ``body`` holds the whole page. Wherever those tags come, they only add attributes."""
     html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    open_elements = [Element("body", {}, [])]
-    position = 0
+    outer = {"html": {}, "head": {}, "body": {}}
+    body = Element("body", outer["body"], [])
+    tree, position = _OpenElements(body), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            open_elements[-1].children.append(_decoded(html[position : markup.start()]))
+            tree.add(_decoded(html[position : markup.start()]))
         position = markup.end()
         is_end, tag, attributes = markup.groups("")
         tag = tag.lower()
-        if tag in ("", "html", "head", "body"):
-            continue
-        if is_end:
-            _end(open_elements, tag)
-            continue
-        _start(open_elements, tag, attributes)
-        if tag in _RAW_TEXT_END:
-            text = html[position : (position := _RAW_TEXT_END[tag].search(html, position).start())]
-            open_elements[-1].children.append(text if tag == "xmp" else _decoded(text))
-    open_elements[-1].children.append(_decoded(html[position:]))
-    return open_elements[0]
-
-
-def _start(open_elements: list[Element], tag: str, attribute_text: str = "") -> None:
-    if tag in _TABLE_PARTS:
-        parents = {"table"} | (ROW_GROUPS if tag in ("tr", *CELLS) else set()) | ({"tr"} if tag in CELLS else set())
-        if not (parent := _find(open_elements, parents, {"template"})):
-            return
-        del open_elements[parent + 1 :]
-        if tag in CELLS and open_elements[-1].tag != "tr":
-            _start(open_elements, "tr")
-    if tag in BLOCKS:
-        _close(open_elements, {"p"}, _SCOPES)
-    if tag in _ENDS:
-        _close(open_elements, *_ENDS[tag])
-    del open_elements[MAX_DEPTH:]
-    pairs = reversed(_ATTRIBUTE.findall(attribute_text))
-    element = Element(tag, {name.lower(): _decoded("".join(value)) for name, *value in pairs}, [])
-    open_elements[-1].children.append(element)
-    open_elements.append(element)
-    if tag in _VOID or (attribute_text.endswith("/") and _find(open_elements, {"svg", "math"}, ())):
-        open_elements.pop()
-
-
-def _end(open_elements: list[Element], tag: str) -> None:
-    if tag == open_elements[-1].tag:
-        open_elements.pop()
-    elif tag == "br":
-        _start(open_elements, tag)
-    elif tag == "p" and not _find(open_elements, {"p"}, _SCOPES):
-        open_elements[-1].children.append(Element("p", {}, []))
-    elif tag in _TABLE_PARTS or tag in ("table", "template"):
-        _close(open_elements, {tag}, {"table", "template"} if tag != "template" else ())
-    elif tag in BLOCKS or tag in _SCOPES:
-        _close(open_elements, HEADINGS if tag in HEADINGS else {tag}, _ENDS["li"][1] if tag == "li" else _SCOPES)
-    elif not _close(open_elements, {tag}, _SCOPES | BLOCKS) and tag in _FORMATTING:
-        # A block that began inside a formatting element stays open when that ends.
-        if depth := _find(open_elements, {tag}, _SCOPES):
-            del open_elements[depth]
-
-
-def _find(open_elements: list[Element], tags: Container[str], shields: Container[str]) -> int:
-    """The depth of the innermost of ``tags``, or 0 if there is none or one of ``shields`` is further in."""
-    for depth in range(len(open_elements) - 1, 0, -1):
-        if open_elements[depth].tag in tags:
-            return depth
-        if open_elements[depth].tag in shields:
-            break
-    return 0
-
-
-def _close(open_elements: list[Element], tags: Container[str], shields: Container[str]) -> bool:
-    if depth := _find(open_elements, tags, shields):
-        del open_elements[depth:]
-    return depth > 0
+        if tag in outer:
+            outer[tag].update(_attributes(attributes) | outer[tag])
+        elif tag and is_end:
+            tree.end(tag)
+        elif tag:
+            element = tree.start(tag, attributes)
+            if tag in _RAW_TEXT_END and element is tree.current:
+                text = html[position : (position := _RAW_TEXT_END[tag].search(html, position).start())]
+                tree.add(text if tag == "xmp" else _decoded(text))
+    tree.add(_decoded(html[position:]))
+    return Element("html", outer["html"], [body])
+
+
+class _OpenElements:
+    """The elements that are open, with the depths of each tag, so that no search has to walk up through them."""
+
+    def __init__(self, body: Element) -> None:
+        # An element that has ended while others inside it stay open leaves a `None`.
+        self._stack: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+        self.current = body
+
+    def add(self, child: Element | str) -> None:
+        self.current.children.append(child)
+
+    def start(self, tag: str, attribute_text: str = "") -> Element | None:
+        if tag in _TABLE_PARTS:
+            parents = ["table", *(ROW_GROUPS if tag in ("tr", *CELLS) else ()), *(["tr"] if tag in CELLS else ())]
+            if not (parent := self._find(parents, ["template"])):
+                return None
+            self._close_from(parent + 1)
+            if tag in CELLS and self.current.tag != "tr":
+                self.start("tr")
+            elif tag == "tr" and self.current.tag == "table":
+                self.start("tbody")
+        if tag in BLOCKS:
+            self._close(["p"], _SCOPES)
+        if tag in _ENDS:
+            self._close(*_ENDS[tag])
+        self.add(element := Element(tag, _attributes(attribute_text), []))
+        if not (tag in _VOID or (attribute_text.endswith("/") and self._find(["svg", "math"], ()))):
+            self._depths.setdefault(tag, []).append(len(self._stack))
+            self._stack.append(element)
+            self.current = element
+        return element
+
+    def end(self, tag: str) -> None:
+        if tag == self.current.tag:
+            self._close_from(len(self._stack) - 1)
+        elif tag == "br":
+            self.start(tag)
+        elif tag == "p" and not self._find(["p"], _SCOPES):
+            self.add(Element("p", {}, []))
+        elif tag in _TABLE_PARTS or tag in ("table", "template"):
+            self._close([tag], ["table", "template"] if tag != "template" else ())
+        elif tag in BLOCKS or tag in _SCOPES:
+            self._close(HEADINGS if tag in HEADINGS else [tag], _ENDS["li"][1] if tag == "li" else _SCOPES)
+        elif not self._close([tag], _SCOPES | BLOCKS) and tag in _FORMATTING and self._find([tag], _SCOPES):
+            # A block that began inside a formatting element stays open when that ends.
+            self._stack[self._depths[tag].pop()] = None
+
+    def _find(self, tags: Iterable[str], shields: Iterable[str]) -> int:
+        """The depth of the innermost of ``tags``, or 0 if there is none or one of ``shields`` is further in."""
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(shields) else 0
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _close(self, tags: Iterable[str], shields: Iterable[str]) -> bool:
+        if depth := self._find(tags, shields):
+            self._close_from(depth)
+        return depth > 0
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._stack) > depth or self._stack[-1] is None:
+            if element := self._stack.pop():
+                self._depths[element.tag].pop()
+        self.current = self._stack[-1]
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _decoded(text: str) -> str:
