@@ -29,50 +29,88 @@ PHRASES = (
     (r"\bnon ?commercial", "nc"),
     (r"\bshare ?alike", "sa"),
     (r"\bno ?deriv(?:s|atives|ative works)\b", "nd"),
-    (r"\b(?:bsd ([234]) clause|([234]) clause bsd)", r"bsd\1\2"),
-    (r"\b(?:new|modified|revised) bsd", "bsd3"),
-    (r"\bsimplified bsd", "bsd2"),
+    (r"\b(?:bsd ([234])(?: clause)?|([234]) clause bsd)\b", r"bsd\1\2"),
+    (r"\b(?:new|modified|revised|three clause) bsd", "bsd3"),
+    (r"\b(?:simplified|two clause) bsd", "bsd2"),
+    (r"\b(?:zero clause bsd|bsd zero clause)", "0bsd"),
+    (r"\bpython software foundation license", "psf license"),
     (r"\b(?:either )?(?:version |v ?)(?=\d)", ""),
     (r"(?<![\w.])(\d)(?![\w.])", r"\1.0"),
     (r"\bor (?:at your option )?(?:any )?(?:later|newer)(?: version)?", "or later"),
+    (r" as published by the free software foundation(?: inc)?", ""),
+    (r"(?<=\d\.\d) of the license", ""),
+    (r"(\d\.\d(?: or later)?) of the ([al]?gpl|gfdl|mpl|epl|cddl|eupl|apache)\b", r"\2 \1"),
 )
 
-_GRANT = (
-    r"(?:(?<!not )(?<!n t )(?<!never )(?<!longer )"
-    r"(?:licensed|released|distributed|published|available|provided|offered|covered|licenses this file)"
-    r" (?:to you )?(?:under|by) (?:the terms of )?(?:the |an? )?|^license )"
+# The grammar of a grant, over normalised words: GRANT, then names with a JOINER between them, each after a LEAD and
+# before a TRAILER.
+GRANT = (
+    r"(?:(?P<licensed>licensed)|released|distributed|published|available|provided|offered|used|licenses this file"
+    r"|redistribute it and or modify it|copy distribute and or modify this document)"
+    r"(?: to you| freely| only| solely| either| both)* under"
+    r"|(?:covered|governed) (?:by|under)|(?:is|are) subject to|(?:but|except) (?:rather |only )?under"
 )
-_SUBJECT = r"(?:is|are) subject to (?:the terms of )?the "
+LEAD = r"(?: (?:the|an?|either|both|one|any|of|terms and conditions|terms|following licenses))*"
+JOINER = r"(?: (?:and|or|plus|as well as|also|alternatively|under|at your option))"
+TRAILER = r"(?: licenses?| international| only)*"
+
+# The names that a grant may list, each of which makes it the sentence "<identifier>Grant".
+NAMES = {
+    "MIT": r"(?:mit|expat)(?: style)?",
+    "ISC": r"isc",
+    "BSD": r"bsd(?P<clauses>\d)",
+    "AnyBSD": r"bsd(?: style| like)?",
+    "ZeroBSD": r"0bsd",
+    "Python": r"psf(?: license 2\.0)?",
+    "Zlib": r"zlib",
+    "Boost": r"boost(?: 1\.0)?",
+    "Artistic": r"artistic license(?: (?P<version>\d\.\d))?",
+    "Apache": r"apache(?: (?P<version>\d\.\d))?",
+    "GNU": r"(?P<family>[al]?gpl|gfdl)(?: (?P=family))?(?: (?P<version>\d\.\d)(?P<later> or later)?)?",
+    "MPL": r"mpl(?: mpl)?(?: (?P<version>\d\.\d))?",
+    "Other": r"(?P<family>epl|cddl|eupl)(?: (?P<version>\d\.\d))?",
+    "CC": r"cc (?P<terms>by(?: nc)?(?: sa| nd)?)(?: license)?(?: (?P<version>\d\.\d))?",
+    "CC0": r"cc0(?: 1\.0)?",
+    "Unlicense": r"unlicense",
+    "Unlisted": r"(?:(?!(?:th\w+|same|such|its|and|or|in|to|for|see|file|licenses?)\b)[\w.]+ ){1,5}license",
+}
+
+# These three are over a sentence as it is written. From a word that denies or doubts, nothing is granted until another
+# clause begins. A denied subject is not ended by commas or "and", which may belong to it.
+DENIAL = (
+    r"(?i:\b(?P<subject>no(?![\s-]*(?:deriv|charge|cost|warrant|fee|\d))|none|neither|nothing)\b"
+    r"|\b(?:not(?!\s+(?:only|limited))|cannot|never|nor|prohibited|forbidden|whether|would|could|were\s+it"
+    r"|if(?=\s+(?:it|th\w+)\b)|formerly|previously|used\s+to\s+be|other\s+software\s+that)\b|n['’]t\b)"
+)
+NEW_STATEMENT = (
+    r"[;:]|(?i:\b(?:but|however|although|whereas|instead|because|except(?=\s+under))\b)"
+    r"|\n[^\w\n]*(?=(?:Licen[sc]ed?|Released|Distributed|This)\b)|(?i:(?:,|\band)\s+(?:it|this|they|we|you)\b)"
+)
+NEW_CLAUSE = rf"{NEW_STATEMENT}|(?i:(?:,\s+\w+|\band)(?=(?:\s+(?:\w+|\([^()]*\))){{0,3}}\s+(?:is|are)\b))"
 
 # Known sentences by identifier. Named groups are the parameters that a rule's name may use. An identifier that ends in
-# "Title" is the heading of a licence's full text.
+# "Title" is the heading of a licence's full text, and one that ends in "Permission" opens such a text.
 SENTENCES = {
     "Copyright": r"(?:copyright (?:c )?|^c )\d{4}",
     "AllRightsReserved": r"all rights reserved",
-    "MITGrant": _GRANT + r"(?:mit|expat)",
     "MITPermission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MITKeepNotice": r"the above copyright notice and this permission notice shall be included in all copies",
     "MITNoWarranty": r"the software is provided as is without warranty of any kind",
-    "ISCGrant": _GRANT + r"isc",
     "ISCPermission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "ISCKeepNotice": r"provided that the above copyright notice and this permission notice appear in all copies",
     "ISCNoWarranty": r"the software is provided as is and the authors? disclaims? all warranties",
-    "BSDGrant": _GRANT + r"bsd(?P<clauses>\d)",
     "BSDPermission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BSDSource": r"redistributions of source code must retain the above copyright notice",
     "BSDBinary": r"redistributions in binary form must reproduce the above copyright notice",
     "BSDAdvertising": r"all advertising materials mentioning features or use of this software must display",
     "BSDNoEndorsement": r"be used to endorse or promote products derived from this software",
-    "BSDNoWarranty": r"this software is provided by .{1,200}? as is and any express(?:ed)? or implied warranties",
-    "ZlibGrant": _GRANT + r"zlib",
+    "BSDProvider": r"this software is provided by",
+    "BSDNoWarranty": r"as is and any express(?:ed)? or implied warranties",
     "ZlibNoWarranty": r"this software is provided as is without any express or implied warranty",
     "ZlibPermission": r"permission is granted to anyone to use this software for any purpose including commercial",
     "BoostTitle": r"^boost 1\.0 august",
-    "BoostGrant": _GRANT + r"boost",
     "ArtisticTitle": r"^the artistic license(?: (?P<version>\d\.\d))?$",
-    "ArtisticGrant": _GRANT + r"artistic license(?: (?P<version>\d\.\d))?",
     "ApacheTitle": r"^apache (?P<version>2\.0) january 2004",
-    "ApacheGrant": _GRANT + r"apache(?: (?P<version>\d\.\d))?",
     "ApacheCompliance": r"you may not use this file except in compliance with the license",
     "ApacheCopy": r"you may obtain a copy of the license at",
     "ApacheNoWarranty": r"software distributed under the license is distributed on an as is basis",
@@ -80,35 +118,29 @@ SENTENCES = {
     "GNUTitle": r"(?P<family>[al]?gpl|gfdl) (?P<version>\d\.\d) (?:[\d.]+ )?[a-z]+ \d{4}",
     "GNUVerbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
     "GNUHowToApply": r"it is safest to attach them to the start of each source file",
-    "GNUGrant": _GRANT + r"(?P<family>[al]?gpl|gfdl)(?: [al]?gpl)?(?: (?P<version>\d\.\d)(?P<later> or later)?)?",
-    "GNUPermission": (
-        r"(?:you can redistribute it and or modify it|is granted to copy distribute and or modify this document)"
-        r" under the terms of the (?P<family>[al]?gpl|gfdl)"
-        r"(?: as published by the free software foundation)?"
-        r"(?: (?P<version>\d\.\d)(?: of the license)?(?P<later> or later)?)?"
-    ),
     "GNUNoWarranty": r"is distributed in the hope that it will be useful but without any warranty",
     "GNUSeeLicense": r"see the [al]?gpl for more details",
     "GNUCopy": r"you should have received a copy of the [al]?gpl",
     "GFDLHowToApply": r"to use this license in a document you have written",
     "MPLTitle": r"^mpl (?P<version>\d\.\d)$",
-    "MPLGrant": rf"(?:{_GRANT}|{_SUBJECT})mpl(?: (?P<version>\d\.\d))?",
     "MPLAlternative": r"a recipient may use your version of this file under either the mpl or",
     "MPLCopy": r"if a copy of the mpl was not distributed with this file",
     "OtherTitle": r"^(?P<family>epl|cddl|eupl) (?P<version>\d\.\d)$",
-    "OtherGrant": rf"(?:{_GRANT}|{_SUBJECT})(?P<family>epl|cddl|eupl)(?: (?P<version>\d\.\d))?",
-    "CCGrant": _GRANT + r"cc (?P<terms>by(?: nc)?(?: sa| nd)?)(?: license)?(?: (?P<version>\d\.\d))?",
-    "CC0Grant": _GRANT + r"cc0",
-    "UnlicenseGrant": _GRANT + r"unlicense|this is free and unencumbered software released into the public domain",
-    "PublicDomain": r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|work is in) the public domain",
+    "HPNDPermission": r"permission to use copy modify and distribute this software and its documentation for any",
+    "PythonPermission": r"(?:psf|cnri|beopen) hereby grants licensee a non ?exclusive royalty free world wide.*",
+    "UnlicenseGrant": r"this is free and unencumbered software released into the public domain",
+    "PublicDomain": r"(?:released into|dedicated to|placed in(?:to)?|work is in) the public domain",
 }
 
+# A licence that is granted by a name without a rule, or whose text begins like a known one and then departs from it.
+UNLISTED = "LicenseRef-Unknown"
+
 # Licence names, in the style of SPDX, with their sentences in order; "?" marks an optional one, and "..." one that may
 # come after any others of the same full text. Earlier rules go first and use up their sentences, so a notice is not
 # also reported as the shorter licence that it contains, nor a full text as the sample notice in its appendix.
 RULES = (
     ("{family} {version}", "GNUTitle Copyright? GNUVerbatim ...GNUHowToApply ...GNUCopy"),
-    ("{family} {version}", "GNUTitle Copyright? GNUVerbatim ...GFDLHowToApply ...GNUPermission"),
+    ("{family} {version}", "GNUTitle Copyright? GNUVerbatim ...GFDLHowToApply ...GNUGrant"),
     ("{family} {version}", "GNUTitle Copyright? GNUVerbatim"),
     ("MPL {version}", "MPLTitle ...MPLAlternative"),
     ("MPL {version}", "MPLTitle"),
@@ -117,19 +149,25 @@ RULES = (
     ("BSL-1.0", "BoostTitle"),
     ("{family} {version}", "OtherTitle"),
     ("{tag}", "SPDXTag"),
-    ("BSD-4-Clause", "BSDPermission BSDSource BSDBinary BSDAdvertising BSDNoEndorsement BSDNoWarranty"),
-    ("BSD-3-Clause", "BSDPermission BSDSource BSDBinary BSDNoEndorsement BSDNoWarranty"),
-    ("BSD-2-Clause", "BSDPermission BSDSource BSDBinary BSDNoWarranty"),
+    ("BSD-4-Clause", "BSDPermission BSDSource BSDBinary BSDAdvertising BSDNoEndorsement BSDProvider? BSDNoWarranty"),
+    ("BSD-3-Clause", "BSDPermission BSDSource BSDBinary BSDNoEndorsement BSDProvider? BSDNoWarranty"),
+    ("BSD-2-Clause", "BSDPermission BSDSource BSDBinary BSDProvider? BSDNoWarranty"),
     ("MIT", "MITPermission MITKeepNotice MITNoWarranty?"),
     ("MIT-0", "MITPermission MITNoWarranty"),
     ("ISC", "ISCPermission ISCKeepNotice ISCNoWarranty?"),
     ("0BSD", "ISCPermission ISCNoWarranty"),
     ("Zlib", "ZlibNoWarranty ZlibPermission"),
+    ("HPND", "HPNDPermission"),
+    ("Python-2.0", "PythonPermission"),
+    (UNLISTED, "BSDPermission"),
+    (UNLISTED, "MITPermission"),
     ("Apache {version}", "ApacheGrant ApacheCompliance? ApacheCopy? ApacheNoWarranty? ApacheSeeLicense?"),
-    ("{family} {version} {later}", "GNUPermission GNUNoWarranty? GNUSeeLicense? GNUCopy?"),
+    ("{family} {version} {later}", "GNUGrant GNUNoWarranty? GNUSeeLicense? GNUCopy?"),
     ("MPL {version}", "MPLGrant MPLCopy?"),
-    ("{family} {version} {later}", "GNUGrant"),
     ("BSD {clauses} Clause", "BSDGrant"),
+    ("BSD", "AnyBSDGrant"),
+    ("0BSD", "ZeroBSDGrant"),
+    ("Python-2.0", "PythonGrant"),
     ("MIT", "MITGrant"),
     ("ISC", "ISCGrant"),
     ("Zlib", "ZlibGrant"),
@@ -139,15 +177,19 @@ RULES = (
     ("CC {terms} {version}", "CCGrant"),
     ("CC0-1.0", "CC0Grant"),
     ("Unlicense", "UnlicenseGrant"),
+    (UNLISTED, "UnlistedGrant"),
     ("LicenseRef-Public-Domain", "PublicDomain"),
     ("LicenseRef-All-Rights-Reserved", "AllRightsReserved"),
 )
 
-# Kinds of licence, the most restrictive first, each with the pattern that the beginnings of its names match.
-KINDS = (
-    ("proprietary", r"LicenseRef-All-Rights-Reserved"),
-    ("restricted", r"CC-BY-N[CD]"),
-    ("copyleft", r"[AL]?GPL|GFDL|MPL|EPL|CDDL|EUPL|Artistic|CC-BY-SA"),
-    ("permissive", r"MIT|ISC|0BSD|BSD|Zlib|BSL-1\.0|Apache|CC-BY"),
-    ("public_domain", r"CC0|Unlicense|LicenseRef-Public-Domain"),
-)
+# Kinds of licence, the most restrictive first, each with the pattern of its names without their versions. A name that
+# fits no pattern is unknown, and may forbid anything that a permissive licence beside it allows.
+KINDS = {
+    "proprietary": r"LicenseRef-All-Rights-Reserved",
+    "restricted": r"CC-BY-N[CD].*",
+    "copyleft": r"[AL]?GPL|GFDL|MPL|EPL|CDDL|EUPL|Artistic|CC-BY-SA",
+    "unknown": None,
+    "permissive": r"MIT|ISC|0BSD|BSD(?:-\d-Clause)?|Zlib|BSL-1\.0|Apache|CC-BY|HPND|Python|PSF",
+    "public_domain": r"CC0|Unlicense|LicenseRef-Public-Domain",
+}
+VERSION = r"(?:-[\d.]+)?(?:-only|-or-later|\+)?"

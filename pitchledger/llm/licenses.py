@@ -15,19 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm import license_rules as rules
 from pitchledger.llm.frames import text_function, with_fields
-from pitchledger.llm.license_rules import KINDS, LEGAL_TERMS, PHRASES, RULES, SENTENCES
-
-UNKNOWN = "Unknown"
+from pitchledger.llm.license_sentences import WORD, identify
 
 _FIELDS = "sentence_ids array<string>, notices array<struct<license: string, start: long, stop: long>>"
 # Notices are wrapped and commented out, so a line break ends a sentence only before a line without words.
 _SENTENCE_END = re.compile(r"[.!?](?<!\b[vV]\.)(?<!\bInc\.)(?<!\bLtd\.)(?=\s)|\n[^\w\n]*+\n")
-_WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-_SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)*)")
-_LEGAL = re.compile(LEGAL_TERMS)
-_PHRASES = [(re.compile(pattern), plain) for pattern, plain in PHRASES]
-_SENTENCES = {identifier: re.compile(rf"\b(?:{pattern})\b") for identifier, pattern in SENTENCES.items()}
+_LEGAL = re.compile(rules.LEGAL_TERMS)
+_RULES = [(name, steps.split()) for name, steps in rules.RULES]
+_COPYRIGHT_LINE = ("Copyright", "AllRightsReserved")
 
 
 class _Sentence(NamedTuple):
@@ -40,45 +37,72 @@ class _Sentence(NamedTuple):
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """Add what the whole text says about its licence. Mentioning a licence, or denying one, grants none.
 
-    - ``sentence_ids``: the identifiers of its legal sentences in order, ``Unknown`` for those in other words;
+    - ``sentence_ids``: the identifiers of its legal sentences in order, with one for each licence that a grant lists;
     - ``notices``: each rule that matched, with the characters that it covers, from 0 and without the ``stop``;
     - ``licenses``: their distinct names, sorted;
     - ``license_kind``: the most restrictive of their ``KINDS``, else ``unknown`` if there is legal text, else ``none``.
 
-    "All rights reserved" directly before another notice is part of that notice's copyright line.
+    "All rights reserved" is no licence of its own directly before a notice, or in the copyright lines that head a
+    licence text. A choice between licences counts as the most restrictive of them.
     """
     scanned = with_fields(documents, text_function(_scan, _FIELDS)(F.make_valid_utf8("text")))
     scanned = scanned.withColumn("licenses", F.array_sort(F.array_distinct(F.col("notices.license"))))
-    kinds = [F.when(_has_license(pattern), kind) for kind, pattern in KINDS]
-    without_kind = F.expr("if(size(sentence_ids) > 0, 'unknown', 'none')")
-    return scanned.withColumn("license_kind", F.coalesce(*kinds, without_kind))
+    strictest = F.get(F.lit(list(rules.KINDS)), F.array_min(F.transform("licenses", _kind_rank)))
+    without_license = F.expr("if(size(sentence_ids) > 0, 'unknown', 'none')")
+    return scanned.withColumn("license_kind", F.coalesce(strictest, without_license))
 
 
 def recognise(text: str) -> tuple[list[str], list[tuple[str, int, int]]]:
     """The ``sentence_ids`` and ``notices`` of one text."""
     sentences = list(_legal_sentences(text))
-    unused: list[str | None] = [sentence.identifier for sentence in sentences]
-    notices = []
-    for name, steps in RULES:
-        for first in range(len(sentences)):
-            if not (end := _rule_end(steps.split(), unused, first)):
-                continue
-            license_name = "-".join(name.format(**sentences[first].parameters).split())
-            while first and unused[first - 1] in ("Copyright", "AllRightsReserved"):
-                if _WORD.search(text, sentences[first - 1].stop, sentences[first].start):
-                    break
-                first -= 1
-            notices.append((license_name, sentences[first].start, sentences[end - 1].stop))
-            unused[first:end] = [None] * (end - first)
-    return [sentence.identifier for sentence in sentences], sorted(notices, key=lambda notice: notice[1:])
-
-
-def _has_license(pattern: str) -> Column:
-    return F.exists("licenses", lambda name: name.rlike(f"^(?:{pattern})"))
+    identifiers = [sentence.identifier for sentence in sentences]
+    notices, free_from = [], 0
+    for name, first, end in match_rules(identifiers):
+        name = "-".join(name.format(**sentences[first].parameters).split())
+        if identifiers[first] != "AllRightsReserved":
+            first, free_from = _with_copyright_lines(text, sentences, first, free_from), end
+            while notices and notices[-1][1] >= first:
+                notices.pop()
+        notices.append((name, first, end))
+    return identifiers, [(name, sentences[first].start, sentences[end - 1].stop) for name, first, end in notices]
+
+
+def match_rules(identifiers: Sequence[str]) -> list[tuple[str, int, int]]:
+    """The name of each rule that matches, with its first sentence and the one after its last, in the text's order."""
+    unused: list[str | None] = list(identifiers)
+    matches, present = [], set(identifiers)
+    for name, steps in _RULES:
+        for first in range(len(unused)) if steps[0] in present else ():
+            if end := _rule_end(steps, unused, first):
+                matches.append((name, first, end))
+                unused[first:end] = [None] * (end - first)
+    return sorted(matches, key=lambda match: match[1])
+
+
+def _with_copyright_lines(text: str, sentences: Sequence[_Sentence], first: int, free_from: int) -> int:
+    """Where a notice begins, counting the copyright lines before it. A licence text may have a preamble in between."""
+
+    def adjoins(number: int) -> bool:
+        return not WORD.search(text, sentences[number - 1].stop, sentences[number].start)
+
+    if sentences[first].identifier.endswith("Permission"):
+        lines = (number for number in reversed(range(free_from, first)) if sentences[number].identifier == "Copyright")
+        line = next(lines, first)
+        reserved = (number for number in range(line, first) if sentences[number].identifier == "AllRightsReserved")
+        first = line if all(map(adjoins, reserved)) else first
+    while first > free_from and sentences[first - 1].identifier in _COPYRIGHT_LINE and adjoins(first):
+        first -= 1
+    return first
+
+
+def _kind_rank(name: Column) -> Column:
+    patterns = list(rules.KINDS.values())
+    ranks = (F.when(name.rlike(f"^(?:{one}){rules.VERSION}$"), rank) for rank, one in enumerate(patterns) if one)
+    return F.coalesce(*ranks, F.lit(patterns.index(None)))
 
 
 def _scan(texts: pa.Array) -> dict[str, Any]:
-    is_legal = pc.match_substring_regex(texts, LEGAL_TERMS).to_pylist()
+    is_legal = pc.match_substring_regex(texts, rules.LEGAL_TERMS).to_pylist()
     found = [recognise(text.as_py()) if legal else ([], []) for text, legal in zip(texts, is_legal)]
     return dict(zip(("sentence_ids", "notices"), zip(*found)))
 
@@ -88,28 +112,10 @@ def _legal_sentences(text: str) -> Iterator[_Sentence]:
     for start, stop in zip([0, *stops], [*stops, len(text)]):
         if _LEGAL.search(sentence := text[start:stop].lstrip()):
             start = stop - len(sentence)
-            for identifier, parameters in _identifiers(sentence) or [(UNKNOWN, {})]:
+            for identifier, parameters in identify(sentence):
                 yield _Sentence(identifier, parameters, start, start + len(sentence.rstrip()))
 
 
-def _identifiers(sentence: str) -> list[tuple[str, dict[str, str]]]:
-    """The known sentences in one, in order. There may be several, since headers often do without full stops."""
-    normalised = " ".join(_WORD.findall(sentence.lower().replace("©", " c ")))
-    for phrase, plain in _PHRASES:
-        normalised = phrase.sub(plain, normalised)
-    matches = [(match, name) for name, pattern in _SENTENCES.items() for match in pattern.finditer(normalised)]
-    found, covered = [], 0
-    for match, name in sorted(matches, key=lambda pair: pair[0].start()):
-        if match.start() >= covered:
-            parameters = {key: value if key == "later" else value.upper() for key, value in match.groupdict("").items()}
-            found.append((name, parameters))
-            covered = match.end()
-    for expression in _SPDX_TAG.findall(sentence):
-        tags = re.split(r"[ )]+(?:AND|OR)[ (]+", expression)
-        found += [("SPDXTag", {"tag": tag.split()[0].rstrip(".)")}) for tag in tags]
-    return found
-
-
 def _rule_end(steps: Sequence[str], identifiers: Sequence[str | None], position: int) -> int:
     """Where a rule that begins at ``position`` ends, or 0 if it does not match there."""
     for step in steps:

@@ -1,6 +1,10 @@
+import random
+import re
+
 import pytest
 
-from pitchledger.llm.licenses import recognise, scan_licenses
+from pitchledger.llm.license_rules import RULES, UNLISTED
+from pitchledger.llm.licenses import match_rules, recognise, scan_licenses
 from tests.llm.corpus import by_id, documents, numbered
 
 # Shortened notices of public licences, with a holder that is made up for the test.
@@ -42,6 +46,10 @@ ZLIB = (
     "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use"
     " this software for any purpose, including commercial applications."
 )
+PYTHON = (
+    "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to use Python, provided that"
+    ' "Copyright (c) 2001 Python Software Foundation; All Rights Reserved" is retained.'
+)
 FREE_DOCUMENT = (
     "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
     " Documentation License, Version 1.3 or any later version."
@@ -75,12 +83,45 @@ FREE_DOCUMENT = (
         (" ".join(BSD[:3] + BSD[4:]), ["BSD-2-Clause"]),
         (" ".join(MIT), ["MIT"]),
         (" ".join(MIT[::2]), ["MIT-0"]),
-        (" ".join(reversed(BSD)), []),
-        (" ".join([*BSD[:3], "No license is given for military use.", BSD[4]]), []),
+        (" ".join(reversed(BSD)), [UNLISTED]),
+        (" ".join([*BSD[:3], "No license is given for military use.", BSD[4]]), [UNLISTED]),
         (HOLDER, ["LicenseRef-All-Rights-Reserved"]),
         (f"{HOLDER} Other words. Released under the MIT License.", ["LicenseRef-All-Rights-Reserved", "MIT"]),
         ("This is not licensed under the MIT License, and it isn't released under the GPL.", []),
         ("We compared the Apache License with the GPL. Das geht mit Lizenz.", []),
+        ("This file may not be distributed under the MIT License.", []),
+        ("This code cannot be released under the GPL.", []),
+        ("It may not, under any circumstances, be copied, sold and distributed under the MIT License.", []),
+        ("No code, data or text is licensed under the MIT License.", []),
+        ("This work has not yet been placed in the public domain.", []),
+        ("Is it licensed under MIT? If it were released under the GPL, we would say so.", []),
+        ("Copyright 1999. Published by MIT Press.", []),
+        ("This is not licensed under the GPL but under the MIT License.", ["MIT"]),
+        ("Licensed under the MIT License, not the GPL or the MPL.", ["MIT"]),
+        ("This is not a toy, and it is released under the MIT License.", ["MIT"]),
+        ("If not stated otherwise, all code (not the data) is licensed under the ISC License.", ["ISC"]),
+        ("# Do not edit\n# Licensed under the MIT License", ["MIT"]),
+        ("It may not be copied except under the terms of the GNU GPL v3.", ["GPL-3.0"]),
+        ("Licensed under Creative Commons Attribution No Derivatives 4.0.", ["CC-BY-ND-4.0"]),
+        (
+            "This project is dual licensed under the MIT License and the GNU General Public License, version 3.",
+            ["MIT", "GPL-3.0"],
+        ),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Licensed under the MIT license (see http://x.example/gpl) or the MPL 2.0.", ["MIT", "MPL-2.0"]),
+        ("Available under the MIT, BSD, and LGPL licenses.", ["MIT", "BSD", "LGPL"]),
+        ("Released under the MIT License and the Example Commercial License.", ["MIT", UNLISTED]),
+        ("Released under the Example Commercial License or the MIT License.", [UNLISTED, "MIT"]),
+        (
+            "You can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License.",
+            ["GPL-2.0"],
+        ),
+        (f"{HOLDER}Use of this source code is governed by a BSD-style license found in the LICENSE file.", ["BSD"]),
+        (f"{HOLDER}Homepage: https://x.example\nLicense: 3-clause BSD", ["BSD-3-Clause"]),
+        (f"{HOLDER * 3}\nAdditional copyrights may follow\n\n$HEADER$\n\n{' '.join(BSD)}", ["BSD-3-Clause"]),
+        (f"{HOLDER} Our own work.\n\n{HOLDER}{' '.join(MIT)}", ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        (PYTHON, ["Python-2.0"]),
+        (" ".join(BSD).replace("THE HOLDER", "THE COPYRIGHT HOLDERS" + " A. EXAMPLE," * 300), ["BSD-3-Clause"]),
     ],
 )
 def test_sentence_sequences_name_the_licence(text, names):
@@ -94,3 +135,32 @@ def test_a_scan_gives_places_sentences_and_the_most_restrictive_kind(spark):
     assert (found[0]["licenses"], found[0]["sentence_ids"]) == (["CC-BY-NC-4.0", "MIT"], ["MITGrant", "CCGrant"])
     assert texts[0][slice(*found[0]["notices"][1][1:])] == notice
     assert [found[at]["license_kind"] for at in range(4)] == ["restricted", "unknown", "none", "none"]
+
+
+def test_a_name_without_a_kind_outranks_a_permissive_one(spark):
+    kinds = {"MIT AND BUSL-1.1": "unknown", "MITNFA": "unknown", "GPL-2.0+ AND BUSL-1.1": "copyleft"}
+    kinds |= {"MIT-0 OR CC0-1.0": "permissive", "BSD-3-Clause": "permissive"}
+    found = scan_licenses(documents(spark, numbered(f"SPDX-License-Identifier: {names}" for names in kinds)))
+    assert [row["license_kind"] for _, row in sorted(by_id(found).items())] == list(kinds.values())
+
+
+def naive_matches(identifiers):
+    """Each rule as a regular expression over the identifiers, which blanks out what it matches."""
+    line, found = "".join(f"<{name}>" for name in identifiers), []
+    for name, steps in RULES:
+        pattern = re.sub(r"(\w+)(\?)?", lambda step: f"(?:<{step[1]}>){'?+' if step[2] else ''}", steps)
+        pattern = re.sub(r"\.\.\.(\S+)", r"(?>(?:<\\w+(?<!Title)>)*?\1)", pattern).replace(" ", "")
+        found += [(name, *(line[:at].count("<") for at in match.span())) for match in re.finditer(pattern, line)]
+        line = re.sub(pattern, lambda match: "<>" * match[0].count("<"), line)
+    return sorted(found, key=lambda match: match[1])
+
+
+def test_rules_match_as_regular_expressions_do():
+    rng = random.Random(32)
+    sequences = [re.findall(r"\w+", steps) for _, steps in RULES]
+    for _ in range(1500):
+        identifiers = sum(rng.choices(sequences, list(map(len, sequences)), k=rng.randrange(6)), [])
+        for _ in range(rng.randrange(4)):
+            place = rng.randint(0, len(identifiers))
+            identifiers[place : place + rng.randrange(2)] = rng.choice([[], ["Unknown"], rng.choice(sequences)[:1]])
+        assert match_rules(identifiers) == naive_matches(identifiers)
