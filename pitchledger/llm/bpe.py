@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from pitchledger.llm.bpe_merges import MergeTable
 from pitchledger.llm.bpe_words import BARE_WORDS, SPACED_WORDS, WordCutter, cut_chunks
-from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.frames import Summary, text_function, with_fields
 from pitchledger.llm.words import as_lists, bounds_of, list_bounds
 
 # A vocabulary travels to every task, so its file may be no larger than this.
@@ -37,13 +37,20 @@ _LOCAL_NORMALIZERS = (
 _BARE_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS}, "behavior": "Removed", "invert": True}
 
 
-def encode_texts(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Add ``ids``, the tokens of the whole ``text``, with nothing added, cut off or padded. A null text has none."""
+def encode_texts(
+    documents: DataFrame, tokenizer: BytePairTokenizer, round_trip: bool = False, summary: Summary | None = None
+) -> DataFrame:
+    """Add ``ids``, the tokens of the whole ``text``, with nothing added, cut off or padded. A null text has none.
+
+    A ``round_trip`` also adds ``decoded``, as ``decode_ids`` would, but in the same Python worker.
+    """
 
     def encode(texts: pa.Array) -> dict[str, Any]:
-        return {"ids": tokenizer.encode(texts)}
+        ids = tokenizer.encode(texts)
+        return {"ids": ids, "decoded": tokenizer.decode(ids)} if round_trip else {"ids": ids}
 
-    encoded = text_function(encode, "ids array<int>", slice_bytes=ENCODED_BYTES_AT_ONCE)
+    fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    encoded = text_function(encode, fields, slice_bytes=ENCODED_BYTES_AT_ONCE, summary=summary)
     return with_fields(documents, encoded(F.make_valid_utf8("text")))
 
 

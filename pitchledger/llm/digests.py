@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import groupby, islice, pairwise
 from typing import Any
 
@@ -13,14 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.frames import Summary, text_function, with_fields
 from pitchledger.llm.prefix_trie import PrefixTrie
 from pitchledger.llm.words import as_lists, bounds_of, list_bounds
 
 
-def with_id_digest(encoded: DataFrame) -> DataFrame:
-    """Add ``ids_sha256``, of the column ``ids`` as little-endian 32-bit integers."""
-    return with_fields(encoded, text_function(_id_digests, "ids_sha256 string")("ids"))
+def round_trip_digests() -> Summary:
+    """For ``encode_texts``: ``n_tokens``, and digests of the ids as little-endian 32-bit integers and of their text."""
+    return Summary(_round_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def with_group_digest(aligned: DataFrame) -> DataFrame:
@@ -40,9 +40,13 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _id_digests(lists: pa.Array) -> dict[str, Any]:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    return {"ids_sha256": [hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(list_bounds(lists))]}
+def _round_trip_digests(encoded: Mapping[str, Any]) -> dict[str, Any]:
+    ids, bounds = encoded["ids"].flatten().to_numpy().astype("<u4"), list_bounds(encoded["ids"])
+    return {
+        "n_tokens": np.diff(bounds),
+        "ids_sha256": [hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(bounds)],
+        "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in encoded["decoded"]],
+    }
 
 
 def _group_digests(ids_a: pa.Array, groups_a: pa.Array, ids_b: pa.Array, groups_b: pa.Array) -> dict[str, Any]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,16 @@ from pitchledger.sources.scratch import materialize
 FILTER_WORDS = 1 << 20
 
 
+class Summary(NamedTuple):
+    """Replaces an operator's bulky results by ``fields``, before they leave the Python worker that computed them.
+
+    ``compute`` gets the results of a slice by name, and returns an array or list for each field.
+    """
+
+    compute: Callable[[Mapping[str, Any]], Mapping[str, Any]]
+    fields: str
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -31,13 +41,14 @@ def text_function(
     fields: str,
     setup: Callable[[], Any] | None = None,
     slice_bytes: int = SLICE_BYTES,
+    summary: Summary | None = None,
 ) -> Callable[..., Column]:
     """A column function from a text, and any further columns, to a struct of ``fields``.
 
     ``compute`` gets Arrow slices of about ``slice_bytes`` of whole texts, and returns an array or list for each field.
     ``setup`` runs once per task, and its result is passed to ``compute`` first.
     """
-    struct_type = StructType.fromDDL(fields)
+    struct_type = StructType.fromDDL(summary.fields if summary else fields)
     arrow_fields = list(to_arrow_type(struct_type))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -46,6 +57,7 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for run in text_runs(columns[0], slice_bytes):
                 results = compute(*state, *(column[run] for column in columns))
+                results = summary.compute(results) if summary else results
                 arrays = [pa.array(results[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.llm.bpe import BytePairTokenizer, decode_ids, encode_texts
+from pitchledger.llm.bpe import BytePairTokenizer, encode_texts
 from pitchledger.llm.decontamination import find_contamination
-from pitchledger.llm.digests import with_ending_digests, with_group_digest, with_id_digest
+from pitchledger.llm.digests import round_trip_digests, with_ending_digests, with_group_digest
 from pitchledger.llm.exact_dedup import mark_exact_copies, normalised_text
 from pitchledger.llm.frames import among
 from pitchledger.llm.html_text import extract_text
@@ -130,10 +130,8 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-pair tokens, and digests of their ids and of the text that they decode to."""
     tokenizer = BytePairTokenizer(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
-    encoded = with_id_digest(encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer))
-    return decode_ids(encoded, tokenizer).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
-    )
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(documents, tokenizer, round_trip=True, summary=round_trip_digests()).drop("text")
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
