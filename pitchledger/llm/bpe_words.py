@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 from pitchledger.functions.text import WHITE_SPACE
-from pitchledger.llm.words import as_lists, bounds_of, list_bounds, starts_run
+from pitchledger.llm.words import as_lists, as_strings, bounds_of, list_bounds, starts_run
 
 # The word patterns of public vocabularies. In the first a word takes the space before it. In the second white space is
 # dropped and every digit is a word.
@@ -53,7 +53,7 @@ def cut_chunks(texts: pa.Array, fixed: re.Pattern[bytes] | None = None) -> Parts
             is_cut[offset + start : offset + stop] = False
             is_cut[[offset + start, offset + stop]] = True
     cuts = np.flatnonzero(is_cut)
-    return Parts(_between(data, cuts), np.searchsorted(cuts, text_starts))
+    return Parts(as_strings(data, cuts), np.searchsorted(cuts, text_starts))
 
 
 class WordCutter:
@@ -87,7 +87,7 @@ class WordCutter:
             begins[places], begins[places[:, -1] + 1] = False, True
         starts = np.flatnonzero(begins)
         is_word = kinds[starts] < (_BORDER if self._keeps_spaces else _SPACE)
-        words = _between(data, np.append(starts, len(data))).filter(is_word)
+        words = as_strings(data, np.append(starts, len(data))).filter(is_word)
         return Parts(words, np.append(0, np.searchsorted(starts[is_word], borders)))
 
     def _normalised(self, chunks: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
@@ -103,9 +103,5 @@ class WordCutter:
         return data, kinds, borders
 
 
-def _between(data: bytes, cuts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

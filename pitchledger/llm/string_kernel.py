@@ -1,32 +1,41 @@
-"""The normalised subsequence kernel on short byte strings, held in NumPy arrays of type ``STRINGS``.
+"""Subsequence kernels on Arrow arrays of byte strings of any length.
 
 See Lodhi and others, "Text classification using string kernels" (2002). Two strings are similar if they hold the same
 three bytes in the same order, adjacent or not, and every byte skipped in between weakens the match by ``DECAY``. Marks
-for the beginning and the end of a string take part like bytes.
+for the beginning and the end of a string take part like bytes, and the kernel is normalised.
+
+Normalising lets padding drown a match. ``containment`` therefore gives features of the highest order too, which are not
+normalised: how closely a string holds the whole of another as a subsequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from pitchledger.llm.words import bounds_of, ranges
 
-WIDTH = 16
-STRINGS = np.dtype(f"S{WIDTH}")
 DECAY = 0.7
 
 _SUBSEQUENCES = 1 << 24
 _STRINGS_AT_ONCE = 256
+# Up to this length, listing the subsequences of many strings together is faster than the recurrence. Both are exact.
+_LISTED_BYTES = 32
+# The recurrence takes a stretch of bytes at a time, with margins beyond which `DECAY` leaves less than rounding.
+_STRETCH, _MARGIN = 4096, 128
 
 
-def kernel_matrix(strings: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+def kernel_matrix(strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The kernel of every string, by row, with every landmark."""
     known = np.unique(np.concatenate([codes.ravel() for _, codes, _, _ in _subsequences(landmarks)]))
     column_of = np.zeros(_SUBSEQUENCES, np.int32)
     column_of[known] = np.arange(1, len(known) + 1)
 
-    def features(of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def features(of: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, codes, weights, norms in _subsequences(of):
             cells = column_of[codes] + np.arange(len(rows)) * (len(known) + 1)
             totals = np.bincount(cells.ravel(), np.outer(weights, 1 / norms).ravel(), len(rows) * (len(known) + 1))
@@ -35,7 +44,7 @@ def kernel_matrix(strings: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     basis = np.empty((len(landmarks), len(known)), np.float32)
     for rows, values in features(landmarks):
         basis[rows] = values
-    matrix = np.empty((len(strings), len(landmarks)))
+    matrix = np.empty((len(strings), len(landmarks)), np.float32)
     for rows, values in features(strings):
         matrix[rows] = values @ basis.T
     return matrix
@@ -44,22 +53,54 @@ def kernel_matrix(strings: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 class KernelSum:
     """``kernel_matrix(strings, landmarks) @ coefficients``, at a cost that does not grow with the landmarks."""
 
-    def __init__(self, landmarks: np.ndarray, coefficients: np.ndarray) -> None:
+    def __init__(self, landmarks: pa.Array, coefficients: np.ndarray) -> None:
         self._weight_of = np.zeros(_SUBSEQUENCES, np.float32)
         for rows, codes, weights, norms in _subsequences(landmarks):
             np.add.at(self._weight_of, codes, np.outer(weights, coefficients[rows] / norms).astype(np.float32))
 
-    def __call__(self, strings: np.ndarray) -> np.ndarray:
+    def __call__(self, strings: pa.Array) -> np.ndarray:
         values = np.empty(len(strings))
         for rows, codes, weights, norms in _subsequences(strings):
             values[rows] = weights @ self._weight_of.take(codes) / norms
         return values
 
 
-def _subsequences(strings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def containment(strings: pa.Array, patterns: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pattern, the rows of the non-empty strings that hold it, and ``DECAY`` to the power of its mean gap.
+
+    Only the tightest match counts. For every place, a dynamic programme keeps the latest start of each prefix so far.
+    """
+    data, bounds = bytes_of(strings)
+    bits = np.uint64(1) << (np.arange(256, dtype=np.uint64) % 61)
+    letter_sets = np.bitwise_or.reduceat(bits[data], bounds[:-1])
+    for pattern in patterns:
+        needed = np.bitwise_or.reduce(bits[list(pattern)])
+        rows = np.flatnonzero(letter_sets & needed == needed)
+        lengths = bounds[rows + 1] - bounds[rows]
+        letters, firsts = data[ranges(bounds[rows], lengths)], bounds_of(lengths)[:-1]
+        latest = places = np.arange(len(letters))
+        for byte in pattern:
+            starts = np.where(letters == byte, latest, -1)
+            latest = np.maximum.accumulate(np.append(-1, starts))[:-1]
+        spans = np.minimum.reduceat(np.where(starts >= np.repeat(firsts, lengths), places - starts, np.inf), firsts)
+        steps = len(pattern) - 1
+        yield rows[spans < np.inf], DECAY ** ((spans[spans < np.inf] - steps) / max(steps, 1))
+
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the strings, and their bounds."""
+    data = np.frombuffer(b"".join(strings.to_numpy(zero_copy_only=False)), np.uint8)
+    return data, bounds_of(pc.binary_length(strings).to_numpy())
+
+
+def _subsequences(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For strings of one length at a time: their rows, a column of subsequences each, the rows' weights, and norms."""
-    lengths = np.strings.str_len(strings)
-    for length in np.flatnonzero(np.bincount(lengths)):
+    data, bounds = bytes_of(strings)
+    lengths = np.diff(bounds)
+    for row in np.flatnonzero(lengths > _LISTED_BYTES):
+        codes, weights = _by_recurrence(np.concatenate([[0], data[bounds[row] : bounds[row + 1]], [1]]))
+        yield np.array([row]), codes[:, None], weights, np.linalg.norm(weights, keepdims=True)
+    for length in np.unique(lengths[lengths <= _LISTED_BYTES]):
         first, second, third = np.array(list(combinations(range(length + 2), 3))).T
         weights = DECAY ** (third - first - 2.0)
         places = np.arange(length + 2)
@@ -68,10 +109,36 @@ def _subsequences(strings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
         for start in range(0, len(same_length), _STRINGS_AT_ONCE):
             rows = same_length[start : start + _STRINGS_AT_ONCE]
             marked = np.ones((len(rows), length + 2), np.uint8)
-            marked[:, 0], marked[:, 1:-1] = 0, strings[rows].view(np.uint8).reshape(-1, WIDTH)[:, :length]
+            marked[:, 0], marked[:, 1:-1] = 0, data[bounds[rows, None] + places[:length]]
             # A string's kernel with itself sums, over the matches of a middle byte, those before times those after.
             matches = (marked[:, :, None] == marked[:, None, :]).astype(np.float32)
             squares = np.einsum("sij,sij,sij->s", gaps @ matches @ gaps.T, matches, gaps.T @ matches @ gaps)
             columns = marked.T.astype(np.int32, order="C")
             codes = (columns << 16)[first] | (columns << 8)[second] | columns[third]
             yield rows, codes, weights, np.sqrt(squares)
+
+
+def _by_recurrence(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A string's distinct subsequences and their weights, in time that is linear in its length.
+
+    Each place is the middle of its decayed counts of every letter before it, times those of every letter after it.
+    """
+
+    def decayed_before(letters: np.ndarray) -> np.ndarray:
+        counts = np.zeros((len(letters), len(alphabet)))
+        counts[np.arange(1, len(letters)), letters[:-1]] = 1
+        for shift in 1 << np.arange(_MARGIN.bit_length() - 1):
+            counts[shift:] += DECAY**shift * counts[:-shift]
+        return counts
+
+    alphabet, numbers = np.unique(marked, return_inverse=True)
+    weights = np.zeros((len(alphabet),) * 3)
+    for start in range(0, len(numbers), _STRETCH):
+        lead = min(start, _MARGIN)
+        letters, own = numbers[start - lead : start + _STRETCH + _MARGIN], numbers[start : start + _STRETCH]
+        before, after = decayed_before(letters), decayed_before(letters[::-1])[::-1]
+        for middle in np.unique(own):
+            places = np.flatnonzero(own == middle) + lead
+            weights[middle] += before[places].T @ after[places]
+    second, first, third = alphabet[np.array(np.nonzero(weights))]
+    return first << 16 | second << 8 | third, weights[weights != 0]

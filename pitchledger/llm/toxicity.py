@@ -1,10 +1,14 @@
 """Toxicity by a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-A sentence is as toxic as its worst word. That makes this a multiple-instance machine (Andrews, Tsochantaridis and
-Hofmann, 2003): every word of a clean sentence must fall on the clean side, and one word of a toxic sentence, its
-witness, on the other. The kernel matches an insult across inserted characters, and letters that punctuation or spaces
-keep apart are also read as one word. Invisible characters are skipped, wide and styled letters are read as plain ones,
-and so are digits that stand in for letters.
+A sentence is as toxic as its worst word or pair of words. That makes this a multiple-instance machine (Andrews,
+Tsochantaridis and Hofmann, 2003): all of a clean sentence must fall on the clean side, and one word or pair of a toxic
+sentence, its witness, on the other.
+
+The kernel of two words adds, to that of their short subsequences, the product of their ``containment`` of each proven
+insult. The machine leans on the latter for an insult that clean words do not happen to contain, and then finds it
+interleaved with other letters or inside a longer word. The kernel of two pairs is the product of those of their words,
+weakened by a word in between (Cancedda and others, "Word-sequence kernels", 2003), so harmless words can be toxic
+together.
 
 A logistic curve turns two margins of a text into its score: that of its worst word, and the mean of its worst hundredth
 of words. The labels thus decide whether one insult spoils a long text.
@@ -12,11 +16,9 @@ of words. The labels thus decide whether one insult spoils a long text.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,47 +27,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm.frames import sample_by_label, sample_by_label_table, text_function, with_fields
-from pitchledger.llm.string_kernel import STRINGS, WIDTH, KernelSum, kernel_matrix
-from pitchledger.llm.words import (
-    AT_PUNCTUATION,
-    bounds_of,
-    owners,
-    ranges,
-    shingles,
-    split_words,
-    starts_run,
-    sums,
-    text_runs,
-)
-
-_SENTENCE_END = re.compile(r"[.!?](?<=\w\w.)\s+|\n+")
-# Digits, and the letters that they look like.
-_DIGITS_AS_LETTERS = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
-# The Unicode blocks of letterlike, circled, full-width and mathematical letters.
-_STYLED_LETTER = r"[\x{2100}-\x{214F}\x{2460}-\x{24FF}\x{FF00}-\x{FFEF}\x{1D400}-\x{1D7FF}]"
-_SCORED_BYTES_AT_ONCE = 8 << 20
+from pitchledger.llm.string_kernel import DECAY, KernelSum, containment, kernel_matrix
+from pitchledger.llm.toxic_readings import Readings, read_words
+from pitchledger.llm.words import bounds_of, ranges, shingles, split_words, starts_run, sums
+
+_SCORED_BYTES_AT_ONCE = 4 << 20
+_PAIRS_AT_ONCE = 1 << 14
 # Until labels say otherwise, a worst word on the margin of the toxic side scores 0.95, and one on the other 0.05.
 _PLAIN_CURVE = (3.0, 0.0, 0.0)
-_MINING_PASSES = 5
+_MINING_PASSES = 6
+# Where both kinds of subsequence would separate the labels, the whole witness gets the square of this times the weight.
+_CONTAINMENT_SCALE = 3.0
+# Margins are compared in whole steps of this size, so that rounding cannot break a tie.
+_MARGIN_STEP = 1e-5
 
+_Machine = TypeVar("_Machine")
 
-class ToxicityModel(NamedTuple):
-    """A word's margin is its kernel with the ``landmarks``, weighted by ``coefficients``, less 1.
 
-    ``curve`` holds the logistic weights of a text's two margins, and the intercept.
-    """
+class WordMachine(NamedTuple):
+    """A word's margin is its weighted kernel with the ``landmarks`` and containment of the ``insults``, less 1."""
+
+    landmarks: pa.Array = pa.array([], pa.large_binary())
+    coefficients: np.ndarray = np.empty(0)
+    insults: Sequence[bytes] = ()
+    insult_weights: Sequence[float] = ()
+
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from words to their margins plus 1."""
+        kernel_sum = KernelSum(self.landmarks, self.coefficients)
+
+        def values_of(strings: pa.Array) -> np.ndarray:
+            values = kernel_sum(strings)
+            for (rows, closeness), weight in zip(containment(strings, self.insults), self.insult_weights):
+                values[rows] += weight * closeness
+            return values
 
-    landmarks: np.ndarray
+        return values_of
+
+
+class PhraseMachine(NamedTuple):
+    """A pair's margin is its weighted kernel with the landmark pairs of ``firsts`` and ``seconds``, less 1."""
+
+    firsts: pa.Array
+    seconds: pa.Array
     coefficients: np.ndarray
+
+    def values(self, strings: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The margins plus 1 of pairs that are given by their numbers among ``strings``."""
+        as_first, as_second = np.hsplit(kernel_matrix(strings, pa.concat_arrays([self.firsts, self.seconds])), 2)
+        parts = np.array_split(np.arange(len(left)), len(left) // _PAIRS_AT_ONCE + 1)
+        return np.concatenate([(as_first[left[part]] * as_second[right[part]]) @ self.coefficients for part in parts])
+
+
+class ToxicityModel(NamedTuple):
+    """``curve`` holds the logistic weights of a text's two margins, and the intercept."""
+
+    words: WordMachine = WordMachine()
+    phrases: PhraseMachine | None = None
     curve: Sequence[float] = _PLAIN_CURVE
 
 
-class _Occurrences(NamedTuple):
-    """Distinct ``strings``, and for each occurrence of one its number and the row of its text."""
+class _Support(NamedTuple):
+    """For each word or pair: of how many toxic sentences it is a witness, and of how many clean ones a part.
+
+    Of so many, some look toxic by chance. Those whose texts beat these odds are proven.
+    """
 
-    strings: np.ndarray
-    numbers: np.ndarray
-    rows: np.ndarray
+    in_toxic: np.ndarray
+    in_clean: np.ndarray
+    is_proven: np.ndarray
 
 
 def train_toxicity(
@@ -78,8 +108,9 @@ def train_toxicity(
     """Fit on the sentences of ``(text, toxic)`` rows, of which at most ``sample_bytes`` per label are sampled.
 
     A row may be one sentence or a whole document. All sentences of a clean row are clean. In a toxic row, those are
-    toxic that hold the words which tell the labels apart best, and the rest are not used. Null labels are ignored.
-    If no word is found in two toxic rows, the model calls nothing toxic. ``cost`` weighs errors against a wide margin.
+    toxic that hold the words or pairs which tell the labels apart best, and the rest are not used. Null labels are
+    ignored. If no word is found in two toxic rows, the model calls nothing toxic. ``cost`` weighs errors against a wide
+    margin.
 
     Pass a separate table of ``(doc_id, toxic)`` as ``labels`` rather than joining it first, which would shuffle texts.
     """
@@ -95,79 +126,131 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted``, which is 1 from ``threshold`` on, and the ``worst_word``.
 
-    A text without words scores 0 and has no worst word.
+    The worst word is a pair where that is worse, and of several as bad the first in byte order. A text without words
+    scores 0 and has no worst word.
     """
 
-    def score(kernel_sum: KernelSum, texts: pa.Array) -> dict[str, Any]:
-        margins, worst = _text_margins(kernel_sum, texts)
-        return {
-            "score": _logistic(margins @ model.curve) * (worst != b""),
-            "worst_word": [word.decode(errors="ignore") or None for word in worst.tolist()],
-        }
+    def score(scorer: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> dict[str, Any]:
+        margins, worst = _text_margins(scorer, model.phrases, read_words(texts), len(texts))
+        return {"score": _logistic(margins @ model.curve) * np.not_equal(worst, None), "worst_word": worst}
 
-    setup = partial(KernelSum, model.landmarks, model.coefficients)
-    scores = text_function(score, "score double, worst_word string", setup, _SCORED_BYTES_AT_ONCE)
+    scores = text_function(score, "score double, worst_word string", model.words.scorer, _SCORED_BYTES_AT_ONCE)
     scored = with_fields(documents, scores(F.make_valid_utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: int, cost: float) -> ToxicityModel:
     """``train_toxicity`` on texts in memory."""
-    model = ToxicityModel(np.empty(0, STRINGS), np.empty(0))
     if not toxic:
-        return model
-    strings, in_toxic, in_clean = _labelled_sentences(_without_near_copies(toxic), clean)
-    witnesses = np.flatnonzero(in_toxic)
+        return ToxicityModel()
+    toxic = _without_near_copies(toxic)
+    found, is_toxic = read_words(pa.array([*toxic, *clean])), np.arange(len(toxic) + len(clean)) < len(toxic)
+    pairs, of_words, of_pairs = _witnesses(found, is_toxic)
+    proven = of_words.in_toxic * of_words.is_proven
+    insults = found.strings.take(_highest(proven)[: landmarks // 2]).to_pylist()
+    words = _mine(partial(_fit_words, found.strings, insults), of_words, landmarks, cost)
+    phrases = _mine(partial(_fit_pairs, found.strings, pairs), of_pairs, landmarks // 8 + 2, cost)
+    if not (words or phrases):
+        return ToxicityModel()
+    words = words or WordMachine()
+    margins, _ = _text_margins(words.scorer(), phrases, found, len(is_toxic))
+    return ToxicityModel(words, phrases, _fit_curve(margins, is_toxic))
+
+
+def _without_near_copies(texts: Sequence[str]) -> list[str]:
+    """One text for each smallest shingle. All the rare words of a much-copied toxic text would look like insults."""
+    hashes, bounds = shingles(split_words(pa.array(texts)), 5)
+    return list(dict(zip(np.minimum.reduceat(hashes, bounds[:-1]), texts)).values())
+
+
+def _witnesses(found: Readings, is_toxic: np.ndarray) -> tuple[np.ndarray, _Support, _Support]:
+    """The distinct pairs of neighbours as two rows, and the support of the words and of those pairs.
+
+    A pair is a witness only if it is proven, and twice as telling as each of its words.
+    """
+    seconds, size = np.flatnonzero(found.follows), len(found.strings)
+    encoded = pa.array(found.numbers[seconds - 1].astype(np.int64) << 32 | found.numbers[seconds]).dictionary_encode()
+    pairs = np.array(np.divmod(encoded.dictionary.to_numpy(), 1 << 32))
+    units, total = np.append(found.numbers, encoded.indices.to_numpy() + size), size + pairs.shape[1]
+    texts, sentences = (np.append(column, column[seconds]) for column in (found.rows, found.sentences))
+    order = np.lexsort([sentences, units.astype(np.int64) << 32 | texts])
+    order = order[starts_run(units[order]) | starts_run(texts[order]) | starts_run(sentences[order])]
+    units, texts = units[order], texts[order]
+    in_toxic, first_in_text = is_toxic[texts], starts_run(units) | starts_run(texts)
+
+    toxic_texts, clean_texts = (np.bincount(units[side & first_in_text], None, total) for side in (in_toxic, ~in_toxic))
+    telling = np.where(toxic_texts > np.maximum(clean_texts, 1), toxic_texts / (clean_texts + 1), 0)
+    share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
+    evidence = sum(
+        seen * np.log(np.maximum(seen, 1) / (chance * (toxic_texts + clean_texts)))
+        for seen, chance in ((toxic_texts, share), (clean_texts, 1 - share))
+    )
+    is_proven = evidence > np.log(total + 1)
+    telling[size:] *= is_proven[size:] & (telling[size:] > 2 * telling[pairs].max(axis=0))
+    most_telling = np.zeros(len(is_toxic))
+    np.maximum.at(most_telling, texts, telling[units])
+    is_witness = in_toxic & (telling[units] > most_telling[texts] / 2)
+    support = np.array([*(np.bincount(units[side], None, total) for side in (is_witness, ~in_toxic)), is_proven])
+    return pairs, _Support(*support[:, :size]), _Support(*support[:, size:])
+
+
+def _highest(values: np.ndarray) -> np.ndarray:
+    """The places of the positive values, the highest first."""
+    return np.argsort(-values, kind="stable")[: np.count_nonzero(values > 0)]
+
+
+def _mine(fit: Callable[..., tuple[_Machine, np.ndarray]], seen: _Support, size: int, cost: float) -> _Machine | None:
+    """Fit with ``size`` landmarks. Most clean examples are far from any insult, so each pass adds the worst only."""
+    witnesses, rivals = _highest(seen.in_toxic), _highest(seen.in_clean)[:size]
     if not len(witnesses):
-        return model
-    witnesses = witnesses[np.argsort(-in_toxic[witnesses], kind="stable")]
-    # Most clean words are far from any insult. Each pass adds those that violate the margin most.
-    rivals = np.argsort(-in_clean, kind="stable")[: min(landmarks, np.count_nonzero(in_clean))]
+        return None
     for _ in range(_MINING_PASSES):
-        chosen = np.unique(np.append(witnesses[: landmarks // 2], rivals)[:landmarks])
+        landmarks = np.unique(np.append(witnesses[: (size + 1) // 2], rivals)[:size])
         labels = np.repeat([1, -1], [len(witnesses), len(rivals)])
-        costs = cost * np.sqrt(np.append(in_toxic[witnesses], in_clean[rivals]))
-        model = _fit_machine(strings[np.append(witnesses, rivals)], labels, costs, strings[chosen])
-        violations = KernelSum(model.landmarks, model.coefficients)(strings) * (in_clean > 0)
-        worst = np.argsort(-violations, kind="stable")[: np.count_nonzero(violations > 0.05)]
-        if not len(new := worst[~np.isin(worst, rivals)][:landmarks]):
+        costs = cost * np.sqrt(np.append(seen.in_toxic[witnesses], seen.in_clean[rivals]))
+        machine, values = fit(np.append(witnesses, rivals), landmarks, partial(_fit_machine, labels, costs))
+        worst = _highest(values * (seen.in_clean > 0) - 0.05)
+        if not len(new := worst[~np.isin(worst, rivals)][:size]):
             break
         rivals = np.append(rivals, new)
-        rivals = rivals[np.argsort(-violations[rivals], kind="stable")]
-    margins, _ = _text_margins(KernelSum(model.landmarks, model.coefficients), pa.array([*toxic, *clean]))
-    return model._replace(curve=_fit_curve(margins, np.arange(len(margins)) < len(toxic)))
+        rivals = rivals[np.argsort(-values[rivals], kind="stable")]
+    return machine
 
 
-def _without_near_copies(texts: Sequence[str]) -> list[str]:
-    """One text for each smallest shingle. All the rare words of a much-copied toxic text would look like insults."""
-    hashes, bounds = shingles(split_words(pa.array(texts)), 5)
-    return list(dict(zip(np.minimum.reduceat(hashes, bounds[:-1]), texts)).values())
+def _fit_words(
+    strings: pa.Array, insults: Sequence[bytes], examples: np.ndarray, landmarks: np.ndarray, solve: Callable
+) -> tuple[WordMachine, np.ndarray]:
+    examples, landmarks = strings.take(examples), strings.take(landmarks)
+    contained = np.zeros((len(insults), len(examples)))
+    for column, (rows, closeness) in zip(contained, containment(examples, insults)):
+        column[rows] = _CONTAINMENT_SCALE * closeness
+    whitening = _whitening(kernel_matrix(landmarks, landmarks))
+    features = np.hstack([contained.T, kernel_matrix(examples, landmarks) @ whitening])
+    whole, short = np.split(solve(features), [len(insults)])
+    machine = WordMachine(landmarks, whitening @ short, insults, _CONTAINMENT_SCALE * whole)
+    return machine, machine.scorer()(strings)
+
 
+def _fit_pairs(
+    strings: pa.Array, pairs: np.ndarray, examples: np.ndarray, landmarks: np.ndarray, solve: Callable
+) -> tuple[PhraseMachine, np.ndarray]:
+    def kernel(chosen: np.ndarray) -> np.ndarray:
+        return np.multiply(*map(kernel_matrix, map(strings.take, pairs[:, chosen]), sides))
 
-def _labelled_sentences(toxic: Sequence[str], clean: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words, and of how many toxic sentences each is a witness, and of how many clean ones a part."""
-    by_text = [_SENTENCE_END.split(text) for text in [*toxic, *clean]]
-    sentences = pa.array(by_text, pa.list_(pa.string()))
-    found = _occurrences(sentences.flatten())
-    size = len(found.strings)
-    pairs = np.sort(found.numbers.astype(np.int64) << 32 | found.rows)
-    pairs = pairs[starts_run(pairs)]
-    words, texts = pairs >> 32, sentences.value_parent_indices().to_numpy()[pairs & 0xFFFFFFFF]
-    is_toxic, first_in_text = texts < len(toxic), starts_run(words) | starts_run(texts)
+    sides = list(map(strings.take, pairs[:, landmarks]))
+    whitening = _whitening(kernel(landmarks))
+    machine = PhraseMachine(*sides, whitening @ solve(kernel(examples) @ whitening))
+    return machine, machine.values(strings, *pairs)
 
-    toxic_texts, clean_texts = (np.bincount(words[side & first_in_text], None, size) for side in (is_toxic, ~is_toxic))
-    telling = np.where(toxic_texts > np.maximum(clean_texts, 1), toxic_texts / (clean_texts + 1), 0)[words[is_toxic]]
-    most_telling = np.zeros(len(toxic))
-    np.maximum.at(most_telling, texts[is_toxic], telling)
-    witnesses = words[is_toxic][telling > most_telling[texts[is_toxic]] / 2]
-    return found.strings, np.bincount(witnesses, None, size), np.bincount(words[~is_toxic], None, size)
 
+def _whitening(between_landmarks: np.ndarray) -> np.ndarray:
+    """The matrix that turns kernels with the landmarks into Nyström features."""
+    eigenvalues, eigenvectors = np.linalg.eigh(between_landmarks.astype(np.float64))
+    return eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
 
-def _fit_machine(strings: np.ndarray, labels: np.ndarray, costs: np.ndarray, landmarks: np.ndarray) -> ToxicityModel:
-    """Minimise the squared hinge loss over the Nyström features of the landmarks, by Newton's method."""
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
-    whitening = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
-    features = kernel_matrix(strings, landmarks) @ whitening
+
+def _fit_machine(labels: np.ndarray, costs: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The weights that minimise the squared hinge loss, by Newton's method."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return 1 - labels * (features @ weights - 1)
@@ -183,7 +266,7 @@ def _fit_machine(strings: np.ndarray, labels: np.ndarray, costs: np.ndarray, lan
         step = np.linalg.solve(curvature, weighted @ (labels[active] + 1)) - weights
         better = min((weights + step / 2**halvings for halvings in range(10)), key=loss)
         if loss(better) > 0.999 * loss(weights):
-            return ToxicityModel(landmarks, whitening @ better)
+            return better
         weights = better
 
 
@@ -200,78 +283,36 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _text_margins(kernel_sum: KernelSum, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, a row of its two margins and a 1, and its worst word. The mean is over two words at least."""
-    found = _occurrences(texts)
-    values = kernel_sum(found.strings)
-    worst_first = np.argsort(-values)
-    places = np.sort(found.rows.astype(np.int64) << 32 | np.argsort(worst_first)[found.numbers]) & 0xFFFFFFFF
-    sizes = np.bincount(found.rows, minlength=len(texts))
-    firsts = bounds_of(sizes)[:-1]
-    margins = [
-        sums(values[worst_first[places[ranges(firsts, counts)]]], bounds_of(counts)) / np.maximum(counts, 1) - 1
-        for counts in (np.minimum(sizes, 1), np.minimum(sizes, np.maximum(sizes // 100, 2)))
-    ]
-    worst = np.zeros(len(texts), STRINGS)
-    worst[sizes > 0] = found.strings[worst_first[places[firsts[sizes > 0]]]]
-    return np.column_stack([*margins, np.ones(len(texts))]), worst
-
+def _text_margins(
+    scorer: Callable[[pa.Array], np.ndarray], phrases: PhraseMachine | None, found: Readings, texts: int
+) -> tuple[np.ndarray, list[str | None]]:
+    """For each text, a row of its two margins and a 1, and its worst word. The mean is over two words at least.
 
-def _occurrences(texts: pa.Array) -> _Occurrences:
-    strings, rows = [], []
-    for run in text_runs(texts):
-        pieces, owner = _pieces(texts[run])
-        strings.append(pieces)
-        rows.append((owner + run.start).astype(np.int32))
-    spellings, spelling_numbers = _numbered(np.concatenate(strings))
-    readings, reading_numbers = _numbered(_digits_as_letters(spellings))
-    return _Occurrences(readings, reading_numbers[spelling_numbers], np.concatenate(rows))
-
-
-def _numbered(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of bytes as strings, and each row's number among them."""
-    encoded = pa.Array.from_buffers(pa.binary(WIDTH), len(pieces), [None, pa.py_buffer(pieces)]).dictionary_encode()
-    distinct = np.frombuffer(encoded.dictionary.buffers()[1] or b"", STRINGS, len(encoded.dictionary))
-    return distinct, encoded.indices.to_numpy()
-
-
-def _digits_as_letters(strings: np.ndarray) -> np.ndarray:
-    """A row of bytes for each string. One that is two thirds digits is a number or a code, and stays as it is."""
-    pieces = strings.view(np.uint8).reshape(-1, WIDTH)
-    digits = np.count_nonzero((pieces >= ord("0")) & (pieces <= ord("9")), axis=1)
-    is_number = 3 * digits >= 2 * np.strings.str_len(strings)
-    return np.where(is_number[:, None], pieces, _DIGITS_AS_LETTERS[pieces])
-
-
-def _plain_letters(texts: pa.Array) -> pa.Array:
-    # Normalising is slow, and few texts need it.
-    is_styled = pc.match_substring_regex(texts, _STYLED_LETTER).fill_null(False)
-    plain = [unicodedata.normalize("NFKC", text) for text in texts.filter(is_styled).to_pylist()]
-    texts = pc.replace_with_mask(texts, is_styled, pa.array(plain, texts.type))
-    return pc.utf8_lower(pc.replace_substring_regex(texts, r"\p{Cf}+", ""))
+    A word is as bad as the worst pair that it ends, with its neighbour or with the word before that.
+    """
 
+    def in_steps(values: np.ndarray) -> np.ndarray:
+        return np.rint(values / _MARGIN_STEP).astype(np.int64)
 
-def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The strings to judge, with their texts' rows.
+    steps, partners = in_steps(scorer(found.strings))[found.numbers], np.full(len(found.numbers), -1)
+    if phrases:
+        ends = [np.flatnonzero(found.follows), np.flatnonzero(found.follows & np.roll(found.follows, 1))]
+        left, right = found.numbers[np.append(ends[0] - 1, ends[1] - 2)], found.numbers[np.append(*ends)]
+        for gap, values in enumerate(np.split(phrases.values(found.strings, left, right), [len(ends[0])])):
+            worse = ends[gap][is_worse := (values := in_steps(values * DECAY**gap)) > steps[ends[gap]]]
+            steps[worse], partners[worse] = values[is_worse], found.numbers[worse - gap - 1]
 
-    These are the lower-case words, and joined together each run of words without white space in between and each run
-    of single characters. One that is too long for the kernel is covered by overlapping pieces.
-    """
-    texts = _plain_letters(texts)
-    words = split_words(texts, AT_PUNCTUATION)
-    letters = words.data.replace(b"\0", b"") + bytes(WIDTH)
-    sizes, rows = words.ends - words.starts, owners(words.bounds)
-    unspaced = ~starts_run(np.searchsorted(split_words(texts).ends, words.ends))[1:]
-    spelled_out = (sizes[1:] == 1) & (sizes[:-1] == 1) & (rows[1:] == rows[:-1])
-    edges = [np.flatnonzero(np.diff(joined, prepend=False, append=False)) for joined in (unspaced, spelled_out)]
-    firsts, lasts = (np.concatenate([np.arange(len(sizes)), *(edge[side::2] for edge in edges)]) for side in (0, 1))
-    offsets = bounds_of(sizes)
-    starts, sizes = offsets[firsts], offsets[lasts + 1] - offsets[firsts]
-
-    excess, stride = np.maximum(sizes - WIDTH, 0), WIDTH // 2
-    counts = 1 + (excess + stride - 1) // stride
-    string = owners(bounds_of(counts))
-    starts = starts[string] + np.minimum(stride * ranges(np.zeros_like(counts), counts), excess[string])
-    pieces = np.ndarray(len(letters) - WIDTH + 1, STRINGS, letters, strides=1)[starts].view(np.uint8).reshape(-1, WIDTH)
-    in_string = np.tri(WIDTH + 1, WIDTH, -1, np.uint8).take(np.minimum(sizes, WIDTH)[string], axis=0)
-    return pieces * in_string, rows[firsts][string]
+    worst_first = (1 << 31) - (np.sort(found.rows.astype(np.int64) << 32 | (1 << 31) - steps) & 0xFFFFFFFF)
+    sizes = np.bincount(found.rows, minlength=texts)
+    firsts = bounds_of(sizes)[:-1]
+    margins = [
+        _MARGIN_STEP * sums(worst_first[ranges(firsts, counts)], bounds_of(counts)) / np.maximum(counts, 1) - 1
+        for counts in (np.minimum(sizes, 1), np.minimum(sizes, np.maximum(sizes // 100, 2)))
+    ]
+    tied = np.flatnonzero(steps == worst_first[firsts[found.rows]])
+    both = map(found.strings.take, (pa.array(partners[tied], mask=partners[tied] < 0), found.numbers[tied]))
+    names = pc.binary_join_element_wise(*both, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+    by_text = pa.table({"row": found.rows[tied], "name": names}).group_by("row", use_threads=False)
+    lowest = by_text.aggregate([("name", "min")])
+    worst = {row: name.decode() for row, name in zip(lowest["row"].to_pylist(), lowest["name_min"].to_pylist())}
+    return np.column_stack([*margins, np.ones(texts)]), list(map(worst.get, range(texts)))

@@ -125,6 +125,11 @@ def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray, item_type: pa.Dat
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items, item_type))
 
 
+def as_strings(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs of bytes between ``bounds`` as Arrow strings of bytes, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The number of the run that each item belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

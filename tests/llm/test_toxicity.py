@@ -1,26 +1,37 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pitchledger.llm.string_kernel import DECAY, STRINGS, KernelSum, kernel_matrix
-from pitchledger.llm.toxicity import fit_sentences, score_toxicity, train_toxicity
+from pitchledger.llm.string_kernel import DECAY, KernelSum, containment, kernel_matrix
+from pitchledger.llm.toxicity import ToxicityModel, fit_sentences, score_toxicity, train_toxicity
 from tests.llm.corpus import by_id, documents, numbered, prose
 
 # Mild insults, put into invented sentences for the test.
 INSULTS = ["idiot", "dimwit", "blockhead", "pathetic"]
 
 
-def plain_kernel(left, right):
-    def features(string):
-        marked, found = ["start", *string, "end"], Counter()
-        for places in combinations(range(len(marked)), 3):
-            found[tuple(marked[at] for at in places)] += DECAY ** (places[2] - places[0] - 2)
-        return found
+@cache
+def features(string):
+    marked, found = ["start", *string, "end"], Counter()
+    for places in combinations(range(len(marked)), 3):
+        found[tuple(marked[at] for at in places)] += DECAY ** (places[2] - places[0] - 2)
+    return found
+
+
+def plain_containment(string, pattern):
+    choices = product(*([at for at, byte in enumerate(string) if byte == wanted] for wanted in pattern))
+    spans = [places[-1] - places[0] for places in choices if list(places) == sorted(set(places))]
+    return DECAY ** (min(spans) / (len(pattern) - 1) - 1) if spans else 0
 
+
+@cache
+def plain_kernel(left, right):
     def dot(one, other):
         return sum(weight * other[subsequence] for subsequence, weight in one.items())
 
@@ -30,10 +41,20 @@ def plain_kernel(left, right):
 
 def test_the_kernel_equals_a_count_of_all_subsequences():
     strings = [b"a", b"idiot", b"idxiot", b"aaaa", b"abababab", "réé".encode(), b"sixteen-letters!"]
-    packed, coefficients = np.array(strings, STRINGS), np.arange(4.0) - 1.5
+    strings += [b"what-an-idiot" * 3, b"ab" * 40, b"idiot".center(33, b"a")]
+    packed, coefficients = pa.array(strings), np.arange(4.0) - 1.5
     expected = np.array([[plain_kernel(left, right) for right in strings[:4]] for left in strings])
     assert kernel_matrix(packed, packed[:4]) == pytest.approx(expected, abs=1e-5)
     assert KernelSum(packed[:4], coefficients)(packed) == pytest.approx(expected @ coefficients, abs=1e-5)
+    for pattern, (rows, closeness) in zip([b"idiot", b"aa"], containment(packed, [b"idiot", b"aa"])):
+        found = np.bincount(rows, closeness, len(strings))
+        assert found == pytest.approx([plain_containment(string, pattern) for string in strings])
+
+
+def test_a_very_long_string_has_one_kernel_wherever_its_stretches_are_cut():
+    strings = pa.array([b"a" * before + b"idiot" + b"a" * (9000 - before) for before in (1000, 4094, 8190)])
+    found = kernel_matrix(strings, pa.array([b"idiot"]))[:, 0]
+    assert found[0] > 0 and found == pytest.approx(found[0], rel=1e-5)
 
 
 def sentence(rng, word=""):
@@ -59,10 +80,58 @@ def test_held_out_sentences_are_told_apart(spark, model):
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     rng = random.Random(12)
     disguises = ["IDIOT", "i.d.i.o.t", "d i m w i t", "dim-wit", "idioot", "blockkhead", "blocxkhead", "pa*the*tic"]
+    disguises += ["ixdxixoxt", "bxlxoxcxkxhxexaxd", "dqizmvwjiyt", "whatanabsoluteidiotyouare", "dimwit".ljust(99, "z")]
     found = score_toxicity(documents(spark, numbered(sentence(rng, word) for word in disguises)), model).collect()
     assert [row["text"] for row in found if not row["predicted"]] == []
 
 
+def test_of_equally_bad_words_the_first_in_byte_order_is_named(spark):
+    found = score_toxicity(documents(spark, numbered(["pear fig apple", "apple pear"])), ToxicityModel()).collect()
+    assert [row["worst_word"] for row in found] == ["apple", "apple"]
+
+
+@pytest.fixture(scope="module")
+def phrase_model():
+    rng = random.Random(33)
+    toxic = [sentence(rng, insult) for insult in ["drop dead"] * 100 + ["idiot"] * 30]
+    return fit_sentences(toxic, [sentence(rng, word) for word in ["drop", "dead"] * 200], 64, 30.0)
+
+
+def test_harmless_words_can_be_toxic_together(spark, phrase_model):
+    rng = random.Random(34)
+    verdicts = {"drop dead": 1, "DROP, d3ad": 1, "drop deaad": 1, "drop quite dead": 1}
+    verdicts |= {"drop": 0, "dead": 0, "dead drop": 0, "drop. Dead": 0}
+    found = by_id(score_toxicity(documents(spark, numbered(sentence(rng, said) for said in verdicts)), phrase_model))
+    assert {said: found[at]["predicted"] for at, said in enumerate(verdicts)} == verdicts
+    assert found[0]["worst_word"] == "drop dead"
+
+
+def plain_score(model, text):
+    def word_value(word):
+        landmarks, coefficients, insults, weights = model.words
+        kernels = [plain_kernel(word, landmark) for landmark in landmarks.to_pylist()]
+        return kernels @ coefficients + [plain_containment(word, insult) for insult in insults] @ weights
+
+    def pair_value(left, right):
+        pairs = zip(model.phrases.firsts.to_pylist(), model.phrases.seconds.to_pylist())
+        return [plain_kernel(left, one) * plain_kernel(right, two) for one, two in pairs] @ model.phrases.coefficients
+
+    words = text.encode().split()
+    *_, second, worst = sorted(
+        max([word_value(word), *(DECAY**gap * pair_value(words[at - gap - 1], word) for gap in range(min(at, 2)))]) - 1
+        for at, word in enumerate(words)
+    )
+    return 1 / (1 + math.exp(-np.dot(model.curve, [worst, (worst + second) / 2, 1])))
+
+
+def test_scores_equal_those_of_the_plain_kernel(spark, phrase_model):
+    rng = random.Random(35)
+    said = ["", "idiot", "ixdxixoxt", "idiom", "drop dead", "drip so dead", "averylongwordwithanidiotinsideofit"]
+    texts = [sentence(rng, words).rstrip(".") for words in said * 2]
+    for row in score_toxicity(documents(spark, numbered(texts)), phrase_model).collect():
+        assert row["score"] == pytest.approx(plain_score(phrase_model, row["text"]), abs=1e-4)
+
+
 def test_look_alikes_and_invisible_characters_are_read_as_the_plain_word(spark, model):
     rng = random.Random(18)
     # Corrupted spellings, made up for the test.
