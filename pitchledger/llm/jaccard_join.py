@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, and the classes that its links form.
 
 Documents with the same words become one set first. The chosen-path search connects candidate sets into areas, and only
-the texts of those are fetched and compared exactly. So every link is true, and none is lost inside an area.
+the texts of those are fetched and verified exactly: a small area by brute force, a large one as ``jaccard_groups``
+describes. So every link is true, and none is lost inside an area.
 
 Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one shingle,
 which makes null and blank texts copies of one another.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,8 @@ from pitchledger.llm.frames import (
     unused_name,
     with_filter_flag,
 )
-from pitchledger.llm.jaccard_tiles import exact_links
+from pitchledger.llm.jaccard_groups import filtered_links
+from pitchledger.llm.jaccard_tiles import LINKS, block_load, link_rows, similarities
 from pitchledger.llm.words import shingles, split_words
 from pitchledger.operators.graph import connected_components
 from pitchledger.operators.grouping import attach_summary, first_per_group
@@ -62,6 +65,23 @@ def drop_near_copies(
     return flagged.where(~F.col(flag)).drop(flag).union(winners.select("whole_row.*"))
 
 
+def exact_links(members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool) -> DataFrame:
+    """The ``LINKS`` among the ``(area, node, copies, text)`` rows of each area, by shingles of ``width`` words."""
+
+    def compare_all(area: pa.Table) -> pa.Table:
+        rows = np.arange(len(area))
+        is_link = similarities(area["text"].combine_chunks(), rows, rows, width) >= threshold
+        return link_rows(area, *np.nonzero(np.triu(is_link, 1)))
+
+    members = materialize(members.withColumn("load", block_load(F.octet_length("text"), block_bytes)), "areas")
+    areas = members.groupBy("area").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
+    members = attach_summary(members.drop("load"), areas.where("blocks > 1"), ["area"], "size", "left")
+    links = members.where("blocks IS NULL").groupBy("area").applyInArrow(compare_all, LINKS)
+    if (large := members.where("blocks > 1")).isEmpty():
+        return links
+    return links.union(filtered_links(large, threshold, width, block_bytes, count_links))
+
+
 def _identity() -> Column:
     """Tells documents apart even if their ids are null or repeated, and sorts the one to keep first."""
     text_hash = F.xxhash64("text").alias("text_hash")

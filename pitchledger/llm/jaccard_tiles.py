@@ -1,116 +1,84 @@
-"""Exact Jaccard links inside areas of candidates, in tiles of bounded size and without writing out the pairs.
-
-An area is cut into blocks, and a tile compares two blocks, or one with itself. An area of several blocks is first
-compared with one of its members. Jaccard distance obeys the triangle inequality, so the members within half the allowed
-distance of that pivot, the core, are all linked to one another, and only tiles with other members remain.
-"""
+"""Exact comparisons of a bounded number of sets in one task, which report links without writing out the pairs."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchledger.llm.chosen_path import spanning_hubs
-from pitchledger.llm.words import owners, ranges, scramble, shingles, split_words, starts_run
-from pitchledger.operators.grouping import attach_summary
-from pitchledger.sources.scratch import materialize
+from pitchledger.llm.words import bounds_of, owners, ranges, runs_of, scramble, shingles, split_words, starts_run
+
+# Edges from node to hub connect exactly what the links connect, and a node's links add up to its partners' copies.
+LINKS = "node long, hub long, links long"
 
-# However short its texts, a block has about this many at most, which bounds a tile's matrix.
-_BLOCK_TEXTS = 1024
+# However small its sets, a block has about this many at most, which bounds a tile's matrix.
+_BLOCK_SETS = 1024
 _COLUMNS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1 << 20
+# A cell of a matrix product costs about this many times less than listing a pair.
+_PRODUCT_GAIN = 256
 
 
-def exact_links(members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool) -> DataFrame:
-    """Compare the ``(area, node, copies, text)`` rows of each area by their shingles of ``width`` words.
-
-    Returns ``(node, hub, links)`` rows. Their edges from node to hub connect exactly what the links connect, and a
-    node's ``links`` add up to the ``copies`` of its partners. Without ``count_links`` those sums mean nothing, and the
-    core takes in everything that is linked to the pivot.
-    """
-    load = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS))
-    members = materialize(members.withColumn("load", F.least(load, F.lit(1.0))), "areas")
-    members = _with_cores(members, (1 + threshold) / 2 if count_links else threshold, width)
-    in_core = F.col("pivot").isNotNull()
-    areas = members.groupBy("area").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.sum(F.when(in_core, 0).otherwise(F.col("load")))).alias("rim_blocks"),
-        F.ceil(F.sum(F.when(in_core, F.col("load")).otherwise(0))).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-    )
-    members = attach_summary(members, areas, ["area"], "size")
-
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-        found = np.nonzero(similarities(tile["text"].combine_chunks(), left, right, width) >= threshold)
-        left, right = left[found[0]], right[found[1]]
-        if tile["low"][0] == tile["high"][0]:
-            left, right = left[once := left < right], right[once]
-        copies = tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        hubs = tile["node"].take(spanning_hubs(len(tile), left, right))
-        return pa.table({"node": tile["node"], "hub": hubs, "links": links.astype(np.int64)}).filter(links > 0)
-
-    block = F.when(in_core, F.col("rim_blocks") + _block("core_blocks")).otherwise(_block("rim_blocks"))
-    partners = F.col("rim_blocks") + F.when(in_core, 0).otherwise(F.col("core_blocks"))
-    compared = (
-        members.where("rim_blocks > 0")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("area", "low", "high", "block", "node", "copies", "text")
-        .groupBy("area", "low", "high")
-        .applyInArrow(compare_tile, "node long, hub long, links long")
-    )
-    return compared.union(members.where(in_core).selectExpr("node", "pivot", "core_copies - copies"))
+def block_load(size: Column, block_bytes: int) -> Column:
+    """The share of a block that a set of ``size`` bytes takes."""
+    return F.least(F.greatest(size / block_bytes, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
 
 
-def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the shingle sets of each of the ``left`` texts with each of the ``right`` texts."""
+def link_rows(sets: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """``LINKS`` for distinct pairs of rows that have a ``node`` and ``copies``."""
+    copies = sets["copies"].to_numpy()
+    links = np.bincount(left, copies[right], len(sets)) + np.bincount(right, copies[left], len(sets))
+    hubs = sets["node"].take(spanning_hubs(len(sets), left, right))
+    return pa.table({"node": sets["node"], "hub": hubs, "links": links.astype(np.int64)}).filter(links > 0)
+
+
+def shingle_holders(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of some texts, the rows of the texts that hold each in turn, and their bounds."""
     hashes, bounds = shingles(split_words(texts), width)
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
-    entries = np.sort(codes << 32 | owners(bounds))
+    distinct = pa.array(hashes.view(np.int64)).dictionary_encode()
+    entries = np.sort(distinct.indices.to_numpy().astype(np.int64) << 32 | owners(bounds))
     entries = entries[starts_run(entries)]
-    holders = entries & 0xFFFFFFFF
-    firsts = np.flatnonzero(starts_run(entries >> 32))
-    counts = np.diff(firsts, append=len(entries))
-    # Shingles that the same texts hold, as those of a shared passage are, become one weighted column of the product.
-    holder_sets = np.add.reduceat(scramble(holders.view(np.uint64)), firsts)
-    _, columns, weights = np.unique(holder_sets, return_index=True, return_counts=True)
-    shared = np.zeros((len(left), len(right)))
-    for start in range(0, len(columns), _COLUMNS_AT_ONCE):
-        part = columns[start : start + _COLUMNS_AT_ONCE]
-        held = np.zeros((len(texts), len(part)))
-        held[holders[ranges(firsts[part], counts[part])], np.repeat(np.arange(len(part)), counts[part])] = 1
-        shared += (held[left] * weights[start : start + _COLUMNS_AT_ONCE]) @ held[right].T
+    return distinct.dictionary.to_numpy(), entries & 0xFFFFFFFF, bounds_of(np.bincount(entries >> 32))
+
+
+def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of each of the ``left`` texts with each of the ``right`` texts."""
+    _, holders, bounds = shingle_holders(texts, width)
+    # Shingles that the same texts hold, as those of a shared passage are, become one weighted column.
+    holder_sets = np.add.reduceat(scramble(holders.view(np.uint64)), bounds[:-1])
+    _, kept, weights = np.unique(holder_sets, return_index=True, return_counts=True)
+    counts = np.diff(bounds)[kept]
+    shared = overlaps(owners(bounds_of(counts)), holders[ranges(bounds[kept], counts)], weights, left, right)
     sizes = np.bincount(holders)
     return shared / (sizes[left, None] + sizes[right] - shared)
 
 
-def _with_cores(members: DataFrame, min_similarity: float, width: int) -> DataFrame:
-    """Add ``pivot``, which is set for the members that are this similar to their area's most copied one."""
-
-    def compare_with_pivot(block: pa.Table) -> pa.Table:
-        pivots = block["pivot"].to_numpy()
-        is_pivot = block["node"].to_numpy() == pivots
-        found = similarities(block["text"].combine_chunks(), np.flatnonzero(is_pivot), np.arange(len(block)), width)
-        marked = block.select(columns).append_column("pivot", pa.array(pivots, mask=found[0] < min_similarity))
-        return marked.filter(~is_pivot | (block["block"].to_numpy() == 0))
-
-    columns = members.columns
-    areas = members.groupBy("area").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.sum("load")).alias("blocks"),
-        F.max(F.struct("copies", "node"))["node"].alias("pivot"),
-    )
-    members = attach_summary(members, areas.where("blocks > 1"), ["area"], "size", "left")
-    small = members.where("pivot IS NULL").select(*columns, "pivot")
-    visits = F.when(F.expr("node = pivot"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_block("blocks")))
-    large = members.where("pivot IS NOT NULL").withColumn("block", F.explode(visits))
-    compared = large.groupBy("area", "block").applyInArrow(compare_with_pivot, small.schema.toNullable())
-    return small.union(materialize(compared, "cores"))
-
-
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
+def overlaps(
+    columns: np.ndarray, holders: np.ndarray, weights: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The weight of the columns that each ``left`` set shares with each ``right`` one. Columns and sets ascend."""
+
+    def side(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = np.isin(holders, sets)
+        counts = np.bincount(columns[own], minlength=len(weights))
+        return np.searchsorted(sets, holders[own]), bounds_of(counts), counts
+
+    def held(size: int, part: np.ndarray, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((size, len(part)))
+        matrix[rows[ranges(firsts[part], counts[part])], owners(bounds_of(counts[part]))] = 1
+        return matrix
+
+    (left_rows, left_firsts, left_counts), (right_rows, right_firsts, right_counts) = sides = side(left), side(right)
+    shared, pairs = np.zeros((len(left), len(right))), left_counts * right_counts
+    is_full = pairs * _PRODUCT_GAIN > shared.size
+    full, sparse = np.flatnonzero(is_full), np.flatnonzero(~is_full & (pairs > 0))
+    for start in range(0, len(full), _COLUMNS_AT_ONCE):
+        part = full[start : start + _COLUMNS_AT_ONCE]
+        shared += (held(len(left), part, *sides[0]) * weights[part]) @ held(len(right), part, *sides[1]).T
+    for part in (sparse[run] for run in runs_of(pairs[sparse], _PAIRS_AT_ONCE)):
+        rows, part = left_rows[ranges(left_firsts[part], left_counts[part])], np.repeat(part, left_counts[part])
+        cells = np.repeat(rows, right_counts[part]), right_rows[ranges(right_firsts[part], right_counts[part])]
+        np.add.at(shared, cells, np.repeat(weights[part], right_counts[part]))
+    return shared

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pitchledger.llm.chosen_path import ChosenPath, candidate_edges, sketches
-from pitchledger.llm.jaccard_join import drop_near_copies, jaccard_classes
+from pitchledger.llm import jaccard_groups
+from pitchledger.llm.chosen_path import ChosenPath, candidate_edges, sketches, spanning_hubs
+from pitchledger.llm.jaccard_join import BLOCK_BYTES, drop_near_copies, exact_links, jaccard_classes
 from pitchledger.llm.jaccard_tiles import similarities
 from tests.llm.corpus import documents, edited, numbered, prose, spaced_words, words
 from tests.support.tables import assert_same_rows
@@ -60,6 +61,59 @@ def test_one_document_of_each_class_stays(spark, texts):
     assert_same_rows(kept, (rows[found["doc_id"]] for found in brute_force(texts) if found["kept"]))
 
 
+def filled_in(rng, template, fields, values):
+    tokens = template.split()
+    for place in range(10, len(tokens), len(tokens) // fields):
+        tokens[place] = f"value{rng.randrange(values)}"
+    return " ".join(tokens)
+
+
+def large_groups(rng, count):
+    """Pages of a template that are all linked, pages of one that has no link, and a chain of overlapping texts."""
+    chain, template = words(rng, 200 + 10 * count), prose(rng, 300)
+    pages = ([filled_in(rng, template, fields, 10**9) for _ in range(count)] for fields in (4, 8))
+    return [*pages, [" ".join(chain[start : start + 200]) for start in range(0, 10 * count, 10)]]
+
+
+def links_inside(spark, groups, block_bytes, count_links=True):
+    """For each group, each member's class and number of links."""
+    areas = [area for area, texts in enumerate(groups) for _ in texts]
+    members = pa.table({"area": areas, "node": range(len(areas)), "copies": [1] * len(areas), "text": sum(groups, [])})
+    found = exact_links(spark.createDataFrame(members).coalesce(4), 0.8, 5, block_bytes, count_links).toArrow()
+    nodes, hubs, links = (column.to_numpy() for column in found.columns)
+    columns = np.column_stack([spanning_hubs(len(areas), nodes, hubs), np.bincount(nodes, links, len(areas))])
+    return [columns[np.equal(areas, area)] - [areas.index(area), 0] for area in range(len(groups))]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_filters_lose_no_link_in_groups_of_any_shape(spark, count_links):
+    rng = random.Random(25)
+    template, variant = (original := prose(rng, 200)), f"{original} {prose(rng, 30)}"
+    groups = [
+        *large_groups(rng, 80),
+        [filled_in(rng, template, 6, 3) for _ in range(150)],
+        [filled_in(rng, rng.choice([template, variant]), rng.randint(1, 4), rng.choice([2, 9999])) for _ in range(150)],
+        [edited(rng, template[rng.choice([0, 0, 100, 200]) :], rng.randint(0, 7)) for _ in range(200)],
+    ]
+    for texts, found in zip(groups, links_inside(spark, groups, 12_000, count_links)):
+        expected = np.array([(row["class_id"], row["n_links"]) for row in brute_force(texts)])
+        assert found[:, : 1 + count_links].tolist() == expected[:, : 1 + count_links].tolist()
+
+
+def test_templates_need_no_comparison_and_a_chain_a_few_per_text(spark, monkeypatch):
+    def count_rows(rows, name, write=jaccard_groups.materialize):
+        written[name] = write(rows, name)
+        return written[name]
+
+    written, count = {}, 3000
+    monkeypatch.setattr(jaccard_groups, "materialize", count_rows)
+    linked, apart, chain = links_inside(spark, large_groups(random.Random(26), count), BLOCK_BYTES // 32)
+    assert (linked == [0, count - 1]).all() and not apart[:, 1].any() and (chain[2:-2] == [0, 4]).all()
+    assert dict(written["profiles"].groupBy("area").count().collect()) == {0: 1, 1: 1, 2: count}
+    ((area, visits),) = written["visits"].groupBy("area").count().collect()
+    assert area == 2 and visits < 16 * count
+
+
 def test_pairs_at_the_threshold_reach_the_target_recall_and_distant_ones_are_no_candidates(spark):
     pairs, rng = 1000, np.random.default_rng(8)
     elements = rng.integers(0, 2**63, (2 * pairs, 150)).astype(np.uint64)
