@@ -1,114 +1,128 @@
-"""Counts by 64-bit hash, as sorted arrays in a shared folder that tasks write and memory-map.
+"""Counts by 64-bit hash, as sorted arrays in a few large shared files that tasks write and memory-map.
 
-A file holds one shard. The leading bits of a hash are implied by a directory of offsets, so only the following ones are
-stored, and each entry points to one of the few distinct rows of counts. An n-gram takes five or six bytes that way. See
-Pauls and Klein, "Faster and smaller n-gram language models" (2011).
+A shard is what a task can sum in memory, and a file is a run of shards followed by an index of their offsets. So one
+vectorised search serves all the shards of a file. The leading bits of a hash are implied by a shard's directory, so
+only the following ones are stored, and each entry points to one of the few distinct rows of counts. An n-gram takes
+five or six bytes that way. See Pauls and Klein, "Faster and smaller n-gram language models" (2011).
 """
 
 from __future__ import annotations
 
-import os
-import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyarrow import fs
-from pyspark import SparkFiles
 
+from pitchledger.llm.shared_files import map_file, write_file
 from pitchledger.llm.words import bounds_of, hash_columns, scramble, sort_order
 
 # The directory has one offset for about two to this power entries.
 _BUCKET_BITS = 5
 
 
+class _Offsets(NamedTuple):
+    """Where in its file the arrays of a shard begin, and the bytes of an item of the last two."""
+
+    directory_bits: Any
+    directory: Any
+    keys: Any
+    rows: Any
+    counts: Any
+    row_bytes: Any
+    count_bytes: Any
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """``shards`` files under the URI ``folder``.
+    """``columns`` counts for each hash, in ``shards`` under the URI ``folder``.
 
     With 32 ``key_bits``, under one in a hundred million lookups of an absent hash finds another's counts, whatever the
     size of the table. With 64 none does.
     """
 
     folder: str
+    columns: int
     shards: int
+    shards_per_file: int
     key_bits: int = 32
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store ascending hashes with their columns of counts. A retried task writes the same file again."""
-        codes = pa.array(hash_columns(counts)).dictionary_encode()
-        rows = np.empty(len(codes.dictionary), np.int64)
-        rows[codes.indices.to_numpy()] = np.arange(len(hashes))
-        directory_bits = max(len(hashes).bit_length() - _BUCKET_BITS, 1)
-        buckets, keys = _cut(hashes, directory_bits, self.key_bits)
-        arrays = {
-            "directory": narrowed(bounds_of(np.bincount(buckets, minlength=1 << directory_bits))),
-            # The spare key keeps a search in bounds, and row 0 of the counts is the answer for absent hashes.
-            "keys": np.pad(keys, (0, 1)),
-            "rows": narrowed(np.pad(codes.indices.to_numpy() + 1, (0, 1))),
-            **{f"counts_{number}": np.pad(column[rows], (1, 0)) for number, column in enumerate(counts)},
-        }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()})
-        file_system, path = self._file(shard)
-        file_system.create_dir(os.path.dirname(path))
-        draft = f"{path}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
-        file_system.move(draft, path)
-
-    def map_shard(self, shard: int) -> list[np.ndarray]:
-        """The arrays of a shard, mapped and not read, so that the workers of a machine share one copy in memory.
-
-        A file that is not on a mounted file system is first fetched into the executor's own Spark folder.
-        """
-        file_system, path = self._file(shard)
-        if not isinstance(file_system, fs.LocalFileSystem):
-            fetched = os.path.join(SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(path.encode()))
-            if not os.path.exists(fetched):
-                draft = os.path.abspath(f"{fetched}.{uuid.uuid4().hex}")
-                fs.copy_files(path, draft, source_filesystem=file_system)
-                os.rename(draft, fetched)
-            path = fetched
-        with pa.memory_map(path) as mapped:
-            return [column.values.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
-
-    def _file(self, shard: int) -> tuple[fs.FileSystem, str]:
-        if self.folder.startswith("file:"):
-            return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", f"{self.folder}/{shard}.arrow")
-        return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", f"{self.folder}/{shard}.arrow"))
+    @property
+    def files(self) -> int:
+        return -(-self.shards // self.shards_per_file)
+
+    def uri(self, file: int) -> str:
+        return f"{self.folder}/{file}.bin"
+
+    @contextmanager
+    def writer(self, file: int) -> Iterator[Callable[[np.ndarray, Sequence[np.ndarray]], None]]:
+        """A function to call for each shard of a file in turn, with its ascending hashes and columns of counts."""
+        index = []
+
+        def append(values: np.ndarray) -> int:
+            start = sink.tell()
+            sink.write(values.tobytes() + bytes(-values.nbytes % 8))
+            return start
+
+        def add_shard(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+            codes = pa.array(hash_columns(counts)).dictionary_encode()
+            examples = np.empty(len(codes.dictionary), np.int64)
+            examples[codes.indices.to_numpy()] = np.arange(len(hashes))
+            bits = max(len(hashes).bit_length() - _BUCKET_BITS, 1)
+            buckets, keys = _cut(hashes, bits, self.key_bits)
+            directory = bounds_of(np.bincount(buckets, minlength=1 << bits)).astype(np.uint32)
+            # Row 0 of the counts is the answer for absent hashes.
+            rows = narrowed(codes.indices.to_numpy() + 1)
+            table = narrowed(np.column_stack([np.pad(column[examples], (1, 0)) for column in counts]))
+            index.append(_Offsets(bits, *map(append, (directory, keys, rows, table)), rows.itemsize, table.itemsize))
+
+        with write_file(self.uri(file)) as sink:
+            yield add_shard
+            append(np.array([append(np.array(index).T)]))
 
 
 class MappedArrays:
-    """A task's view of ``HashArrays``."""
+    """A task's view of ``HashArrays``, whose files are mapped at the first lookup."""
 
     def __init__(self, stored: HashArrays) -> None:
-        self._key_bits = stored.key_bits
-        self._shards = [stored.map_shard(shard) for shard in range(stored.shards)]
+        self._stored = stored
+
+    @cached_property
+    def _files(self) -> list[np.ndarray]:
+        return [np.frombuffer(map_file(self._stored.uri(file)), np.int64) for file in range(self._stored.files)]
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row for each stored column, with the counts of the hashes, and zero for those that are absent."""
-        shards = shard_of(hashes, len(self._shards))
+        shards = shard_of(hashes, self._stored.shards)
         order = sort_order(shards)
-        parts = np.split(hashes[order], np.cumsum(np.bincount(shards, minlength=len(self._shards))))
-        found = np.hstack([self._search(part, *arrays) for part, arrays in zip(parts, self._shards)])
+        files, shards = np.divmod(shards[order], self._stored.shards_per_file)
+        cuts = np.cumsum(np.bincount(files, minlength=len(self._files)))
+        found = np.hstack(list(map(self._search, self._files, np.split(hashes[order], cuts), np.split(shards, cuts))))
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return found.take(back, axis=1)
 
-    def _search(
-        self, hashes: np.ndarray, directory: np.ndarray, keys: np.ndarray, rows: np.ndarray, *counts: np.ndarray
-    ) -> np.ndarray:
-        buckets, wanted = _cut(hashes, (len(directory) - 2).bit_length(), self._key_bits)
-        first, last = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64) - 1
+    def _search(self, file: np.ndarray, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        def read(starts: np.ndarray, places: np.ndarray, item_bytes: np.ndarray) -> np.ndarray:
+            eight_bytes_at = np.ndarray(file.nbytes - 7, "<u8", file, strides=1)
+            return eight_bytes_at[starts + places * item_bytes] & ~np.uint64(0) >> (64 - 8 * item_bytes).view(np.uint64)
+
+        offsets = _Offsets(*file[file[-1] // 8 : -1].reshape(len(_Offsets._fields), -1).take(shards, axis=1))
+        buckets, wanted = _cut(hashes, offsets.directory_bits.view(np.uint64), self._stored.key_bits)
+        directory, keys = file.view(np.uint32), file.view(wanted.dtype)
+        buckets, base = buckets + offsets.directory // 4, offsets.keys // keys.itemsize
+        first, last = base + directory[buckets], base + directory[buckets + 1] - 1
         at = first
         for bit in reversed(range(int((last - first).max(initial=0)).bit_length())):
             probe = np.minimum(at + (1 << bit), last)
             at = at + (probe - at) * (keys[probe] <= wanted)
-        found = rows[at] * ((first <= last) & (keys[at] == wanted))
-        return np.array([column[found] for column in counts])
+        is_present = (first <= last) & (keys[at] == wanted)
+        rows = read(offsets.rows, at - base, offsets.row_bytes).view(np.int64) * is_present
+        columns = np.arange(self._stored.columns)[:, None]
+        return narrowed(read(offsets.counts, rows * len(columns) + columns, offsets.count_bytes))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -120,6 +134,6 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def _cut(hashes: np.ndarray, directory_bits: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _cut(hashes: np.ndarray, directory_bits: int | np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
     keys = hashes << directory_bits >> (64 - key_bits)
     return (hashes >> (64 - directory_bits)).view(np.int64), keys.astype(f"uint{key_bits}")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm.frames import text_function, with_fields
 from pitchledger.llm.hash_arrays import HashArrays, MappedArrays, narrowed
-from pitchledger.llm.packed_counts import Counts, count_texts, sum_shards, total_tallies
+from pitchledger.llm.packed_counts import Counts, Routing, count_texts, sum_shards, total_tallies
 from pitchledger.llm.words import bounds_of, hash_columns, ranges, scramble, sort_order, split_words, sums, text_runs
 from pitchledger.sources import files
 from pitchledger.sources.scratch import scratch_folder
@@ -33,6 +33,8 @@ _START, _FIRST_WORD = 1, 2
 # The hash that a word without bytes would have.
 _END_HASH = scramble(np.zeros(1, np.uint64))
 _SCORED_BYTES_AT_ONCE = 2 << 20
+# Each order has a file for this many tokens, of some 300 MB. A small model has more, so that many tasks can write it.
+_FILE_TOKENS, _WRITING_TASKS = 64_000_000, 32
 
 
 class Tally(NamedTuple):
@@ -69,14 +71,15 @@ class KneserNeyModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, location: str | None = None, shard_tokens: int = 1_000_000
+    documents: DataFrame, order: int = 3, location: str | None = None, shard_tokens: int = 10**6, fan_out: int = 1024
 ) -> KneserNeyModel:
     """Count every n-gram of every ``text`` into a new folder of ``location``, by default in ``spark.checkpoint.dir``.
 
-    A task sums the n-grams of about ``shard_tokens`` tokens. Executors reach the folder through PyArrow.
+    A task sums the n-grams of about ``shard_tokens`` tokens at a time. Each further factor of ``fan_out`` in the number
+    of such shards costs one more shuffle per order. Executors reach the folder through PyArrow.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("the order must be at least 1, and the fan-out at least 2")
     spark = documents.sparkSession
     location = files.absolute_path(spark, location or scratch_folder(spark, "language-model"))
     folder = files.unique_path(location, "arrays")
@@ -84,14 +87,14 @@ def train_language_model(
     # Words are summed well on the map side: a shard of them gets the words of several shards of n-grams.
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     vocabulary = _vocabulary(folder, math.ceil(text_bytes / (32 * shard_tokens)))
-    blocks = count_texts(documents, _count_words, vocabulary.shards)
-    words = Tally(*total_tallies(sum_shards(blocks, 1, 1, partial(_store_words, vocabulary), vocabulary.shards)))
-
-    shards = math.ceil(max(words.total, 1) / shard_tokens)
-    blocks = count_texts(documents, partial(_count_ngrams, vocabulary, order), shards)
-    for length in range(order, 0, -1):
-        store = partial(_store_ngrams, _ngrams(folder, length, shards))
-        blocks = sum_shards(blocks, length, 1 if length == order else 5, store, shards)
+    routing = Routing(vocabulary.shards, fan_out)
+    blocks = count_texts(documents, _count_words, routing)
+    words = Tally(*total_tallies(sum_shards(blocks, 1, 1, partial(_number_words, routing.shards), vocabulary, routing)))
+
+    routing = Routing(shards := math.ceil(max(words.total, 1) / shard_tokens), fan_out)
+    blocks = count_texts(documents, partial(_count_ngrams, MappedArrays(vocabulary), order), routing)
+    for length, arrays in reversed(list(enumerate(_ngrams(folder, order, shards, words.total), start=1))):
+        blocks = sum_shards(blocks, length, arrays.columns, _pass_down, arrays, routing)
     tallies = np.reshape(total_tallies(blocks), (order, -1))[::-1].tolist()
 
     model = KneserNeyModel(folder, vocabulary.shards, shards, words.total, words.distinct, tallies)
@@ -113,7 +116,7 @@ def score_texts(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     """
 
     def open_arrays() -> tuple[MappedArrays, list[MappedArrays]]:
-        ngrams = [_ngrams(model.folder, length + 1, model.shards) for length in range(len(model.tallies))]
+        ngrams = _ngrams(model.folder, len(model.tallies), model.shards, model.train_tokens)
         return MappedArrays(_vocabulary(model.folder, model.vocabulary_shards)), list(map(MappedArrays, ngrams))
 
     def score(arrays: tuple[MappedArrays, list[MappedArrays]], texts: pa.Array) -> dict[str, Any]:
@@ -154,11 +157,13 @@ def _probabilities(
 
 
 def _vocabulary(folder: str, shards: int) -> HashArrays:
-    return HashArrays(f"{folder}/words", shards, key_bits=64)
+    return HashArrays(f"{folder}/words", 2, shards, math.ceil(shards / _WRITING_TASKS), key_bits=64)
 
 
-def _ngrams(folder: str, length: int, shards: int) -> HashArrays:
-    return HashArrays(f"{folder}/{length}-grams", shards)
+def _ngrams(folder: str, order: int, shards: int, tokens: int) -> list[HashArrays]:
+    per_file = math.ceil(shards / max(tokens / _FILE_TOKENS, _WRITING_TASKS))
+    columns = enumerate([5] * (order - 1) + [1], start=1)
+    return [HashArrays(f"{folder}/{length}-grams", count, shards, per_file) for length, count in columns]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,41 +190,37 @@ def _count_words(texts: pa.Array) -> Counts:
     return Counts([counted.field("values").to_numpy()], [narrowed(counted.field("counts").to_numpy())])
 
 
-def _store_words(vocabulary: HashArrays, shard: int, hashes: np.ndarray, words: Counts) -> tuple[list[int], None]:
+def _number_words(shards: int, shard: int, words: Counts) -> tuple[Sequence[np.ndarray], list[int], None]:
     """Number the words, the frequent ones lowest so that blocks compress well. Shards take turns, and need no sort."""
     (counts,) = words.values
     numbers = np.empty(len(counts), np.int64)
-    numbers[sort_order(counts)[::-1]] = _FIRST_WORD + shard + vocabulary.shards * np.arange(len(counts))
-    vocabulary.write_shard(shard, hashes, [counts, narrowed(numbers)])
-    return _tally(counts), None
+    numbers[sort_order(counts)[::-1]] = _FIRST_WORD + shard + shards * np.arange(len(counts))
+    return [counts, narrowed(numbers)], _tally(counts), None
 
 
-def _count_ngrams(vocabulary: HashArrays, order: int, texts: pa.Array) -> Counts:
+def _count_ngrams(vocabulary: MappedArrays, order: int, texts: pa.Array) -> Counts:
     hashes, bounds = _tokens(texts)
     distinct = pa.array(hashes).dictionary_encode()
-    _, numbers = MappedArrays(vocabulary).lookup(hash_columns([distinct.dictionary.to_numpy()]))
+    _, numbers = vocabulary.lookup(hash_columns([distinct.dictionary.to_numpy()]))
     padded, positions = _after_start_tokens(numbers[distinct.indices.to_numpy()], bounds, order)
     return Counts([padded[positions - back] for back in reversed(range(order))], [np.ones(len(positions), np.uint8)])
 
 
-def _store_ngrams(
-    arrays: HashArrays, shard: int, hashes: np.ndarray, ngrams: Counts
-) -> tuple[list[int], Counts | None]:
-    """Store a shard of one order, and give the order below its five columns.
+def _pass_down(_shard: int, ngrams: Counts) -> tuple[Sequence[np.ndarray], list[int], Counts | None]:
+    """Keep a shard of one order as it is, and give the order below its five columns.
 
     These are an n-gram's own count, and for its role as a context the sum of its continuations' counts and the number
     of continuations counted once, twice and more often.
     """
-    arrays.write_shard(shard, hashes, ngrams.values)
     occurs = ngrams.values[0] > 0
     counts, words = ngrams.values[0][occurs], [column[occurs] for column in ngrams.keys]
     if len(words) == 1:
-        return _tally(counts), None
+        return ngrams.values, _tally(counts), None
     nothing = np.zeros(len(counts), np.uint8)
     for_suffixes = [*words[1:], nothing + 1, nothing, nothing, nothing, nothing]
     for_contexts = [*words[:-1], nothing, counts, counts == 1, counts == 2, counts > 2]
     columns = [np.concatenate(pair) for pair in zip(for_suffixes, for_contexts)]
-    return _tally(counts), Counts(columns[: len(words) - 1], columns[len(words) - 1 :])
+    return ngrams.values, _tally(counts), Counts(columns[: len(words) - 1], columns[len(words) - 1 :])
 
 
 def _tally(counts: np.ndarray) -> list[int]:

@@ -3,11 +3,17 @@
 Most n-grams of a corpus occur once, so summing on the map side hardly shrinks them, and a shuffle row for each takes
 several times the size of the text. A task therefore sums its counts, deals them to shards by the hash of the whole key,
 and sends each shard one block. However frequent a word or n-gram is, it adds one entry per block at most.
+
+With very many shards those blocks would be tiny, and their number would grow with the square of the corpus. So a sender
+deals to a bounded number of ranges of shards, and relays inside each range sum what they get and deal it on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchledger.llm.hash_arrays import narrowed, shard_of
+from pitchledger.llm.hash_arrays import HashArrays, narrowed, shard_of
 from pitchledger.llm.words import hash_columns, sort_order, starts_run, text_runs
 
 # Besides its blocks, every shard has one row of `tallies`, to which each step adds a few totals.
@@ -32,41 +38,69 @@ class Counts(NamedTuple):
     values: Sequence[np.ndarray]
 
 
-def count_texts(texts: DataFrame, count: Callable[[pa.Array], Counts], shards: int) -> DataFrame:
+class Routing(NamedTuple):
+    """Counts go to ``shards``, in at most ``fan_out`` blocks from each slice of text or shard of counts."""
+
+    shards: int
+    fan_out: int
+
+    def spans(self) -> list[int]:
+        """The number of shards in the ranges that each hop deals to, down to 1."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def count_texts(texts: DataFrame, count: Callable[[pa.Array], Counts], routing: Routing) -> DataFrame:
     """Blocks of the ``Counts`` that ``count`` finds in slices of the column ``text``."""
 
-    def count_slices(batches):
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_runs(batch["text"], _TEXT_BYTES_AT_ONCE):
-                yield pa.RecordBatch.from_pylist(_blocks(count(batch["text"][run]), shards), _BLOCKS)
+                yield pa.RecordBatch.from_pylist(_blocks(count(batch["text"][run]), routing), _BLOCKS)
 
     blocks = texts.select("text").mapInArrow(count_slices, from_arrow_schema(_BLOCKS))
-    return blocks.union(texts.sparkSession.range(0, shards, 1, 1).selectExpr("id", "NULL", "array()"))
+    return blocks.union(texts.sparkSession.range(0, routing.shards, 1, 1).selectExpr("id", "NULL", "array()"))
 
 
 def sum_shards(
     blocks: DataFrame,
     key_columns: int,
     value_columns: int,
-    finish: Callable[[int, np.ndarray, Counts], tuple[list[int], Counts | None]],
-    shards: int,
+    finish: Callable[[int, Counts], tuple[Sequence[np.ndarray], list[int], Counts | None]],
+    arrays: HashArrays,
+    routing: Routing,
 ) -> DataFrame:
-    """Sum each shard's blocks, and pass its number, its ascending key hashes and its counts to ``finish``.
+    """Sum each shard's blocks, and pass its number and its counts to ``finish``.
 
-    That returns the shard's tallies and, if there is a further step, the counts to send to it.
+    That returns the columns to store in ``arrays``, the shard's tallies and, if there is a further step, the counts to
+    send to it. A task writes one file, and holds one of its shards at a time.
     """
+    unpacked = partial(_unpacked, key_columns=key_columns, value_columns=value_columns)
 
-    def sum_shard(rows: pa.Table) -> pa.Table:
-        shard = rows["shard"][0].as_py()
-        columns = _unpacked(rows["columns"].drop_null().to_pylist(), key_columns + value_columns)
-        hashes, counts = _summed(Counts(columns[:key_columns], columns[key_columns:]))
-        columns.clear()
-        tallies, onward = finish(shard, hashes, counts)
-        own_row = {"shard": shard, "tallies": rows["tallies"].drop_null()[0].as_py() + tallies}
-        return pa.Table.from_pylist([own_row, *(_blocks(onward, shards) if onward else [])], _BLOCKS)
+    def relay(hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own_row, received in _by_shard(batches):
+            yield pa.RecordBatch.from_pylist([own_row, *_blocks(unpacked(received), routing, hop)], _BLOCKS)
 
-    # A block grows many times when it is unpacked, so the tasks are not left to be sized by their bytes.
-    return blocks.repartition(shards, "shard").groupBy("shard").applyInArrow(sum_shard, blocks.schema)
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, shards in groupby(_by_shard(batches), lambda shard: shard[0]["shard"] // arrays.shards_per_file):
+            with arrays.writer(file) as add_shard:
+                for own_row, received in shards:
+                    hashes, counts = _summed(unpacked(received))
+                    stored, tallies, onward = finish(own_row["shard"], counts)
+                    add_shard(hashes, stored)
+                    own_row["tallies"] += tallies
+                    yield pa.RecordBatch.from_pylist([own_row, *(_blocks(onward, routing) if onward else [])], _BLOCKS)
+
+    def by_file(rows: DataFrame) -> DataFrame:
+        # A block grows many times when it is unpacked, so the tasks are not left to be sized by their bytes.
+        file = F.expr(f"int(shard div {arrays.shards_per_file})")
+        return rows.repartitionById(arrays.files, file).sortWithinPartitions("shard")
+
+    for hop in range(1, len(routing.spans())):
+        blocks = by_file(blocks).mapInArrow(partial(relay, hop), blocks.schema)
+    return by_file(blocks).mapInArrow(write_files, blocks.schema)
 
 
 def total_tallies(blocks: DataFrame) -> list[int]:
@@ -75,6 +109,14 @@ def total_tallies(blocks: DataFrame) -> list[int]:
     return [total for _, total in sorted(totals.collect())]
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list]]:
+    """Each shard's row of tallies, and the columns of its blocks."""
+    rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
+    for _, own in groupby(rows, itemgetter("shard")):
+        own_row, *blocks = sorted(own, key=lambda row: row["tallies"] is None)
+        yield own_row, [block["columns"] for block in blocks]
+
+
 def _summed(counts: Counts) -> tuple[np.ndarray, Counts]:
     hashes = hash_columns(counts.keys)
     order = np.argsort(hashes)
@@ -84,33 +126,37 @@ def _summed(counts: Counts) -> tuple[np.ndarray, Counts]:
     return hashes[distinct], Counts([column[distinct] for column in counts.keys], values)
 
 
-def _blocks(counts: Counts, shards: int) -> list[dict]:
+def _blocks(counts: Counts, routing: Routing, hop: int = 0) -> list[dict]:
     """Each byte of a column is compressed apart from the others. The first column is sorted and sent as differences."""
     hashes, counts = _summed(counts)
     leading, *others = [*counts.keys, *counts.values]
-    shard = shard_of(hashes, shards)
+    span = routing.spans()[hop]
+    target = shard_of(hashes, routing.shards) // span
     leading_bits = leading >> max(int(leading.max(initial=0)).bit_length() - 26, 0)
-    order = sort_order(shard << 26 | leading_bits.astype(np.int64))
+    order = sort_order(target << 26 | leading_bits.astype(np.int64))
     compress = zstandard.ZstdCompressor(level=1).compress
 
     def byte_planes(column: np.ndarray) -> list[bytes]:
         return [compress((column >> bit).astype(np.uint8)) for bit in range(0, int(column.max()).bit_length() or 1, 8)]
 
     blocks = []
-    for number, rows in enumerate(np.split(order, np.cumsum(np.bincount(shard)))):
+    for number, rows in enumerate(np.split(order, np.cumsum(np.bincount(target)))):
         if len(rows):
             columns = [np.diff(leading[rows], prepend=np.uint64(0)), *(column[rows] for column in others)]
-            blocks.append({"shard": number, "columns": list(map(byte_planes, columns))})
+            # Any shard of the range can relay the block. Choosing by content spreads them, and alike in a retry.
+            shard = number * span + int(hashes[rows].sum()) % min(span, routing.shards - number * span)
+            blocks.append({"shard": shard, "columns": list(map(byte_planes, columns))})
     return blocks
 
 
-def _unpacked(blocks: list[list[list[bytes]]], width: int) -> list[np.ndarray]:
+def _unpacked(blocks: list[list[list[bytes]]], key_columns: int, value_columns: int) -> Counts:
     decompress = zstandard.ZstdDecompressor().decompress
-    columns = [[np.empty(0, np.uint8)] for _ in range(width)]
+    columns = [[np.empty(0, np.uint8)] for _ in range(key_columns + value_columns)]
     for block in blocks:
         for number, planes in enumerate(block):
             kind = np.min_scalar_type(256 ** len(planes) - 1)
             plane_values = (np.frombuffer(decompress(plane), np.uint8).astype(kind) for plane in planes)
             values = sum(plane << 8 * byte for byte, plane in enumerate(plane_values))
             columns[number].append(values if number else narrowed(np.cumsum(values, dtype=np.uint64)))
-    return [np.concatenate(parts) for parts in columns]
+    columns = [np.concatenate(parts) for parts in columns]
+    return Counts(columns[:key_columns], columns[key_columns:])

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
+from pitchledger.llm import shared_files
 from pitchledger.llm.hash_arrays import HashArrays, MappedArrays, shard_of
 from pitchledger.llm.language_model import load_language_model, score_texts, train_language_model
+from pitchledger.llm.packed_counts import Counts, Routing, count_texts
 from tests.llm.corpus import documents, numbered, prose, spaced_words
 
 
@@ -48,7 +50,7 @@ def test_scores_equal_those_of_a_plain_model(spark, tmp_path, order, shard_token
     rng = random.Random(9)
     train = [None, "", "KA ka\0 É é", "la " * 300, *(prose(rng, rng.randrange(60)) for _ in range(150))]
     train += train[10:30] + train[10:16] + train[10:12]
-    train_language_model(documents(spark, numbered(train)), order, f"{tmp_path}/a model", shard_tokens)
+    train_language_model(documents(spark, numbered(train)), order, f"{tmp_path}/a model", shard_tokens, fan_out=4)
     model, plain = load_language_model(spark, f"{tmp_path}/a model"), PlainKneserNey(train, order)
     counts = Counter(gram[-1] for text in train for gram in plain.ngrams(text))
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
@@ -70,15 +72,25 @@ def test_a_model_of_no_rows_scores_zero(spark):
 
 
 @pytest.mark.parametrize("remote", [False, True], ids=["mounted", "fetched"])
-@pytest.mark.parametrize("size", [0, 1, 5000])
-def test_arrays_return_stored_counts_and_zero_for_the_rest(spark, tmp_path, monkeypatch, size, remote):
+@pytest.mark.parametrize(("size", "shards"), [(0, 3), (1, 3), (5000, 3), (5000, 301)])
+def test_arrays_return_stored_counts_and_zero_for_the_rest(spark, tmp_path, monkeypatch, size, shards, remote):
     if remote:
-        store = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
-        monkeypatch.setattr(HashArrays, "_file", lambda _, shard: (store, f"{tmp_path.name}/{shard}.arrow"))
+        store = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(shared_files, "_resolve", lambda uri: (store, uri.removeprefix("file:/")))
     hashes = np.random.default_rng(1).integers(0, 2**64, 2 * size + 9, np.uint64)
-    stored, arrays = np.sort(hashes[:size]), HashArrays(f"file:{tmp_path}", shards=3)
-    for shard in range(3):
-        own = stored[shard_of(stored, 3) == shard]
-        arrays.write_shard(shard, own, [own % 7, own >> 20])
+    stored, arrays = np.sort(hashes[:size]), HashArrays(f"file:{tmp_path}", 2, shards, shards // 2 + 1)
+    for file, own_shards in enumerate(np.array_split(range(shards), 2)):
+        with arrays.writer(file) as add_shard:
+            for own in (stored[shard_of(stored, shards) == shard] for shard in own_shards):
+                add_shard(own, [own % 7, own >> 20])
     present = np.arange(len(hashes)) < size
     assert np.array_equal(MappedArrays(arrays).lookup(hashes), [hashes % 7 * present, (hashes >> 20) * present])
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_slice_of_text_sends_a_bounded_number_of_blocks_however_many_shards_there_are(spark):
+    def count(_texts):
+        return Counts([np.arange(50_000, dtype=np.uint32)], [np.ones(50_000, np.uint8)])
+
+    blocks = count_texts(documents(spark, numbered(["one slice"])), count, Routing(6000, 20))
+    assert Routing(6000, 20).spans() == [400, 20, 1] and blocks.where("tallies IS NULL").count() == 15
