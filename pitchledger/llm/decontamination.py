@@ -1,26 +1,39 @@
 """Find and cut out passages of benchmark items, with an FM-index of each shard of the training corpus.
 
 A shard is a few megabytes of whole documents. The task that scans it indexes it and searches every benchmark window in
-that index, so the corpus is never shuffled, and a passage that many documents share burdens no single task.
+that index, so the corpus is never shuffled, and a passage that many documents share burdens no single task. The
+benchmark's words are hashed once, by a job of its own, into files that every task maps and streams through its index.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm.fm_index import FMIndex
-from pitchledger.llm.frames import text_function, unused_name, with_fields
-from pitchledger.llm.words import AT_PUNCTUATION, Words, bounds_of, owners, ranges, split_words
-from pitchledger.sources.scratch import materialize
+from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.shared_files import map_file, write_file
+from pitchledger.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    as_lists,
+    bounds_of,
+    list_bounds,
+    owners,
+    ranges,
+    split_words,
+    text_runs,
+)
+from pitchledger.sources.files import absolute_path, join_path
+from pitchledger.sources.scratch import scratch_folder
 
 _FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, stop: long>>, clean_text string"
@@ -28,16 +41,6 @@ _FINDINGS = (
 _END_OF_TEXT, _FIRST_WORD = 1, 2
 
 
-class _Windows(NamedTuple):
-    """Window ``i`` is ``hashes[starts[i]:starts[i] + lengths[i]]``, and belongs to ``item_ids[items[i]]``."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: list[str | None]
-
-
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -57,48 +60,45 @@ def find_contamination(
     - ``clean_text``, the text without those runs;
     - ``contaminated``, if there is a hit and the hits are ``min_hit_percent`` of the words or more.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which costs one pass over the documents.
+    The documents are scanned once and each shard is indexed once, however many ``block_bytes`` the benchmark has.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    found = unused_name(documents, "findings")
-    rows = documents.withColumn(found, F.from_json(F.lit('{"item_ids": [], "spans": []}'), _FINDINGS))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        rows = materialize(rows, "contamination") if number else rows
-        rows = rows.withColumn(found, _search(rows, _windows(items, window), F.col(found), shard_bytes))
-    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
-    results = {"clean_text": F.coalesce("clean_text", "text"), "contaminated": contaminated}
-    return with_fields(rows, F.col(found)).drop(found).withColumns(results)
+    block_files = _write_blocks(benchmark, block_bytes)
+
+    def map_blocks() -> list[pa.RecordBatch]:
+        return [pa.ipc.open_file(map_file(uri)).get_batch(0) for uri in block_files]
 
+    def search_shard(blocks: Sequence[pa.RecordBatch], texts: pa.Array) -> dict[str, Any]:
+        return _findings(blocks, window, texts)
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
+    found = with_fields(documents, text_function(search_shard, _FINDINGS, map_blocks, shard_bytes)("text"))
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
+    return found.withColumns({"clean_text": F.coalesce("clean_text", "text"), "contaminated": contaminated})
 
 
-def _windows(items: pa.Table, window: int) -> _Windows:
-    words = split_words(items["text"].combine_chunks(), AT_PUNCTUATION)
-    sizes = np.diff(words.bounds)
-    lengths = np.minimum(sizes, window)
-    counts = np.where(sizes > 0, sizes - lengths + 1, 0)
-    starts, item = ranges(words.bounds[:-1], counts), owners(bounds_of(counts))
-    return _Windows(words.hashes(), starts, lengths[item], item, items["item_id"].to_pylist())
+def _write_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Write each item's id and word hashes to the shared folder. Only the files' names come back."""
+    folder = absolute_path(benchmark.sparkSession, scratch_folder(benchmark.sparkSession, "benchmark"))
 
+    def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in (batch[run] for batch in batches for run in text_runs(batch["text"], block_bytes)):
+            words = split_words(items["text"], AT_PUNCTUATION)
+            block = pa.record_batch({"item_id": items["item_id"], "hashes": as_lists(words.hashes(), words.bounds)})
+            uri = join_path(folder, f"{xxhash.xxh3_128_hexdigest(block.serialize())}.arrow")
+            with write_file(uri) as sink, pa.ipc.new_file(sink, block.schema) as writer:
+                writer.write(block)
+            yield pa.record_batch({"uri": [uri]})
 
-def _search(rows: DataFrame, windows: _Windows, earlier: Column, shard_bytes: int) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(windows._asdict())
-    search = text_function(_search_shard, _FINDINGS, lambda: _Windows(**shared.value), shard_bytes)
-    return search("text", earlier["item_ids"], earlier["spans"])
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
+    return [uri for (uri,) in items.mapInArrow(write_blocks, "uri string").collect()]
 
 
-def _search_shard(windows: _Windows, texts: pa.Array, earlier_ids: pa.Array, earlier_spans: pa.Array) -> dict[str, Any]:
+def _findings(blocks: Sequence[pa.RecordBatch], window: int, texts: pa.Array) -> dict[str, Any]:
     words = split_words(texts, AT_PUNCTUATION)
-    item_ids = [set(ids) for ids in earlier_ids.to_pylist()]
-    hits = [[(span["start"], span["stop"]) for span in spans] for spans in earlier_spans.to_pylist()]
-    for ids, length, rows, starts in _occurrences(windows, words):
+    shard = _IndexedShard(words)
+    item_ids, hits = [set() for _ in range(len(texts))], [[] for _ in range(len(texts))]
+    for ids, length, rows, starts in (found for block in blocks for found in shard.occurrences(block, window)):
         for row, start in zip(rows, starts):
             hits[row].append((start, start + length))
         for row in set(rows):
@@ -113,26 +113,32 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier_ids: pa.Array, ear
     }
 
 
-def _occurrences(windows: _Windows, words: Words) -> Iterator[tuple[set[str | None], int, list[int], list[int]]]:
-    """For each distinct window in the shard: its items, its length, and the texts and positions where it occurs."""
-    encoded = pc.dictionary_encode(pa.array(words.hashes()))
-    index = FMIndex(np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
-    text_starts = words.bounds + np.arange(len(words.bounds))
-
-    codes = pc.index_in(pa.array(windows.hashes), encoded.dictionary).fill_null(-1).to_numpy()
-    unknown_before = bounds_of(codes < 0)
-    possible = np.flatnonzero(unknown_before[windows.starts] == unknown_before[windows.starts + windows.lengths])
-    first_rows, end_rows = index.search(codes + _FIRST_WORD, windows.starts[possible], windows.lengths[possible])
-
-    phrases = defaultdict(set)
-    for found in np.flatnonzero(first_rows < end_rows):
-        phrase = first_rows[found], end_rows[found] - first_rows[found], windows.lengths[possible[found]]
-        phrases[phrase].add(windows.item_ids[windows.items[possible[found]]])
-    firsts, counts, lengths = np.array(list(phrases), np.int64).reshape(-1, 3).T
-    located = np.split(index.locate(ranges(firsts, counts)), np.cumsum(counts))
-    for ids, length, positions in zip(phrases.values(), lengths.tolist(), located):
-        rows = np.searchsorted(text_starts, positions, "right") - 1
-        yield ids, length, rows.tolist(), (positions - text_starts[rows]).tolist()
+class _IndexedShard:
+    def __init__(self, words: Words) -> None:
+        encoded = pa.array(words.hashes()).dictionary_encode()
+        self._vocabulary = pd.Index(encoded.dictionary.to_numpy())
+        self._index = FMIndex(np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
+        self._text_starts = words.bounds + np.arange(len(words.bounds))
+
+    def occurrences(self, items: pa.RecordBatch, window: int) -> Iterator[tuple[set, int, list[int], list[int]]]:
+        """For each distinct window in the shard: its items, its length, and the texts and positions where it occurs."""
+        codes, bounds = self._vocabulary.get_indexer(items["hashes"].flatten().to_numpy()), list_bounds(items["hashes"])
+        sizes = np.diff(bounds)
+        counts = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        starts, item = ranges(bounds[:-1], counts), owners(bounds_of(counts))
+        lengths, unknown_before = np.minimum(sizes, window)[item], bounds_of(codes < 0)
+        possible = unknown_before[starts] == unknown_before[starts + lengths]
+        starts, lengths, item = starts[possible], lengths[possible], item[possible]
+        first_rows, end_rows = self._index.search(codes + _FIRST_WORD, starts, lengths)
+
+        phrases, present = defaultdict(set), np.flatnonzero(first_rows < end_rows)
+        for found, item_id in zip(present, items["item_id"].take(item[present]).to_pylist()):
+            phrases[first_rows[found], end_rows[found] - first_rows[found], lengths[found]].add(item_id)
+        firsts, counts, lengths = np.array(list(phrases), np.int64).reshape(-1, 3).T
+        located = np.split(self._index.locate(ranges(firsts, counts)), np.cumsum(counts))
+        for ids, length, positions in zip(phrases.values(), lengths.tolist(), located):
+            rows = np.searchsorted(self._text_starts, positions, "right") - 1
+            yield ids, length, rows.tolist(), (positions - self._text_starts[rows]).tolist()
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
