@@ -38,37 +38,30 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) ->
     return np.log(target_counts / target_counts.sum() / raw_model)
 
 
-def resample(
-    documents: DataFrame, log_ratios: np.ndarray, share: float, example_words: int | None = 256, seed: int = 0
-) -> DataFrame:
+def resample(documents: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0) -> DataFrame:
     """Draw a ``share`` of the documents that have words. Returns for every input row these columns alone:
 
     - ``doc_id``, ``n_words``, and ``log_weight``, the log ratio of the whole text;
-    - ``score``, that log ratio scaled to a text of ``example_words``, or unscaled for ``None``. Unscaled weights grow
-      exponentially with length, and would select long documents rather than good ones;
-    - ``gumbel_key``, the score plus noise that depends on the seed, id and text only, or null without words;
+    - ``score``, that log ratio per word, which compares texts of different lengths but takes no part in the draw;
+    - ``gumbel_key``, the log weight plus noise that depends on the seed, id and text only, or null without words;
     - ``selected``, for the highest keys. Repeated rows tie, and rows that tie with the last one drawn are all selected.
     """
-    keys, is_drawn = _draw(documents, log_ratios, share, example_words, seed)
+    keys, is_drawn = _draw(documents, log_ratios, share, seed)
     return keys.withColumn("selected", is_drawn)
 
 
-def draw_documents(
-    documents: DataFrame, log_ratios: np.ndarray, share: float, example_words: int | None = 256, seed: int = 0
-) -> DataFrame:
+def draw_documents(documents: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0) -> DataFrame:
     """The rows that ``resample`` selects, with the input's columns. Texts are weighed again rather than shuffled."""
-    _, is_drawn = _draw(documents, log_ratios, share, example_words, seed)
+    _, is_drawn = _draw(documents, log_ratios, share, seed)
     wrapped = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    return _with_keys(wrapped, log_ratios, example_words, seed).where(is_drawn).select("document.*")
+    return _with_keys(wrapped, log_ratios, seed).where(is_drawn).select("document.*")
 
 
-def _draw(
-    documents: DataFrame, log_ratios: np.ndarray, share: float, example_words: int | None, seed: int
-) -> tuple[DataFrame, Column]:
+def _draw(documents: DataFrame, log_ratios: np.ndarray, share: float, seed: int) -> tuple[DataFrame, Column]:
     """Every row's weights and key, and the condition that the keys of the drawn rows meet."""
     if not 0 <= share <= 1:
         raise ValueError("the share must be from 0 to 1")
-    keyed = _with_keys(documents.select("doc_id", "text"), log_ratios, example_words, seed)
+    keyed = _with_keys(documents.select("doc_id", "text"), log_ratios, seed)
     keys = materialize(keyed.drop("text"), "importance")
     # The k-th highest key comes from counts in bands of values, so neither k rows nor a sort end up in one place.
     ranks = value_ranks(keys.where("gumbel_key IS NOT NULL"), [], "gumbel_key")
@@ -77,14 +70,12 @@ def _draw(
     return keys, (F.col("gumbel_key") >= F.lit(lowest)).eqNullSafe(True)
 
 
-def _with_keys(documents: DataFrame, log_ratios: np.ndarray, example_words: int | None, seed: int) -> DataFrame:
+def _with_keys(documents: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
     weigh = text_function(_log_weights, "n_words long, log_weight double", lambda: shared.value)
     noise = -F.log(-F.log(uniform_draw(F.lit(seed), F.col("doc_id"), F.col("text"))))
-    # A shorter text is not scaled up: it has shown too little to deserve an extreme weight.
-    scale = example_words / F.greatest("n_words", F.lit(example_words)) if example_words else 1
-    scored = with_fields(documents, weigh("text")).withColumn("score", F.col("log_weight") * scale)
-    return scored.withColumn("gumbel_key", F.when(F.col("n_words") > 0, F.col("score") + noise))
+    scored = with_fields(documents, weigh("text")).withColumn("score", F.expr("log_weight / greatest(n_words, 1)"))
+    return scored.withColumn("gumbel_key", F.when(F.col("n_words") > 0, F.col("log_weight") + noise))
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,7 +5,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pitchledger.llm.frames import uniform_draw
 from pitchledger.llm.importance import MAX_BUCKETS, draw_documents, fit_log_ratios, resample
 from tests.llm.corpus import document, documents, numbered, prose, spaced_words
 from tests.support.tables import assert_same_rows
@@ -53,6 +55,15 @@ def test_the_drawn_rows_come_back_whole_whatever_their_ids(spark, share):
     assert "Exchange" not in drawn._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_of_any_length_are_drawn_by_their_whole_weight_plus_noise(spark):
+    rng = random.Random(28)
+    corpus = documents(spark, numbered(prose(rng, size) for size in [10, 100, 256, 257, 1000, 5000] * 10))
+    draws = dict(corpus.select("doc_id", uniform_draw(F.lit(0), F.col("doc_id"), F.col("text"))).collect())
+    rows = resample(corpus, np.linspace(-0.05, 0.05, 50), 0.5).collect()
+    rows.sort(key=lambda row: row["log_weight"] - math.log(-math.log(draws[row["doc_id"]])))
+    assert [row["selected"] for row in rows] == [False] * 30 + [True] * 30
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     # With one ratio for every n-gram, two words and their pair weigh three times as much as one word.
     corpus = documents(spark, numbered(["one", "two words"] * 20_000))
