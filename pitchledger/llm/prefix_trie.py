@@ -100,7 +100,7 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 
 def _nodes_of(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """The nodes of conversations in trie order. No node on a rim is counted as a child, as a leaf or for its savings."""
+    """The nodes of conversations in trie order. No node on a rim is counted as a child, a leaf or for its savings."""
     conv_ids, bounds = shard["conv_id"].to_numpy(), list_bounds(shard["words"])
     digests = pa.py_buffer(b"".join(shard["path"].to_numpy(zero_copy_only=False)))
     digests = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), bounds[-1], [None, digests])

@@ -2,10 +2,11 @@ import random
 from itertools import product
 
 import pytest
+import zstandard
 
 from pitchledger.llm.frames import sample_by_label
 from pitchledger.llm.language_id import identify_languages, learn_dictionaries
-from tests.llm.corpus import SYLLABLES, by_id, document, documents, numbered, prose
+from tests.llm.corpus import SYLLABLES, by_id, document, documents, numbered, plain_words, prose
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,27 @@ def test_one_language_always_wins_and_none_never_does(spark):
     texts = documents(spark, numbered(["hello"]))
     assert identify_languages(texts, {"only": b"a"}).first()[-3:] == ("only", 1.0, False)
     assert identify_languages(texts, {}).first()[-3:] == ("und", 0.0, True)
+
+
+def plain_size(text, content):
+    """The bytes that zstandard needs for a text's words, in frames of 4,096 bytes."""
+    settings = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+    parameters = zstandard.ZstdCompressionParameters.from_level(5, source_size=4096, dict_size=len(content), **settings)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    data = b"\0".join([b"", *plain_words(text.lower()), b""])
+    frames = (data[start : start + 4096] + b"\xff" * 32 for start in range(0, len(data), 4096))
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    return sum(len(compressor.compress(frame)) for frame in frames)
+
+
+def test_predictions_and_margins_equal_plain_compression_and_a_tie_goes_to_the_first_name(spark, dictionaries):
+    rng = random.Random(30)
+    contents = {lang: content[:7000] for lang, content in dictionaries.items()}
+    contents["a twin"] = contents["east"]
+    texts = [f"{prose(rng, size, lang).title()}!" for lang in SYLLABLES for size in (3, 40, 2000)]
+    found = by_id(identify_languages(documents(spark, numbered(texts)), contents))
+    for row in found.values():
+        (best, lang), (second, _), *_ = sorted((plain_size(row["text"], own), lang) for lang, own in contents.items())
+        assert row[-3:] == (lang, 1 - best / second, 1 - best / second < 0.01)
+    assert found[8][-3:] == ("a twin", 0.0, True)

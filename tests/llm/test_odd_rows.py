@@ -1,8 +1,10 @@
 """Every operator and stage on nulls, repeats, a very long text and columns with clashing names, and on no rows."""
 
+import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
+from pitchledger.llm.bpe import BytePairTokenizer, decode_ids, encode_texts
 from pitchledger.llm.decontamination import find_contamination
 from pitchledger.llm.exact_dedup import mark_exact_copies
 from pitchledger.llm.html_text import extract_text
@@ -19,12 +22,13 @@ from pitchledger.llm.language_id import identify_languages, learn_dictionaries
 from pitchledger.llm.language_model import score_texts, train_language_model
 from pitchledger.llm.licenses import scan_licenses
 from pitchledger.llm.mixing import plan_mix, repeating_weights
+from pitchledger.llm.token_alignment import BytePairSide, SentencePieceSide, align_tokens, score_links
 from pitchledger.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import document, documents, numbered, prose
 
 WORKING_NAMES = "fields findings survives digest lowest whole_row rank quota identity has_rival filter_word".split()
 WORKING_NAMES += ["document", "draw", "label", "place", "node", "weight", "a.b", "back`tick"]
-RESULT_NAMES = "Score size kept keep_id n_words spans licenses target copies rejected predicted epoch".split()
+RESULT_NAMES = "Score size kept keep_id n_words spans licenses target copies rejected predicted epoch ids".split()
 
 OPERATORS = {
     "jaccard_classes": jaccard_classes,
@@ -37,9 +41,18 @@ OPERATORS = {
     "mark_exact_copies": mark_exact_copies,
     "score_texts": lambda rows: score_texts(rows, train_language_model(rows)),
     "resample": lambda rows: resample(rows, fit_log_ratios(rows.where("doc_id = 3"), rows), 0.5),
+    "encode_texts": lambda rows: decode_ids(encode_texts(rows, tokenizers()[0]), tokenizers()[0]),
+    "align_tokens": lambda rows: score_links(align_tokens(rows, *tokenizers()[1:])),
 }
 
 
+@cache
+def tokenizers():
+    folder = os.environ["TOKENIZER_DIR"]
+    sides = BytePairSide(f"{folder}/byte_bpe_50k.json"), SentencePieceSide(f"{folder}/piece_bpe_32k.model")
+    return BytePairTokenizer(f"{folder}/word_bpe_49k.json"), *sides
+
+
 def with_clashing_columns(rows):
     return rows.withColumns({name: F.create_map(F.lit("mine"), F.lit(name)) for name in WORKING_NAMES + RESULT_NAMES})
 
@@ -88,6 +101,13 @@ def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, results, od
     assert {4, 9} <= {row["doc_id"] for row in rows} and kept in (None, len(rows))
 
 
+def test_the_mixing_stage_adds_nothing_but_the_epoch(spark, results, odd_rows):
+    columns, rows = results["source_mixing"][0].result()
+    given = with_clashing_columns(documents(spark, odd_rows)).drop("epoch")
+    assert columns == [*given.columns, "epoch"]
+    assert {repr(row[:-1]) for row in rows} <= {repr(tuple(row)) for row in given.collect()}
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_bytes_that_are_not_utf8_stop_no_operator(spark, tmp_path, name):
     rng = random.Random(17)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, document, edited, prose
+from tests.llm.corpus import DOCUMENTS, by_id, document, documents, edited, prose
 
 
 def test_each_stage_removes_what_it_is_for_and_the_mix_follows_the_weights(spark, tmp_path, monkeypatch):
@@ -39,3 +39,13 @@ def test_each_stage_removes_what_it_is_for_and_the_mix_follows_the_weights(spark
     taken = Counter(row["source"] for row in mixed for _ in row["text"].split())
     total = 90 * 120 + 500
     assert taken == pytest.approx({"a": total * 5 / 8, "b": total * 2 / 8, "c": total / 8}, abs=250)
+
+
+def test_an_unlabelled_corpus_is_refused_unless_dictionaries_are_given(spark):
+    rng = random.Random(29)
+    crawl = documents(spark, [document(0, prose(rng, 50), None), document(1, "123", None)])
+    with pytest.raises(ValueError, match="no document has a lang"):
+        corpus_pipeline.keep_identified_languages(spark, crawl, "")
+    assert corpus_pipeline.keep_identified_languages(spark, crawl.where("doc_id = 1"), "").isEmpty()
+    dictionaries = {lang: prose(rng, 2000, lang).encode() for lang in ("north", "east")}
+    assert list(by_id(corpus_pipeline.keep_identified_languages(spark, crawl, "", dictionaries))) == [0]
