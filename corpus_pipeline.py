@@ -6,6 +6,8 @@ treated as its operator describes, and an empty table passes through every stage
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,18 @@ from pitchledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from pitchledger.sources.scratch import materialize
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a clear language. If no row has a ``lang`` to learn from, all go."""
-    identified = identify_languages(_wrapped(docs), learn_dictionaries(docs))
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, dictionaries: Mapping[str, bytes] | None = None
+) -> DataFrame:
+    """Drop texts without letters or without a clear language.
+
+    Without ``dictionaries``, the languages are learned from the column ``lang``. If there are letters to judge but no
+    language to judge them by, as in a raw crawl, that raises ``ValueError`` rather than dropping every document.
+    """
+    dictionaries = dictionaries or learn_dictionaries(docs)
+    if not dictionaries and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a lang to learn from; pass dictionaries that were learned from other texts")
+    identified = identify_languages(_wrapped(docs), dictionaries)
     return identified.where("NOT rejected").select("document.*")
 
 
@@ -45,8 +56,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source until they weigh 5, 2, 1 in turn. A document has one row for each ``epoch``."""
-    return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS))
+    """Repeat or thin out each source until they weigh 5, 2, 1 in turn.
+
+    A document has one row for each ``epoch``, which is the only column that is added or replaced.
+    """
+    mixed = mix_sources(_wrapped(docs.drop("epoch"), "doc_id", "source"), repeating_weights(SOURCE_WEIGHTS))
+    return mixed.select("document.*", "epoch")
 
 
 STAGES = [
@@ -66,6 +81,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, in which no result can replace a column."""
-    return docs.select("text", F.struct("*").alias("document"))
+def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
+    """The text and other ``inputs`` beside the whole row, in which no result can replace a column."""
+    return docs.select("text", *inputs, F.struct("*").alias("document"))
