@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.frames import Summary, text_function, with_fields
+from pitchledger.llm.frames import Summary
 from pitchledger.llm.prefix_trie import PrefixTrie
 from pitchledger.llm.words import as_lists, bounds_of, list_bounds
 
@@ -23,10 +23,10 @@ def round_trip_digests() -> Summary:
     return Summary(_round_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def with_group_digest(aligned: DataFrame) -> DataFrame:
-    """Add ``groups_sha256``, of the groups of ``align_tokens`` written as ``1,2|7;3|8,9``, or empty without tokens."""
-    digest = text_function(_group_digests, "groups_sha256 string", slice_bytes=1 << 18)
-    return with_fields(aligned, digest("ids_a", "groups_a", "ids_b", "groups_b"))
+def alignment_digests() -> Summary:
+    """For ``align_tokens``: the links, four counts, and a digest of the groups written as ``1,2|7;3|8,9``, if any."""
+    counts = "n_a long, n_b long, n_groups long, n_links long"
+    return Summary(_alignment_digests, f"{counts}, groups_sha256 string, linked_a array<int>, linked_b array<int>")
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -49,10 +49,18 @@ def _round_trip_digests(encoded: Mapping[str, Any]) -> dict[str, Any]:
     }
 
 
-def _group_digests(ids_a: pa.Array, groups_a: pa.Array, ids_b: pa.Array, groups_b: pa.Array) -> dict[str, Any]:
-    (left, bounds), (right, _) = _written_groups(ids_a, groups_a), _written_groups(ids_b, groups_b)
+def _alignment_digests(aligned: Mapping[str, Any]) -> dict[str, Any]:
+    (left, bounds), (right, _) = (_written_groups(aligned[f"ids_{side}"], aligned[f"groups_{side}"]) for side in "ab")
     texts = pc.binary_join(as_lists(pc.binary_join_element_wise(left, right, "|"), bounds), ";").cast(pa.binary())
-    return {"groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in texts.to_pylist()]}
+    return {
+        "n_a": aligned["ids_a"].value_lengths(),
+        "n_b": aligned["ids_b"].value_lengths(),
+        "n_groups": np.diff(bounds),
+        "n_links": aligned["linked_a"].value_lengths(),
+        "groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in texts.to_pylist()],
+        "linked_a": aligned["linked_a"],
+        "linked_b": aligned["linked_b"],
+    }
 
 
 def _written_groups(ids: pa.Array, groups: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.llm.bpe import BytePairTokenizer, encode_texts
 from pitchledger.llm.decontamination import find_contamination
-from pitchledger.llm.digests import round_trip_digests, with_ending_digests, with_group_digest
+from pitchledger.llm.digests import alignment_digests, round_trip_digests, with_ending_digests
 from pitchledger.llm.exact_dedup import mark_exact_copies, normalised_text
 from pitchledger.llm.frames import among
 from pitchledger.llm.html_text import extract_text
@@ -110,16 +110,9 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
     side_a = BytePairSide(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
     side_b = SentencePieceSide(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    aligned = with_group_digest(align_tokens(read_corpus_table(spark, data_dir, "documents"), side_a, side_b))
-    sizes = {
-        "n_a": F.size("ids_a"),
-        "n_b": F.size("ids_b"),
-        "n_groups": F.expr("zeroifnull(try_element_at(groups_a, -1) + 1)"),
-        "n_links": F.size("linked_a"),
-    }
-    aligned = aligned.withColumns({name: size.cast("long") for name, size in sizes.items()})
-    scored = score_links(aligned.select("doc_id", *sizes, "groups_sha256", "linked_a", "linked_b"))
-    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_links(align_tokens(documents, side_a, side_b, alignment_digests()).drop("text"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pitchledger.llm.bpe import ENCODED_BYTES_AT_ONCE, BytePairTokenizer, read_vocabulary
 from pitchledger.llm.bpe_words import cut_chunks
-from pitchledger.llm.frames import text_function, with_fields
+from pitchledger.llm.frames import Summary, text_function, with_fields
 from pitchledger.llm.words import as_lists, bounds_of, list_bounds, text_runs
 from pitchledger.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ class SentencePieceSide:
         return bytes.fromhex(piece[3:-1]) if self._model.is_byte(token) else piece.replace("\u2581", " ").encode()
 
 
-def align_tokens(documents: DataFrame, side_a: Side, side_b: Side) -> DataFrame:
+def align_tokens(documents: DataFrame, side_a: Side, side_b: Side, summary: Summary | None = None) -> DataFrame:
     """Encode a space and the whole ``text`` on both sides, and add these lists:
 
     - ``ids_a`` and ``ids_b``, the tokens;
@@ -93,7 +93,7 @@ def align_tokens(documents: DataFrame, side_a: Side, side_b: Side) -> DataFrame:
         return pa.concat_batches([_aligned(texts[run], side_a, ids_a[run], side_b, ids_b[run]) for run in runs])
 
     fields = ", ".join(f"{name} array<int>" for name in _LISTS)
-    aligned = text_function(align, fields, slice_bytes=ENCODED_BYTES_AT_ONCE)
+    aligned = text_function(align, fields, slice_bytes=ENCODED_BYTES_AT_ONCE, summary=summary)
     return with_fields(documents, aligned(F.try_validate_utf8("text")))
 
 
