@@ -25,7 +25,7 @@ from pitchledger.llm.words import as_lists, bounds_of, list_bounds
 
 # A vocabulary travels to every task, so its file may be no larger than this.
 MAX_VOCABULARY_BYTES = 64 << 20
-ENCODED_BYTES_AT_ONCE = 4 << 20
+ENCODED_BYTES_AT_ONCE = 2 << 20
 
 # Normalisers that treat a chunk alike wherever it stands.
 _LOCAL_NORMALIZERS = (

@@ -26,7 +26,7 @@ def round_trip_digests() -> Summary:
 def alignment_digests() -> Summary:
     """For ``align_tokens``: the links, four counts, and a digest of the groups written as ``1,2|7;3|8,9``, if any."""
     counts = "n_a long, n_b long, n_groups long, n_links long"
-    return Summary(_alignment_digests, f"{counts}, groups_sha256 string, linked_a array<int>, linked_b array<int>")
+    return Summary(_alignment_digests, f"{counts}, groups_sha256 string, links binary")
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -56,10 +56,9 @@ def _alignment_digests(aligned: Mapping[str, Any]) -> dict[str, Any]:
         "n_a": aligned["ids_a"].value_lengths(),
         "n_b": aligned["ids_b"].value_lengths(),
         "n_groups": np.diff(bounds),
-        "n_links": aligned["linked_a"].value_lengths(),
+        "n_links": np.diff(bounds),
         "groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in texts.to_pylist()],
-        "linked_a": aligned["linked_a"],
-        "linked_b": aligned["linked_b"],
+        "links": aligned["links"],
     }
 
 

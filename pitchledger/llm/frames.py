@@ -60,6 +60,8 @@ def text_function(
                 results = summary.compute(results) if summary else results
                 arrays = [pa.array(results[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # The worker now waits for another task, and would keep its largest slice's memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     over_batches.__name__ = compute.__name__
     return F.arrow_udf(over_batches, struct_type)

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,7 +31,7 @@ from pitchledger.sources.scratch import materialize
 # The most pairs of ids that are broadcast, at 17 bytes each. Two vocabularies of 250,000 tokens stay below it.
 MAX_ID_PAIRS = 1 << 22
 
-_LISTS = ("ids_a", "ids_b", "groups_a", "groups_b", "linked_a", "linked_b")
+_LISTS = ("ids_a", "ids_b", "groups_a", "groups_b")
 _ALIGNED_BYTES_AT_ONCE = 1 << 18
 
 
@@ -76,13 +77,13 @@ class SentencePieceSide:
 
 
 def align_tokens(documents: DataFrame, side_a: Side, side_b: Side, summary: Summary | None = None) -> DataFrame:
-    """Encode a space and the whole ``text`` on both sides, and add these lists:
+    """Encode a space and the whole ``text`` on both sides, and add:
 
-    - ``ids_a`` and ``ids_b``, the tokens;
+    - ``ids_a`` and ``ids_b``, the lists of tokens;
     - ``groups_a`` and ``groups_b``, each token's group, counted from 0 in its text;
-    - ``linked_a`` and ``linked_b``, the ids of the two tokens that end each group.
+    - ``links``, the ids of the two tokens that end each group, compressed for ``count_links`` and ``score_links``.
 
-    All are empty for a null or empty text, and for one whose bytes a side does not give back, as happens to invalid
+    There are no tokens for a null or empty text, and for one whose bytes a side does not give back, as happens to invalid
     UTF-8 and to U+2581 in SentencePiece.
     """
 
@@ -92,7 +93,7 @@ def align_tokens(documents: DataFrame, side_a: Side, side_b: Side, summary: Summ
         runs = text_runs(texts, _ALIGNED_BYTES_AT_ONCE)
         return pa.concat_batches([_aligned(texts[run], side_a, ids_a[run], side_b, ids_b[run]) for run in runs])
 
-    fields = ", ".join(f"{name} array<int>" for name in _LISTS)
+    fields = "".join(f"{name} array<int>, " for name in _LISTS) + "links binary"
     aligned = text_function(align, fields, slice_bytes=ENCODED_BYTES_AT_ONCE, summary=summary)
     return with_fields(documents, aligned(F.try_validate_utf8("text")))
 
@@ -106,11 +107,11 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch["linked_a"]):
-                counted = pa.array(_pair_codes(*batch[run].columns)).value_counts()
+            for run in text_runs(batch["links"]):
+                counted = pa.array(_unpacked(batch["links"][run])[0]).value_counts()
                 yield pa.record_batch(counted.flatten(), names=["pair", "links"])
 
-    counts = aligned.select("linked_a", "linked_b").mapInArrow(count_slices, "pair long, links long")
+    counts = aligned.select("links").mapInArrow(count_slices, "pair long, links long")
     counts = counts.groupBy("pair").agg(F.sum("links").alias("links"))
     counts = counts.selectExpr("int(shiftright(pair, 32)) AS id_a", "int(pair & 4294967295) AS id_b", "links")
     return counts.withColumn("is_best", F.col("links") == F.max("links").over(Window.partitionBy("id_b")))
@@ -129,13 +130,13 @@ def score_links(aligned: DataFrame) -> DataFrame:
     id_a, id_b, links, is_best = (column.to_numpy() for column in counts.columns)
     shared = aligned.sparkSession.sparkContext.broadcast((pd.Index(id_a.astype(np.int64) << 32 | id_b), links, is_best))
 
-    def score(linked_a: pa.Array, linked_b: pa.Array) -> dict[str, Any]:
-        pairs, *columns = shared.value
-        found, bounds = pairs.get_indexer(_pair_codes(linked_a, linked_b)), list_bounds(linked_a)
+    def score(packed: pa.Array) -> dict[str, Any]:
+        (known, *columns), (pairs, bounds) = shared.value, _unpacked(packed)
+        found = known.get_indexer(pairs)
         count_sum, n_best = (np.diff(bounds_of(column[found])[bounds]) for column in columns)
         return {"n_best": n_best, "count_sum": count_sum}
 
-    return with_fields(aligned, text_function(score, "n_best long, count_sum long")("linked_a", "linked_b"))
+    return with_fields(aligned, text_function(score, "n_best long, count_sum long")("links"))
 
 
 def label_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,6 +153,13 @@ def label_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
     return *np.split(numbers[successors], [len(ends_a)]), terminals, last_in_b[terminals]
 
 
+def pack_links(ids_a: np.ndarray, ids_b: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The ``links`` of each text. As lists they would take several times the text's memory in every batch."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    by_byte = (ids_a.astype("<i8") << 32 | ids_b).view(np.uint8).reshape(-1, 8).T
+    return [compress(own.tobytes()) for own in np.hsplit(by_byte, bounds[1:-1])]
+
+
 def _aligned(texts: pa.Array, side_a: Side, ids_a: pa.Array, side_b: Side, ids_b: pa.Array) -> pa.RecordBatch:
     """The texts are aligned as one, since both sides end a token with each of them."""
     (sizes_a, whole_a), (sizes_b, whole_b) = _measured(texts, side_a, ids_a), _measured(texts, side_b, ids_b)
@@ -170,10 +178,9 @@ def _aligned(texts: pa.Array, side_a: Side, ids_a: pa.Array, side_b: Side, ids_b
         (flat_b, bounds_b),
         (groups_a - np.repeat(group_bounds[:-1], np.diff(bounds_a)), bounds_a),
         (groups_b - np.repeat(group_bounds[:-1], np.diff(bounds_b)), bounds_b),
-        (flat_a[last_a], group_bounds),
-        (flat_b[last_b], group_bounds),
     )
-    return pa.record_batch([as_lists(items.astype(np.int32), bounds) for items, bounds in lists], names=_LISTS)
+    columns = {name: as_lists(items.astype(np.int32), bounds) for name, (items, bounds) in zip(_LISTS, lists)}
+    return pa.record_batch(columns | {"links": pack_links(flat_a[last_a], flat_b[last_b], group_bounds)})
 
 
 def _measured(texts: pa.Array, side: Side, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,5 +194,8 @@ def _after_a_space(texts: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")
 
 
-def _pair_codes(linked_a: pa.Array, linked_b: pa.Array) -> np.ndarray:
-    return linked_a.flatten().to_numpy().astype(np.int64) << 32 | linked_b.flatten().to_numpy()
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each link as one number with the id of side A in its upper half, and the bounds of the rows."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(decompress(own) if own else b"", np.uint8).reshape(8, -1) for own in packed.to_pylist()]
+    return np.hstack(rows).T.copy().view("<i8").ravel(), bounds_of([row.shape[1] for row in rows])
