@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -89,13 +88,12 @@ class MappedArrays:
 
     def __init__(self, stored: HashArrays) -> None:
         self._stored = stored
-
-    @cached_property
-    def _files(self) -> list[np.ndarray]:
-        return [np.frombuffer(map_file(self._stored.uri(file)), np.int64) for file in range(self._stored.files)]
+        self._files: list[np.ndarray] = []
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row for each stored column, with the counts of the hashes, and zero for those that are absent."""
+        for file in range(len(self._files), self._stored.files):
+            self._files.append(np.frombuffer(map_file(self._stored.uri(file)), np.int64))
         shards = shard_of(hashes, self._stored.shards)
         order = sort_order(shards)
         files, shards = np.divmod(shards[order], self._stored.shards_per_file)
