@@ -11,6 +11,7 @@ from pitchledger.functions.metrics import FORMULAS, METRICS, ROW_METRICS
 from pitchledger.operators.grouping import attach_summary
 from pitchledger.operators.star import facts_with_players, flag_known_players, flag_known_players_in_place, named_facts
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, PLAYER_ATTRIBUTES, quoted
+from pitchledger.sources.scratch import materialize
 
 ALL_SEASONS = ("club_id",)
 EACH_SEASON = ("club_id", "season_id")
@@ -30,8 +31,8 @@ def select_metrics(
 
 def club_output_share(facts: DataFrame, dim_player: DataFrame, pool: Sequence[str] = ALL_SEASONS) -> DataFrame:
     """Each known fact's share of its club's goals and assists, pooled over ``ALL_SEASONS`` or ``EACH_SEASON``."""
-    flagged = flag_known_players_in_place(facts, dim_player)
-    known = _with_club_output(flagged, flagged, pool).where("is_known")
+    known = materialize(facts_with_players(facts.select(*FACT_KEY, "goals", "assists"), dim_player), "known-facts")
+    known = _with_club_output(known, known.withColumn("is_known", F.lit(True)), pool)
     return with_metrics(known, ["club_output_share_pct"]).select(*FACT_KEY, "club_output", "club_output_share_pct")
 
 
