@@ -6,6 +6,7 @@ from __future__ import annotations
 LEGAL_TERMS = (
     r"(?i)licen[sc]|copyright|©|\(c\)|reserved|warrant|redistribut|permission|public[\W_]+domain"
     r"|creative[\W_]*commons|\bcc[\W_]*(?:by\b|0)|gpl|\bmpl|apache|\bbsd|under[\W_]+(?:the[\W_]+)?mit\b|advertising"
+    r"|proprietary|commercial[\W_]+(?:use|purposes)"
 )
 
 # Equivalent phrases, rewritten in this order once a sentence is lower-case words and version numbers.
@@ -40,13 +41,15 @@ PHRASES = (
     (r" as published by the free software foundation(?: inc)?", ""),
     (r"(?<=\d\.\d) of the license", ""),
     (r"(\d\.\d(?: or later)?) of the ([al]?gpl|gfdl|mpl|epl|cddl|eupl|apache)\b", r"\2 \1"),
+    (r"\b(?:is|are) ((?:mit|isc|bsd|[al]?gpl|mpl|apache)[\d. ]*) licensed\b", r"is licensed under \1"),
 )
 
 # The grammar of a grant, over normalised words: GRANT, then names with a JOINER between them, each after a LEAD and
 # before a TRAILER.
 GRANT = (
-    r"(?:(?P<licensed>licensed)|released|distributed|published|available|provided|offered|used|licenses this file"
-    r"|redistribute it and or modify it|copy distribute and or modify this document)"
+    r"(?:(?P<licensed>licensed|released)|distributed|published|available|provided|offered|used|licenses this file"
+    r"|redistribute it and or modify it|copy distribute and or modify this document"
+    r"|you (?:may|can) (?:\w+ ){0,4}(?:re)?distribute (?:it|this \w+))"
     r"(?: to you| freely| only| solely| either| both)* under"
     r"|(?:covered|governed) (?:by|under)|(?:is|are) subject to|(?:but|except) (?:rather |only )?under"
 )
@@ -72,6 +75,7 @@ NAMES = {
     "CC": r"cc (?P<terms>by(?: nc)?(?: sa| nd)?)(?: license)?(?: (?P<version>\d\.\d))?",
     "CC0": r"cc0(?: 1\.0)?",
     "Unlicense": r"unlicense",
+    "Proprietary": r"proprietary",
     "Unlisted": r"(?:(?!(?:th\w+|same|such|its|and|or|in|to|for|see|file|licenses?)\b)[\w.]+ ){1,5}license",
 }
 
@@ -80,13 +84,17 @@ NAMES = {
 DENIAL = (
     r"(?i:\b(?P<subject>no(?![\s-]*(?:deriv|charge|cost|warrant|fee|\d))|none|neither|nothing)\b"
     r"|\b(?:not(?!\s+(?:only|limited))|cannot|never|nor|prohibited|forbidden|whether|would|could|were\s+it"
-    r"|if(?=\s+(?:it|th\w+)\b)|formerly|previously|used\s+to\s+be|other\s+software\s+that)\b|n['’]t\b)"
+    r"|if(?=\s+(?:it|th\w+)\b)|formerly|previously|used\s+to\s+be|other\s+software\s+that"
+    r"|illegal|unlawful|unlike|(?:will|might|should|going\s+to)\s+be\s+(?:re)?(?:licen[sc]ed|leased))\b|n['’]t\b)"
 )
 NEW_STATEMENT = (
     r"[;:]|(?i:\b(?:but|however|although|whereas|instead|because|except(?=\s+under))\b)"
     r"|\n[^\w\n]*(?=(?:Licen[sc]ed?|Released|Distributed|This)\b)|(?i:(?:,|\band)\s+(?:it|this|they|we|you)\b)"
 )
-NEW_CLAUSE = rf"{NEW_STATEMENT}|(?i:(?:,\s+\w+|\band)(?=(?:\s+(?:\w+|\([^()]*\))){{0,3}}\s+(?:is|are)\b))"
+NEW_CLAUSE = (
+    rf"{NEW_STATEMENT}|(?i:\band\s+(?:is|are)\b|(?:,\s+(?!(?:that|which|and|or)\b)\w+|\band\s+(?:the|all|its|our))"
+    r"(?=(?:\s+(?:\w+|\([^()]*\))){0,3}\s+(?:is|are)\b))"
+)
 
 # Known sentences by identifier. Named groups are the parameters that a rule's name may use. An identifier that ends in
 # "Title" is the heading of a licence's full text, and one that ends in "Permission" opens such a text.
@@ -128,6 +136,8 @@ SENTENCES = {
     "OtherTitle": r"^(?P<family>epl|cddl|eupl) (?P<version>\d\.\d)$",
     "HPNDPermission": r"permission to use copy modify and distribute this software and its documentation for any",
     "PythonPermission": r"(?:psf|cnri|beopen) hereby grants licensee a non ?exclusive royalty free world wide.*",
+    "Restriction": r"commons clause|for nc (?:use|purposes) only|not for commercial use",
+    "ProprietaryGrant": r"this \w+ is proprietary|proprietary and confidential",
     "UnlicenseGrant": r"this is free and unencumbered software released into the public domain",
     "PublicDomain": r"(?:released into|dedicated to|placed in(?:to)?|work is in) the public domain",
 }
@@ -178,6 +188,8 @@ RULES = (
     ("CC0-1.0", "CC0Grant"),
     ("Unlicense", "UnlicenseGrant"),
     (UNLISTED, "UnlistedGrant"),
+    ("LicenseRef-Non-Commercial", "Restriction"),
+    ("LicenseRef-Proprietary", "ProprietaryGrant"),
     ("LicenseRef-Public-Domain", "PublicDomain"),
     ("LicenseRef-All-Rights-Reserved", "AllRightsReserved"),
 )
@@ -185,8 +197,8 @@ RULES = (
 # Kinds of licence, the most restrictive first, each with the pattern of its names without their versions. A name that
 # fits no pattern is unknown, and may forbid anything that a permissive licence beside it allows.
 KINDS = {
-    "proprietary": r"LicenseRef-All-Rights-Reserved",
-    "restricted": r"CC-BY-N[CD].*",
+    "proprietary": r"LicenseRef-All-Rights-Reserved|LicenseRef-Proprietary",
+    "restricted": r"CC-BY-N[CD].*|LicenseRef-Non-Commercial",
     "copyleft": r"[AL]?GPL|GFDL|MPL|EPL|CDDL|EUPL|Artistic|CC-BY-SA",
     "unknown": None,
     "permissive": r"MIT|ISC|0BSD|BSD(?:-\d-Clause)?|Zlib|BSL-1\.0|Apache|CC-BY|HPND|Python|PSF",

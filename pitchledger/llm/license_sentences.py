@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,7 +15,7 @@ WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 
 _ADDRESS = re.compile(r"\bhttps?://\S+")
 _LABEL = re.compile(r"(?im)^[^\w\n]*+licen[sc]es?[ \t]*+:|\A\W*+licen[sc]e\b")
-_SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)*)")
+_SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ )]+(?i:AND|OR|WITH)[ (]+[\w.+-]+)*)")
 _BRACKET = re.compile(r"[()]")
 _PHRASES = [(re.compile(pattern), plain) for pattern, plain in rules.PHRASES]
 _SENTENCES = {identifier: re.compile(rf"\b(?:{pattern})\b") for identifier, pattern in rules.SENTENCES.items()}
@@ -52,7 +52,7 @@ def identify(sentence: str) -> list[tuple[str, dict[str, str]]]:
             identifiers.append((DENIAL if is_denied else identifier, parameters))
             covered = match.end()
     for expression in _SPDX_TAG.findall(sentence):
-        tags = re.split(r"[ )]+(?:AND|OR)[ (]+", expression)
+        tags = re.split(r"[ )]+(?i:AND|OR)[ (]+", expression)
         identifiers += [("SPDXTag", {"tag": tag.split()[0].rstrip(".)")}) for tag in tags]
     return identifiers or [(UNKNOWN, {})]
 
@@ -62,10 +62,11 @@ def _split_at_denials(sentence: str) -> Iterator[str]:
     if sentence.endswith("?"):
         yield from ("", sentence)
         return
-    position = 0
+    position, borders = 0, {}
     while denial := _DENIAL.search(sentence, position):
-        clause = (_NEW_STATEMENT if denial["subject"] else _NEW_CLAUSE).search(sentence, denial.end())
-        end, depth = clause.start() if clause else len(sentence), 0
+        if (border := _NEW_STATEMENT if denial["subject"] else _NEW_CLAUSE) not in borders:
+            borders[border] = [*(found.start() for found in border.finditer(sentence)), len(sentence)]
+        end, depth = borders[border][bisect_left(borders[border], denial.end())], 0
         for bracket in _BRACKET.finditer(sentence, denial.end(), end):
             if (depth := depth + (1 if bracket[0] == "(" else -1)) < 0:
                 end = bracket.start()

@@ -96,6 +96,14 @@ FREE_DOCUMENT = (
         ("This work has not yet been placed in the public domain.", []),
         ("Is it licensed under MIT? If it were released under the GPL, we would say so.", []),
         ("Copyright 1999. Published by MIT Press.", []),
+        ("We do not claim, in any way, that the code and data are licensed under the MIT License.", []),
+        ("This project will be released under the MIT License. It is not MIT licensed.", []),
+        ("This project is MIT licensed.", ["MIT"]),
+        ("You may use, modify and distribute this code under the BSD 2-Clause License.", ["BSD-2-Clause"]),
+        ("Unlike the core, which is licensed under MIT, this module is proprietary.", ["LicenseRef-Proprietary"]),
+        ("Licensed under the MIT License for non-commercial use only.", ["MIT", "LicenseRef-Non-Commercial"]),
+        ("Released under the Example Public License. Parts are released under MIT.", [UNLISTED, "MIT"]),
+        ("The code is licensed under the MIT License; the data under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
         ("This is not licensed under the GPL but under the MIT License.", ["MIT"]),
         ("Licensed under the MIT License, not the GPL or the MPL.", ["MIT"]),
         ("This is not a toy, and it is released under the MIT License.", ["MIT"]),
@@ -144,6 +152,11 @@ def test_a_name_without_a_kind_outranks_a_permissive_one(spark):
     assert [row["license_kind"] for _, row in sorted(by_id(found).items())] == list(kinds.values())
 
 
+@pytest.mark.parametrize("piece", ["(not) ", "not; ", "and x "])
+def test_an_endless_sentence_is_read_in_one_pass(piece):
+    assert recognise("Licensed under MIT " + piece * 10_000)[0] == ["MITGrant"]
+
+
 def naive_matches(identifiers):
     """Each rule as a regular expression over the identifiers, which blanks out what it matches."""
     line, found = "".join(f"<{name}>" for name in identifiers), []
