@@ -146,9 +146,12 @@ def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: int, co
     toxic = _without_near_copies(toxic)
     found, is_toxic = read_words(pa.array([*toxic, *clean])), np.arange(len(toxic) + len(clean)) < len(toxic)
     pairs, of_words, of_pairs = _witnesses(found, is_toxic)
-    proven = of_words.in_toxic * of_words.is_proven
-    insults = found.strings.take(_highest(proven)[: landmarks // 2]).to_pylist()
-    words = _mine(partial(_fit_words, found.strings, insults), of_words, landmarks, cost)
+    # A toxic pair is also an example of the one word that it makes without its space.
+    joined = np.flatnonzero(of_pairs.in_toxic)
+    strings = pa.concat_arrays([found.strings, _joined(b"", *map(found.strings.take, pairs[:, joined]))])
+    of_words = _Support(*np.hstack([of_words, np.array(of_pairs)[:, joined]]))
+    insults = strings.take(_highest(of_words.in_toxic * of_words.is_proven)[: landmarks // 2]).to_pylist()
+    words = _mine(partial(_fit_words, strings, insults), of_words, landmarks, cost)
     phrases = _mine(partial(_fit_pairs, found.strings, pairs), of_pairs, landmarks // 8 + 2, cost)
     if not (words or phrases):
         return ToxicityModel()
@@ -157,6 +160,10 @@ def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: int, co
     return ToxicityModel(words, phrases, _fit_curve(margins, is_toxic))
 
 
+def _joined(separator: bytes, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(firsts, seconds, pa.scalar(separator, seconds.type), null_handling="skip")
+
+
 def _without_near_copies(texts: Sequence[str]) -> list[str]:
     """One text for each smallest shingle. All the rare words of a much-copied toxic text would look like insults."""
     hashes, bounds = shingles(split_words(pa.array(texts)), 5)
@@ -311,8 +318,7 @@ def _text_margins(
     ]
     tied = np.flatnonzero(steps == worst_first[firsts[found.rows]])
     both = map(found.strings.take, (pa.array(partners[tied], mask=partners[tied] < 0), found.numbers[tied]))
-    names = pc.binary_join_element_wise(*both, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
-    by_text = pa.table({"row": found.rows[tied], "name": names}).group_by("row", use_threads=False)
+    by_text = pa.table({"row": found.rows[tied], "name": _joined(b" ", *both)}).group_by("row", use_threads=False)
     lowest = by_text.aggregate([("name", "min")])
     worst = {row: name.decode() for row, name in zip(lowest["row"].to_pylist(), lowest["name_min"].to_pylist())}
     return np.column_stack([*margins, np.ones(texts)]), list(map(worst.get, range(texts)))

@@ -102,8 +102,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     folder = str(data_root / "sf0.1")
     rows = held_out(with_table(queries.toxicity_scores(spark, folder).toArrow().to_pylist(), folder, "labels"), 2, 4)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
-    assert statistics.fmean(row["predicted"] for row in rows if row["toxic"]) > 0.85
-    assert statistics.fmean(row["predicted"] for row in rows if not row["toxic"]) < 0.02
+    assert statistics.fmean(row["predicted"] for row in rows if row["toxic"]) > 0.9
+    assert statistics.fmean(row["predicted"] for row in rows if not row["toxic"]) < 0.011
 
 
 def test_the_language_model_beats_word_frequencies_on_held_out_texts(result, data_dir):

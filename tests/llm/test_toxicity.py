@@ -99,7 +99,7 @@ def phrase_model():
 
 def test_harmless_words_can_be_toxic_together(spark, phrase_model):
     rng = random.Random(34)
-    verdicts = {"drop dead": 1, "DROP, d3ad": 1, "drop deaad": 1, "drop quite dead": 1}
+    verdicts = {"drop dead": 1, "DROP, d3ad": 1, "drop deaad": 1, "drop quite dead": 1, "justdropdeadnow": 1}
     verdicts |= {"drop": 0, "dead": 0, "dead drop": 0, "drop. Dead": 0}
     found = by_id(score_toxicity(documents(spark, numbered(sentence(rng, said) for said in verdicts)), phrase_model))
     assert {said: found[at]["predicted"] for at, said in enumerate(verdicts)} == verdicts
