@@ -45,13 +45,15 @@ _BYTES_PER_TOKEN = 16
 
 
 def filtered_links(members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool) -> DataFrame:
-    """``LINKS`` among the ``(node, copies, text)`` rows of each ``area``, which has ``size`` rows and fills ``blocks``.
+    """``jaccard_join.exact_links`` for members that also know their area's ``size`` and the ``blocks`` that it fills.
 
     Without ``count_links`` the sums of links mean nothing, and members that their slack connects seek no more partners.
     """
-    described = materialize(_described(members, Fraction(threshold).limit_denominator(10**6), width), "differences")
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    described = materialize(_described(_placed(members), ratio, width), "differences")
     profiles = described.groupBy("area", "profile").agg(
         F.min("node").alias("node"),
+        F.min("home").alias("home"),
         F.sum("copies").alias("copies"),
         F.count("*").alias("members"),
         *(F.first(name).alias(name) for name in _PROFILE),
@@ -71,6 +73,13 @@ def filtered_links(members: DataFrame, threshold: float, width: int, block_bytes
     return own.union(between.selectExpr("node", "hub", "0L"))
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """Add the ``home`` that picks a member's block. Those with one lowest shingle stay together, if they are few."""
+    crowds = members.groupBy("area", "lowest").agg(F.count("*").alias("crowd"), F.sum("load").alias("crowd_load"))
+    members = attach_summary(members, crowds.where("crowd_load > 0.125"), ["area", "lowest"], "crowd", "left")
+    return members.withColumn("home", F.xxhash64(F.expr("if(crowd IS NULL, lowest, node)")))
+
+
 def _described(members: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Each member's profile. Shingles travel once per block, so one that all members hold is no hot key."""
 
@@ -82,11 +91,11 @@ def _described(members: DataFrame, threshold: Fraction, width: int) -> DataFrame
         return pa.table({name: pa.repeat(block[name][0], len(hashes)) for name in place} | counted)
 
     def describe(block: pa.Table, shared: pa.Table) -> pa.Table:
-        names = {name: block[name] for name in ("area", "node", "copies")}
+        names = {name: block[name] for name in ("area", "node", "copies", "home")}
         return pa.table(names | _profiles(block, shared, threshold, width))
 
     place = ("area", "size", "blocks", "block")
-    blocks = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).groupBy("area", "block")
+    blocks = members.withColumn("block", F.pmod("home", "blocks")).groupBy("area", "block")
     counts = blocks.applyInArrow(count_shingles, f"{' long, '.join(place)} long, shingle long, held long, token long")
     counts = materialize(counts, "shingle-counts")
     totals = counts.groupBy("area", "size", "blocks", "shingle").agg(F.sum("held"), F.bit_xor("token"))
@@ -95,7 +104,8 @@ def _described(members: DataFrame, threshold: Fraction, width: int) -> DataFrame
     others = totals.where("2 * held <= size").join(counts.select("area", "block", "shingle"), ["area", "shingle"])
     shared = consensus.unionByName(others).drop("size", "blocks").groupBy("area", "block")
     fields = ", ".join(f"{name} {kind}" for name, kind in _PROFILE.items())
-    return blocks.cogroup(shared).applyInArrow(describe, f"area long, node long, copies long, {fields}, profile binary")
+    schema = f"area long, node long, copies long, home long, {fields}, profile binary"
+    return blocks.cogroup(shared).applyInArrow(describe, schema)
 
 
 def _profiles(block: pa.Table, shared: pa.Table, threshold: Fraction, width: int) -> dict[str, np.ndarray | pa.Array]:
@@ -160,7 +170,7 @@ def _with_sure_links(profiles: DataFrame) -> DataFrame:
         F.ceil(F.sum("load").over(whole_area)).alias("blocks"),
     )
     profiles = attach_summary(profiles, answers.where("slack IS NOT NULL"), ["area", "slack"], "profiles")
-    return profiles.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return profiles.withColumn("block", F.pmod("home", "blocks"))
 
 
 def _compared(seekers: DataFrame, profiles: DataFrame) -> DataFrame:

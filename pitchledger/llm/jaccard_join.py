@@ -66,7 +66,10 @@ def drop_near_copies(
 
 
 def exact_links(members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool) -> DataFrame:
-    """The ``LINKS`` among the ``(area, node, copies, text)`` rows of each area, by shingles of ``width`` words."""
+    """The ``LINKS`` among the ``(area, node, copies, text, lowest)`` rows of each area, by shingles of ``width`` words.
+
+    ``lowest`` is a set's lowest shingle hash. Similar sets tend to share it, and it only decides where they are placed.
+    """
 
     def compare_all(area: pa.Table) -> pa.Table:
         rows = np.arange(len(area))
@@ -75,7 +78,7 @@ def exact_links(members: DataFrame, threshold: float, width: int, block_bytes: i
 
     members = materialize(members.withColumn("load", block_load(F.octet_length("text"), block_bytes)), "areas")
     areas = members.groupBy("area").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
-    members = attach_summary(members.drop("load"), areas.where("blocks > 1"), ["area"], "size", "left")
+    members = attach_summary(members, areas.where("blocks > 1"), ["area"], "size", "left")
     links = members.where("blocks IS NULL").groupBy("area").applyInArrow(compare_all, LINKS)
     if (large := members.where("blocks > 1")).isEmpty():
         return links
@@ -90,17 +93,17 @@ def _identity() -> Column:
 
 def _classes(documents: DataFrame, search: ChosenPath, width: int, block_bytes: int, count_links: bool) -> DataFrame:
     documents = documents.select("doc_id", "text")
-    embed = text_function(_embed, "digest binary, sketch binary", lambda: width)
+    embed = text_function(_embed, "digest binary, sketch binary, lowest long", lambda: width)
     rows = materialize(documents.select(_identity(), F.inline(F.array(embed("text")))), "sketches")
     sets = materialize(
-        rows.groupBy("digest")
+        rows.groupBy("digest", "lowest")
         .agg(F.count("*").alias("copies"), F.min("identity").alias("identity"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()),
         "sets",
     )
 
     areas = connected_components(candidate_edges(sets, search)).withColumnRenamed("component", "area")
-    candidates = materialize(areas.join(sets.select("node", "copies", "identity"), "node"), "candidates")
+    candidates = materialize(areas.join(sets.select("node", "copies", "identity", "lowest"), "node"), "candidates")
     texts = possibly_among(documents, candidates.select("identity.doc_id")).select(_identity(), "text")
     members = candidates.join(texts.dropDuplicates(["identity"]), "identity").drop("identity")
     links = materialize(exact_links(members, search.threshold, width, block_bytes, count_links), "links")
@@ -127,4 +130,5 @@ def _classes(documents: DataFrame, search: ChosenPath, width: int, block_bytes:
 def _embed(width: int, texts: pa.Array) -> dict[str, Any]:
     hashes, bounds = shingles(split_words(texts), width)
     digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-    return {"digest": digests, "sketch": sketches(hashes, bounds)}
+    lowest = np.minimum.reduceat(hashes.view(np.int64), bounds[:-1])
+    return {"digest": digests, "sketch": sketches(hashes, bounds), "lowest": lowest}

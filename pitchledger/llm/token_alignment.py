@@ -83,7 +83,7 @@ def align_tokens(documents: DataFrame, side_a: Side, side_b: Side, summary: Summ
     - ``groups_a`` and ``groups_b``, each token's group, counted from 0 in its text;
     - ``links``, the ids of the two tokens that end each group, compressed for ``count_links`` and ``score_links``.
 
-    There are no tokens for a null or empty text, and for one whose bytes a side does not give back, as happens to invalid
+    A null or empty text has no tokens, nor has one whose bytes a side does not give back, as happens to invalid
     UTF-8 and to U+2581 in SentencePiece.
     """
 

@@ -79,6 +79,7 @@ def links_inside(spark, groups, block_bytes, count_links=True):
     """For each group, each member's class and number of links."""
     areas = [area for area, texts in enumerate(groups) for _ in texts]
     members = pa.table({"area": areas, "node": range(len(areas)), "copies": [1] * len(areas), "text": sum(groups, [])})
+    members = members.append_column("lowest", [[min(map(hash, shingle_set(text))) for text in sum(groups, [])]])
     found = exact_links(spark.createDataFrame(members).coalesce(4), 0.8, 5, block_bytes, count_links).toArrow()
     nodes, hubs, links = (column.to_numpy() for column in found.columns)
     columns = np.column_stack([spanning_hubs(len(areas), nodes, hubs), np.bincount(nodes, links, len(areas))])
@@ -107,11 +108,11 @@ def test_templates_need_no_comparison_and_a_chain_a_few_per_text(spark, monkeypa
 
     written, count = {}, 3000
     monkeypatch.setattr(jaccard_groups, "materialize", count_rows)
-    linked, apart, chain = links_inside(spark, large_groups(random.Random(26), count), BLOCK_BYTES // 32)
+    linked, apart, chain = links_inside(spark, large_groups(random.Random(26), count), BLOCK_BYTES // 8)
     assert (linked == [0, count - 1]).all() and not apart[:, 1].any() and (chain[2:-2] == [0, 4]).all()
     assert dict(written["profiles"].groupBy("area").count().collect()) == {0: 1, 1: 1, 2: count}
     ((area, visits),) = written["visits"].groupBy("area").count().collect()
-    assert area == 2 and visits < 16 * count
+    assert area == 2 and visits < 8 * count
 
 
 def test_pairs_at_the_threshold_reach_the_target_recall_and_distant_ones_are_no_candidates(spark):
