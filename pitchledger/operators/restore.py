@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from pitchledger.schemas import PLAYER_RECORD, RECORD_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
 UNLISTED_RUN = -(2**63)
+# Old backups hold the age and the contract end as the site showed them, so bad text there does not spoil a line.
+OLD_FORMAT_FAULTS = ("bad_quote", "field_count", "missing_name", "bad_number", "bad_flag")
+# This library's backups are typed and end every line. A last line without its end may have lost digits.
+BACKUP_FAULTS = (*OLD_FORMAT_FAULTS, "bad_age", "bad_date", "cut_off")
 _MISSING_NUMBER = ("", "NaN")
-# Backups hold the age and the contract end as the site showed them, so bad text there does not spoil a line.
 _STRICT_NUMBERS = [field.name for field in PLAYER_RECORD if field.dataType.typeName() == "long" and field.name != "age"]
 
 
@@ -26,22 +31,27 @@ def check_backup_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines.distinct())
 
 
-def judge_lines(lines: DataFrame, require_names: bool = True) -> DataFrame:
+def judge_lines(lines: DataFrame, faults: Sequence[str] = OLD_FORMAT_FAULTS) -> DataFrame:
     """Each data line: a good one with its ``fields``, a corrupt one with its ``line_text`` and a ``reason``.
 
-    A line that the optional column ``is_cut_off`` marks is corrupt even if it parses, since its last number may be
-    short.
+    That is the first of ``faults`` that it has. For ``cut_off``, the lines need a column ``is_cut_off``.
     """
+
+    def is_no_number(text: Column) -> Column:
+        return to_integer(text).isNull() & ~text.isin(*_MISSING_NUMBER)
+
+    conditions = {
+        "bad_quote": F.isnull("fields"),
+        "field_count": F.size("fields") != len(RECORD_COLUMNS),
+        "missing_name": (_field("club_name") == "") | (_field("player_name") == ""),
+        "bad_number": F.exists(F.array(*map(_field, _STRICT_NUMBERS)), is_no_number),
+        "bad_flag": ~_field("is_academy").rlike(r"(?i)\A(?:true|false|)\z"),
+        "bad_age": is_no_number(_field("age")),
+        "bad_date": (_field("contract_end") != "") & to_date(_field("contract_end")).isNull(),
+        "cut_off": F.col("is_cut_off"),
+    }
+    reason = F.coalesce(*(F.when(conditions[fault], fault) for fault in faults))
     data_lines = lines.where("line_no != 1 AND line_text != ''")
-    numbers = F.array(*map(_field, _STRICT_NUMBERS))
-    reason = (
-        F.when(F.isnull("fields"), "bad_quote")
-        .when(F.size("fields") != len(RECORD_COLUMNS), "field_count")
-        .when(((_field("club_name") == "") | (_field("player_name") == "")) & require_names, "missing_name")
-        .when(F.exists(numbers, lambda text: to_integer(text).isNull() & ~text.isin(*_MISSING_NUMBER)), "bad_number")
-        .when(~_field("is_academy").rlike(r"(?i)\A(?:true|false|)\z"), "bad_flag")
-        .when(F.col("is_cut_off") if "is_cut_off" in lines.columns else F.lit(False), "cut_off")
-    )
     # No filter is pushed through a generator, so a line is split once however often its fields are used.
     split = data_lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
     checked = split.withColumn("reason", reason)

@@ -45,8 +45,8 @@ def read_backup(spark: SparkSession, location: str) -> DataFrame:
 
     Null and empty text were written alike, and both come back null, also in the names.
     """
-    checked = restore.judge_lines(_backup_records(spark, location), require_names=False)
-    return restore.all_records(checked).select(*RECORD_COLUMNS)
+    faults = [fault for fault in restore.BACKUP_FAULTS if fault != "missing_name"]
+    return restore.all_records(restore.judge_lines(_backup_records(spark, location), faults)).select(*RECORD_COLUMNS)
 
 
 def check_backup(spark: SparkSession, location: str) -> DataFrame:
@@ -54,7 +54,7 @@ def check_backup(spark: SparkSession, location: str) -> DataFrame:
 
     Each file begins with a header, and ``line_no`` counts its records. One that lacks its line end was cut off.
     """
-    return restore.judge_lines(_backup_records(spark, location))
+    return restore.judge_lines(_backup_records(spark, location), restore.BACKUP_FAULTS)
 
 
 def _backup_records(spark: SparkSession, location: str) -> DataFrame:
