@@ -31,6 +31,7 @@ _DENSITY_SAMPLE = 32
 # A bucket whose average similarity reaches this share of the threshold gains too little from another split.
 _DENSE = 0.9
 _PAIRS_AT_ONCE = 1 << 16
+_MEMBERS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -93,27 +94,30 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
     sets = sets.select("node", "sketch")
     roots = hash_columns([np.array([search.seed], np.uint64), np.arange(search.runs(), dtype=np.uint64)])
     members = _split(sets.withColumn("paths", F.lit(roots.view(np.int64))), search)
-    buckets = _shared_buckets(members)
+    buckets = materialize(_shared_buckets(members), "buckets")
     # Most sets are alone in their first buckets, and are dropped here rather than shuffled to find that out.
     members = materialize(possibly_among(members, buckets, "path"), "bucket-members")
     small, whole = [], []
     for passes_left in reversed(range(search.passes)):
         is_small = F.col("size") <= search.bucket_limit
         small.append(members.join(buckets.where(is_small), "path", "left_semi"))
-        if buckets.where(~is_small).isEmpty():
+        (crowd,) = buckets.where(~is_small).agg(F.sum("size")).first()
+        if not crowd:
             break
+        # Large buckets hold a small part of most corpora, which should not be written as a file per shuffle partition.
+        tasks = math.ceil(crowd / _MEMBERS_PER_TASK)
         large = attach_summary(members, buckets.where(~is_small), ["path"], "size")
         if not passes_left:
             whole.append(large.select("node", "hub"))
             break
-        large = attach_summary(large, _densities(large, sets), ["path"], "members")
+        large = attach_summary(large, _densities(large, sets).coalesce(tasks), ["path"], "members")
         dense = F.col("density") >= _DENSE * search.threshold
         whole.append(large.where(dense).select("node", "hub"))
         if large.where(~dense).isEmpty():
             break
         descending = large.where(~dense).select("node", F.array("path").alias("paths")).join(sets, "node")
-        members = materialize(_split(descending, search), "bucket-members")
-        buckets = _shared_buckets(members)
+        members = materialize(_split(descending.repartition(tasks), search), "bucket-members")
+        buckets = materialize(_shared_buckets(members).coalesce(tasks), "buckets")
     compared = _brute_force(reduce(DataFrame.union, small), sets, search.min_shared_tokens())
     return reduce(DataFrame.union, whole, compared).distinct()
 
@@ -151,7 +155,7 @@ def _split(sets: DataFrame, search: ChosenPath) -> DataFrame:
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
-    return materialize(buckets.where("size > 1"), "buckets")
+    return buckets.where("size > 1")
 
 
 def _densities(members: DataFrame, sets: DataFrame) -> DataFrame:

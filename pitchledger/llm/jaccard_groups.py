@@ -44,13 +44,16 @@ _PROFILE = {
 _BYTES_PER_TOKEN = 16
 
 
-def filtered_links(members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool) -> DataFrame:
+def filtered_links(
+    members: DataFrame, threshold: float, width: int, block_bytes: int, count_links: bool, tasks: int
+) -> DataFrame:
     """``jaccard_join.exact_links`` for members that also know their area's ``size`` and the ``blocks`` that it fills.
 
     Without ``count_links`` the sums of links mean nothing, and members that their slack connects seek no more partners.
+    These groups are often a small part of the corpus, so each step's table is written by at most ``tasks`` tasks.
     """
     ratio = Fraction(threshold).limit_denominator(10**6)
-    described = materialize(_described(_placed(members), ratio, width), "differences")
+    described = materialize(_described(_placed(members, tasks), ratio, width, tasks).coalesce(tasks), "differences")
     profiles = described.groupBy("area", "profile").agg(
         F.min("node").alias("node"),
         F.min("home").alias("home"),
@@ -59,28 +62,29 @@ def filtered_links(members: DataFrame, threshold: float, width: int, block_bytes
         *(F.first(name).alias(name) for name in _PROFILE),
     )
     profiles = profiles.withColumn("load", block_load(_BYTES_PER_TOKEN * F.size("tokens"), block_bytes))
-    profiles = _with_sure_links(materialize(profiles, "profiles"))
+    profiles = _with_sure_links(materialize(profiles.coalesce(tasks), "profiles"), tasks)
     sure = profiles.where("hub IS NOT NULL").selectExpr("node", "hub", "sure - if(slack >= 0, copies, 0) AS links")
     seekers = profiles if count_links else profiles.where("hub IS NULL")
-    between = materialize(sure.where("links > 0").union(_compared(seekers, profiles)), "profile-links")
+    between = materialize(sure.where("links > 0").union(_compared(seekers, profiles, tasks)), "profile-links")
 
     linked = profiles.join(between.groupBy("node").agg(F.sum("links").alias("outside")), "node", "left").selectExpr(
         "area", "profile", "members", "node AS hub", "outside", "if(slack + reach >= 0, copies, NULL) AS inside"
     )
-    linked = linked.where("outside IS NOT NULL OR (inside IS NOT NULL AND members > 1)")
+    linked = linked.where("outside IS NOT NULL OR (inside IS NOT NULL AND members > 1)").coalesce(tasks)
     own = attach_summary(described.select("area", "profile", "node", "copies"), linked, ["area", "profile"], "members")
     own = own.selectExpr("node", "hub", "zeroifnull(outside) + zeroifnull(inside - copies) AS links")
     return own.union(between.selectExpr("node", "hub", "0L"))
 
 
-def _placed(members: DataFrame) -> DataFrame:
+def _placed(members: DataFrame, tasks: int) -> DataFrame:
     """Add the ``home`` that picks a member's block. Those with one lowest shingle stay together, if they are few."""
     crowds = members.groupBy("area", "lowest").agg(F.count("*").alias("crowd"), F.sum("load").alias("crowd_load"))
-    members = attach_summary(members, crowds.where("crowd_load > 0.125"), ["area", "lowest"], "crowd", "left")
+    crowds = crowds.where("crowd_load > 0.125").coalesce(tasks)
+    members = attach_summary(members, crowds, ["area", "lowest"], "crowd", "left")
     return members.withColumn("home", F.xxhash64(F.expr("if(crowd IS NULL, lowest, node)")))
 
 
-def _described(members: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+def _described(members: DataFrame, threshold: Fraction, width: int, tasks: int) -> DataFrame:
     """Each member's profile. Shingles travel once per block, so one that all members hold is no hot key."""
 
     def count_shingles(block: pa.Table) -> pa.Table:
@@ -97,9 +101,10 @@ def _described(members: DataFrame, threshold: Fraction, width: int) -> DataFrame
     place = ("area", "size", "blocks", "block")
     blocks = members.withColumn("block", F.pmod("home", "blocks")).groupBy("area", "block")
     counts = blocks.applyInArrow(count_shingles, f"{' long, '.join(place)} long, shingle long, held long, token long")
-    counts = materialize(counts, "shingle-counts")
+    counts = materialize(counts.coalesce(tasks), "shingle-counts")
     totals = counts.groupBy("area", "size", "blocks", "shingle").agg(F.sum("held"), F.bit_xor("token"))
-    totals = materialize(totals.toDF(*counts.drop("block").columns).where("held > 1"), "shared-shingles")
+    totals = totals.toDF(*counts.drop("block").columns).where("held > 1")
+    totals = materialize(totals.coalesce(tasks), "shared-shingles")
     consensus = totals.where("2 * held > size").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     others = totals.where("2 * held <= size").join(counts.select("area", "block", "shingle"), ["area", "shingle"])
     shared = consensus.unionByName(others).drop("size", "blocks").groupBy("area", "block")
@@ -146,7 +151,7 @@ def _profiles(block: pa.Table, shared: pa.Table, threshold: Fraction, width: int
     }
 
 
-def _with_sure_links(profiles: DataFrame) -> DataFrame:
+def _with_sure_links(profiles: DataFrame, tasks: int) -> DataFrame:
     """Add the copies that slack alone makes ``sure`` partners, the one of most slack as ``hub``, and a ``block``.
 
     A window holds a group's distinct slacks, which are bounded by the length of its texts and not by their number.
@@ -169,11 +174,12 @@ def _with_sure_links(profiles: DataFrame) -> DataFrame:
         F.first("node", ignorenulls=True).over(enough).alias("hub"),
         F.ceil(F.sum("load").over(whole_area)).alias("blocks"),
     )
-    profiles = attach_summary(profiles, answers.where("slack IS NOT NULL"), ["area", "slack"], "profiles")
+    answers = answers.where("slack IS NOT NULL").coalesce(tasks)
+    profiles = attach_summary(profiles, answers, ["area", "slack"], "profiles")
     return profiles.withColumn("block", F.pmod("home", "blocks"))
 
 
-def _compared(seekers: DataFrame, profiles: DataFrame) -> DataFrame:
+def _compared(seekers: DataFrame, profiles: DataFrame, tasks: int) -> DataFrame:
     """The ``LINKS`` that need common differences. The member of less slack finds it, as the other's guest."""
 
     def prefixes(rows: DataFrame, length: str) -> DataFrame:
@@ -188,18 +194,20 @@ def _compared(seekers: DataFrame, profiles: DataFrame) -> DataFrame:
     probes = prefixes(seekers, "probed").drop("block")
     possible = "most > rank AND slack + least < 0 AND slack + best_reach >= 0 AND reach + most.slack >= 0"
     visits = probes.join(index, ["area", "token"]).where(possible).select("area", "block", "node", "load")
-    visits = materialize(visits.distinct(), "visits")
+    visits = materialize(visits.distinct().coalesce(tasks), "visits")
 
     # A block with many guests is copied into several tiles, each of which takes one block of them.
     parties = visits.groupBy("area", "block").agg(F.count("*").alias("guests"), F.ceil(F.sum("load")).alias("tiles"))
+    parties = parties.coalesce(tasks)
     guests = attach_summary(visits, parties, ["area", "block"], "guests").selectExpr(
         "area", "block", "node", "pmod(xxhash64(node, block), tiles) AS tile", "true AS is_guest"
     )
+    (tile_count,) = parties.agg(F.sum("tiles")).first()
     carried = ["node", "copies", "slack", "tokens", "weights"]
     hosts = hosts.join(parties, ["area", "block"])
     hosts = hosts.selectExpr("area", "block", *carried, "explode(sequence(0, tiles - 1)) AS tile", "false AS is_guest")
     tiles = guests.join(profiles.select(carried), "node").unionByName(hosts)
-    return tiles.groupBy("area", "block", "tile").applyInArrow(_compare_tile, LINKS)
+    return tiles.groupBy("area", "block", "tile").applyInArrow(_compare_tile, LINKS).coalesce(tile_count or 1)
 
 
 def _compare_tile(tile: pa.Table) -> pa.Table:

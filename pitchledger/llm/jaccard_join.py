@@ -80,9 +80,9 @@ def exact_links(members: DataFrame, threshold: float, width: int, block_bytes: i
     areas = members.groupBy("area").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
     members = attach_summary(members, areas.where("blocks > 1"), ["area"], "size", "left")
     links = members.where("blocks IS NULL").groupBy("area").applyInArrow(compare_all, LINKS)
-    if (large := members.where("blocks > 1")).isEmpty():
-        return links
-    return links.union(filtered_links(large, threshold, width, block_bytes, count_links))
+    large = members.where("blocks > 1")
+    (tasks,) = large.agg(F.ceil(F.sum("load"))).first()
+    return links.union(filtered_links(large, threshold, width, block_bytes, count_links, tasks)) if tasks else links
 
 
 def _identity() -> Column:
