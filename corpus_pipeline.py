@@ -19,6 +19,8 @@ from pitchledger.llm.mixing import mix_sources, repeating_weights
 from pitchledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from pitchledger.sources.scratch import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_identified_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, dictionaries: Mapping[str, bytes] | None = None
@@ -28,6 +30,7 @@ def keep_identified_languages(
     Without ``dictionaries``, the languages are learned from the column ``lang``. If there are letters to judge but no
     language to judge them by, as in a raw crawl, that raises ``ValueError`` rather than dropping every document.
     """
+    _use_small_batches(spark)
     dictionaries = dictionaries or learn_dictionaries(docs)
     if not dictionaries and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
         raise ValueError("no document has a lang to learn from; pass dictionaries that were learned from other texts")
@@ -42,11 +45,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that links of 0.8 between five-word shingles connect, keep the document with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth of their words in benchmark passages, and cut such passages out of the others."""
+    _use_small_batches(spark)
     found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     cleaned = F.col("document").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
@@ -81,6 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB of text at a time, unless the session has a setting of its own.
+
+    Every task holds each batch several times over, on and off the heap, and no operator works on more at once.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """The text and other ``inputs`` beside the whole row, in which no result can replace a column."""
     return docs.select("text", *inputs, F.struct("*").alias("document"))
