@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -30,6 +32,8 @@ _LAYOUTS = {
 }
 # Squads and transfer histories are read as far as they go; other pages count only when fully loaded.
 _READ_UNLOADED = (urls.SQUAD, urls.TRANSFERS)
+# As Python objects, pages and their content take several times the size of the HTML.
+_HTML_BYTES_AT_ONCE = 1 << 20
 
 # The task-side code travels with the task, so executors need no copy of this package.
 for _module in (markup, layouts, sys.modules[__name__]):
@@ -86,7 +90,7 @@ def _use_all_cores(fetches: DataFrame) -> DataFrame:
 
 
 def _read_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in map(_newest_in_batch, batches):
+    for batch in chain.from_iterable(map(_newest_in_parts, batches)):
         content = [
             _LAYOUTS[kind](markup.parse(html)) if html else None
             for kind, html in zip(batch["kind"].to_pylist(), batch["html"].to_pylist())
@@ -94,8 +98,13 @@ def _read_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.drop_columns("html").append_column("content", pa.array(content, layouts.CONTENT))
 
 
-def _newest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Skip copies that the same batch outdates, so a polled address is parsed once per batch, not per fetch."""
+def _newest_in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``_HTML_BYTES_AT_ONCE``, never within a page.
+
+    Copies that the same batch outdates are skipped, so a polled address is parsed once per batch, not per fetch.
+    """
     oldest_first = pc.sort_indices(batch, [(name, "ascending") for name in FETCH_ORDER])
     newest = dict(zip(batch["url"].take(oldest_first).to_pylist(), oldest_first.to_pylist()))
-    return batch.take(pa.array(newest.values(), pa.int64()))
+    rows = np.fromiter(newest.values(), np.int64)
+    ends = pc.binary_length(batch["html"]).fill_null(0).to_numpy()[rows].cumsum(dtype=np.int64)
+    return map(batch.take, np.split(rows, np.flatnonzero(np.diff(ends // _HTML_BYTES_AT_ONCE)) + 1))
