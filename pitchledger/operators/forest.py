@@ -1,38 +1,50 @@
-"""The random forest that estimates a player's market value, trained and applied by MLlib."""
+"""The random forest that estimates a player's market value. It is an MLlib model, however it was grown."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings
+from pitchledger.functions import tree_walk
 from pitchledger.operators.features import FEATURES, LABEL
+from pitchledger.operators.trees import grow_trees
 from pitchledger.schemas import FACT_KEY
+from pitchledger.sources.forests import read_forest, write_forest
+from pitchledger.sources.scratch import scratch_folder
 
+# MLlib's own training caches about a kilobyte per row, so it is kept to sets for which that is small.
+_MOST_ROWS_FOR_MLLIB = 200_000
 # Each partition ships split statistics for every open node, so their number grows only with the root of the rows.
 _ROWS_OF_ONE_TASK = 1_500
-_MOST_ROWS_PER_TASK = 1_000_000
 # Every running task holds this much. MLlib's default of 256 is no faster.
 _SPLIT_STATISTICS_MB = 64
 
+# The task-side code travels with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(tree_walk)
+
 
 @dataclass(frozen=True)
 class ValueModel:
-    """A fitted forest with the size and labels of its training set. Without training rows it predicts null."""
+    """A fitted forest with the size and labels of its training set. Without training rows it predicts null.
+
+    A forest that was read from files also has its trees as ``flat`` arrays, which give the same estimates faster.
+    """
 
     forest: RandomForestRegressionModel | None
     train_rows: int
     train_mean_eur: float | None
     lowest_eur: int | None
     highest_eur: int | None
+    flat: tree_walk.FlatForest | None = field(default=None, repr=False, compare=False)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_value_eur``, ``value_gap_eur`` and ``baseline_value_eur`` to batch or streaming rows.
@@ -40,9 +52,13 @@ class ValueModel:
         A positive gap means undervalued. The baseline is the training mean, the guess that the forest must beat.
         """
         if self.forest:
-            # MLlib draws bootstrap samples of random size, and the tree of an empty one predicts 0.
+            # Bootstrap samples are of random size, and the tree of an empty one predicts 0.
             in_range = F.expr(f"least(greatest(predicted_value_eur, {self.lowest_eur}), {self.highest_eur})")
-            rows = self.forest.transform(_with_vector(rows)).drop("features")
+            if self.flat:
+                predict = F.arrow_udf(self.flat.predict, "double")
+                rows = rows.withColumn("predicted_value_eur", predict(*_feature_values()))
+            else:
+                rows = self.forest.transform(_with_vector(rows)).drop("features")
             rows = rows.withColumn("predicted_value_eur", in_range)
         else:
             rows = rows.withColumn("predicted_value_eur", F.lit(None).cast("double"))
@@ -60,13 +76,15 @@ class ValueModel:
 
 
 def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
-    """Fit on rows of ``features.model_features``. The same rows and settings give the same forest on any cluster."""
+    """Fit on rows of ``features.model_features``. The same rows and settings give the same forest on any cluster.
+
+    Small sets are fitted by MLlib and large ones by ``trees.grow_trees``. Both give every tree a bootstrap sample of
+    all rows and try every feature at every split; they differ in their random draws and in where they place the bins.
+    """
     rows, *labels = train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
     if rows == 0:
         return ValueModel(None, rows, *labels)
-    tasks = math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_TASK), rows / _MOST_ROWS_PER_TASK))
-    # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
-    ordered = train.select(*FACT_KEY, *FEATURES, LABEL).repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    train = train.select(*FACT_KEY, *FEATURES, LABEL)
     regressor = RandomForestRegressor(
         labelCol=LABEL,
         predictionCol="predicted_value_eur",
@@ -78,6 +96,14 @@ def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
         cacheNodeIds=True,
         seed=settings.seed,
     )
+    if rows > _MOST_ROWS_FOR_MLLIB:
+        spark, folder = train.sparkSession, scratch_folder(train.sparkSession, "forest")
+        write_forest(spark, folder, grow_trees(train, rows, FEATURES, LABEL, settings), len(FEATURES), regressor)
+        forest, flat = read_forest(spark, folder)
+        return ValueModel(forest, rows, *labels, flat)
+    tasks = math.ceil(math.sqrt(rows / _ROWS_OF_ONE_TASK))
+    # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
+    ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
     return ValueModel(regressor.fit(_with_vector(ordered)), rows, *labels)
 
 
@@ -88,6 +114,9 @@ def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]], at_o
         return list(pool.map(fit, *zip(*trainings)))
 
 
+def _feature_values() -> list[Column]:
+    return [F.expr(f"double(coalesce({name}, 0))") for name in FEATURES]
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"double(coalesce({name}, 0))" for name in FEATURES)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return rows.withColumn("features", array_to_vector(F.array(*_feature_values())))

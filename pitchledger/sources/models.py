@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import RandomForestRegressionModel
-
 from pitchledger.operators.forest import ValueModel
+from pitchledger.sources.forests import read_forest
 from pitchledger.sources.snapshots import Snapshot
 
 
@@ -14,7 +13,8 @@ def with_model(snapshot: Snapshot, model: ValueModel) -> Snapshot:
         return snapshot.note(value_model=None)
     folder = snapshot.new_folder("value_model")
     model.forest.write().session(snapshot.spark).save(folder)
-    return snapshot.note(value_model={**vars(model), "forest": folder})
+    figures = {name: value for name, value in vars(model).items() if name != "flat"}
+    return snapshot.note(value_model={**figures, "forest": folder})
 
 
 def load_model(snapshot: Snapshot) -> ValueModel:
@@ -22,5 +22,5 @@ def load_model(snapshot: Snapshot) -> ValueModel:
     saved = snapshot.notes.get("value_model")
     if not saved:
         raise FileNotFoundError(f"no model has been saved to {snapshot.location}")
-    forest = RandomForestRegressionModel.read().session(snapshot.spark).load(saved["forest"])
-    return ValueModel(**{**saved, "forest": forest})
+    forest, flat = read_forest(snapshot.spark, saved["forest"])
+    return ValueModel(**{**saved, "forest": forest}, flat=flat)
