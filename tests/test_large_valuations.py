@@ -30,3 +30,9 @@ def test_every_valued_fact_gets_an_estimate(result):
     rows = result(valuation.estimate_market_values)
     assert all((row["is_test"] is None) == (row["predicted_value_eur"] is None) for row in rows)
     assert_beats_the_mean(row for row in rows if row["is_test"])
+
+
+def test_every_fold_gets_gaps_from_the_other_folds(result):
+    rows = result(valuation.out_of_fold_value_gaps)
+    assert {row["fold"] for row in rows} == set(range(5)) and all(None not in row for row in rows)
+    assert_beats_the_mean(rows)
