@@ -36,3 +36,9 @@ def test_every_fold_gets_gaps_from_the_other_folds(result):
     rows = result(valuation.out_of_fold_value_gaps)
     assert {row["fold"] for row in rows} == set(range(5)) and all(None not in row for row in rows)
     assert_beats_the_mean(rows)
+
+
+def test_a_refreshed_season_has_estimates_for_its_valued_facts(result):
+    rows = result(valuation.refresh_season_end_to_end)
+    assert all(((row["market_value_eur"] or 0) > 0) == (row["predicted_value_eur"] is not None) for row in rows)
+    assert_beats_the_mean(rows)
