@@ -42,3 +42,10 @@ def test_a_refreshed_season_has_estimates_for_its_valued_facts(result):
     rows = result(valuation.refresh_season_end_to_end)
     assert all(((row["market_value_eur"] or 0) > 0) == (row["predicted_value_eur"] is not None) for row in rows)
     assert_beats_the_mean(rows)
+
+
+def test_a_reloaded_forest_repeats_the_stored_estimates(result):
+    rows = result(valuation.report_from_saved_model)
+    assert all(row["reloaded_value_eur"] == row["predicted_value_eur"] for row in rows)
+    misses = [abs(row["value_gap_eur"]) for row in rows if row["is_test"]]
+    assert rows[0]["mae"] == pytest.approx(statistics.fmean(misses))
