@@ -49,3 +49,9 @@ def test_a_reloaded_forest_repeats_the_stored_estimates(result):
     assert all(row["reloaded_value_eur"] == row["predicted_value_eur"] for row in rows)
     misses = [abs(row["value_gap_eur"]) for row in rows if row["is_test"]]
     assert rows[0]["mae"] == pytest.approx(statistics.fmean(misses))
+
+
+def test_a_load_is_followed_by_fresh_estimates(result):
+    fresh = [row for row in result(valuation.rescore_after_load) if row["score_state"] == "fresh"]
+    assert any(row["first_predicted_eur"] not in (None, row["predicted_value_eur"]) for row in fresh)
+    assert_beats_the_mean(fresh)
