@@ -55,3 +55,9 @@ def test_a_load_is_followed_by_fresh_estimates(result):
     fresh = [row for row in result(valuation.rescore_after_load) if row["score_state"] == "fresh"]
     assert any(row["first_predicted_eur"] not in (None, row["predicted_value_eur"]) for row in fresh)
     assert_beats_the_mean(fresh)
+
+
+def test_each_depth_gives_its_own_error(result):
+    rows = result(valuation.tune_forest_depth)
+    assert sorted(row["max_depth"] for row in rows) == [4, 6, 8] and len({row["mae"] for row in rows}) == 3
+    assert all(row["mae"] < 0.7 * row["baseline_mae"] for row in rows)
