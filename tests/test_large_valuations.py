@@ -61,3 +61,9 @@ def test_each_depth_gives_its_own_error(result):
     rows = result(valuation.tune_forest_depth)
     assert sorted(row["max_depth"] for row in rows) == [4, 6, 8] and len({row["mae"] for row in rows}) == 3
     assert all(row["mae"] < 0.7 * row["baseline_mae"] for row in rows)
+
+
+def test_a_backtest_beats_the_mean_of_earlier_seasons(result):
+    rows = result(valuation.backtest_current_season)
+    baseline = statistics.fmean(abs(row["baseline_value_eur"] - row["market_value_eur"]) for row in rows)
+    assert statistics.fmean(abs(row["value_gap_eur"]) for row in rows) < baseline
