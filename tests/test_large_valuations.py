@@ -67,3 +67,9 @@ def test_a_backtest_beats_the_mean_of_earlier_seasons(result):
     rows = result(valuation.backtest_current_season)
     baseline = statistics.fmean(abs(row["baseline_value_eur"] - row["market_value_eur"]) for row in rows)
     assert statistics.fmean(abs(row["value_gap_eur"]) for row in rows) < baseline
+
+
+def test_the_shortlist_is_in_the_order_of_its_gaps(result):
+    rows = sorted(result(valuation.undervalued_players))
+    assert rows == sorted(rows, key=lambda row: (row["season_id"], -row["value_gap_eur"]))
+    assert min(row["value_gap_eur"] for row in rows) > 0 and max(row["place"] for row in rows) == 25
