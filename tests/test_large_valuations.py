@@ -73,3 +73,9 @@ def test_the_shortlist_is_in_the_order_of_its_gaps(result):
     rows = sorted(result(valuation.undervalued_players))
     assert rows == sorted(rows, key=lambda row: (row["season_id"], -row["value_gap_eur"]))
     assert min(row["value_gap_eur"] for row in rows) > 0 and max(row["place"] for row in rows) == 25
+
+
+def test_errors_by_position_stay_below_the_baseline(result):
+    rows = result(valuation.model_error_by_position)
+    error, baseline = (sum(row[name] * row["test_rows"] for row in rows) for name in ("mae", "baseline_mae"))
+    assert error < 0.7 * baseline and all(abs(row["mean_gap_eur"]) <= row["mae"] for row in rows)
