@@ -79,3 +79,9 @@ def test_errors_by_position_stay_below_the_baseline(result):
     rows = result(valuation.model_error_by_position)
     error, baseline = (sum(row[name] * row["test_rows"] for row in rows) for name in ("mae", "baseline_mae"))
     assert error < 0.7 * baseline and all(abs(row["mean_gap_eur"]) <= row["mae"] for row in rows)
+
+
+def test_a_stream_scores_each_listing_once(result):
+    rows = result(streams.stream_value_scoring)
+    assert len({row[:3] for row in rows}) == len(rows) and len({row["predicted_value_eur"] for row in rows}) > 1
+    assert all(row["value_gap_eur"] == row["predicted_value_eur"] - row["market_value_eur"] for row in rows)
