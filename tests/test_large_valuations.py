@@ -85,3 +85,9 @@ def test_a_stream_scores_each_listing_once(result):
     rows = result(streams.stream_value_scoring)
     assert len({row[:3] for row in rows}) == len(rows) and len({row["predicted_value_eur"] for row in rows}) > 1
     assert all(row["value_gap_eur"] == row["predicted_value_eur"] - row["market_value_eur"] for row in rows)
+
+
+def test_minutes_matter_more_than_cards_and_injuries(result):
+    shares = {row["feature"]: row["importance"] for row in result(valuation.feature_importances)}
+    assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
+    assert shares["minutes_played"] > max(shares["yellow_cards"], shares["red_cards"], shares["injuries"])
