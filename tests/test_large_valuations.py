@@ -91,3 +91,8 @@ def test_minutes_matter_more_than_cards_and_injuries(result):
     shares = {row["feature"]: row["importance"] for row in result(valuation.feature_importances)}
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
     assert shares["minutes_played"] > max(shares["yellow_cards"], shares["red_cards"], shares["injuries"])
+
+
+def test_held_out_errors_stay_below_the_baseline(result):
+    (errors,) = result(valuation.holdout_error_report)
+    assert errors["mae"] < 0.7 * errors["baseline_mae"] and errors["mae"] <= errors["rmse"]
