@@ -36,3 +36,12 @@ def test_a_batch_of_squad_pages_is_never_in_python_all_at_once():
     assert contents.pop(7) is None
     assert all(content["squad_rows"][0]["value_text"] == f"{fetch} mil €" for fetch, content in contents.items())
     assert peak < 8 << 20
+
+
+def test_a_batch_of_all_kinds_of_page_is_never_in_python_all_at_once():
+    kinds = list(urls.KINDS)
+    contents, peak = parse_batch(kinds)
+    assert contents.pop(7) is None
+    for fetch, content in contents.items():
+        assert (content["squad_rows"] is not None) == (kinds[fetch % len(kinds)] == urls.SQUAD)
+    assert peak < 8 << 20
