@@ -10,15 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-BLOCKS = "shard long, hashes binary, labels binary, bins binary"
+BLOCKS = "shard long, fold long, hashes binary, labels binary, bins binary"
 SUMS = "shard long, group long, sums binary"
 
 # Small enough for a block and its masks to stay in the processor's cache.
-_BLOCK_ROWS = 1 << 15
+_BLOCK_ROWS = 1 << 17
+_MOST_CELLS_OF_A_PAIR = 2048
+# These rows only choose the quickest way to a node's sums, never their value.
+_ROWS_TO_MATCH_NODES = 8192
 _DRAW_BITS = 16
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]),
@@ -26,6 +30,21 @@ _POISSON = np.searchsorted(
 ).astype(np.uint8)
 
 
+class Request(NamedTuple):
+    """Up to 255 nodes on one level of the tree with this ``salt``, in the ``forest`` that leaves out that fold."""
+
+    salt: np.uint64
+    forest: int
+    paths: np.ndarray
+
+
+class _Summed(NamedTuple):
+    """The sums of some nodes, and for each block the node that each row is in: counted from 1, or 0 for none."""
+
+    sums: np.ndarray
+    numbers: list[np.ndarray]
+
+
 def bootstrap_copies(hashes: np.ndarray, salt: np.uint64) -> np.ndarray:
     """How often each row is in the sample of the tree with this odd ``salt``: a Poisson draw with mean 1."""
     return _POISSON.take((hashes * salt >> (64 - _DRAW_BITS)).view(np.int64))
@@ -36,7 +55,7 @@ def pack_blocks(limits: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch])
     firsts = np.cumsum([0, *map(len, limits)])
     hashes, labels, bins = [], [], []
     for batch in batches:
-        shard = batch["shard"][0].as_py()
+        shard, fold = batch["shard"][0].as_py(), batch["fold"][0].as_py()
         hashes.append(batch["hash"].to_numpy())
         labels.append(batch["label"].to_numpy())
         columns = [firsts[at] + np.searchsorted(upper, batch[at].to_numpy()) for at, upper in enumerate(limits)]
@@ -47,35 +66,28 @@ def pack_blocks(limits: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch])
     order = np.argsort(columns["hashes"])
     for start in range(0, len(order), _BLOCK_ROWS):
         rows = order[start : start + _BLOCK_ROWS]
-        yield _one_row(shard=shard, **{name: column[rows].tobytes() for name, column in columns.items()})
+        yield _one_row(shard=shard, fold=fold, **{name: column[rows].tobytes() for name, column in columns.items()})
 
 
 def sum_shard(
-    widths: Sequence[int], groups: Sequence[tuple[np.uint64, np.ndarray]], batches: Iterator[pa.RecordBatch]
+    widths: Sequence[int], ends: Sequence[np.ndarray], requests: Sequence[Request], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A shard's sums for each group of nodes, given as their tree's salt and their paths, from its blocks."""
-    features = np.repeat(np.arange(len(widths)), widths)
-    sums = [np.zeros(len(paths) * len(features), complex) for _, paths in groups]
-    shard = None
-    for block in _rows(batches):
-        shard = block["shard"]
-        hashes, labels = np.frombuffer(block["hashes"], np.uint64), np.frombuffer(block["labels"])
-        bins = np.frombuffer(block["bins"], np.min_scalar_type(len(features))).reshape(-1, len(widths))
-        columns = bins.T.copy()
-        lower = np.stack([np.packbits(columns[feature] <= at) for at, feature in enumerate(features)])
-        sides = np.concatenate([lower, lower ^ lower[-1]])
-        for (salt, paths), totals in zip(groups, sums):
-            copies = bootstrap_copies(hashes, salt)
-            nodes, rows = _members(sides, paths, np.packbits(copies > 0))
-            amounts = np.empty(len(rows), complex)
-            amounts.real = copies.take(rows)
-            amounts.imag = amounts.real * labels.take(rows)
-            starts = nodes * len(features)
-            for column in bins.take(rows, axis=0).T:
-                np.add.at(totals, starts + column, amounts)
-    if shard is not None:
-        for group, totals in enumerate(sums):
-            yield _one_row(shard=shard, group=group, sums=totals.tobytes())
+    """A shard's sums for each request whose forest trains on the shard's fold. Equal salts should be adjacent.
+
+    The blocks are binned by the limits of all forests together. A forest's own bins, in which its paths and sums are
+    given, reach up to its ``ends`` among those.
+    """
+    if not (blocks := list(_rows(batches))):
+        return
+    shard = _Shard(widths, blocks)
+    wanted = [(group, request) for group, request in enumerate(requests) if request.forest != blocks[0]["fold"]]
+    for salt, alike in groupby(wanted, key=lambda entry: entry[1].salt):
+        shard.draw(salt)
+        for group, (_, forest, paths) in alike:
+            last = ends[forest]
+            sums = shard.sum_nodes(np.append(last, last + sum(widths))[paths])
+            sums = np.add.reduceat(sums, np.append(0, last[:-1] + 1), axis=1)
+            yield _one_row(shard=blocks[0]["shard"], group=group, sums=sums.tobytes())
 
 
 def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,17 +96,125 @@ def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _one_row(group=group, sums=sum(np.frombuffer(part["sums"], complex) for part in parts).tobytes())
 
 
-def _members(sides: np.ndarray, paths: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The node and row numbers of the ``drawn`` rows that follow one of the ``paths``. Masks have one bit per row."""
-    inside = np.tile(drawn, (len(paths), 1))
-    for step in paths.T:
-        inside &= sides[step]
-    rows = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(inside)).view(bool))
+class _Shard:
+    """The blocks of one task, which are summed for one bootstrap sample after another.
+
+    Features are added up two at a time, in a table with a cell for each pair of their bins, whose margins are the sums.
+    Trees that draw the same sample in different forests have many nodes that hold nearly the same rows. Such a node
+    starts from the sums of its match, and only the rows in which the two differ are added or taken off.
+    """
+
+    def __init__(self, widths: Sequence[int], blocks: Sequence[dict]) -> None:
+        self.widths, self.firsts, self.pairs = widths, np.cumsum([0, *widths]), _pairs(widths)
+        self.shapes = [[widths[feature] for feature in pair] for pair in self.pairs]
+        self.starts = np.cumsum([0, *map(math.prod, self.shapes)])
+        self.hashes = [np.frombuffer(block["hashes"], np.uint64) for block in blocks]
+        self.labels = [np.frombuffer(block["labels"]) for block in blocks]
+        self.cells, self.sides = zip(*(self._unpack(block["bins"]) for block in blocks))
+        # If a sum could be rounded, its last digit would depend on its match, and so on the fold that is left out.
+        labels = np.concatenate(self.labels)
+        self.is_exact = (labels == labels.round()).all() and np.abs(labels).sum() * _POISSON[-1] < 2**53
+
+    def draw(self, salt: np.uint64) -> None:
+        self.copies = [bootstrap_copies(hashes, salt) for hashes in self.hashes]
+        self.drawn = [np.packbits(copies) for copies in self.copies]
+        self.summed: dict[tuple, _Summed] = {}
+
+    def sum_nodes(self, paths: np.ndarray) -> np.ndarray:
+        if (key := (paths.shape, paths.tobytes())) not in self.summed:
+            self.summed[key] = self._sum(paths)
+        return self.summed[key].sums[1:]
+
+    def _sum(self, paths: np.ndarray) -> _Summed:
+        steps = _shared_steps(paths)
+        numbers = [_node_numbers(sides, steps, drawn) for sides, drawn in zip(self.sides, self.drawn)]
+        sums = np.zeros((len(paths) + 1, self.firsts[-1]), complex)
+        totals = np.zeros((len(paths) + 1) * self.starts[-1], complex)
+        if self.summed and self.is_exact:
+            matches = ((*_match(other, numbers[0], len(sums)), other) for other in self.summed.values())
+            _, heirs, other = max(matches, key=lambda match: match[0])
+            for node in np.flatnonzero(heirs):
+                sums[heirs[node]] += other.sums[node]
+            renumbering = heirs.tobytes().ljust(256)
+            for block, (own, theirs) in enumerate(zip(numbers, other.numbers)):
+                inherited = np.frombuffer(theirs.tobytes().translate(renumbering), np.uint8)
+                (differing,) = (own != inherited).nonzero()
+                for nodes, sign in ((own, 1.0), (inherited, -1.0)):
+                    self._add(totals, block, nodes, differing.compress(nodes.take(differing) > 0), sign)
+        else:
+            for block, own in enumerate(numbers):
+                self._add(totals, block, own, np.flatnonzero(own > 0), 1.0)
+        tables = np.hsplit(totals.reshape(len(sums), -1), self.starts[1:-1])
+        for pair, shape, table in zip(self.pairs, self.shapes, tables):
+            for feature, other_axis in zip(pair, (2, 1)):
+                margin = table.reshape(len(sums), shape[0], -1).sum(axis=other_axis)
+                sums[:, self.firsts[feature] : self.firsts[feature + 1]] += margin
+        return _Summed(sums, numbers)
+
+    def _add(self, totals: np.ndarray, block: int, numbers: np.ndarray, rows: np.ndarray, sign: float) -> None:
+        if not len(rows):
+            return
+        # No index is out of range; this mode is just twice as fast as the default.
+        amounts = np.empty(len(rows), complex)
+        amounts.real = copies = self.copies[block].take(rows, mode="wrap") * sign
+        amounts.imag = copies * self.labels[block].take(rows, mode="wrap")
+        starts = numbers.take(rows, mode="wrap") * self.starts[-1]
+        for column in self.cells[block].take(rows, axis=0, mode="wrap").T:
+            np.add.at(totals, starts + column, amounts)
+
+    def _unpack(self, bins: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's cell for each pair, and each side's mask, which has one bit per row."""
+        columns = np.frombuffer(bins, np.min_scalar_type(self.firsts[-1])).reshape(-1, len(self.widths)).T.copy()
+        cells = [
+            start + np.ravel_multi_index([columns[feature] - self.firsts[feature] for feature in pair], shape)
+            for pair, shape, start in zip(self.pairs, self.shapes, self.starts)
+        ]
+        cells = np.stack(cells, axis=1).astype(np.min_scalar_type(self.starts[-1]))
+        features = np.repeat(np.arange(len(self.widths)), self.widths)
+        lower = np.stack([np.packbits(columns[feature] <= at) for at, feature in enumerate(features)])
+        return cells, np.concatenate([lower, lower ^ lower[-1]])
+
+
+def _pairs(widths: Sequence[int]) -> list[list[int]]:
+    """The features, the widest together with the narrowest. One that is too wide for any partner stays alone."""
+    waiting, pairs = sorted(range(len(widths)), key=widths.__getitem__), []
+    while waiting:
+        widest = waiting.pop()
+        fits = waiting and widths[widest] * widths[waiting[0]] <= _MOST_CELLS_OF_A_PAIR
+        pairs.append([waiting.pop(0), widest] if fits else [widest])
+    return pairs
+
+
+def _shared_steps(paths: np.ndarray) -> list[np.ndarray]:
+    """For each level, the distinct nodes on the ``paths`` in order: the places of their parents, and their sides."""
+    steps, places = [], [0] * len(paths)
+    for sides in paths.T.tolist():
+        nodes = {}
+        places = [nodes.setdefault(node, len(nodes)) for node in zip(places, sides)]
+        steps.append(np.array(list(nodes)).T.copy())
+    return steps
+
+
+def _node_numbers(sides: np.ndarray, steps: Sequence[np.ndarray], drawn: np.ndarray) -> np.ndarray:
+    """The node to which the ``steps`` lead each row, counted from 1. That is 0 for none, or if it is not drawn."""
+    inside = drawn[None]
+    for step in steps:
+        inside = inside.take(step[0], axis=0)
+        inside &= sides.take(step[1], axis=0)
     # No row is in two nodes, so the masks give its node's number a binary digit at a time.
-    numbers, nodes = np.arange(len(paths)), np.zeros(8 * len(drawn), np.min_scalar_type(len(paths)))
-    for digit in reversed(range((len(paths) - 1).bit_length())):
-        nodes += nodes + np.unpackbits(np.bitwise_or.reduce(inside[(numbers >> digit) & 1 == 1]))
-    return nodes.take(rows).astype(np.intp), rows
+    counted, numbers = np.arange(1, len(inside) + 1), np.zeros(8 * len(drawn), np.uint8)
+    for digit in reversed(range(len(inside).bit_length())):
+        numbers += numbers + np.unpackbits(np.bitwise_or.reduce(inside.compress(counted & (1 << digit), axis=0)))
+    return numbers
+
+
+def _match(other: _Summed, numbers: np.ndarray, count: int) -> tuple[int, np.ndarray]:
+    """How many additions ``other`` would save, and for each of its nodes the one that has most of its rows, or 0."""
+    theirs, own = other.numbers[0][:_ROWS_TO_MATCH_NODES].astype(np.intp), numbers[:_ROWS_TO_MATCH_NODES]
+    shared = np.bincount(theirs * count + own, minlength=len(other.sums) * count).reshape(-1, count)
+    saved = 2 * shared - shared.sum(axis=1, keepdims=True)
+    saved[0], saved[:, 0] = 0, 0
+    return saved.max(axis=1).sum(), saved.argmax(axis=1).astype(np.uint8)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -2,33 +2,66 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
+# Down to here a tree has so few nodes that a bit per row and node costs less than a step per row and level.
+_MASKED_LEVELS = 8
+
 
-class FlatForest(NamedTuple):
-    """The nodes of all trees, numbered in one row. A leaf is both of its own ``children``, so a walk ends there."""
+class FlatForest:
+    """The nodes of all trees, numbered in one row. A leaf is both of its own ``children``, so a walk ends there.
 
-    roots: np.ndarray
-    depth: int
-    features: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    means: np.ndarray
+    The top levels are also laid out as full trees: on a level of ``width`` places, the children of place ``p`` are
+    ``p`` and ``p + width``. Trees repeat few distinct ``splits``, so a batch is compared with each of those only once.
+    """
+
+    def __init__(
+        self,
+        roots: np.ndarray,
+        depth: int,
+        features: np.ndarray,
+        thresholds: np.ndarray,
+        children: np.ndarray,
+        means: np.ndarray,
+    ) -> None:
+        self.features, self.thresholds, self.children, self.means = features, thresholds, children, means
+        self.lower_levels = max(depth - _MASKED_LEVELS, 0)
+        # Complex numbers sort as pairs.
+        self.splits, split_numbers = np.unique(features + 1j * np.nan_to_num(thresholds), return_inverse=True)
+        self.top_splits, self.nodes_below = [], roots[:, None]
+        for _ in range(depth - self.lower_levels):
+            self.top_splits.append(split_numbers[self.nodes_below])
+            self.nodes_below = np.hstack([children[self.nodes_below, side] for side in (0, 1)])
 
     def predict(self, *columns: pa.Array) -> pa.Array:
         """The mean of the trees' estimates for each row of the feature ``columns``, to the last bit as MLlib has it."""
-        values = np.stack([column.to_numpy() for column in columns], axis=1).ravel()
-        starts = np.arange(0, len(values), len(columns))
-        total = np.zeros(len(starts))
-        for root in self.roots:
-            nodes = np.full(len(starts), root)
-            for _ in range(self.depth):
-                # No index is out of range; this mode is just twice as fast as the default.
-                value = values.take(starts + self.features.take(nodes, mode="wrap"), mode="wrap")
+        values = np.stack([column.to_numpy() for column in columns])
+        rows = np.arange(values.shape[1])
+        above = np.stack([np.packbits(values[int(split.real)] > split.imag) for split in self.splits])
+        inside = np.empty((self.nodes_below.shape[1], above.shape[1]), np.uint8)
+        total = np.zeros(len(rows))
+        for tree, below in enumerate(self.nodes_below):
+            places = self._places(tree, above, inside)[: len(rows)]
+            # No index is out of range; this mode is just twice as fast as the default.
+            nodes = below.take(places, mode="wrap")
+            for _ in range(self.lower_levels):
+                value = values.take(self.features.take(nodes, mode="wrap") * len(rows) + rows, mode="wrap")
                 goes_right = value > self.thresholds.take(nodes, mode="wrap")
                 nodes = self.children.take(nodes + nodes + goes_right, mode="wrap")
-            total += self.means.take(nodes)
-        return pa.array(total / len(self.roots))
+            total += self.means.take(nodes, mode="wrap")
+        return pa.array(total / len(self.nodes_below))
+
+    def _places(self, tree: int, above: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Each row's place below the top levels, from the masks of rows ``above`` each split. ``inside`` is scratch."""
+        inside[0], digits = 0xFF, []
+        for level, splits in enumerate(self.top_splits):
+            left, right = inside[: 1 << level], inside[1 << level : 2 << level]
+            above.take(splits[tree], axis=0, out=right, mode="wrap")
+            right &= left
+            left ^= right
+            digits.append(np.bitwise_or.reduce(right))
+        places = np.zeros(8 * above.shape[1], np.uint8)
+        for digit in reversed(digits):
+            places += places + np.unpackbits(digit)
+        return places

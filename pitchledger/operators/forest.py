@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings
 from pitchledger.functions import tree_walk
-from pitchledger.operators.features import FEATURES, LABEL
-from pitchledger.operators.trees import grow_trees
+from pitchledger.operators.features import FEATURES, FOLDS, LABEL
+from pitchledger.operators.trees import Node, grow_fold_trees, grow_trees
 from pitchledger.schemas import FACT_KEY
 from pitchledger.sources.forests import read_forest, write_forest
 from pitchledger.sources.scratch import scratch_folder
@@ -81,11 +81,51 @@ def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
     Small sets are fitted by MLlib and large ones by ``trees.grow_trees``. Both give every tree a bootstrap sample of
     all rows and try every feature at every split; they differ in their random draws and in where they place the bins.
     """
-    rows, *labels = train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
+    rows, *labels = summary = _summary(train)
     if rows == 0:
         return ValueModel(None, rows, *labels)
     train = train.select(*FACT_KEY, *FEATURES, LABEL)
-    regressor = RandomForestRegressor(
+    if rows > _MOST_ROWS_FOR_MLLIB:
+        return _as_model(train.sparkSession, grow_trees(train, rows, FEATURES, LABEL, settings), summary, settings)
+    tasks = math.ceil(math.sqrt(rows / _ROWS_OF_ONE_TASK))
+    # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
+    ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    return ValueModel(_regressor(settings).fit(_with_vector(ordered)), rows, *labels)
+
+
+def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]], at_once: int) -> list[ValueModel]:
+    """Fit forests ``at_once``, so that one's tasks fill the cores while another waits between tree levels."""
+    return _side_by_side(trainings[0][0].sparkSession, at_once, fit_value_model, *zip(*trainings))
+
+
+def fit_without_each_fold(examples: DataFrame, settings: ForestSettings) -> list[ValueModel]:
+    """For each ``fold``, the ``fit_value_model`` of the other folds. Large sets share their passes over the rows."""
+    spark, trainings = examples.sparkSession, [examples.where(f"fold != {fold}") for fold in range(FOLDS)]
+    sizes = [size for _, size in examples.groupBy("fold").count().collect()]
+    if sum(sizes) - max(sizes, default=0) <= _MOST_ROWS_FOR_MLLIB:
+        return fit_value_models([(train, settings) for train in trainings], settings.parallel_fits)
+
+    def as_model(trees: list[list[Node]], train: DataFrame) -> ValueModel:
+        return _as_model(spark, trees, _summary(train), settings)
+
+    folded = examples.select(*FACT_KEY, *FEATURES, LABEL, "fold")
+    forests = grow_fold_trees(folded, sum(sizes), FEATURES, LABEL, settings, FOLDS)
+    return _side_by_side(spark, settings.parallel_fits, as_model, forests, trainings)
+
+
+def _side_by_side(
+    spark: SparkSession, at_once: int, make: Callable[..., ValueModel], *arguments: Iterable
+) -> list[ValueModel]:
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(make), *arguments))
+
+
+def _summary(train: DataFrame) -> Row:
+    return train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
+
+
+def _regressor(settings: ForestSettings) -> RandomForestRegressor:
+    return RandomForestRegressor(
         labelCol=LABEL,
         predictionCol="predicted_value_eur",
         numTrees=settings.trees,
@@ -96,22 +136,13 @@ def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    if rows > _MOST_ROWS_FOR_MLLIB:
-        spark, folder = train.sparkSession, scratch_folder(train.sparkSession, "forest")
-        write_forest(spark, folder, grow_trees(train, rows, FEATURES, LABEL, settings), len(FEATURES), regressor)
-        forest, flat = read_forest(spark, folder)
-        return ValueModel(forest, rows, *labels, flat)
-    tasks = math.ceil(math.sqrt(rows / _ROWS_OF_ONE_TASK))
-    # Bootstrap samples are drawn by position. A fixed order gives the same forest on a rerun or a retried task.
-    ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
-    return ValueModel(regressor.fit(_with_vector(ordered)), rows, *labels)
 
 
-def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]], at_once: int) -> list[ValueModel]:
-    """Fit forests ``at_once``, so that one's tasks fill the cores while another waits between tree levels."""
-    fit = inheritable_thread_target(trainings[0][0].sparkSession)(fit_value_model)
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(fit, *zip(*trainings)))
+def _as_model(spark: SparkSession, trees: list[list[Node]], summary: Row, settings: ForestSettings) -> ValueModel:
+    folder = scratch_folder(spark, "forest")
+    write_forest(spark, folder, trees, len(FEATURES), _regressor(settings))
+    forest, flat = read_forest(spark, folder)
+    return ValueModel(forest, *summary, flat)
 
 
 def _feature_values() -> list[Column]:

@@ -53,14 +53,15 @@ def attach_summary(
     return join_null_safe(rows, hot, group).unionByName(join_null_safe(other_rows, summary, group, how))
 
 
-def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, group: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
     """Exact ranks of a non-null number within groups, without sorting a group in one task.
 
     Returns one row per group and distinct value: ``ties`` rows hold the value, ``below`` rows a smaller one, and
     the group has ``group_rows``. Equal values are counted first. Running totals are then taken inside narrow
-    logarithmic bands, a thousandth of the value wide, and shifted by the totals of the lower bands.
+    logarithmic bands, a thousandth of the value wide, and shifted by the totals of the lower bands. A row counts once,
+    or as often as its column ``copies`` says.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
+    counts = rows.groupBy(*group, value).agg((F.sum(copies) if copies else F.count("*")).alias("ties"))
     counts = counts.withColumn("band", F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * 1000)"))
     whole_group = Window.partitionBy(*group)
     bands = (

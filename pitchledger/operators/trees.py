@@ -3,6 +3,7 @@
 MLlib keeps a sample count and a node id for every row and tree, about a kilobyte per row, and visits each pair on every
 level. Here a row is its bins, its label and a hash from which every tree draws its sample. Of two sibling nodes only
 the smaller is summed; the other is what remains of their parent. The driver sees sums per bin, and no rows.
+The forests of a cross-validation grow together, from one copy of the rows.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from pitchledger.sources.scratch import checkpoint
 # Each shard ships sums for every open node, so their number grows only with the root of the rows.
 _ROWS_OF_ONE_SHARD = 16_000
 _MOST_ROWS_PER_SHARD = 1_000_000
-# Together these bound the sums that a task holds, to 64 MB with 64 bins. Larger forests take more passes.
+# Together these bound the sums of one pass, to 64 MB with 64 bins. Larger forests take more passes.
 _NODES_PER_GROUP = 64
 _GROUPS_PER_PASS = 128
+# The fold of rows that no forest leaves out.
+_NO_FOLD = -1
 
 # The task-side code travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(bin_sums)
@@ -55,6 +58,7 @@ class _Group:
     """Nodes on one level of a tree that wait for their sums, with their siblings and the sums of their parents."""
 
     tree: int
+    forest: int
     nodes: Sequence[Node]
     siblings: Sequence[Node] = ()
     parent_sums: np.ndarray | None = None
@@ -67,24 +71,42 @@ def grow_trees(
 
     Null features count as 0. A row's draws depend only on the seed and its columns, so give it a key among them.
     """
+    return grow_fold_trees(train.withColumn("fold", F.lit(_NO_FOLD)), rows, features, label, settings, 1)[0]
+
+
+def grow_fold_trees(
+    examples: DataFrame, rows: int, features: Sequence[str], label: str, settings: ForestSettings, folds: int
+) -> list[list[list[Node]]]:
+    """For each ``fold`` from 0, what ``grow_trees`` makes of the other folds without that column."""
     values = [F.expr(f"double(coalesce({name}, 0)) AS {name}") for name in features]
-    limits = bin_limits(train.select(*values), settings.max_bins)
-    shards = math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_SHARD), rows / _MOST_ROWS_PER_SHARD))
-    row_hash = F.xxhash64(F.lit(settings.seed), *train.columns)
+    limits = _fold_bin_limits(examples.select(*values, "fold"), settings.max_bins, folds)
+    all_limits = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*limits)]
+    widths = list(map(len, all_limits))
+    firsts = np.cumsum([0, *widths])
+    ends = [
+        np.concatenate([first + np.searchsorted(every, upper) for first, every, upper in zip(firsts, all_limits, own)])
+        for own in limits
+    ]
+    shards = math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_SHARD), rows / _MOST_ROWS_PER_SHARD) / folds)
+    row_hash = F.xxhash64(F.lit(settings.seed), *examples.drop("fold").columns)
     blocks = checkpoint(
-        train.select(*values, F.col(label).cast("double").alias("label"), row_hash.alias("hash"))
-        .repartition(shards, "hash")
-        .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(partial(bin_sums.pack_blocks, limits), bin_sums.BLOCKS)
+        examples.select(*values, F.col(label).cast("double").alias("label"), row_hash.alias("hash"), "fold")
+        .withColumn("shard", F.expr(f"int(pmod(fold, {folds}) * {shards} + pmod(hash, {shards}))"))
+        .repartitionById(folds * shards, "shard")
+        .mapInArrow(partial(bin_sums.pack_blocks, all_limits), bin_sums.BLOCKS)
     )
-    salts, trees = tree_salts(settings), [[Node()] for _ in range(settings.trees)]
-    waiting = [_Group(number, tuple(tree)) for number, tree in enumerate(trees)]
+    salts, forests = tree_salts(settings), [[[Node()] for _ in range(settings.trees)] for _ in range(folds)]
+    waiting = [_Group(at, fold, tuple(tree)) for fold, trees in enumerate(forests) for at, tree in enumerate(trees)]
     while waiting:
-        groups, waiting = waiting[-_GROUPS_PER_PASS:], waiting[:-_GROUPS_PER_PASS]
-        wanted = [(salts[group.tree], np.array([node.path for node in group.nodes], np.int32)) for group in groups]
-        for group, sums in zip(groups, _sum_groups(blocks, list(map(len, limits)), wanted)):
-            waiting += _split_group(trees[group.tree], group, sums, limits, settings.max_depth)
-    return trees
+        groups, waiting = _next_pass(waiting)
+        wanted = [
+            bin_sums.Request(salts[group.tree], group.forest, np.array([node.path for node in group.nodes], np.int32))
+            for group in groups
+        ]
+        for group, sums in zip(groups, _sum_groups(blocks, widths, ends, wanted)):
+            tree = forests[group.forest][group.tree]
+            waiting += _split_group(tree, group, sums, limits[group.forest], settings.max_depth)
+    return forests
 
 
 def tree_salts(settings: ForestSettings) -> np.ndarray:
@@ -97,31 +119,51 @@ def bin_limits(values: DataFrame, max_bins: int) -> list[np.ndarray]:
 
     A limit lies halfway between two neighbouring values, and the last is infinite.
     """
-    listed = values.select(F.posexplode(F.array(*values.columns)).alias("feature", "value"))
-    ranks = checkpoint(value_ranks(listed, ["feature"], "value"))
+    return _fold_bin_limits(values.withColumn("fold", F.lit(_NO_FOLD)), max_bins, 1)[0]
+
+
+def _fold_bin_limits(values: DataFrame, max_bins: int, folds: int) -> list[list[np.ndarray]]:
+    """For each ``fold``, the ``bin_limits`` of the other folds. The rows are counted once for all of them."""
+    names = values.drop("fold").columns
+    listed = values.select("fold", F.posexplode(F.array(*names)).alias("feature", "value"))
+    counts = listed.groupBy(*listed.columns).count().withColumn("forest", F.explode(F.lit(list(range(folds)))))
+    key = ["forest", "feature"]
+    ranks = checkpoint(value_ranks(counts.where("fold != forest"), key, "value", copies="count"))
     place = F.expr(f"if(count <= {max_bins}, below, (2 * below + ties) * {max_bins} DIV (2 * group_rows))")
     bins = (
-        ranks.join(F.broadcast(ranks.groupBy("feature").count()), "feature")
-        .groupBy("feature", place)
+        ranks.join(F.broadcast(ranks.groupBy(*key).count()), key)
+        .groupBy(*key, place)
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .collect()
     )
-    limits = []
-    for feature in range(len(values.columns)):
-        spans = np.array(sorted((row["lowest"], row["highest"]) for row in bins if row["feature"] == feature))
-        limits.append(np.append((spans[:-1, 1] + spans[1:, 0]) / 2, np.inf))
-    return limits
+
+    def limits(forest: int, feature: int) -> np.ndarray:
+        spans = np.array(sorted((row["lowest"], row["highest"]) for row in bins if row[:2] == (forest, feature)))
+        return np.append((spans[:-1, 1] + spans[1:, 0]) / 2, np.inf)
+
+    return [[limits(forest, feature) for feature in range(len(names))] for forest in range(folds)]
+
+
+def _next_pass(waiting: list[_Group]) -> tuple[list[_Group], list[_Group]]:
+    """As many groups as fit one pass, and the rest. Finishing some trees first keeps few parents' sums waiting."""
+    waiting = sorted(waiting, key=lambda group: (group.tree, len(group.nodes[0].path)))
+    nodes = np.cumsum([len(group.nodes) for group in waiting])
+    count = np.searchsorted(nodes, _GROUPS_PER_PASS * _NODES_PER_GROUP, side="right")
+    return waiting[:count], waiting[count:]
 
 
-def _sum_groups(blocks: DataFrame, widths: list[int], groups: list[tuple[np.uint64, np.ndarray]]) -> list[np.ndarray]:
+def _sum_groups(
+    blocks: DataFrame, widths: list[int], ends: list[np.ndarray], groups: list[bin_sums.Request]
+) -> list[np.ndarray]:
     # Adding the shards in a fixed order rounds the same way on any cluster.
     totals = (
-        blocks.mapInArrow(partial(bin_sums.sum_shard, widths, groups), bin_sums.SUMS)
+        blocks.mapInArrow(partial(bin_sums.sum_shard, widths, ends, groups), bin_sums.SUMS)
         .repartition(min(len(groups), blocks.sparkSession.sparkContext.defaultParallelism), "group")
         .sortWithinPartitions("group", "shard")
         .mapInArrow(bin_sums.add_shards, "group long, sums binary")
     )
-    return [np.frombuffer(sums, complex).reshape(-1, sum(widths)) for _, sums in sorted(totals.collect())]
+    sums = dict(totals.collect())
+    return [np.frombuffer(sums[at], complex).reshape(len(group.paths), -1) for at, group in enumerate(groups)]
 
 
 def _split_group(
@@ -149,7 +191,7 @@ def _split_group(
         if depth + 1 < max_depth:
             parents.append((at, *sorted(tree[-2:], key=lambda child: child.rows)))
     parts = (zip(*parents[start : start + _NODES_PER_GROUP]) for start in range(0, len(parents), _NODES_PER_GROUP))
-    return [_Group(group.tree, smaller, larger, sums[list(places)]) for places, smaller, larger in parts]
+    return [_Group(group.tree, group.forest, smaller, larger, sums[list(places)]) for places, smaller, larger in parts]
 
 
 def _mean(sums: np.ndarray) -> np.ndarray:

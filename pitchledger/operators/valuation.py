@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings, Season
-from pitchledger.operators.features import FEATURES, FOLDS, IS_VALUED, LABEL, TEST_FOLD, model_features, with_folds
-from pitchledger.operators.forest import ValueModel, fit_value_model, fit_value_models
+from pitchledger.operators.features import FEATURES, IS_VALUED, LABEL, TEST_FOLD, model_features, with_folds
+from pitchledger.operators.forest import ValueModel, fit_value_model, fit_value_models, fit_without_each_fold
 from pitchledger.operators.grouping import top_per_group
 from pitchledger.operators.star import flag_known_players_in_place
 from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS, quoted
@@ -48,8 +48,7 @@ def fit_holdout_model(examples: DataFrame, settings: ForestSettings) -> ValueMod
 
 def fit_fold_models(examples: DataFrame, settings: ForestSettings) -> list[ValueModel]:
     """For each fold, the forest trained on the other folds. The one for ``TEST_FOLD`` is the holdout model."""
-    trainings = [(examples.where(f"fold != {fold}"), settings) for fold in range(FOLDS)]
-    return fit_value_models(trainings, settings.parallel_fits)
+    return fit_without_each_fold(examples, settings)
 
 
 def holdout_errors(examples: DataFrame, model: ValueModel) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from pitchledger.config import ForestSettings
-from pitchledger.operators import forest
+from pitchledger.operators import forest, trees
 from pitchledger.queries import streams, valuation
 
 
@@ -18,6 +18,14 @@ def result(spark, tiny_data_dir, monkeypatch):
     return lambda query: query(spark, tiny_data_dir, forest=ForestSettings(trees=8, max_depth=3)).collect()
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """One entry for each time that the training rows are summed. A forest of the tests needs three."""
+    seen, sum_groups = [], trees._sum_groups
+    monkeypatch.setattr(trees, "_sum_groups", lambda *arguments: seen.append(arguments) or sum_groups(*arguments))
+    return seen
+
+
 def assert_beats_the_mean(rows):
     valued = [row for row in rows if row["predicted_value_eur"] is not None]
     assert all(row["value_gap_eur"] == row["predicted_value_eur"] - row["market_value_eur"] for row in valued)
@@ -26,8 +34,9 @@ def assert_beats_the_mean(rows):
     assert statistics.fmean(abs(row["value_gap_eur"]) for row in valued) < 0.7 * baseline
 
 
-def test_every_valued_fact_gets_an_estimate(result):
+def test_every_valued_fact_gets_an_estimate(result, passes):
     rows = result(valuation.estimate_market_values)
+    assert len(passes) == 3
     assert all((row["is_test"] is None) == (row["predicted_value_eur"] is None) for row in rows)
     assert_beats_the_mean(row for row in rows if row["is_test"])
 

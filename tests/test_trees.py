@@ -1,12 +1,14 @@
 """Forests grown from sums per bin, against brute force and against MLlib's scoring."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings
 from pitchledger.functions import bin_sums
+from pitchledger.functions.tree_walk import FlatForest
 from pitchledger.operators import trees
 from pitchledger.operators.features import FEATURES, LABEL
 from pitchledger.operators.forest import ValueModel, fit_value_model
@@ -75,3 +77,52 @@ def test_a_large_set_gives_one_forest_however_it_is_partitioned_or_applied(spark
     shares = model.importances()
     assert list(shares)[:2] == ["minutes_played", "goals"] and shares["red_cards"] == 0
     assert sum(shares.values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("scale", [1, 1_000_000_000_007])
+def test_forests_grown_together_equal_those_grown_alone(spark, monkeypatch, scale):
+    for name, value in {"_ROWS_OF_ONE_SHARD": 100, "_NODES_PER_GROUP": 5, "_GROUPS_PER_PASS": 7}.items():
+        monkeypatch.setattr(trees, name, value)
+    monkeypatch.setattr(bin_sums, "_BLOCK_ROWS", 211)
+    examples = generated_examples(spark, 3000).withColumn("fold", F.col("player_id") % 3)
+    # Sums of the scaled labels are rounded, which must not reach the forest that leaves them out.
+    examples = examples.withColumn(LABEL, F.expr(f"{LABEL} * if(fold = 2, {scale}, 1)"))
+    settings = ForestSettings(trees=2, max_depth=5)
+    together = trees.grow_fold_trees(examples, 3000, FEATURES, LABEL, settings, 3)
+    for fold in range(3) if scale == 1 else [2]:
+        train = examples.where(f"fold != {fold}").drop("fold")
+        assert together[fold] == trees.grow_trees(train, 2000, FEATURES, LABEL, settings)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 11])
+def test_batches_reach_the_same_leaves_as_single_rows(depth):
+    random, count = np.random.default_rng(depth), 2 ** (depth + 1) - 1
+    nodes = np.arange(count)
+    is_leaf = (nodes >= count // 2) | (nodes % 11 == 5)
+    children = np.where(is_leaf[:, None], nodes[:, None], 2 * nodes[:, None] + [1, 2])
+    features, means = random.integers(0, 20, count), random.random(count)
+    thresholds = np.where(is_leaf, np.nan, random.integers(-2, 2, count))
+    values = random.integers(-4, 5, (501, 20)).astype(float)
+
+    def walk(row, node=0):
+        return means[node] if is_leaf[node] else walk(row, children[node, int(row[features[node]] > thresholds[node])])
+
+    forest = FlatForest(np.array([0]), depth, features, thresholds, children, means)
+    assert forest.predict(*map(pa.array, values.T)).to_pylist() == list(map(walk, values))
+    assert forest.predict(*map(pa.array, values[:0].T)).to_pylist() == []
+
+
+def test_sums_taken_over_from_other_nodes_equal_fresh_sums():
+    random, widths, count = np.random.default_rng(0), [4, 50, 60], 5001
+    columns = {f"feature{at}": random.integers(0, width, count).astype(float) for at, width in enumerate(widths)}
+    columns |= {"label": random.integers(1, 10**6, count).astype(float), "hash": random.integers(0, 2**63, count)}
+    batch = pa.record_batch({**columns, "fold": [-1] * count, "shard": [0] * count})
+    blocks = list(bin_sums.pack_blocks([np.arange(width) for width in widths], iter([batch])))
+    # Nodes that are merged, moved by one bin, repeated, and divided again.
+    levels = [[[1, 20], [1, 134]], [[1], [115]], [[2, 80]], [[2, 81]], [[2, 80]], [[]], [[116, 30], [2, 200]]]
+    requests = [bin_sums.Request(np.uint64(0x9E3779B97F4A7C15), 0, np.array(paths, np.int32)) for paths in levels]
+
+    def sums(some):
+        return [part["sums"][0] for part in bin_sums.sum_shard(widths, [np.arange(sum(widths))], some, iter(blocks))]
+
+    assert sums(requests) == [sums([request])[0] for request in requests]
