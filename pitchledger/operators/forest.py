@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchledger.config import ForestSettings
 from pitchledger.functions import tree_walk
 from pitchledger.operators.features import FEATURES, FOLDS, LABEL
-from pitchledger.operators.trees import Node, grow_fold_trees, grow_trees
+from pitchledger.operators.trees import Node, grow_fold_trees, grow_trees, top_levels
 from pitchledger.schemas import FACT_KEY
 from pitchledger.sources.forests import read_forest, write_forest
 from pitchledger.sources.scratch import scratch_folder
@@ -113,6 +113,21 @@ def fit_without_each_fold(examples: DataFrame, settings: ForestSettings) -> list
     return _side_by_side(spark, settings.parallel_fits, as_model, forests, trainings)
 
 
+def fit_to_depths(train: DataFrame, settings: ForestSettings, depths: Sequence[int]) -> list[ValueModel]:
+    """The ``fit_value_model`` for each of the ``depths``. On a large set, levels that they have in common grow once."""
+    spark, candidates = train.sparkSession, [replace(settings, max_depth=depth) for depth in depths]
+    rows, *_ = summary = _summary(train)
+    if rows <= _MOST_ROWS_FOR_MLLIB:
+        return fit_value_models([(train, candidate) for candidate in candidates], settings.parallel_fits)
+    deepest = replace(settings, max_depth=max(depths))
+    trees = grow_trees(train.select(*FACT_KEY, *FEATURES, LABEL), rows, FEATURES, LABEL, deepest)
+
+    def as_model(candidate: ForestSettings) -> ValueModel:
+        return _as_model(spark, [top_levels(tree, candidate.max_depth) for tree in trees], summary, candidate)
+
+    return _side_by_side(spark, settings.parallel_fits, as_model, candidates)
+
+
 def _side_by_side(
     spark: SparkSession, at_once: int, make: Callable[..., ValueModel], *arguments: Iterable
 ) -> list[ValueModel]:

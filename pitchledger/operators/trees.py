@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -109,6 +109,16 @@ def grow_fold_trees(
     return forests
 
 
+def top_levels(tree: Sequence[Node], depth: int) -> list[Node]:
+    """The tree as it is when it may only grow to ``depth``. No split depends on the levels below it."""
+    kept = {at: node for at, node in enumerate(tree) if len(node.path) <= depth}
+    numbers = {at: number for number, at in enumerate(kept)}
+    return [
+        replace(node, left=numbers[node.left]) if node.left in kept else Node(node.path, node.rows, node.mean)
+        for node in kept.values()
+    ]
+
+
 def tree_salts(settings: ForestSettings) -> np.ndarray:
     """Each tree's argument for ``bin_sums.bootstrap_copies``."""
     return np.random.PCG64(settings.seed % (1 << 64)).random_raw(settings.trees) | np.uint64(1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings, Season
 from pitchledger.operators.features import FEATURES, IS_VALUED, LABEL, TEST_FOLD, model_features, with_folds
-from pitchledger.operators.forest import ValueModel, fit_value_model, fit_value_models, fit_without_each_fold
+from pitchledger.operators.forest import ValueModel, fit_to_depths, fit_value_model, fit_without_each_fold
 from pitchledger.operators.grouping import top_per_group
 from pitchledger.operators.star import flag_known_players_in_place
 from pitchledger.schemas import FACT_KEY, MODEL_OUTPUTS, quoted
@@ -114,8 +113,7 @@ def cross_validation_errors(examples: DataFrame, fold_models: Sequence[ValueMode
 def depth_errors(examples: DataFrame, settings: ForestSettings, depths: Sequence[int] = (4, 6, 8)) -> DataFrame:
     """The validation error for each tree depth, with the lowest marked. The test fold stays untouched."""
     train = examples.where(f"fold NOT IN ({TEST_FOLD}, {VALIDATION_FOLD})")
-    candidates = [dataclasses.replace(settings, max_depth=depth) for depth in depths]
-    models = fit_value_models([(train, candidate) for candidate in candidates], settings.parallel_fits)
+    models = fit_to_depths(train, settings, depths)
     trials = (
         model.score(examples.where(f"fold = {VALIDATION_FOLD}")).agg(
             F.expr(f"{depth}L AS max_depth"),

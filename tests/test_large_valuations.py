@@ -66,8 +66,9 @@ def test_a_load_is_followed_by_fresh_estimates(result):
     assert_beats_the_mean(fresh)
 
 
-def test_each_depth_gives_its_own_error(result):
+def test_each_depth_gives_its_own_error(result, passes):
     rows = result(valuation.tune_forest_depth)
+    assert len(passes) == 8
     assert sorted(row["max_depth"] for row in rows) == [4, 6, 8] and len({row["mae"] for row in rows}) == 3
     assert all(row["mae"] < 0.7 * row["baseline_mae"] for row in rows)
 

@@ -126,3 +126,10 @@ def test_sums_taken_over_from_other_nodes_equal_fresh_sums():
         return [part["sums"][0] for part in bin_sums.sum_shard(widths, [np.arange(sum(widths))], some, iter(blocks))]
 
     assert sums(requests) == [sums([request])[0] for request in requests]
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark):
+    train = generated_examples(spark, 300)
+    deep, shallow = (trees.grow_trees(train, 300, FEATURES, LABEL, ForestSettings(3, depth)) for depth in (4, 2))
+    assert [trees.top_levels(tree, 2) for tree in deep] == shallow
+    assert [trees.top_levels(tree, 4) for tree in deep] == deep
