@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 
 BLOCKS = "shard long, fold long, hashes binary, labels binary, bins binary"
-SUMS = "shard long, group long, sums binary"
+SUMS = "shard long, group long, size long, sums binary"
 
 # Small enough for a block and its masks to stay in the processor's cache.
 _BLOCK_ROWS = 1 << 17
 _MOST_CELLS_OF_A_PAIR = 2048
 # These rows only choose the quickest way to a node's sums, never their value.
 _ROWS_TO_MATCH_NODES = 8192
+# Most bins of a deep node are empty. Sums are compressed in the task, so Spark never copies or sorts those zeros.
+_CODEC = "zstd"
 _DRAW_BITS = 16
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]),
@@ -72,7 +74,7 @@ def pack_blocks(limits: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch])
 def sum_shard(
     widths: Sequence[int], ends: Sequence[np.ndarray], requests: Sequence[Request], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A shard's sums for each request whose forest trains on the shard's fold. Equal salts should be adjacent.
+    """A shard's compressed sums for each request whose forest trains on its fold. Equal salts should be adjacent.
 
     The blocks are binned by the limits of all forests together. A forest's own bins, in which its paths and sums are
     given, reach up to its ``ends`` among those.
@@ -87,13 +89,15 @@ def sum_shard(
             last = ends[forest]
             sums = shard.sum_nodes(np.append(last, last + sum(widths))[paths])
             sums = np.add.reduceat(sums, np.append(0, last[:-1] + 1), axis=1)
-            yield _one_row(shard=blocks[0]["shard"], group=group, sums=sums.tobytes())
+            compressed = pa.compress(sums.tobytes(), _CODEC, asbytes=True)
+            yield _one_row(shard=blocks[0]["shard"], group=group, size=sums.nbytes, sums=compressed)
 
 
 def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each group's total, from the rows of ``sum_shard`` in the order of their groups."""
     for group, parts in groupby(_rows(batches), key=lambda part: part["group"]):
-        yield _one_row(group=group, sums=sum(np.frombuffer(part["sums"], complex) for part in parts).tobytes())
+        sums = (np.frombuffer(pa.decompress(part["sums"], part["size"], _CODEC), complex) for part in parts)
+        yield _one_row(group=group, sums=sum(sums).tobytes())
 
 
 class _Shard:

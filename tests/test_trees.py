@@ -133,3 +133,28 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark):
     deep, shallow = (trees.grow_trees(train, 300, FEATURES, LABEL, ForestSettings(3, depth)) for depth in (4, 2))
     assert [trees.top_levels(tree, 2) for tree in deep] == shallow
     assert [trees.top_levels(tree, 4) for tree in deep] == deep
+
+
+def random_rows(widths, count, shards=1):
+    """A batch for ``pack_blocks`` whose features are their own bins."""
+    random = np.random.default_rng(0)
+    columns = {f"feature{at}": random.integers(0, width, count).astype(float) for at, width in enumerate(widths)}
+    columns |= {"label": random.integers(1, 10**6, count).astype(float), "hash": random.integers(0, 2**63, count)}
+    return pa.record_batch({**columns, "fold": [-1] * count, "shard": np.arange(count) % shards})
+
+
+def plain_sums(batch, widths, salt, is_inside):
+    copies = bin_sums.bootstrap_copies(batch["hash"].to_numpy().view(np.uint64), salt) * is_inside
+    amounts = copies * (1 + 1j * batch["label"].to_numpy())
+    return [amounts[batch[at].to_numpy() == value].sum() for at, width in enumerate(widths) for value in range(width)]
+
+
+def test_the_empty_bins_of_a_node_are_not_shipped():
+    widths, salt = [1000], trees.tree_salts(ForestSettings())[0]
+    batch = random_rows(widths, 5000)
+    blocks = bin_sums.pack_blocks([np.arange(1000)], iter([batch]))
+    (shipped,) = bin_sums.sum_shard(widths, [np.arange(1000)], [bin_sums.Request(salt, 0, np.array([[9]]))], blocks)
+    assert shipped.nbytes < 500
+    (total,) = bin_sums.add_shards(iter([shipped, shipped]))
+    expected = plain_sums(batch, widths, salt, batch[0].to_numpy() <= 9)
+    assert (np.frombuffer(total["sums"][0].as_py(), complex) / 2).tolist() == expected
