@@ -16,6 +16,7 @@ from pitchledger.plans.valuation import estimate_values, report_values
 from pitchledger.plans.warehouse import named_facts, with_earlier_values
 from pitchledger.queries.workspace import facts_and_players, stored_crawl, warehouse_copy
 from pitchledger.schemas import FACT_KEY, FACT_NAMES, MEASURES, MODEL_OUTPUTS
+from pitchledger.sources.scratch import materialize
 from pitchledger.sources.tables import read_table, table_path
 
 FOREST = ForestSettings()
@@ -109,7 +110,8 @@ def report_from_saved_model(spark: SparkSession, data_dir: str, forest: ForestSe
     location = estimate_values(spark, warehouse_copy(spark, data_dir).location, forest, require_model=True).location
     report = report_values(spark, location)
     errors, best = report.errors.first(), report.importances.where("place = 1").first()
-    places = report.shortlist().select(*FACT_KEY, F.col("place").alias("shortlist_place"))
+    # Once stored, the shortlist is known to be small, so the facts are not shuffled to meet it.
+    places = materialize(report.shortlist().select(*FACT_KEY, F.col("place").alias("shortlist_place")), "shortlist")
     rescored = report.model.score(report.estimates.withColumn("stored", F.struct(*MODEL_OUTPUTS)).drop(*MODEL_OUTPUTS))
     return rescored.join(places, list(FACT_KEY), "left").select(
         *FACT_KEY,

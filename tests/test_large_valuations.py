@@ -1,5 +1,6 @@
 """The valuation queries when their training sets count as too large for MLlib to fit or to score."""
 
+import re
 import statistics
 
 import pytest
@@ -60,6 +61,18 @@ def test_a_reloaded_forest_repeats_the_stored_estimates(result):
     assert rows[0]["mae"] == pytest.approx(statistics.fmean(misses))
 
 
+def test_a_report_does_not_shuffle_the_facts_to_mark_its_shortlist(result, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+
+    def report(*arguments, **options):
+        rows = valuation.report_from_saved_model(*arguments, **options)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(player_id#\w+, club_id", plan)
+        return rows
+
+    assert max(row["shortlist_place"] or 0 for row in result(report)) == 25
+
+
 def test_a_load_is_followed_by_fresh_estimates(result):
     fresh = [row for row in result(valuation.rescore_after_load) if row["score_state"] == "fresh"]
     assert any(row["first_predicted_eur"] not in (None, row["predicted_value_eur"]) for row in fresh)
