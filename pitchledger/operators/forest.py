@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -18,8 +18,7 @@ from pitchledger.functions import tree_walk
 from pitchledger.operators.features import FEATURES, FOLDS, LABEL
 from pitchledger.operators.trees import Node, grow_fold_trees, grow_trees, top_levels
 from pitchledger.schemas import FACT_KEY
-from pitchledger.sources.forests import read_forest, write_forest
-from pitchledger.sources.scratch import scratch_folder
+from pitchledger.sources.forests import GrownForest
 
 # MLlib's own training caches about a kilobyte per row, so it is kept to sets for which that is small.
 _MOST_ROWS_FOR_MLLIB = 200_000
@@ -36,22 +35,27 @@ cloudpickle.register_pickle_by_value(tree_walk)
 class ValueModel:
     """A fitted forest with the size and labels of its training set. Without training rows it predicts null.
 
-    A forest that was read from files also has its trees as ``flat`` arrays, which give the same estimates faster.
+    A forest that was grown here or read from files also has ``flat`` arrays, which give the same estimates faster.
     """
 
-    forest: RandomForestRegressionModel | None
+    fitted: RandomForestRegressionModel | GrownForest | None
     train_rows: int
     train_mean_eur: float | None
     lowest_eur: int | None
     highest_eur: int | None
     flat: tree_walk.FlatForest | None = field(default=None, repr=False, compare=False)
 
+    @property
+    def forest(self) -> RandomForestRegressionModel | None:
+        """The forest as an MLlib model."""
+        return self.fitted.model if isinstance(self.fitted, GrownForest) else self.fitted
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_value_eur``, ``value_gap_eur`` and ``baseline_value_eur`` to batch or streaming rows.
 
         A positive gap means undervalued. The baseline is the training mean, the guess that the forest must beat.
         """
-        if self.forest:
+        if self.fitted:
             # Bootstrap samples are of random size, and the tree of an empty one predicts 0.
             in_range = F.expr(f"least(greatest(predicted_value_eur, {self.lowest_eur}), {self.highest_eur})")
             if self.flat:
@@ -95,22 +99,20 @@ def fit_value_model(train: DataFrame, settings: ForestSettings) -> ValueModel:
 
 def fit_value_models(trainings: Sequence[tuple[DataFrame, ForestSettings]], at_once: int) -> list[ValueModel]:
     """Fit forests ``at_once``, so that one's tasks fill the cores while another waits between tree levels."""
-    return _side_by_side(trainings[0][0].sparkSession, at_once, fit_value_model, *zip(*trainings))
+    fit = inheritable_thread_target(trainings[0][0].sparkSession)(fit_value_model)
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(fit, *zip(*trainings)))
 
 
 def fit_without_each_fold(examples: DataFrame, settings: ForestSettings) -> list[ValueModel]:
     """For each ``fold``, the ``fit_value_model`` of the other folds. Large sets share their passes over the rows."""
-    spark, trainings = examples.sparkSession, [examples.where(f"fold != {fold}") for fold in range(FOLDS)]
-    sizes = [size for _, size in examples.groupBy("fold").count().collect()]
-    if sum(sizes) - max(sizes, default=0) <= _MOST_ROWS_FOR_MLLIB:
-        return fit_value_models([(train, settings) for train in trainings], settings.parallel_fits)
-
-    def as_model(trees: list[list[Node]], train: DataFrame) -> ValueModel:
-        return _as_model(spark, trees, _summary(train), settings)
-
+    others = [F.col("fold") != fold for fold in range(FOLDS)]
+    rows, *summaries = examples.agg(F.count("*"), *map(_summary_of, others)).first()
+    if min(train_rows for train_rows, *_ in summaries) <= _MOST_ROWS_FOR_MLLIB:
+        return fit_value_models([(examples.where(trains), settings) for trains in others], settings.parallel_fits)
     folded = examples.select(*FACT_KEY, *FEATURES, LABEL, "fold")
-    forests = grow_fold_trees(folded, sum(sizes), FEATURES, LABEL, settings, FOLDS)
-    return _side_by_side(spark, settings.parallel_fits, as_model, forests, trainings)
+    forests = grow_fold_trees(folded, rows, FEATURES, LABEL, settings, FOLDS)
+    return [_as_model(examples.sparkSession, trees, summary, settings) for trees, summary in zip(forests, summaries)]
 
 
 def fit_to_depths(train: DataFrame, settings: ForestSettings, depths: Sequence[int]) -> list[ValueModel]:
@@ -125,18 +127,16 @@ def fit_to_depths(train: DataFrame, settings: ForestSettings, depths: Sequence[i
     def as_model(candidate: ForestSettings) -> ValueModel:
         return _as_model(spark, [top_levels(tree, candidate.max_depth) for tree in trees], summary, candidate)
 
-    return _side_by_side(spark, settings.parallel_fits, as_model, candidates)
+    return list(map(as_model, candidates))
 
 
-def _side_by_side(
-    spark: SparkSession, at_once: int, make: Callable[..., ValueModel], *arguments: Iterable
-) -> list[ValueModel]:
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(make), *arguments))
+def _summary(train: DataFrame) -> Row:
+    return train.agg(_summary_of(F.lit(True))).first()[0]
 
 
-def _summary(train: DataFrame) -> Row:
-    return train.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
+def _summary_of(trains: Column) -> Column:
+    label = F.when(trains, F.col(LABEL))
+    return F.struct(F.count_if(trains), F.avg(label), F.min(label), F.max(label))
 
 
 def _regressor(settings: ForestSettings) -> RandomForestRegressor:
@@ -154,10 +154,8 @@ def _regressor(settings: ForestSettings) -> RandomForestRegressor:
 
 
 def _as_model(spark: SparkSession, trees: list[list[Node]], summary: Row, settings: ForestSettings) -> ValueModel:
-    folder = scratch_folder(spark, "forest")
-    write_forest(spark, folder, trees, len(FEATURES), _regressor(settings))
-    forest, flat = read_forest(spark, folder)
-    return ValueModel(forest, *summary, flat)
+    grown = GrownForest(spark, trees, len(FEATURES), _regressor(settings))
+    return ValueModel(grown, *summary, grown.flatten())
 
 
 def _feature_values() -> list[Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from pitchledger.functions.tree_walk import FlatForest
 from pitchledger.operators.trees import Node
 from pitchledger.sources.files import join_path
+from pitchledger.sources.scratch import scratch_folder
 
 _NODE_FIELDS = ("rows", "mean", "feature", "threshold", "gain", "left")
 # Neither estimates nor importances need a node's own variance, so it is left unknown.
@@ -28,6 +30,31 @@ _NODE_DATA = """named_struct(
 ) AS nodeData"""
 
 
+class GrownForest:
+    """Trees that were grown here. Making an MLlib model of them takes several jobs, so that waits until it is used."""
+
+    def __init__(
+        self, spark: SparkSession, trees: Sequence[Sequence[Node]], features: int, regressor: RandomForestRegressor
+    ) -> None:
+        self.spark, self.trees, self.features, self.regressor = spark, trees, features, regressor
+
+    @cached_property
+    def model(self) -> RandomForestRegressionModel:
+        folder = scratch_folder(self.spark, "forest")
+        self.save(folder)
+        return RandomForestRegressionModel.read().session(self.spark).load(folder)
+
+    def save(self, folder: str) -> None:
+        write_forest(self.spark, folder, self.trees, self.features, self.regressor)
+
+    def flatten(self) -> FlatForest:
+        """The arrays that ``read_forest`` would make of the saved trees."""
+        nodes = {name: np.array(column) for name, column in _node_columns(self.trees).items()}
+        thresholds = np.where(nodes["left"] < 0, np.nan, nodes["threshold"])
+        columns = nodes["id"], nodes["left"], nodes["left"] + 1, nodes["mean"], nodes["feature"], thresholds
+        return _flat_forest(columns, self.regressor.getMaxDepth())
+
+
 def write_forest(
     spark: SparkSession, folder: str, trees: Sequence[Sequence[Node]], features: int, regressor: RandomForestRegressor
 ) -> None:
@@ -46,11 +73,8 @@ def write_forest(
     listed = listed.selectExpr("int(tree) AS treeID", "metadata", "1D AS weights")
     listed.coalesce(1).write.parquet(join_path(folder, "treesMetadata"))
 
-    columns = {name: [getattr(node, name) for nodes in trees for node in nodes] for name in _NODE_FIELDS}
-    columns["tree"] = [number for number, nodes in enumerate(trees) for _ in nodes]
-    columns["id"] = [at for nodes in trees for at in range(len(nodes))]
-    data = spark.createDataFrame(pa.table(columns)).coalesce(1).selectExpr("int(tree) AS treeID", _NODE_DATA)
-    data.write.parquet(join_path(folder, "data"))
+    data = spark.createDataFrame(pa.table(_node_columns(trees))).coalesce(1)
+    data.selectExpr("int(tree) AS treeID", _NODE_DATA).write.parquet(join_path(folder, "data"))
 
 
 def read_forest(spark: SparkSession, folder: str) -> tuple[RandomForestRegressionModel, FlatForest]:
@@ -60,8 +84,19 @@ def read_forest(spark: SparkSession, folder: str) -> tuple[RandomForestRegressio
     split = ("split.featureIndex", "get(split.leftCategoriesOrThreshold, 0) AS threshold")
     nodes = data.selectExpr("treeID", "id", "leftChild", "rightChild", "prediction", *split).toArrow()
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, ids, left, right, means, features, thresholds = (column.to_numpy() for column in nodes.columns)
+    return forest, _flat_forest([column.to_numpy() for column in nodes.columns[1:]], forest.getMaxDepth())
+
+
+def _node_columns(trees: Sequence[Sequence[Node]]) -> dict[str, list]:
+    columns = {name: [getattr(node, name) for nodes in trees for node in nodes] for name in _NODE_FIELDS}
+    columns["tree"] = [number for number, nodes in enumerate(trees) for _ in nodes]
+    columns["id"] = [at for nodes in trees for at in range(len(nodes))]
+    return columns
+
+
+def _flat_forest(columns: Sequence[np.ndarray], depth: int) -> FlatForest:
+    ids, left, right, means, features, thresholds = columns
     roots = np.arange(len(ids)) - ids
-    children = np.stack([roots + np.where(child < 0, ids, child) for child in (left, right)], axis=1)
+    children = np.stack([roots + np.where(left < 0, ids, child) for child in (left, right)], axis=1)
     features = np.maximum(features, 0).astype(np.intp)
-    return forest, FlatForest(np.unique(roots), forest.getMaxDepth(), features, thresholds, children, means)
+    return FlatForest(np.unique(roots), depth, features, thresholds, children, means)

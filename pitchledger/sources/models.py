@@ -9,11 +9,11 @@ from pitchledger.sources.snapshots import Snapshot
 
 def with_model(snapshot: Snapshot, model: ValueModel) -> Snapshot:
     """Save ``model`` as that of ``snapshot``, unpublished. One without training rows leaves the snapshot with none."""
-    if model.forest is None:
+    if model.fitted is None:
         return snapshot.note(value_model=None)
     folder = snapshot.new_folder("value_model")
     model.forest.write().session(snapshot.spark).save(folder)
-    figures = {name: value for name, value in vars(model).items() if name != "flat"}
+    figures = {name: value for name, value in vars(model).items() if name not in ("fitted", "flat")}
     return snapshot.note(value_model={**figures, "forest": folder})
 
 
@@ -23,4 +23,4 @@ def load_model(snapshot: Snapshot) -> ValueModel:
     if not saved:
         raise FileNotFoundError(f"no model has been saved to {snapshot.location}")
     forest, flat = read_forest(snapshot.spark, saved["forest"])
-    return ValueModel(**{**saved, "forest": forest}, flat=flat)
+    return ValueModel(forest, **{name: value for name, value in saved.items() if name != "forest"}, flat=flat)

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pitchledger.config import ForestSettings
 from pitchledger.operators import forest, trees
 from pitchledger.queries import streams, valuation
+from pitchledger.sources import forests
 
 
 @pytest.fixture
@@ -79,6 +80,12 @@ def test_a_load_is_followed_by_fresh_estimates(result):
     assert_beats_the_mean(fresh)
 
 
+def test_forests_that_only_score_are_never_written(result, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressionModel, "read", None)
+    monkeypatch.setattr(forests, "write_forest", None)
+    assert_beats_the_mean(result(valuation.out_of_fold_value_gaps))
+
+
 def test_each_depth_gives_its_own_error(result, passes):
     rows = result(valuation.tune_forest_depth)
     assert len(passes) == 8
