@@ -18,6 +18,7 @@ import pyarrow as pa
 BLOCKS = "shard long, fold long, hashes binary, labels binary, bins binary"
 SUMS = "shard long, group long, size long, sums binary"
 
+_PACKED = ("hashes", "labels", "bins")
 # Small enough for a block and its masks to stay in the processor's cache.
 _BLOCK_ROWS = 1 << 17
 _MOST_CELLS_OF_A_PAIR = 2048
@@ -53,19 +54,30 @@ def bootstrap_copies(hashes: np.ndarray, salt: np.uint64) -> np.ndarray:
 
 
 def pack_blocks(limits: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bin a shard's rows, which start with their features, by each bin's upper limit, and pack them in hash order."""
+    """Bin rows, which start with their features, by each bin's upper limit. A batch gives one block per shard."""
     firsts = np.cumsum([0, *map(len, limits)])
-    hashes, labels, bins = [], [], []
+    for batch in filter(len, batches):
+        batch = batch.sort_by("shard")
+        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        columns = [firsts[at] + np.searchsorted(upper, batch[at].to_numpy()) for at, upper in enumerate(limits)]
+        bins = np.stack(columns, axis=1).astype(np.min_scalar_type(firsts[-1]))
+        blocks = {name: batch[name].take(starts).cast(pa.int64()) for name in ("shard", "fold")}
+        for name, column in zip(_PACKED, (batch["hash"].to_numpy(), batch["label"].to_numpy(), bins)):
+            blocks[name] = [part.tobytes() for part in np.split(column, starts[1:])]
+        yield pa.record_batch(blocks)
+
+
+def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repack all blocks of one shard in hash order, so that they do not depend on how the rows were partitioned."""
+    pieces = {name: [] for name in _PACKED}
     for batch in batches:
         shard, fold = batch["shard"][0].as_py(), batch["fold"][0].as_py()
-        hashes.append(batch["hash"].to_numpy())
-        labels.append(batch["label"].to_numpy())
-        columns = [firsts[at] + np.searchsorted(upper, batch[at].to_numpy()) for at, upper in enumerate(limits)]
-        bins.append(np.stack(columns, axis=1).astype(np.min_scalar_type(firsts[-1])))
-    if not hashes:
+        for name, of_column in pieces.items():
+            of_column.append(np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8))
+    if not pieces["hashes"]:
         return
-    columns = {"hashes": np.concatenate(hashes), "labels": np.concatenate(labels), "bins": np.concatenate(bins)}
-    order = np.argsort(columns["hashes"])
+    order = np.argsort(np.concatenate(pieces["hashes"]).view(np.int64))
+    columns = {name: np.concatenate(of_column).reshape(len(order), -1) for name, of_column in pieces.items()}
     for start in range(0, len(order), _BLOCK_ROWS):
         rows = order[start : start + _BLOCK_ROWS]
         yield _one_row(shard=shard, fold=fold, **{name: column[rows].tobytes() for name, column in columns.items()})

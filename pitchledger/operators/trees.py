@@ -92,8 +92,9 @@ def grow_fold_trees(
     blocks = checkpoint(
         examples.select(*values, F.col(label).cast("double").alias("label"), row_hash.alias("hash"), "fold")
         .withColumn("shard", F.expr(f"int(pmod(fold, {folds}) * {shards} + pmod(hash, {shards}))"))
-        .repartitionById(folds * shards, "shard")
         .mapInArrow(partial(bin_sums.pack_blocks, all_limits), bin_sums.BLOCKS)
+        .repartitionById(folds * shards, F.col("shard").cast("int"))
+        .mapInArrow(bin_sums.merge_blocks, bin_sums.BLOCKS)
     )
     salts, forests = tree_salts(settings), [[[Node()] for _ in range(settings.trees)] for _ in range(folds)]
     waiting = [_Group(at, fold, tuple(tree)) for fold, trees in enumerate(forests) for at, tree in enumerate(trees)]

@@ -158,3 +158,14 @@ def test_the_empty_bins_of_a_node_are_not_shipped():
     (total,) = bin_sums.add_shards(iter([shipped, shipped]))
     expected = plain_sums(batch, widths, salt, batch[0].to_numpy() <= 9)
     assert (np.frombuffer(total["sums"][0].as_py(), complex) / 2).tolist() == expected
+
+
+def test_rows_travel_as_one_block_per_shard_and_arrive_in_hash_order():
+    batch, limits = random_rows([4, 300], 900, shards=3), [np.arange(4), np.arange(300)]
+    sent = list(bin_sums.pack_blocks(limits, iter([batch[500:], batch[:0], batch[:500]])))
+    assert [blocks["shard"].to_pylist() for blocks in sent] == [[0, 1, 2], [0, 1, 2]]
+    for shard in range(3):
+        (block,) = bin_sums.merge_blocks(blocks.slice(shard, 1) for blocks in sent)
+        first, second, labels, hashes, *_ = (column.to_numpy() for column in batch[shard::3].sort_by("hash").columns)
+        bins = np.stack([first, 4 + second], axis=1).astype(np.uint16)
+        assert list(block.to_pylist()[0].values()) == [shard, -1, hashes.tobytes(), labels.tobytes(), bins.tobytes()]
