@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pitchledger.operators.forest import ValueModel
-from pitchledger.sources.forests import read_forest
+from pitchledger.sources.forests import GrownForest, read_forest
 from pitchledger.sources.snapshots import Snapshot
 
 
@@ -12,7 +12,10 @@ def with_model(snapshot: Snapshot, model: ValueModel) -> Snapshot:
     if model.fitted is None:
         return snapshot.note(value_model=None)
     folder = snapshot.new_folder("value_model")
-    model.forest.write().session(snapshot.spark).save(folder)
+    if isinstance(model.fitted, GrownForest):
+        model.fitted.save(folder)
+    else:
+        model.fitted.write().session(snapshot.spark).save(folder)
     figures = {name: value for name, value in vars(model).items() if name not in ("fitted", "flat")}
     return snapshot.note(value_model={**figures, "forest": folder})
 

@@ -117,6 +117,13 @@ def test_a_stream_scores_each_listing_once(result):
     assert all(row["value_gap_eur"] == row["predicted_value_eur"] - row["market_value_eur"] for row in rows)
 
 
+def test_a_stream_loads_only_the_published_copy_of_its_forest(result, monkeypatch):
+    loads, read = [], RandomForestRegressionModel.read
+    monkeypatch.setattr(RandomForestRegressionModel, "read", lambda: loads.append(None) or read())
+    assert len({row["predicted_value_eur"] for row in result(streams.stream_value_scoring)}) > 1
+    assert len(loads) == 1
+
+
 def test_minutes_matter_more_than_cards_and_injuries(result):
     shares = {row["feature"]: row["importance"] for row in result(valuation.feature_importances)}
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
