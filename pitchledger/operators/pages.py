@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -34,6 +35,8 @@ _LAYOUTS = {
 _READ_UNLOADED = (urls.SQUAD, urls.TRANSFERS)
 # As Python objects, pages and their content take several times the size of the HTML.
 _HTML_BYTES_AT_ONCE = 1 << 20
+# A Python worker holds a few batches at once, and by default each has up to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # The task-side code travels with the task, so executors need no copy of this package.
 for _module in (markup, layouts, sys.modules[__name__]):
@@ -82,6 +85,19 @@ def page_contents(pages: DataFrame, *kinds: str, keep_others: bool = False) -> D
     return fetches.mapInArrow(_read_content, schema)
 
 
+@contextmanager
+def small_page_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand the parser a few megabytes at a time, unless the session sets a size of its own."""
+    is_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def _use_all_cores(fetches: DataFrame) -> DataFrame:
     """Spread an input that would leave most cores idle. HTML packs so well that a small file is still much work."""
     cores = fetches.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.config import ScrapeSettings
 from pitchledger.operators import crawl, extract, records
+from pitchledger.operators.pages import small_page_batches
 from pitchledger.plans.load import prepare_load
 from pitchledger.sources.exports import write_backup
 from pitchledger.sources.scratch import materialize
@@ -39,7 +40,8 @@ class Scrape:
 def scrape_records(spark: SparkSession, source: Crawl) -> Scrape:
     """Build one record per player name, parsing each page once, and overwrite the CSV backup with the records."""
     pages = read_as(spark, source.pages, "stored_pages")
-    digests = materialize(extract.page_digests(pages, source.settings), "digests")
+    with small_page_batches(spark):
+        digests = materialize(extract.page_digests(pages, source.settings), "digests")
     clubs = read_as(spark, source.clubs, "target_clubs")
     listings = records.squad_listings(extract.digest_squad_rows(digests), clubs, source.settings)
     players = materialize(records.assemble_records(records.dedupe_players(listings), digests), "records")

@@ -1,11 +1,14 @@
 """The memory that a task needs to parse a batch of pages, which are made up for the tests."""
 
 import tracemalloc
+from datetime import datetime
 
 import pyarrow as pa
 
 from pitchledger.functions import urls
 from pitchledger.operators import pages
+from pitchledger.plans.ingest import Crawl, scrape_records
+from tests.support.tables import write_tables
 
 
 def parse_batch(kinds, count=1_500):
@@ -45,3 +48,23 @@ def test_a_batch_of_all_kinds_of_page_is_never_in_python_all_at_once():
     for fetch, content in contents.items():
         assert (content["squad_rows"] is not None) == (kinds[fetch % len(kinds)] == urls.SQUAD)
     assert peak < 8 << 20
+
+
+def test_a_scrape_sends_python_small_batches_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    newest_in_parts, parsed = pages._newest_in_parts, spark.sparkContext.accumulator(0)
+
+    def of_small_batch(batch):
+        if batch.nbytes > 5 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        parsed.add(len(batch))
+        return newest_in_parts(batch)
+
+    monkeypatch.setattr(pages, "_newest_in_parts", of_small_batch)
+    monkeypatch.setattr(pages, "_use_all_cores", lambda fetches: fetches)
+    page = {"fetched_at": datetime(2026, 3, 2), "html": " " * 100_000}
+    fetches = [{**page, "fetch_id": at, "url": f"https://b.example/club/startseite/verein/{at}"} for at in range(200)]
+    folder = write_tables(tmp_path, stored_pages=fetches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)
+    scrape_records(spark, Crawl(f"{folder}/stored_pages.parquet", f"{folder}/target_clubs.parquet", f"{folder}/backup"))
+    assert parsed.value == 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == before
