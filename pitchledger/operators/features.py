@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.config import ForestSettings
-from pitchledger.operators.star import facts_with_players
+from pitchledger.operators.star import facts_with_players, filter_by_players
 from pitchledger.schemas import FACT_KEY
 
 FEATURES = ("age", "minutes_played", "goals", "assists", "appearances", "yellow_cards", "red_cards", "injuries")
@@ -19,7 +19,11 @@ TEST_FOLD = 0
 
 def model_features(facts: DataFrame, dim_player: DataFrame, *attributes: str) -> DataFrame:
     """Each valued fact of a known player: its key, the player's ``attributes``, the features and the label."""
-    valued = facts_with_players(facts.where(IS_VALUED), dim_player, *attributes)
+    valued = facts.where(IS_VALUED)
+    if attributes:
+        valued = facts_with_players(valued, dim_player, *attributes)
+    else:
+        valued = filter_by_players(valued, dim_player)
     return valued.select(*FACT_KEY, *attributes, *FEATURES, LABEL).fillna(0, FEATURES)
 
 

@@ -1,21 +1,41 @@
 """Joins from the fact table to its dimensions.
 
-None carries a broadcast hint, since the dimensions grow with the facts. Spark broadcasts a dimension while its
+No dimension carries a broadcast hint, since they grow with the facts. Spark broadcasts a dimension while its
 files are small; beyond that both sides are shuffled and adaptive execution splits the partition of a hot club.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchledger.sources.scratch import materialize
 
+# The largest bit map of player ids that is broadcast, in words of 64 ids.
+_MOST_ID_WORDS = 1 << 20
+
 
 def facts_with_players(facts: DataFrame, dim_player: DataFrame, *attributes: str) -> DataFrame:
     """The facts whose player is in the dimension, with the named columns of that player."""
     return facts.join(dim_player.select("player_id", *attributes), "player_id")
 
 
+def filter_by_players(facts: DataFrame, dim_player: DataFrame, how: str = "inner") -> DataFrame:
+    """The ``inner`` or ``left_anti`` join of the facts with the dimension's ids.
+
+    Ids that lie close together share the words of a bit map, which can be broadcast long after the ids themselves
+    could not, so the facts stay where they are. Ids that repeat, or need too many words, are joined as they are.
+    """
+    words = dim_player.groupBy(F.expr("shiftright(player_id, 6) AS id_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(player_id & 63))) AS id_bits"), F.count("player_id").alias("ids")
+    )
+    size, repeats = words.agg(F.count("*"), F.expr("count_if(ids > bit_count(id_bits))")).first()
+    if repeats or size > _MOST_ID_WORDS:
+        return facts.join(dim_player.select("player_id"), "player_id", how)
+    is_set = F.expr("shiftright(player_id, 6) = id_word AND getbit(id_bits, int(player_id & 63)) = 1")
+    return facts.join(F.broadcast(words.drop("ids")), is_set, how).drop("id_word", "id_bits")
+
+
 def flag_known_players(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     """All facts, with ``is_known`` telling whether their player is in the dimension."""
     known = dim_player.selectExpr("player_id", "true AS is_known")
@@ -25,10 +45,10 @@ def flag_known_players(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
 def flag_known_players_in_place(facts: DataFrame, dim_player: DataFrame) -> DataFrame:
     """``flag_known_players`` for jobs that carry every column of the facts.
 
-    Only the player ids are shuffled, to find the unknown ones. Those are normally few enough for Spark to
+    The unknown players are found from the ids alone. They are normally few enough for Spark to
     broadcast, so the wide rows stay where they are.
     """
-    unknown = facts.select("player_id").distinct().join(dim_player, "player_id", "left_anti")
+    unknown = filter_by_players(facts.select("player_id"), dim_player, "left_anti").distinct()
     unknown = materialize(unknown, "unknown-players").selectExpr("player_id", "false AS is_known")
     return facts.join(unknown, "player_id", "left").fillna({"is_known": True})
 

@@ -62,3 +62,10 @@ def test_very_long_and_deep_pages_are_read_to_their_end(spark):
     html = "<div>" * 100_000 + "</p>" * 100_000 + '<td class="data-header">last'
     assert markup.parse(html).find("td", "data-header").text == "last"
     assert spark.range(1).select(is_loaded(F.lit(html))).first()[0]
+
+
+def test_finding_the_first_element_builds_no_other(monkeypatch):
+    page, built, element = markup.parse("<td>plain</td>" + '<td class="x y">cell</td>' * 1000), [], markup.Element
+    monkeypatch.setattr(markup, "Element", lambda *place: built.append(place) or element(*place))
+    assert (page.find("td").text, page.find("td", "y", "x").text, page.find("td", "x", "z")) == ("plain", "cell", None)
+    assert len(built) == 2
