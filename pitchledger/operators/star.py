@@ -20,6 +20,11 @@ def facts_with_players(facts: DataFrame, dim_player: DataFrame, *attributes: str
     return facts.join(dim_player.select("player_id", *attributes), "player_id")
 
 
+def look_up_players(rows: DataFrame, dim_player: DataFrame, *attributes: str) -> DataFrame:
+    """Add their players' ``attributes`` to rows that have met the dimension before, whose copies then count once."""
+    return rows.join(dim_player.select("player_id", *attributes).repartition("player_id").distinct(), "player_id")
+
+
 def filter_by_players(facts: DataFrame, dim_player: DataFrame, how: str = "inner") -> DataFrame:
     """The ``inner`` or ``left_anti`` join of the facts with the dimension's ids.
 

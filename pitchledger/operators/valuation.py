@@ -19,6 +19,8 @@ from pitchledger.sources.scratch import materialize
 
 VALIDATION_FOLD = 1
 SHORTLIST_LENGTH = 25
+# One player in so many sets the gap that a fact needs to be ranked at all. This changes no result.
+_PLAYERS_PER_PROBE = 64
 
 # Aggregates over the rows of `ValueModel.score`. `regr_r2` is not this R-squared but a squared correlation.
 ERRORS = {
@@ -141,9 +143,17 @@ def ranked_importances(spark: SparkSession, model: ValueModel) -> DataFrame:
 
 
 def largest_gaps(scored: DataFrame, count: int = SHORTLIST_LENGTH) -> DataFrame:
-    """Each season's scored facts whose market value lies furthest below the estimate, with their ``place``."""
+    """Each season's scored facts whose market value lies furthest below the estimate, with their ``place``.
+
+    A fact that misses the list of a few players also misses that of all, so only the other facts are sorted.
+    """
     order = [F.desc("value_gap_eur"), "player_id", "club_id"]
-    return top_per_group(scored, ["season_id"], order, count).where("value_gap_eur > 0")
+    probes = scored.where(f"pmod(xxhash64(player_id), {_PLAYERS_PER_PROBE}) = 0")
+    last = top_per_group(probes, ["season_id"], order, count).where(f"place = {count}")
+    bars = F.broadcast(last.selectExpr("season_id AS bar_season_id", "value_gap_eur AS bar_eur"))
+    falls_short = F.expr("season_id = bar_season_id AND coalesce(value_gap_eur, double('-inf')) < bar_eur")
+    contenders = scored.join(bars, falls_short, "left_anti")
+    return top_per_group(contenders, ["season_id"], order, count).where("value_gap_eur > 0")
 
 
 def backtest_season(examples: DataFrame, dim_season: DataFrame, season: Season, settings: ForestSettings) -> DataFrame:

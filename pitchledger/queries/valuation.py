@@ -9,7 +9,7 @@ from pitchledger.config import CURRENT_SEASON, ForestSettings, ScrapeSettings, S
 from pitchledger.functions.metrics import METRICS
 from pitchledger.operators import features, valuation
 from pitchledger.operators.features import IS_VALUED, LABEL
-from pitchledger.operators.star import flag_known_players
+from pitchledger.operators.star import flag_known_players, look_up_players
 from pitchledger.plans.load import load_warehouse
 from pitchledger.plans.season import refresh_season
 from pitchledger.plans.valuation import estimate_values, report_values
@@ -60,9 +60,13 @@ def feature_importances(spark: SparkSession, data_dir: str, forest: ForestSettin
 
 def undervalued_players(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:
     """The 25 players of each season whose market value lies furthest below the forest's estimate."""
-    examples = _examples(spark, data_dir, forest, "player_name")
+    facts, dim_player = facts_and_players(spark, data_dir)
+    examples = valuation.training_examples(facts, dim_player, forest)
     shortlist = valuation.largest_gaps(valuation.fit_holdout_model(examples, forest).score(examples))
-    return shortlist.select(
+    # Once stored, the shortlist is known to be small, so only the names on it are shuffled.
+    shortlist = materialize(shortlist, "shortlist")
+    listed = dim_player.join(shortlist, "player_id", "left_semi")
+    return look_up_players(shortlist, listed, "player_name").select(
         "season_id", "place", "player_id", "club_id", "player_name", LABEL, "is_test", *MODEL_OUTPUTS
     )
 
