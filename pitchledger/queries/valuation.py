@@ -22,8 +22,8 @@ from pitchledger.sources.tables import read_table, table_path
 FOREST = ForestSettings()
 
 
-def _examples(spark: SparkSession, data_dir: str, forest: ForestSettings, *attributes: str) -> DataFrame:
-    return valuation.training_examples(*facts_and_players(spark, data_dir), forest, *attributes)
+def _examples(spark: SparkSession, data_dir: str, forest: ForestSettings) -> DataFrame:
+    return valuation.training_examples(*facts_and_players(spark, data_dir), forest)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,10 @@ def holdout_error_report(spark: SparkSession, data_dir: str, forest: ForestSetti
 
 def model_error_by_position(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:
     """For which positions the forest, which does not know positions, errs or is biased."""
-    examples = _examples(spark, data_dir, forest, "main_position")
-    return valuation.errors_by_position(examples, valuation.fit_holdout_model(examples, forest))
+    facts, dim_player = facts_and_players(spark, data_dir)
+    examples = valuation.training_examples(facts, dim_player, forest)
+    test = look_up_players(examples.where("is_test"), dim_player, "main_position")
+    return valuation.errors_by_position(test, valuation.fit_holdout_model(examples, forest))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:

@@ -133,3 +133,13 @@ def test_minutes_matter_more_than_cards_and_injuries(result):
 def test_held_out_errors_stay_below_the_baseline(result):
     (errors,) = result(valuation.holdout_error_report)
     assert errors["mae"] < 0.7 * errors["baseline_mae"] and errors["mae"] <= errors["rmse"]
+
+
+def test_positions_are_looked_up_for_the_test_rows_only(spark, tiny_data_dir, result, monkeypatch):
+    operators, stored = valuation.valuation, []
+    tables, store = valuation.facts_and_players(spark, tiny_data_dir), operators.materialize
+    examples = operators.training_examples(*tables, ForestSettings(), "main_position").fillna({"main_position": ""})
+    expected = examples.where("is_test").groupBy("main_position").count().collect()
+    monkeypatch.setattr(operators, "materialize", lambda rows, name: stored.extend(rows.columns) or store(rows, name))
+    assert sorted(row[:2] for row in result(valuation.model_error_by_position)) == sorted(map(tuple, expected))
+    assert stored and "main_position" not in stored
