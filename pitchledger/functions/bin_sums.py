@@ -31,6 +31,7 @@ _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]),
     (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
 ).astype(np.uint8)
+_LOWEST_DRAWN = np.uint64(int(np.searchsorted(_POISSON, 1)) << (64 - _DRAW_BITS))
 
 
 class Request(NamedTuple):
@@ -132,8 +133,9 @@ class _Shard:
         self.is_exact = (labels == labels.round()).all() and np.abs(labels).sum() * _POISSON[-1] < 2**53
 
     def draw(self, salt: np.uint64) -> None:
-        self.copies = [bootstrap_copies(hashes, salt) for hashes in self.hashes]
-        self.drawn = [np.packbits(copies) for copies in self.copies]
+        """Mark the rows of a sample. How often they are in it is worked out only for those that get added up."""
+        self.salt = salt
+        self.drawn = [np.packbits(hashes * salt >= _LOWEST_DRAWN) for hashes in self.hashes]
         self.summed: dict[tuple, _Summed] = {}
 
     def sum_nodes(self, paths: np.ndarray) -> np.ndarray:
@@ -172,8 +174,8 @@ class _Shard:
             return
         # No index is out of range; this mode is just twice as fast as the default.
         amounts = np.empty(len(rows), complex)
-        amounts.real = copies = self.copies[block].take(rows, mode="wrap") * sign
-        amounts.imag = copies * self.labels[block].take(rows, mode="wrap")
+        amounts.real = copies = bootstrap_copies(self.hashes[block].take(rows, mode="wrap"), self.salt) * sign
+        np.multiply(copies, self.labels[block].take(rows, mode="wrap"), out=amounts.imag)
         starts = numbers.take(rows, mode="wrap") * self.starts[-1]
         for column in self.cells[block].take(rows, axis=0, mode="wrap").T:
             np.add.at(totals, starts + column, amounts)

@@ -169,3 +169,16 @@ def test_rows_travel_as_one_block_per_shard_and_arrive_in_hash_order():
         first, second, labels, hashes, *_ = (column.to_numpy() for column in batch[shard::3].sort_by("hash").columns)
         bins = np.stack([first, 4 + second], axis=1).astype(np.uint16)
         assert list(block.to_pylist()[0].values()) == [shard, -1, hashes.tobytes(), labels.tobytes(), bins.tobytes()]
+
+
+def test_copies_are_drawn_only_for_the_rows_that_are_added_up(monkeypatch):
+    widths, salt = [100], trees.tree_salts(ForestSettings())[0]
+    batch, draws, draw = random_rows(widths, 5000), [], bin_sums.bootstrap_copies
+    expected = plain_sums(batch, widths, salt, batch[0].to_numpy() <= 9)
+    monkeypatch.setattr(bin_sums, "bootstrap_copies", lambda hashes, salt: draws.extend(hashes) or draw(hashes, salt))
+    blocks = bin_sums.pack_blocks([np.arange(100)], iter([batch]))
+    parts = bin_sums.sum_shard(widths, [np.arange(100)], [bin_sums.Request(salt, 0, np.array([[9]]))], blocks)
+    (total,) = bin_sums.add_shards(parts)
+    assert np.frombuffer(total["sums"][0].as_py(), complex).tolist() == expected
+    assert len(draws) < 500
+    assert draw(bin_sums._LOWEST_DRAWN - np.array([1, 0], np.uint64), np.uint64(1)).tolist() == [0, 1]
