@@ -1,12 +1,16 @@
-"""A forest as flat arrays, which a task applies to a whole batch of rows one tree at a time."""
+"""A forest as flat arrays, which a task applies to a whole batch of rows a few trees at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 # Down to here a tree has so few nodes that a bit per row and node costs less than a step per row and level.
 _MASKED_LEVELS = 8
+# Trees are walked together as long as their masks stay in the processor's cache.
+_MASK_BYTES = 1 << 20
 
 
 class FlatForest:
@@ -39,11 +43,12 @@ class FlatForest:
         values = np.stack([column.to_numpy() for column in columns])
         rows = np.arange(values.shape[1])
         above = np.stack([np.packbits(values[int(split.real)] > split.imag) for split in self.splits])
-        inside = np.empty((self.nodes_below.shape[1], above.shape[1]), np.uint8)
         total = np.zeros(len(rows))
-        for tree, below in enumerate(self.nodes_below):
-            places = self._places(tree, above, inside)[: len(rows)]
+        for below, places in zip(self.nodes_below, self._places(above, len(rows))):
             # No index is out of range; this mode is just twice as fast as the default.
+            if not self.lower_levels:
+                total += self.means[below].take(places, mode="wrap")
+                continue
             nodes = below.take(places, mode="wrap")
             for _ in range(self.lower_levels):
                 value = values.take(self.features.take(nodes, mode="wrap") * len(rows) + rows, mode="wrap")
@@ -52,16 +57,21 @@ class FlatForest:
             total += self.means.take(nodes, mode="wrap")
         return pa.array(total / len(self.nodes_below))
 
-    def _places(self, tree: int, above: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """Each row's place below the top levels, from the masks of rows ``above`` each split. ``inside`` is scratch."""
-        inside[0], digits = 0xFF, []
-        for level, splits in enumerate(self.top_splits):
-            left, right = inside[: 1 << level], inside[1 << level : 2 << level]
-            above.take(splits[tree], axis=0, out=right, mode="wrap")
-            right &= left
-            left ^= right
-            digits.append(np.bitwise_or.reduce(right))
-        places = np.zeros(8 * above.shape[1], np.uint8)
-        for digit in reversed(digits):
-            places += places + np.unpackbits(digit)
-        return places
+    def _places(self, above: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+        """For each tree, each row's place below the top levels, from the masks of the rows ``above`` each split."""
+        (trees, width), size = self.nodes_below.shape, above.shape[1]
+        at_once = 1 + _MASK_BYTES // max(width * size, 1)
+        for first in range(0, trees, at_once):
+            inside = np.empty((width, min(at_once, trees - first), size), np.uint8)
+            inside[0], digits = 0xFF, []
+            for level, splits in enumerate(self.top_splits):
+                left, right = inside[: 1 << level], inside[1 << level : 2 << level]
+                above.take(splits[first : first + at_once].T, axis=0, out=right, mode="wrap")
+                right &= left
+                if 2 << level < width:
+                    left ^= right
+                digits.append(np.bitwise_or.reduce(right))
+            places = np.zeros((inside.shape[1], rows), np.uint8)
+            for digit in reversed(digits):
+                places += places + np.unpackbits(digit, axis=1, count=rows)
+            yield from places
